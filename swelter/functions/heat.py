@@ -27,6 +27,8 @@ REGRESSION_TERMS = (
     (0.00085282, 1, 2),
     (-0.00000199, 2, 2),
 )
+# The simple estimate, in °F, from which on the regression takes over.
+REGRESSION_FROM = 80
 
 # The closed alert bands in rising order: label, lowest and highest index in °C, both included.
 ALERT_BANDS = (
@@ -54,22 +56,26 @@ def to_celsius(fahrenheit: Column) -> Column:
 
 def formula_branch(temp_f: Column, humidity: Column) -> Column:
     """The part of the formula that applies: simple, dry, humid or regression."""
-    return _by_branch(temp_f, humidity, *map(F.lit, ("simple", "dry", "humid", "regression")))
+    return (
+        F.when(_simple_estimate(temp_f, humidity) < REGRESSION_FROM, "simple")
+        .when(_is_dry(temp_f, humidity), "dry")
+        .when(_is_humid(temp_f, humidity), "humid")
+        .otherwise("regression")
+    )
 
 
 def heat_index_fahrenheit(temp_f: Column, humidity: Column, *, corrected: bool = False) -> Column:
     """The unrounded heat index in °F; ``corrected`` selects the standard humid-air term."""
-    regression = _regression(temp_f, humidity)
+    simple = _simple_estimate(temp_f, humidity)
     dry_relief = (3.25 - 0.25 * humidity) * F.sqrt((17 - F.abs(temp_f - 95)) / 17)
     humid_burden = 0.02 * (humidity - 85) * (87 - temp_f if corrected else 87 * temp_f)
-    return _by_branch(
-        temp_f,
-        humidity,
-        simple=_simple_estimate(temp_f, humidity),
-        dry=regression - dry_relief,
-        humid=regression + humid_burden,
-        regression=regression,
+    adjustment = (
+        F.when(_is_dry(temp_f, humidity), -dry_relief)
+        .when(_is_humid(temp_f, humidity), humid_burden)
+        .otherwise(0.0)
     )
+    adjusted = _regression(temp_f, humidity) + adjustment
+    return F.when(simple < REGRESSION_FROM, simple).otherwise(adjusted)
 
 
 def alert_label(index: Column, *, gapless: bool = False) -> Column:
@@ -100,12 +106,9 @@ def _regression(temp_f: Column, humidity: Column) -> Column:
     return reduce(operator.add, terms)
 
 
-def _by_branch(
-    temp_f: Column, humidity: Column, simple: Column, dry: Column, humid: Column, regression: Column
-) -> Column:
-    return (
-        F.when(_simple_estimate(temp_f, humidity) < 80, simple)
-        .when(temp_f.between(80, 112) & (humidity <= 13), dry)
-        .when(temp_f.between(80, 87) & (humidity > 85), humid)
-        .otherwise(regression)
-    )
+def _is_dry(temp_f: Column, humidity: Column) -> Column:
+    return temp_f.between(80, 112) & (humidity <= 13)
+
+
+def _is_humid(temp_f: Column, humidity: Column) -> Column:
+    return temp_f.between(80, 87) & (humidity > 85)

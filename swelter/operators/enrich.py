@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swelter.functions.heat import alert_label, heat_index_fahrenheit, to_celsius, to_fahrenheit
 from swelter.functions.numbers import finite_or_null, is_finite, round_hundredths
-from swelter.operators.evaluation import compute_once
+from swelter.operators.evaluation import built_once, compute_once
 
 # What a working sensor can read, bounds included: °C for temperatures, percent for humidity.
 PLAUSIBLE_RANGES = {
@@ -34,13 +34,6 @@ def is_plausible(reading: str) -> Column:
     return F.col(reading).between(*PLAUSIBLE_RANGES[reading])
 
 
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """Turn readings that no working sensor gives into nulls."""
-    return readings.withColumns(
-        {name: F.when(is_plausible(name), F.col(name)) for name in PLAUSIBLE_RANGES}
-    )
-
-
 def midpoint() -> Column:
     return (F.col("temp_max") + F.col("temp_min")) / 2
 
@@ -50,19 +43,21 @@ def measured_mean() -> Column:
     return F.when(~F.col("imputed"), F.col("temp_mean"))
 
 
+@built_once
 def uses_bad_number() -> Column:
     """Whether enriching the row would compute with NaN or infinity. Unused ones do no harm."""
     bad_extremes = F.col("temp_mean").isNull() & _bad_pair(F.col("temp_min"), F.col("temp_max"))
     return bad_extremes | _bad_pair(F.coalesce("temp_mean", midpoint()), F.col("humidity"))
 
 
+def clean_readings(readings: DataFrame) -> DataFrame:
+    """Turn readings that no working sensor gives into nulls."""
+    return readings.withColumns(_plausible_readings())
+
+
 def impute_mean(readings: DataFrame) -> DataFrame:
     """Fill a null ``temp_mean`` with the rounded midpoint of the extremes, and add ``imputed``."""
-    return compute_once(
-        readings.withColumn("unrounded_midpoint", midpoint()),
-        temp_mean=F.coalesce("temp_mean", round_hundredths(F.col("unrounded_midpoint"))),
-        imputed=F.col("temp_mean").isNull() & F.col("unrounded_midpoint").isNotNull(),
-    ).drop("unrounded_midpoint")
+    return compute_once(readings, **_imputation())
 
 
 def add_heat(readings: DataFrame, rules: HeatRules = DEPLOYED_RULES) -> DataFrame:
@@ -70,18 +65,13 @@ def add_heat(readings: DataFrame, rules: HeatRules = DEPLOYED_RULES) -> DataFram
 
     Both indexes are in °C with two decimals. They are null without a mean or a humidity.
     """
-    formulas = {"heat_index": rules.corrected_formula, "corrected_index": True}
-    temp_f, humidity = F.col("temp_f"), F.col("humidity")
-    unrounded = readings.withColumn("temp_f", to_fahrenheit(F.col("temp_mean"))).withColumns(
-        {
-            name: to_celsius(heat_index_fahrenheit(temp_f, humidity, corrected=corrected))
-            for name, corrected in formulas.items()
-        }
+    unrounded = (
+        readings.withColumn("temp_f", to_fahrenheit(F.col("temp_mean")))
+        .withColumns(_unrounded_indexes(rules.corrected_formula))
+        .drop("temp_f")
     )
-    finite = unrounded.withColumns({name: finite_or_null(F.col(name)) for name in formulas})
-    rounded = compute_once(finite, **{name: round_hundredths(F.col(name)) for name in formulas})
-    alert = alert_label(F.col("heat_index"), gapless=rules.gapless_bands)
-    return rounded.drop("temp_f").withColumn("alert", alert)
+    rounded = compute_once(unrounded, **_rounded_indexes())
+    return rounded.withColumn("alert", _alert(rules.gapless_bands))
 
 
 def enrich(readings: DataFrame, rules: HeatRules = DEPLOYED_RULES) -> DataFrame:
@@ -91,3 +81,38 @@ def enrich(readings: DataFrame, rules: HeatRules = DEPLOYED_RULES) -> DataFrame:
 
 def _bad_pair(left: Column, right: Column) -> Column:
     return left.isNotNull() & right.isNotNull() & ~(is_finite(left) & is_finite(right))
+
+
+@built_once
+def _plausible_readings() -> dict[str, Column]:
+    return {name: F.when(is_plausible(name), F.col(name)) for name in PLAUSIBLE_RANGES}
+
+
+@built_once
+def _imputation() -> dict[str, Column]:
+    return {
+        "temp_mean": F.coalesce("temp_mean", round_hundredths(midpoint())),
+        "imputed": F.col("temp_mean").isNull() & midpoint().isNotNull(),
+    }
+
+
+@built_once
+def _unrounded_indexes(corrected_formula: bool) -> dict[str, Column]:
+    weather = F.col("temp_f"), F.col("humidity")
+    return {
+        "heat_index": to_celsius(heat_index_fahrenheit(*weather, corrected=corrected_formula)),
+        "corrected_index": to_celsius(heat_index_fahrenheit(*weather, corrected=True)),
+    }
+
+
+@built_once
+def _rounded_indexes() -> dict[str, Column]:
+    return {
+        name: F.when(is_finite(F.col(name)), round_hundredths(F.col(name)))
+        for name in ("heat_index", "corrected_index")
+    }
+
+
+@built_once
+def _alert(gapless: bool) -> Column:
+    return alert_label(F.col("heat_index"), gapless=gapless)

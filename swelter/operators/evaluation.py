@@ -1,5 +1,9 @@
-"""Keeping costly columns from being computed more than once."""
+"""Keeping costly columns from being built or computed more than once."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,5 +17,18 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     columns pass through a one-row generator. Filters on other columns still reach the scan.
     """
     packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, packed.alias("computed")).select(*kept, F.inline(F.array("computed")))
+    return (
+        rows.withColumn("computed", packed)
+        .drop(*columns)
+        .selectExpr("* EXCEPT (computed)", "inline(array(computed))")
+    )
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the columns that ``build`` returns, for as long as the Spark context lives.
+
+    Each column operation is several calls into the JVM, so the heat formula takes about a second
+    to build. That is too long to repeat in every micro-batch.
+    """
+    remembered = lru_cache(maxsize=8)(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

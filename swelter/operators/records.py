@@ -7,8 +7,9 @@ from swelter.functions import wire
 from swelter.functions.dates import parse_day
 from swelter.functions.numbers import parse_measurement
 from swelter.operators.enrich import DEPLOYED_RULES, HeatRules, enrich, uses_bad_number
-from swelter.operators.evaluation import compute_once
+from swelter.operators.evaluation import built_once, compute_once
 from swelter.operators.json_text import with_parsed_json
+from swelter.operators.stations import dated
 
 ENRICHED_RECORD_SCHEMA = (
     "sequence_no bigint, station_code string, obs_date string, obs_day date, heat_index double, "
@@ -54,25 +55,9 @@ def validate_fields(opened: DataFrame) -> DataFrame:
     the enrichment would use one that is no number. Junk that is not used is kept as NaN. The
     summary columns of a rejected record are null.
     """
-    fields = F.col("fields")
-    texts = opened.withColumns(
-        {column: fields[name].cast("string") for column, name in wire.MEASUREMENT_FIELDS.items()}
-    )
-    numbers = texts.withColumns({name: parse_measurement(F.col(name)) for name in wire.READINGS})
-    complete = F.least(*(fields[name].isNotNull() for name in wire.MEASUREMENT_FIELDS.values()))
-    field_fault = F.when(~complete, "missing_field").when(uses_bad_number(), "bad_number")
-    judged = compute_once(
-        numbers.withColumn("reason", F.coalesce("reason", field_fault)),
-        reason=F.col("reason"),
-        **{name: F.when(is_accepted(), F.col(name)) for name in wire.READINGS},
-    )
-    labelled = judged.withColumns(
-        {
-            column: F.when(is_accepted(), wire.json_string(fields[name]))
-            for column, name in wire.LABEL_FIELDS.items()
-        }
-    )
-    return labelled.withColumn("obs_day", parse_day(F.col("obs_date")))
+    texts, numbers, verdict, accepted_numbers, labels = _validation_steps()
+    judged = opened.withColumns(texts).withColumns(numbers).withColumns(verdict)
+    return compute_once(judged, reason=F.col("reason"), **accepted_numbers).withColumns(labels)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -86,34 +71,53 @@ def enrich_records(records: DataFrame, rules: HeatRules = DEPLOYED_RULES) -> Dat
 
 def dated_heat(records: DataFrame) -> DataFrame:
     """Station, day, heat index and alert of the accepted records that name a real day."""
-    dated = decode_records(records).where(F.col("obs_day").isNotNull())
-    return enrich(dated).select(
+    return enrich(dated(decode_records(records))).select(
         "station_code", "obs_day", "sequence_no", "arrived_at", "heat_index", "alert"
     )
 
 
 def enrich_decoded(decoded: DataFrame, rules: HeatRules = DEPLOYED_RULES) -> DataFrame:
-    """Add ``heat_index``, ``alert`` and the enriched JSON; all are null for a rejected record.
+    """Add ``obs_day``, ``heat_index``, ``alert`` and the enriched JSON; null for a rejected record.
 
     ``enriched_fields`` is the station's object as the dashboard gets it: the fields as they came,
     plus an imputed mean, the index and the alert, with "N/A" for every null. ``enriched`` is its
     text as a stream record, and ``body`` as a request. Spark builds only the ones that are used.
     """
+    enriched = enrich(decoded, rules)
+    for step in _encoding_steps():
+        enriched = enriched.withColumns(step)
+    return enriched.drop("computed_fields")
+
+
+@built_once
+def _validation_steps() -> tuple[dict[str, Column], ...]:
+    field = {column: F.col("fields")[name] for column, name in wire.SUMMARY_FIELDS.items()}
+    complete = F.least(*(field[name].isNotNull() for name in wire.READINGS))
+    fault = F.when(~complete, "missing_field").when(uses_bad_number(), "bad_number")
+    return (
+        {name: field[name].cast("string") for name in wire.READINGS},
+        {name: parse_measurement(F.col(name)) for name in wire.READINGS},
+        {"reason": F.coalesce("reason", fault)},
+        {name: F.when(is_accepted(), F.col(name)) for name in wire.READINGS},
+        {name: F.when(is_accepted(), wire.json_string(field[name])) for name in wire.LABEL_FIELDS},
+    )
+
+
+@built_once
+def _encoding_steps() -> tuple[dict[str, Column], ...]:
     heat = _as_fields(wire.HEAT_FIELDS)
     mean = _as_fields({"temp_mean": wire.MEASUREMENT_FIELDS["temp_mean"]})
-    computed = F.when(F.col("imputed"), F.map_concat(mean, heat)).otherwise(heat)
     shown = wire.fill_nulls(wire.overlay(F.col("fields"), F.col("computed_fields")))
     results = {
+        "obs_day": parse_day(F.col("obs_date")),
         "alert": F.col("alert"),
         "enriched": wire.encode_record(F.col("station_code"), F.col("enriched_fields")),
         "body": F.to_json(F.array("enriched_fields")),
     }
     return (
-        enrich(decoded, rules)
-        .withColumn("computed_fields", computed)
-        .withColumn("enriched_fields", F.when(is_accepted(), shown))
-        .withColumns({name: F.when(is_accepted(), value) for name, value in results.items()})
-        .drop("computed_fields")
+        {"computed_fields": F.when(F.col("imputed"), F.map_concat(mean, heat)).otherwise(heat)},
+        {"enriched_fields": F.when(is_accepted(), shown)},
+        {name: F.when(is_accepted(), value) for name, value in results.items()},
     )
 
 

@@ -1,5 +1,7 @@
 """A running maximum per key that doesn't put a whole key into one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,26 +9,31 @@ from swelter.workspace import checkpoint
 
 
 def with_earlier_max(
-    rows: DataFrame, seeds: DataFrame, *, key: str, order: str, value: str, name: str
+    rows: DataFrame,
+    *,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    name: str,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
-    """Add as ``name`` the highest ``value`` among the key's seed and its rows of lower ``order``.
+    """Add as ``name`` the highest ``value`` among the key's earlier rows; null for its first.
+
+    ``order`` must be unique within a key. ``seeds`` can give a key a value from before its rows.
 
-    ``seeds`` has the key and the value that it starts from. The rows are cut into ordered blocks
-    of even size, so a hot key spans many. Each block is scanned on its own, and what came before it
-    is worked out from one summary row per block.
+    The rows are cut into ordered blocks of even size, so a hot key spans many. Each block is
+    scanned on its own, and what came before it is worked out from one summary row per block.
     """
     blocks = checkpoint(
-        rows.repartitionByRange(key, order).withColumn("block", F.spark_partition_id())
+        rows.repartitionByRange(key, *order).withColumn("block", F.spark_partition_id())
     )
+    summaries = blocks.groupBy(key, "block").agg(F.max(value).alias(value))
+    if seeds is not None:
+        summaries = summaries.unionByName(seeds.select(key, F.lit(-1).alias("block"), value))
     earlier = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(key).orderBy("block").rowsBetween(*earlier)
-    earlier_in_block = Window.partitionBy(key, "block").orderBy(order).rowsBetween(*earlier)
-    carried = (
-        blocks.groupBy(key, "block")
-        .agg(F.max(value).alias(value))
-        .unionByName(seeds.select(key, F.lit(-1).alias("block"), value))
-        .select(key, "block", F.max(value).over(earlier_blocks).alias("carried"))
-    )
+    earlier_in_block = Window.partitionBy(key, "block").orderBy(*order).rowsBetween(*earlier)
+    carried = summaries.select(key, "block", F.max(value).over(earlier_blocks).alias("carried"))
     return (
         blocks.join(carried, [key, "block"])
         .withColumn(name, F.greatest("carried", F.max(value).over(earlier_in_block)))

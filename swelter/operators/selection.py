@@ -1,34 +1,38 @@
 """Keeping one row per key.
 
-These are aggregations rather than ranking windows: each task reduces its own rows first, so a key
-that holds much of the table reaches the shuffle as one row per task. Each column is aggregated on
-its own, which lets Spark skip the ones that a query doesn't use.
-
-Rows of a key that tie on ``order`` must be copies of each other.
+Each task reduces its own rows before the shuffle, so a key that holds much of the table arrives as
+one row per task. Rows of a key that tie on ``order`` must be copies of each other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp"}
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the row that sorts lowest on ``order``, nulls in other columns included."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, highest=False)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the row that sorts highest on ``order``, nulls in other columns included."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, highest=True)
 
 
 def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[str, Column], Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], highest: bool
 ) -> DataFrame:
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked)
+    """Aggregate by hash where Spark can, which needs no sort but only fixed-width values.
+
+    Otherwise it would aggregate by sorting, and a rank limit does that at twice the speed.
+    """
+    values = {name: data_type for name, data_type in rows.dtypes if name not in keys}
+    if len(order) == 1 and _FIXED_WIDTH.issuperset(values.values()):
+        pick = F.max_by if highest else F.min_by
+        return rows.groupBy(*keys).agg(*(pick(name, order[0]).alias(name) for name in values))
+    winner_first = Window.partitionBy(*keys).orderBy(*map(F.desc if highest else F.asc, order))
+    ranked = rows.withColumn("place_in_key", F.row_number().over(winner_first))
+    return ranked.where(F.col("place_in_key") == 1).select(*keys, *values)

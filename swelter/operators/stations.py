@@ -1,10 +1,12 @@
-"""Choosing the stations and the observations that an ingest run is about."""
+"""Choosing the stations and the daily summaries that a job is about."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swelter.functions.dates import parse_day
+from swelter.operators.evaluation import compute_once
 from swelter.operators.selection import first_per_key
 
 HOME_STATE = "PE"
@@ -27,6 +29,15 @@ def on_day(observations: DataFrame, day: Column) -> DataFrame:
     return observations.where(F.col("obs_date") == day.cast("string"))
 
 
+def with_obs_day(summaries: DataFrame) -> DataFrame:
+    """Add ``obs_day``: the ``obs_date`` text as a date, or null if it is not exactly a real one."""
+    return compute_once(summaries, obs_day=parse_day(F.col("obs_date")))
+
+
+def dated(summaries: DataFrame) -> DataFrame:
+    return with_obs_day(summaries).where(F.col("obs_day").isNotNull())
+
+
 def first_observations(observations: DataFrame) -> DataFrame:
     """The first summary that came for each station and date text, even if it holds nulls."""
     dated = observations.where(F.col("obs_date").isNotNull())

@@ -31,7 +31,7 @@ fahrenheit AS (
 ),
 celsius AS (
     SELECT
-        * EXCLUDE (deployed, standard),
+        *,
         ${hundredths: (deployed - 32) * 5 / 9} AS heat_index,
         (standard - 32) * 5 / 9 AS unrounded_index,
         ${hundredths: unrounded_index} AS corrected_index

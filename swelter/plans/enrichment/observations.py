@@ -59,7 +59,7 @@ def state_daily_heat(
 
 def daily_heat(listed: DataFrame, observations: DataFrame, rules: HeatRules) -> DataFrame:
     # Reducing before the join leaves a station that floods the archive with one row per day.
-    firsts = first_observations(observations).where(~uses_bad_number())
+    firsts = first_observations(observations.drop("station_name")).where(~uses_bad_number())
     joined = listed.select("catalog_pos", "station_code").join(firsts, "station_code")
     return enrich(joined, rules).select(
         "catalog_pos", "obs_date", "station_code", "temp_mean", "humidity", "heat_index", "alert"

@@ -35,7 +35,7 @@ def export_dashboard_history(
     job = JobOutput(spark, output, "export_dashboard_history")
     last = Storage(spark).last_name(job.path("export-*")) or "export-0"
     folder = job.path(f"export-{int(last.removeprefix('export-')) + 1:06d}")
-    write_export(load_station_days(spark, data_dir), folder)
+    write_export(load_station_days(spark, data_dir, names=True), folder)
     return read_export(spark, folder)
 
 

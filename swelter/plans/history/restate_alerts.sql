@@ -1,12 +1,6 @@
 SELECT
     station_code, obs_day, heat_index, alert, corrected_index,
-    CASE
-        WHEN corrected_index <= 27 THEN 'NORMAL'
-        WHEN corrected_index <= 32 THEN 'CAUTELA'
-        WHEN corrected_index <= 41 THEN 'CAUTELA EXTREMA'
-        WHEN corrected_index <= 54 THEN 'PERIGO'
-        ELSE 'PERIGO EXTREMO'
-    END AS corrected_alert,
+    ${gapless_alert: corrected_index} AS corrected_alert,
     if(heat_index <> corrected_index, 'humid_term', 'band_gap') AS cause
 FROM (${station_day_table})
 WHERE heat_index IS NOT NULL AND corrected_alert <> alert

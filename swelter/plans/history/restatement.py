@@ -19,7 +19,7 @@ def restate_alerts(spark: SparkSession, data_dir: str, *, output: str | None = N
     The cause is humid_term if the index itself was wrong, and band_gap if it fell between bands.
     """
     job = JobOutput(spark, output, "restate_alerts")
-    restated = restate(load_station_days(spark, data_dir))
+    restated = restate(load_station_days(spark, data_dir, names=True))
     stored = monthly_table(job, "restated_station_days").replace(with_month(restated))
     return job.log("changed_alerts", CHANGE_LOG_SCHEMA).append(changed_alerts(stored))
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swelter.operators.enrich import clean_readings, enrich
 from swelter.operators.selection import last_per_key
+from swelter.operators.stations import dated
 from swelter.plans.history.station_days import (
     STATION_DAY,
-    dated,
     monthly_table,
     undated_as_rejects,
     with_month,

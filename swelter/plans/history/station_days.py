@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from swelter.functions.dates import month_start, parse_day
 from swelter.functions.wire import READINGS
 from swelter.operators.enrich import clean_readings, enrich, measured_mean
-from swelter.operators.evaluation import compute_once
 from swelter.operators.selection import first_per_key
+from swelter.operators.stations import dated
 from swelter.sinks.output import JobOutput, whole_rows_as_rejects
 from swelter.sinks.tables import VersionedTable
 from swelter.sources.tables import read_table
@@ -30,26 +30,24 @@ def station_day_table(
     return monthly_table(job, "station_days").replace(days).drop("obs_month")
 
 
-def load_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history stored in the data folder or, if there is none, the same rows from the archive."""
+def load_station_days(spark: SparkSession, data_dir: str, *, names: bool = False) -> DataFrame:
+    """The history stored in the data folder or, if there is none, the same rows from the archive.
+
+    Station names are left out unless asked for: they are the only text to carry along.
+    """
+    unwanted = [] if names else ["station_name"]
     stored = monthly_table(JobOutput(spark, data_dir, JOB), "station_days")
     if stored.exists():
-        return stored.read().drop("obs_month")
-    return build_station_days(read_table(spark, data_dir, "observations"))
+        return stored.read().drop("obs_month", *unwanted)
+    return build_station_days(read_table(spark, data_dir, "observations").drop(*unwanted))
 
 
 def build_station_days(observations: DataFrame) -> DataFrame:
     """Take each station-day's first summary, null its impossible readings and enrich it."""
-    firsts = first_per_key(dated(observations), STATION_DAY, ["response_pos"])
-    return enrich(clean_readings(firsts)).select(
-        *STATION_DAY, "station_name", *READINGS, "imputed", "heat_index", "alert", "corrected_index"
-    )
-
-
-def dated(observations: DataFrame) -> DataFrame:
-    """The observations that have a real date, with that date as ``obs_day``."""
-    parsed = compute_once(observations, obs_day=parse_day(F.col("obs_date")))
-    return parsed.where(F.col("obs_day").isNotNull())
+    kept = [name for name in ("station_name", *READINGS) if name in observations.columns]
+    versions = dated(observations).select(*STATION_DAY, "response_pos", *kept)
+    days = enrich(clean_readings(first_per_key(versions, STATION_DAY, ["response_pos"])))
+    return days.select(*STATION_DAY, *kept, "imputed", "heat_index", "alert", "corrected_index")
 
 
 def undated_as_rejects(observations: DataFrame) -> DataFrame:

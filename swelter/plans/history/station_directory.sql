@@ -1,5 +1,10 @@
+-- Parquet's statistics leave NaN out, so the range checks alone could be optimized away.
 WITH entries AS (
-    SELECT *, latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AS located
+    SELECT
+        *,
+        isfinite(latitude + longitude)
+            AND latitude BETWEEN -90 AND 90
+            AND longitude BETWEEN -180 AND 180 AS located
     FROM stations
     WHERE station_code IS NOT NULL
 )

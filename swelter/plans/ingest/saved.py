@@ -76,26 +76,14 @@ def ingest_daily_observations(
 def answer_listings(listed: DataFrame, responses: DataFrame, status_checks: DataFrame) -> DataFrame:
     """Give each listed station its record, or the ``reason`` why it can't be published.
 
-    Of several replies to the same call the first counts. The stream must have been writable at the
-    last check before that reply came. Only the replies that were asked for are parsed.
+    Of several replies to the same call the first counts. Only those of listed stations are parsed.
     """
     replies = responses.withColumnRenamed("request_day", "target_day")
     answered = listed.select("catalog_response_id", "entry_pos", *CALL).join(
         first_per_key(replies, CALL, ["response_id"]), CALL, "left"
     )
-    gated = with_value_as_of(
-        parse_daily_replies(answered),
-        "fetched_at",
-        status_checks.withColumn("writable", F.col("status").isin(*WRITABLE_STATES)),
-        logged_at="checked_at",
-        entry_id="check_id",
-        value="writable",
-    )
-    reason = (
-        F.when(F.col("response_id").isNull(), "no_response")
-        .when(~is_usable(), F.col("reason"))
-        .when(~F.col("writable").eqNullSafe(True), NOT_WRITABLE)
-    )
+    gated = gate_by_status(parse_daily_replies(answered), status_checks)
+    reason = F.when(F.col("response_id").isNull(), "no_response").otherwise(F.col("reason"))
     return gated.select(
         "catalog_response_id",
         "entry_pos",
@@ -105,3 +93,17 @@ def answer_listings(listed: DataFrame, responses: DataFrame, status_checks: Data
         *map(summary_column, ("obs_date", "temp_mean", "humidity")),
         summary_record().alias("value"),
     )
+
+
+def gate_by_status(replies: DataFrame, status_checks: DataFrame) -> DataFrame:
+    """Fail each usable reply unless the last status check before it found the stream writable."""
+    checked = with_value_as_of(
+        replies,
+        "fetched_at",
+        status_checks.withColumn("writable", F.col("status").isin(*WRITABLE_STATES)),
+        logged_at="checked_at",
+        entry_id="check_id",
+        value="writable",
+    )
+    blocked = F.when(~F.col("writable").eqNullSafe(True), NOT_WRITABLE)
+    return checked.withColumn("reason", F.coalesce("reason", blocked)).drop("writable")

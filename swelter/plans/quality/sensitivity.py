@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from swelter.functions.wire import READINGS
 from swelter.operators.enrich import clean_readings, enrich, measured_mean
+from swelter.operators.stations import dated
 from swelter.plans.history.directory import load_directory, with_state
 from swelter.plans.history.revisions import NEWEST_LAST
-from swelter.plans.history.station_days import STATION_DAY, dated, load_station_days, with_month
+from swelter.plans.history.station_days import STATION_DAY, load_station_days, with_month
 from swelter.sources.tables import read_table
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.operators.records import decode_records, is_accepted
+from swelter.operators.records import decode_records
 from swelter.operators.responses import (
     is_usable,
     parse_daily_replies,
     summary_column,
     summary_record,
 )
+from swelter.operators.stations import dated
 from swelter.plans.ingest.replies import daily_replies
 from swelter.sinks.output import JobOutput
 from swelter.sinks.record_stream import FolderStream, RecordStream
@@ -50,9 +51,7 @@ def lost_response_ids(replies: DataFrame, decoded: DataFrame) -> DataFrame:
     Only keys are shuffled; the bodies of the few lost replies are looked up afterwards.
     """
     fetched = replies.where(is_usable()).select("station_code", "request_day", "response_id")
-    arrived = decoded.where(is_accepted()).select(
-        "station_code", F.col("obs_day").alias("request_day")
-    )
+    arrived = dated(decoded).select("station_code", F.col("obs_day").alias("request_day"))
     return (
         fetched.unionByName(arrived, allowMissingColumns=True)
         .groupBy("station_code", "request_day")

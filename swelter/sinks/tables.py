@@ -121,8 +121,9 @@ class VersionedTable:
             changes = checkpoint(combine(changes))
             stored = self._read(version)
             if self._partition_by is not None:
-                touched = changes.agg(F.collect_set(self._partition_by)).first()[0]
-                stored = stored.where(F.col(self._partition_by).isin(touched))
+                partition = F.col(self._partition_by).cast("string")
+                touched = changes.agg(F.collect_set(partition)).first()[0]
+                stored = stored.where(partition.isin(touched))
             merged = combine(stored.unionByName(changes))
             self._commit(merged, version, version["folders"], batch_id)
 

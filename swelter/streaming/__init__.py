@@ -6,6 +6,7 @@ it has caught up, and returns what it wrote; with an ``interval`` it keeps follo
 Started again with the same ``output``, a job goes on where it stopped.
 """
 
+from swelter.streaming.archive import archive_stream_records
 from swelter.streaming.chain import catalog_to_dashboard
 from swelter.streaming.confirmation import stream_delivery_confirmation
 from swelter.streaming.current import stream_alert_changes, stream_latest_per_station
@@ -16,6 +17,7 @@ from swelter.streaming.silence import stream_silent_stations
 from swelter.streaming.windows import stream_hourly_alert_counts, stream_three_day_peak
 
 __all__ = [
+    "archive_stream_records",
     "catalog_to_dashboard",
     "stream_alert_changes",
     "stream_delivery_confirmation",

@@ -1,12 +1,21 @@
 """Copying a record stream into Parquet, before the stream service expires it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from swelter.sinks.output import JobOutput
 from swelter.sinks.tables import BatchLog
-from swelter.sources.tables import SCHEMAS
-from swelter.streaming.queries import start_query
+from swelter.sources.tables import SCHEMAS, stream_table
+from swelter.streaming.queries import start_query, wait_for
+
+
+def archive_stream_records(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Follow the folder of records and copy each one, once and unchanged, into the output."""
+    job = JobOutput(spark, output, "archive_stream_records")
+    wait_for(start_archiving(stream_table(spark, data_dir, "stream_records"), job, interval))
+    return archived_records(job)
 
 
 def start_archiving(

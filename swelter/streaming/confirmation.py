@@ -17,7 +17,7 @@ from swelter.operators.records import decode_records, is_accepted
 from swelter.sinks.output import JobOutput
 from swelter.sinks.tables import BatchLog
 from swelter.sources.tables import stream_stored_records, stream_table
-from swelter.streaming.queries import start_query, wait_for
+from swelter.streaming.queries import start_stateful_query, wait_for
 
 CONFIRM_WITHIN = timedelta(minutes=10)
 
@@ -75,7 +75,7 @@ def start_confirmations(
         .where(arrival.isNotNull())
         .withColumn("confirmed_at", F.array_min(in_time))
     )
-    return start_query(updates, _updates_log(output).append, output, interval)
+    return start_stateful_query(updates, _updates_log(output).append, output, interval)
 
 
 def read_confirmations(output: JobOutput) -> DataFrame:

@@ -85,11 +85,11 @@ def alert_changes(records: DataFrame, latest_before: DataFrame) -> DataFrame:
     standing = F.struct(*NEWEST_LAST, "alert")
     compared = with_earlier_max(
         records.withColumn("standing", standing),
-        latest_before.withColumn("standing", standing),
         key="station_code",
-        order="sequence_no",
+        order=["sequence_no"],
         value="standing",
         name="previous",
+        seeds=latest_before.withColumn("standing", standing),
     )
     alert, previous_alert = F.col("alert"), F.col("previous.alert")
     is_current = F.col("obs_day") >= F.col("previous.obs_day")

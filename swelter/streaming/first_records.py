@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swelter.functions.heat import HOT_ABOVE
+from swelter.functions.heat import HOT_ABOVE, alert_label
 from swelter.operators.records import dated_heat, decode_records
+from swelter.operators.stations import with_obs_day
 from swelter.sinks.output import JobOutput, as_rejects
 from swelter.sinks.tables import BatchLog
 from swelter.sources.tables import stream_stored_records
-from swelter.streaming.queries import start_query, wait_for
+from swelter.streaming.queries import start_query, start_stateful_query, wait_for
 
 WAVE_DAYS = 3
 
@@ -40,18 +41,18 @@ def start_first_records(
         .agg(
             F.min("sequence_no").alias("sequence_no"),
             F.min_by("heat_index", "sequence_no").alias("heat_index"),
-            F.min_by("alert", "sequence_no").alias("alert"),
             _all_from_this_batch(F.col("batch_time")).alias("is_new"),
         )
         .where("is_new")
+        .withColumn("alert", alert_label(F.col("heat_index")))
     )
-    return start_query(firsts, first_records_log(output).append, output, interval)
+    return start_stateful_query(firsts, first_records_log(output).append, output, interval)
 
 
 def start_undated_rejects(
     records: DataFrame, output: JobOutput, interval: str | None = None
 ) -> StreamingQuery:
-    undated = decode_records(records).where(F.col("obs_day").isNull())
+    undated = with_obs_day(decode_records(records)).where(F.col("obs_day").isNull())
     explained = undated.withColumn("reason", F.coalesce("reason", F.lit("bad_date")))
     rejects = as_rejects(explained, "decode", "sequence_no")
     return start_query(rejects, output.rejects.append, output, interval, name="rejects")
@@ -100,7 +101,7 @@ def start_wave_warnings(
         )
         .where(F.col("is_complete") & F.col("is_new") & (F.col("lowest_index") > HOT_ABOVE))
     )
-    return start_query(warnings, warnings_log(output).append, output, interval)
+    return start_stateful_query(warnings, warnings_log(output).append, output, interval)
 
 
 def warnings_log(output: JobOutput) -> BatchLog:

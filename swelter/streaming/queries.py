@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swelter.sinks.output import JobOutput
 from swelter.storage import Storage
+from swelter.workspace import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -39,14 +40,28 @@ def start_query(
         # Batch ids would start again from 0, and new batches be taken for written already.
         raise FileExistsError(f"{output.path('')} holds output but no saved position")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoints}/{name}")
+        .trigger(**trigger)
+        .foreachBatch(handle_batch)
+        .start()
+    )
+
+
+def start_stateful_query(
+    rows: DataFrame, handle_batch: BatchHandler, output: JobOutput, interval: str | None
+) -> StreamingQuery:
+    """Like :func:`start_query`, for rows that come out of Spark's state store."""
+
+    def handle_whole_batch(batch: DataFrame, batch_id: int) -> None:
+        # State moves on only when the batch is computed, even if its output is written already.
+        with cached(batch):
+            handle_batch(batch, batch_id)
+            batch.count()
+
     with _state_defaults(rows.sparkSession):
-        return (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{checkpoints}/{name}")
-            .trigger(**trigger)
-            .foreachBatch(handle_batch)
-            .start()
-        )
+        return start_query(rows, handle_whole_batch, output, interval)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -13,7 +13,7 @@ from swelter.plans.history.directory import load_directory
 from swelter.sinks.output import JobOutput
 from swelter.sinks.tables import BatchLog, VersionedTable
 from swelter.sources.tables import stream_stored_records
-from swelter.streaming.queries import start_query, wait_for
+from swelter.streaming.queries import start_query, start_stateful_query, wait_for
 from swelter.workspace import cached
 
 PERIOD_DAYS = 3
@@ -67,7 +67,7 @@ def start_hourly_counts(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, newest_counts, batch_id)
 
-    return start_query(counts, merge_batch, output, interval)
+    return start_stateful_query(counts, merge_batch, output, interval)
 
 
 def hourly_counts_table(output: JobOutput) -> VersionedTable:

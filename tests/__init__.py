@@ -1 +1,5 @@
 """Tests of the swelter package."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparison")

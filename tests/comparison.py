@@ -18,7 +18,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             if os.path.exists(path := table_path(data_dir, name)):
-                database.read_parquet(path).create_view(name)
+                files = f"{path}/*.parquet" if os.path.isdir(path) else path
+                database.read_parquet(files).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 
