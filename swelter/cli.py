@@ -12,8 +12,8 @@ from swelter import live
 from swelter.connectors.aws import AwsDataStream
 from swelter.connectors.web import HttpDashboard
 from swelter.jobs import JOBS
-from swelter.plans.enrichment.records import Dashboard
 from swelter.session import build_session
+from swelter.sinks.dashboard import Dashboard
 from swelter.sinks.record_stream import RecordStream, ServiceStream
 
 COMMANDS = {name: getattr(live, name) for name in live.__all__} | JOBS
@@ -94,4 +94,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             settings = {"required": True}
         else:
             settings = {"default": parameter.default, "help": "default: %(default)s"}
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings | _OPTION_TYPES[kind])
+        flag = "--" + parameter.name.replace("_", "-")
+        command.add_argument(flag, **(settings | _OPTION_TYPES[kind]))

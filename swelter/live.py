@@ -1,4 +1,4 @@
-"""The jobs wired to the live services: the weather service, an AWS data stream and the dashboard."""
+"""The jobs wired to the live weather service, AWS data stream and dashboard."""
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -11,8 +11,8 @@ from swelter.connectors.web import HttpWeatherService
 from swelter.functions.dates import SERVICE_TIME_ZONE
 from swelter.operators.enrich import HeatRules
 from swelter.operators.stations import HOME_STATE, STATION_TYPES
-from swelter.plans.enrichment.records import Dashboard
 from swelter.plans.ingest.live import ingest_from_service
+from swelter.sinks.dashboard import Dashboard
 from swelter.sinks.output import JobOutput
 from swelter.sinks.record_stream import RecordStream
 from swelter.sources.sharded_stream import read_shards
@@ -36,7 +36,7 @@ def ingest(
     time_zone: str = SERVICE_TIME_ZONE,
     max_in_flight: int | None = None,
 ) -> DataFrame:
-    """Fetch yesterday's summaries from the weather service and publish them; returns the rejects."""
+    """Fetch and publish yesterday's summaries from the weather service. Returns the rejects."""
     return ingest_from_service(
         partial(HttpWeatherService, service_url),
         JobOutput(spark, output, "ingest"),

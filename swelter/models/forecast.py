@@ -1,8 +1,9 @@
 """Tomorrow's heat index, and the chance that it will be hot.
 
 Weather drifts back towards a station's recent level, so both models look at how far the last days
-stand from that level. Every input is a trailing window over the station's own series: nothing later
-than the day itself is used, and a new station can be forecast from its first day.
+stand from that level. They measure this in the station's typical daily step, which lets calm and
+volatile stations share one model. Every input is a trailing window over the station's own series:
+nothing later than the day itself is used, and a new station can be forecast from its first day.
 """
 
 from datetime import date
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 from swelter.functions.heat import HOT_ABOVE
 from swelter.functions.numbers import clamp
 from swelter.models.linear import TRAINING_CUTOFF, LinearModel, season_features
+from swelter.operators.enrich import half_range, midpoint
 from swelter.operators.series import tomorrows, trailing_days, yesterdays
-from swelter.plans.history.station_days import STATION_DAY, indexed_days, load_station_days
+from swelter.plans.history.station_days import STATION_DAY, load_station_days
 from swelter.sinks.output import JobOutput
 from swelter.workspace import checkpoint
 
-LEVEL_DAYS = 21
-# Departures from the level in °C: ordinary weather up to the first, likely a spike beyond the second.
-USUAL_DEPARTURE = 5.0
-EXTREME_DEPARTURE = 15.0
+RECENT_DAYS = 21
+# The daily step in °C that a station is assumed to have, and how many days' worth that guess is.
+ASSUMED_STEP, ASSUMED_DAYS = 2.0, 2
+# Limits that keep a sensor spike from dominating: of one day's step in °C, and of inputs in steps.
+MAX_STEP, MAX_STEPS_AWAY = 8.0, 8.0
 
 
 def forecast_next_day_heat(
@@ -37,9 +40,9 @@ def forecast_next_day_heat(
     days = checkpoint(with_recent_past(load_station_days(spark, data_dir)))
     features = _forecast_features()
     if retrain:
-        label = _departure("next_index", EXTREME_DEPARTURE)
+        label = _steps_above("next_index", F.col("level"))
         LinearModel.fit(_settled_before(days, cutoff), features, label).save(job, "model")
-    forecast = F.col("level") + LinearModel.load(job, "model").score(features)
+    forecast = F.col("level") + F.col("step") * LinearModel.load(job, "model").score(features)
     return days.where(F.col("obs_day") >= cutoff).select(
         *STATION_DAY, "corrected_index", "next_index", forecast.alias("forecast_index")
     )
@@ -70,17 +73,29 @@ def predict_hot_day_risk(
 
 
 def with_recent_past(days: DataFrame) -> DataFrame:
-    """Each day that has an index, with yesterday's, the recent ``level`` and ``next_index``."""
-    index, recent = F.col("corrected_index"), trailing_days(LEVEL_DAYS)
+    """Each day that has an index, with the models' inputs and the ``next_index`` to predict."""
+    index, recent = F.col("corrected_index"), trailing_days(RECENT_DAYS)
     count, total = F.count(index).over(recent), F.sum(index).over(recent)
     # Leaving out the two extremes keeps one spike from lifting the level for weeks.
     trimmed = total - F.max(index).over(recent) - F.min(index).over(recent)
-    return indexed_days(days).withColumns(
-        {
-            "level": F.when(count > 2, trimmed / (count - 2)).otherwise(total / count),
-            "previous_index": F.coalesce(yesterdays(index), index),
-            "next_index": tomorrows(index),
-        }
+    previous = F.col("previous_index")
+    step = F.when(previous.isNotNull(), F.least(F.abs(index - previous), F.lit(MAX_STEP)))
+    all_steps = F.coalesce(F.sum(step).over(recent), F.lit(0.0)) + ASSUMED_STEP * ASSUMED_DAYS
+    yesterday = F.coalesce(previous, index)
+    mean_is_spike = F.abs(F.col("temp_mean") - midpoint()) > half_range()
+    return (
+        days.where(index.isNotNull())
+        .withColumns({"previous_index": yesterdays(index), "next_index": tomorrows(index)})
+        .select(
+            *STATION_DAY,
+            index,
+            "next_index",
+            "imputed",
+            F.when(mean_is_spike, yesterday).otherwise(index).alias("today"),
+            yesterday.alias("yesterday"),
+            F.when(count > 2, trimmed / (count - 2)).otherwise(total / count).alias("level"),
+            (all_steps / (F.count(previous).over(recent) + ASSUMED_DAYS)).alias("step"),
+        )
     )
 
 
@@ -89,25 +104,20 @@ def _settled_before(days: DataFrame, cutoff: date) -> DataFrame:
     return days.where(F.col("next_index").isNotNull() & (F.date_add("obs_day", 1) < cutoff))
 
 
-def _departure(name: str, limit: float) -> Column:
-    return clamp(F.col(name) - F.col("level"), -limit, limit)
+def _steps_above(name: str, base: Column | float) -> Column:
+    return clamp((F.col(name) - base) / F.col("step"), -MAX_STEPS_AWAY, MAX_STEPS_AWAY)
 
 
 def _forecast_features() -> dict[str, Column]:
-    jump = F.col("corrected_index") - F.col("previous_index")
-    sudden = jump - clamp(jump, -USUAL_DEPARTURE, USUAL_DEPARTURE)
-    return {
-        "today": _departure("corrected_index", USUAL_DEPARTURE),
-        "today_in_full": _departure("corrected_index", EXTREME_DEPARTURE),
-        "yesterday": _departure("previous_index", USUAL_DEPARTURE),
-        "sudden_jump": clamp(sudden, -EXTREME_DEPARTURE, EXTREME_DEPARTURE),
-        **season_features(),
-    }
+    departures = {name: _steps_above(name, F.col("level")) for name in ("today", "yesterday")}
+    return departures | _shared_features()
 
 
 def _risk_features() -> dict[str, Column]:
-    margins = {
-        f"{name}_margin": clamp(F.col(name) - HOT_ABOVE, -2 * USUAL_DEPARTURE, 2 * USUAL_DEPARTURE)
-        for name in ("corrected_index", "previous_index", "level")
-    }
-    return margins | {"sudden_jump": _forecast_features()["sudden_jump"], **season_features()}
+    margins = {name: _steps_above(name, HOT_ABOVE) for name in ("today", "yesterday", "level")}
+    return margins | _shared_features()
+
+
+def _shared_features() -> dict[str, Column]:
+    # The midpoint runs warm, so an imputed day tends to be followed by a cooler one.
+    return {"imputed": F.col("imputed").cast("double"), **season_features()}

@@ -9,38 +9,24 @@ Each series travels as one row of arrays, whose length the calendar bounds. A pa
 the neighbours and one grouping; the search within a station's series is done in numpy.
 """
 
-from dataclasses import dataclass
+import operator
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.functions.dates import DAYS_PER_YEAR
+from swelter.models.change_points import BreakCriteria, Series, find_steps
 from swelter.operators.enrich import add_heat
+from swelter.operators.neighbourhood import Neighbourhood
 from swelter.operators.python_tasks import Batches, map_batches
 from swelter.plans.history.station_days import STATION_DAY, load_station_days, measured_days
 from swelter.plans.spatial.neighbours import nearest_stations
 from swelter.sinks.output import JobOutput
 from swelter.workspace import checkpoint
 
-# With fewer neighbours than this on a day, a step can't be told from a neighbour's.
-MIN_WITNESSES = 3
-# Differences further than this many °C from a pair's usual one are spikes, and are cut back.
-SPIKE_LIMIT = 10.0
-
-_BREAKS = pa.list_(pa.struct({"day": pa.int32(), "shift": pa.float64()}))
-
-
-@dataclass(frozen=True)
-class BreakCriteria:
-    """A break needs this many days on each side, °C of shift, and standard errors of shift."""
-
-    min_days: int = 30
-    min_shift: float = 0.8
-    min_significance: float = 5.0
+_BREAKS = "array<struct<day int, shift double>>"
+_ARROW_BREAKS = pa.list_(pa.struct({"day": pa.int32(), "shift": pa.float64()}))
 
 
 def homogenize_station_series(
@@ -77,21 +63,20 @@ def find_breaks(
         .agg(F.sort_array(readings).alias("readings"))
         .select("station_code", "readings.day", "readings.temp_mean")
     )
-    links = checkpoint(neighbours.select("station_code", "neighbour_code"))
-    breaks_type = "array<struct<day int, shift double>>"
-    found = series.select("station_code", F.array().cast(breaks_type).alias("breaks"))
+    neighbourhood = Neighbourhood(neighbours)
+    search = partial(_search_batches, criteria)
+    found = series.select("station_code", F.array().cast(_BREAKS).alias("breaks"))
     for _ in range(passes):
         stations = series.join(found, "station_code").select(
             "station_code", F.struct("day", "temp_mean", "breaks").alias("own")
         )
         witnesses = (
-            links.join(stations.toDF("neighbour_code", "witness"), "neighbour_code")
+            neighbourhood.gather(stations)
             .groupBy("station_code")
-            .agg(F.collect_list("witness").alias("witnesses"))
+            .agg(F.collect_list("own").alias("witnesses"))
         )
         compared = stations.join(witnesses, "station_code")
-        search = partial(_search_batches, criteria)
-        found = checkpoint(map_batches(compared, search, f"station_code string, breaks {breaks_type}"))
+        found = checkpoint(map_batches(compared, search, f"station_code string, breaks {_BREAKS}"))
     return found.select("station_code", F.inline("breaks")).select(
         "station_code", F.date_from_unix_date("day").alias("break_day"), "shift"
     )
@@ -108,7 +93,7 @@ def adjust_history(days: DataFrame, breaks: DataFrame) -> DataFrame:
         {
             "raw_mean": F.col("temp_mean"),
             "segment_no": F.size(known) - F.size(later) + 1,
-            "adjustment": F.aggregate(later, F.lit(0.0), lambda total, found: total + found["shift"]),
+            "adjustment": F.aggregate(later["shift"], F.lit(0.0), operator.add),
         }
     )
     adjusted = add_heat(shifted.withColumn("temp_mean", F.col("raw_mean") + F.col("adjustment")))
@@ -122,85 +107,17 @@ def adjust_history(days: DataFrame, breaks: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Series:
-    days: np.ndarray
-    raw: np.ndarray
-    adjusted: np.ndarray
-
-    @classmethod
-    def unpack(cls, packed: pa.StructScalar) -> "_Series":
-        days, raw = packed["day"].values.to_numpy(), packed["temp_mean"].values.to_numpy()
-        shifts = (found["shift"] * (days < found["day"]) for found in packed["breaks"].as_py())
-        return cls(days, raw, sum(shifts, raw))
-
-
 def _search_batches(criteria: BreakCriteria, batches: Batches) -> Batches:
     for batch in batches:
-        breaks = []
-        for own, witnesses in zip(batch["own"], batch["witnesses"]):
-            others = [_Series.unpack(witness) for witness in witnesses.values]
-            breaks.append(_steps(*_departures(_Series.unpack(own), others, criteria), criteria))
-        found = pa.array(breaks, _BREAKS)
-        yield pa.record_batch({"station_code": batch["station_code"], "breaks": found})
-
-
-def _departures(
-    own: _Series, others: list[_Series], criteria: BreakCriteria
-) -> tuple[np.ndarray, np.ndarray]:
-    """The days with enough witnesses, and the station's median departure from them on each."""
-    angle = own.days * (2 * np.pi / DAYS_PER_YEAR)
-    seasons = np.column_stack([np.ones(len(angle)), np.cos(angle), np.sin(angle)])
-    departures = np.full((len(own.days), len(others)), np.nan)
-    for column, other in enumerate(others):
-        _, mine, theirs = np.intersect1d(own.days, other.days, True, return_indices=True)
-        if len(mine) >= 2 * criteria.min_days:
-            gap = own.adjusted[mine] - other.adjusted[theirs]
-            gap = np.clip(gap - np.median(gap), -SPIKE_LIMIT, SPIKE_LIMIT)
-            # A pair's usual difference follows the seasons, but it takes a year to see how.
-            design = seasons[mine, : 3 if np.ptp(own.days[mine]) >= DAYS_PER_YEAR else 1]
-            usual = design @ np.linalg.lstsq(design, gap)[0]
-            departures[mine, column] = gap - usual + (own.raw - own.adjusted)[mine]
-    witnesses = np.isfinite(departures).sum(axis=1)
-    rows = np.flatnonzero(witnesses >= MIN_WITNESSES)
-    ranked, count = np.sort(departures, axis=1), witnesses[rows]
-    return own.days[rows], (ranked[rows, (count - 1) // 2] + ranked[rows, count // 2]) / 2
-
-
-def _steps(days: np.ndarray, departures: np.ndarray, criteria: BreakCriteria) -> list[dict]:
-    """Cut the series as finely as allowed, then drop the weakest cut until all that remain hold."""
-    sums = np.concatenate([[0.0], np.cumsum(departures)])
-
-    def shift_and_strength(start, cut, end):
-        before, after = cut - start, end - cut
-        shift = (sums[end] - sums[cut]) / after - (sums[cut] - sums[start]) / before
-        return shift, np.abs(shift) * np.sqrt(before * after / (before + after))
-
-    def best_cut(start: int, end: int) -> int:
-        cuts = np.arange(start + criteria.min_days, end - criteria.min_days + 1)
-        return cuts[np.argmax(shift_and_strength(start, cuts, end)[1])]
-
-    edges = [0, len(departures)]
-    while wide := [(a, b) for a, b in pairwise(edges) if b - a >= 2 * criteria.min_days]:
-        edges = sorted(edges + [best_cut(*stretch) for stretch in wide])
-    edges = np.array(edges)
-    while len(edges) > 2:
-        shifts, strengths = shift_and_strength(edges[:-2], edges[1:-1], edges[2:])
-        levels = np.repeat(np.diff(sums[edges]) / np.diff(edges), np.diff(edges))
-        weak = (np.abs(shifts) < criteria.min_shift) | (
-            strengths < criteria.min_significance * _long_run_noise(departures - levels)
-        )
-        if not weak.any():
-            return [{"day": days[cut], "shift": shift} for cut, shift in zip(edges[1:-1], shifts)]
-        dropped = 1 + np.argmin(np.where(weak, strengths, np.inf))
-        edges = np.delete(edges, dropped)
-        for beside in range(max(dropped - 1, 1), min(dropped + 1, len(edges) - 1)):
-            edges[beside] = best_cut(edges[beside - 1], edges[beside + 1])
-    return []
-
-
-def _long_run_noise(residuals: np.ndarray) -> float:
-    """The noise's standard deviation, widened because each day resembles the one before."""
-    energy = residuals @ residuals
-    persistence = np.clip(residuals[1:] @ residuals[:-1] / energy, 0, 0.95) if energy else 0
-    return np.sqrt(energy / len(residuals) * (1 + persistence) / (1 - persistence))
+        steps = [
+            find_steps(_unpack(own), [_unpack(other) for other in witnesses.values], criteria)
+            for own, witnesses in zip(batch["own"], batch["witnesses"])
+        ]
+        breaks = pa.array(steps, _ARROW_BREAKS)
+        yield pa.record_batch({"station_code": batch["station_code"], "breaks": breaks})
+
+
+def _unpack(packed: pa.StructScalar) -> Series:
+    days, raw = packed["day"].values.to_numpy(), packed["temp_mean"].values.to_numpy()
+    shifts = (found["shift"] * (days < found["day"]) for found in packed["breaks"].as_py())
+    return Series(days, raw, adjusted=sum(shifts, raw))

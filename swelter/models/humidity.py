@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from swelter.functions.numbers import clamp
 from swelter.models.linear import TRAINING_CUTOFF, LinearModel, season_features
-from swelter.operators.enrich import PLAUSIBLE_RANGES
+from swelter.operators.enrich import PLAUSIBLE_RANGES, half_range
 from swelter.plans.history.station_days import STATION_DAY, load_station_days
 from swelter.sinks.output import JobOutput
 from swelter.workspace import checkpoint
@@ -94,7 +94,7 @@ def learn_missing_humidity(
 
 
 def days_with_clues(days: DataFrame) -> DataFrame:
-    temp_range = F.abs(F.col("temp_max") - F.col("temp_min"))
+    temp_range = 2 * half_range()
     credible_range = F.when(temp_range <= MAX_CREDIBLE_RANGE, temp_range)
     return (
         days.where(F.col("temp_mean").isNotNull())

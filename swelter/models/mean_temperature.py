@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swelter.functions.numbers import clamp
 from swelter.models.linear import TRAINING_CUTOFF, LinearModel
-from swelter.operators.enrich import measured_mean, midpoint
+from swelter.operators.enrich import half_range, measured_mean, midpoint
 from swelter.plans.history.station_days import STATION_DAY, load_station_days
 from swelter.sinks.output import JobOutput
 from swelter.workspace import checkpoint
@@ -42,7 +42,7 @@ def days_with_extremes(days: DataFrame) -> DataFrame:
         "humidity",
         measured_mean().alias("measured_mean"),
         midpoint().alias("midpoint"),
-        (F.abs(F.col("temp_max") - F.col("temp_min")) / 2).alias("half_range"),
+        half_range().alias("half_range"),
     )
 
 
@@ -53,17 +53,17 @@ def train_mean_model(days: DataFrame) -> LinearModel:
 
 
 def predicted_mean(model: LinearModel) -> Column:
-    half_range = F.col("half_range")
-    return F.col("midpoint") + clamp(model.score(_features()), -half_range, half_range)
+    reach = F.col("half_range")
+    return F.col("midpoint") + clamp(model.score(_features()), -reach, reach)
 
 
 def _features() -> dict[str, Column]:
-    half_range, humidity = F.col("half_range"), F.col("humidity")
+    reach, humidity = F.col("half_range"), F.col("humidity")
     # Without a humidity, the size of the range itself tells how dry the air was.
-    blind_range = F.when(humidity.isNull(), half_range).otherwise(0.0)
+    blind_range = F.when(humidity.isNull(), reach).otherwise(0.0)
     return {
-        "half_range": half_range,
-        "humid_range": half_range * F.coalesce(humidity, F.lit(0.0)) / 100,
+        "half_range": reach,
+        "humid_range": reach * F.coalesce(humidity, F.lit(0.0)) / 100,
         "blind_range": blind_range,
         "blind_range_squared": blind_range * blind_range,
     }

@@ -17,10 +17,11 @@ STATE_DAY = ["state", "obs_day"]
 
 def station_heat_offsets(spark: SparkSession, data_dir: str, *, sweeps: int = 10) -> DataFrame:
     """Each station's offset from its state in °C, fair between stations of different periods."""
-    return fit_offsets(load_station_days(spark, data_dir), load_directory(spark, data_dir), sweeps)
+    days = load_station_days(spark, data_dir)
+    return estimate_offsets(days, load_directory(spark, data_dir), sweeps)
 
 
-def fit_offsets(
+def estimate_offsets(
     days: DataFrame,
     directory: DataFrame,
     sweeps: int,
@@ -31,36 +32,35 @@ def fit_offsets(
     The station-days are partitioned by station once and stay where they are. A sweep only moves the
     levels, which are broadcast if they are measured to be small and joined by shuffle otherwise.
     """
-    index = F.col("corrected_index")
-    rows = with_state(indexed_days(days), directory).where(F.col("state").isNotNull())
-    with cached(checkpoint(rows).repartition("station_code")) as rows:
-        levels = checkpoint(
-            rows.groupBy(*STATE_DAY)
-            .agg(F.avg(index).alias("level"), F.count("*").alias("stations"))
-            .where(F.col("stations") >= 2)
-            .drop("stations")
-        )
-        small = fits_broadcast(levels, broadcast_limit_bytes)
+    in_states = with_state(indexed_days(days), directory).where(F.col("state").isNotNull())
+    with cached(checkpoint(in_states).repartition("station_code")) as rows:
+        levels = _fit_levels(rows.withColumn("heat_offset", F.lit(0.0)))
+        strategy = "broadcast" if fits_broadcast(levels, broadcast_limit_bytes) else "merge"
+        for _ in range(sweeps - 1):
+            offsets = _fit_offsets(rows, levels.hint(strategy)).drop("state")
+            levels = _fit_levels(rows.join(offsets.hint("shuffle_hash"), "station_code"))
+        return checkpoint(_fit_offsets(rows, levels.hint(strategy)))
+
 
-        def with_levels(current: DataFrame) -> DataFrame:
-            return rows.join(F.broadcast(current) if small else current, STATE_DAY)
+def _fit_offsets(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    return (
+        rows.join(levels, STATE_DAY)
+        .groupBy("station_code", "state")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.avg(F.col("corrected_index") - F.col("level")).alias("heat_offset"),
+        )
+    )
 
-        def offsets_from(current: DataFrame) -> DataFrame:
-            return (
-                with_levels(current)
-                .groupBy("station_code", "state")
-                .agg(
-                    F.count("*").alias("day_count"),
-                    F.avg(index - F.col("level")).alias("heat_offset"),
-                )
-            )
 
-        shared_days = with_levels(levels.select(*STATE_DAY))
-        for _ in range(sweeps - 1):
-            offsets = offsets_from(levels).select("station_code", "heat_offset")
-            levels = checkpoint(
-                shared_days.join(offsets.hint("shuffle_hash"), "station_code")
-                .groupBy(*STATE_DAY)
-                .agg(F.avg(index - F.col("heat_offset")).alias("level"))
-            )
-        return checkpoint(offsets_from(levels))
+def _fit_levels(rows: DataFrame) -> DataFrame:
+    """The level of each state-day that has at least two stations to compare."""
+    return checkpoint(
+        rows.groupBy(*STATE_DAY)
+        .agg(
+            F.avg(F.col("corrected_index") - F.col("heat_offset")).alias("level"),
+            F.count("*").alias("stations"),
+        )
+        .where(F.col("stations") >= 2)
+        .drop("stations")
+    )

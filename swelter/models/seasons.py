@@ -16,7 +16,7 @@ FLAT_AMPLITUDE = 0.001
 def station_seasonal_curves(
     spark: SparkSession, data_dir: str, *, min_days: int = 300
 ) -> DataFrame:
-    """The level, swing and peak of a yearly sine wave, for stations that cover all twelve months."""
+    """The level, swing and peak of a yearly sine wave, for stations that cover every month."""
     return fit_yearly_curves(load_station_days(spark, data_dir), min_days)
 
 

@@ -25,7 +25,8 @@ SELECT
     count(*) AS day_count,
     avg(y - b * u - c * v) AS base_level,
     sqrt(b * b + c * c) AS amplitude,
-    if(amplitude < 0.001e0, NULL, fmod(atan2(c, b) / 2 / pi() + 1, 1) * 365.25e0) AS peak_offset_days,
+    if(amplitude < 0.001e0, NULL, fmod(atan2(c, b) / 2 / pi() + 1, 1) * 365.25e0)
+        AS peak_offset_days,
     stddev_pop(y - b * u - c * v) AS rms_error
 FROM days JOIN curves USING (station_code)
 GROUP BY station_code, b, c

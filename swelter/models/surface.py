@@ -13,10 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.functions.geo import EARTH_RADIUS_KM, unit_vector
+from swelter.functions.geo import AXES, EARTH_RADIUS_KM, unit_vector
+from swelter.models.kriging import SurfaceModel, fit_surface_model, krige
 from swelter.models.linear import load_parameters, save_parameters
 from swelter.operators.python_tasks import Batches, map_batches
 from swelter.plans.history.directory import load_directory, located_stations
@@ -24,7 +25,7 @@ from swelter.plans.history.station_days import indexed_days, load_station_days
 from swelter.sinks.output import JobOutput
 from swelter.workspace import checkpoint
 
-AXES = ("x", "y", "z")
+PLACE = ["latitude", "longitude", "altitude_m"]
 CELL = ["cell_row", "cell_column"]
 # Widths, in cells, of the blocks whose inner variance is measured.
 BLOCK_WIDTHS = (1, 2, 4, 8, 16)
@@ -70,22 +71,6 @@ class Grid:
         return F.pmod(column, F.lit(round(360 / self.degrees)))
 
 
-@dataclass(frozen=True)
-class SurfaceModel:
-    """How the index varies. The defaults are a wide guess, for a network too sparse to learn from.
-
-    Two stations at one altitude and h km apart have the semivariance
-    ``nugget + sill * (1 - exp(-h / range_km))``, in °C². Each metre of altitude adds ``lapse`` °C,
-    and not knowing a place's altitude adds ``relief_variance``.
-    """
-
-    lapse: float = 0.0
-    nugget: float = 25.0
-    sill: float = 0.0
-    range_km: float = 100.0
-    relief_variance: float = 0.0
-
-
 def heat_surface_with_uncertainty(
     spark: SparkSession,
     data_dir: str,
@@ -154,10 +139,12 @@ def learn_surface(cell_days: DataFrame) -> SurfaceModel:
             covariance("heat", "altitude"),
             covariance("altitude", "altitude"),
         )
-        .orderBy("width")
-        .take(len(BLOCK_WIDTHS))
+        .toArrow()
+        .sort_by("width")
     )
-    return _fit_model(scales) if scales else SurfaceModel()
+    if scales.num_rows == 0:
+        return SurfaceModel()
+    return fit_surface_model({name: scales[name].to_numpy() for name in scales.column_names})
 
 
 def estimate_at(
@@ -168,13 +155,12 @@ def estimate_at(
     ``places`` has ``latitude``, ``longitude`` and an ``altitude_m`` that may be null. The band is
     for what a station there would read, so it includes the stations' own scatter.
     """
-    place = ["latitude", "longitude", "altitude_m"]
     means = [(F.col(name) / F.col("stations")).alias(name) for name in ("heat", "altitude", *AXES)]
     donors = cell_days.select(*CELL, "obs_day", F.struct("stations", *means).alias("donor"))
     systems = (
-        grid.surroundings(grid.with_cell(places.select(*place).distinct()))
+        grid.surroundings(grid.with_cell(places.select(*PLACE).distinct()))
         .join(donors, CELL)
-        .groupBy(*place, "obs_day")
+        .groupBy(*PLACE, "obs_day")
         .agg(F.collect_list("donor").alias("donors"))
         .withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
     )
@@ -188,58 +174,14 @@ def estimate_at(
     return estimates.withColumns({"lower_95": estimate - margin, "upper_95": estimate + margin})
 
 
-def _fit_model(scales: list[Row]) -> SurfaceModel:
-    freedom, distance, heat, cross, relief = np.array([row[1:] for row in scales], float).T
-    # The added square metre keeps the lapse rate at zero where all stations are equally high.
-    lapse = np.average(cross, weights=freedom) / (np.average(relief, weights=freedom) + 1)
-    semivariance = np.maximum(heat - 2 * lapse * cross + lapse**2 * relief, 1e-6)
-    weights = np.sqrt(freedom) / semivariance
-
-    fits = [(np.inf, np.average(semivariance, weights=weights**2), 0.0, SurfaceModel.range_km)]
-    for range_km in np.geomspace(20, 5000, 30):
-        design = np.column_stack([np.ones(len(distance)), 1 - np.exp(-distance / range_km)])
-        shape, misfit, _, _ = np.linalg.lstsq(design * weights[:, None], semivariance * weights)
-        if len(misfit) and (shape > 0).all():
-            fits.append((misfit[0], *shape, range_km))
-    _, nugget, sill, range_km = min(fits)
-    return SurfaceModel(*map(float, (lapse, nugget, sill, range_km, lapse**2 * relief[0])))
-
-
 def _krige_batches(model: SurfaceModel, batches: Batches) -> Batches:
     """Solve the systems of each size together, as one stack of matrices."""
     for batch in batches:
         sizes = batch["donors"].value_lengths().to_numpy()
         for size in np.unique(sizes):
             alike = batch.filter(sizes == size)
-            keys = {name: alike[name] for name in ("latitude", "longitude", "altitude_m", "obs_day")}
-            yield pa.record_batch(keys | _krige(model, alike, size))
-
-
-def _krige(model: SurfaceModel, systems: pa.RecordBatch, size: int) -> dict[str, np.ndarray]:
-    flat = systems["donors"].flatten()
-    donor = {field.name: flat.field(field.name).to_numpy().reshape(-1, size) for field in flat.type}
-    donors_at = np.stack([donor[axis] for axis in AXES], axis=-1)
-    place_at = np.stack([systems[axis].to_numpy() for axis in AXES], axis=-1)
-
-    def covariance(apart: np.ndarray) -> np.ndarray:
-        distance_km = EARTH_RADIUS_KM * np.linalg.norm(apart, axis=-1)
-        return model.sill * np.exp(-distance_km / model.range_km)
-
-    # Ordinary kriging: the border of ones makes the weights add up to 1.
-    matrix = np.ones((len(systems), size + 1, size + 1))
-    matrix[:, size, size] = 0
-    own_noise = np.eye(size) * (model.nugget / donor["stations"])[:, None, :]
-    matrix[:, :size, :size] = covariance(donors_at[:, :, None] - donors_at[:, None]) + own_noise
-    wanted = np.ones((len(systems), size + 1))
-    wanted[:, :size] = covariance(donors_at - place_at[:, None])
-    solution = np.linalg.solve(matrix, wanted[..., None])[..., 0]
-    weights = solution[:, :size]
-
-    altitude = systems["altitude_m"].to_numpy(zero_copy_only=False)
-    climb = altitude - (weights * donor["altitude"]).sum(axis=1)
-    variance = model.nugget + model.sill - (solution * wanted).sum(axis=1)
-    return {
-        "station_count": donor["stations"].sum(axis=1),
-        "estimated_index": (weights * donor["heat"]).sum(axis=1) + model.lapse * np.nan_to_num(climb),
-        "standard_error": np.sqrt(variance + model.relief_variance * np.isnan(climb)),
-    }
+            flat = pa.RecordBatch.from_struct_array(alike["donors"].flatten())
+            donors = {name: np.reshape(flat[name], (-1, size)) for name in flat.schema.names}
+            places = {name: np.asarray(alike[name]) for name in ("altitude_m", *AXES)}
+            keys = {name: alike[name] for name in (*PLACE, "obs_day")}
+            yield pa.record_batch(keys | krige(model, places, donors))

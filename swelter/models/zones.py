@@ -2,24 +2,26 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.plans.history.station_days import load_station_days
 from swelter.workspace import checkpoint
 
 TRAITS = ("mean_temp", "mean_humidity")
+# A trait that varies less than this is constant but for rounding, and is left out.
+CONSTANT_SPREAD = 1e-9
+MAX_STARTS = 10
 MAX_ITERATIONS = 100
 # In standard deviations. Centres that move less than this hardly change any station's zone.
 SETTLED_MOVE = 0.005
 
 
 def climate_zones(
-    spark: SparkSession, data_dir: str, *, zones: int = 5, min_days: int = 90, starts: int = 2
+    spark: SparkSession, data_dir: str, *, zones: int = 5, min_days: int = 90
 ) -> DataFrame:
     """Cluster the stations by mean temperature and humidity. Zone 1 is the coolest."""
-    climates = station_climates(load_station_days(spark, data_dir), min_days)
-    return assign_zones(climates, zones, starts)
+    return assign_zones(station_climates(load_station_days(spark, data_dir), min_days), zones)
 
 
 def station_climates(days: DataFrame, min_days: int) -> DataFrame:
@@ -36,24 +38,26 @@ def station_climates(days: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def assign_zones(climates: DataFrame, zones: int, starts: int) -> DataFrame:
-    """Run k-means on the standardized traits from several ``starts`` and keep the tightest result."""
+def assign_zones(climates: DataFrame, zones: int) -> DataFrame:
+    """Run k-means on the standardized traits, starting over if a zone ends up empty."""
     climates = checkpoint(climates)
     scales = climates.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
-    if not any(spread for _, spread in scales):
+    scaled = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(TRAITS, scales)
+        if (spread or 0) > CONSTANT_SPREAD
+    ]
+    if not scaled:
         return climates.withColumn("zone_no", F.lit(1))
 
-    scaled = [_standardized(name, *scale) for name, scale in zip(TRAITS, scales)]
     points = climates.withColumn("features", array_to_vector(F.array(*scaled)))
     k_means = KMeans(k=zones, maxIter=MAX_ITERATIONS, tol=SETTLED_MOVE, initSteps=zones)
-    fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
-    clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
-
-    centres = clustered.groupBy("prediction").agg(F.struct(*map(F.avg, TRAITS)).alias("centre"))
-    coolest_first = [row["prediction"] for row in centres.orderBy("centre").take(zones)]
+    for seed in range(MAX_STARTS):
+        model = k_means.setSeed(seed).fit(points)
+        clustered = model.transform(points)
+        centres = clustered.groupBy("prediction").agg(F.struct(*map(F.avg, TRAITS)).alias("centre"))
+        coolest_first = [row["prediction"] for row in centres.orderBy("centre").take(zones)]
+        if len(coolest_first) == len(model.clusterCenters()):
+            break
     zone_no = F.array_position(F.lit(coolest_first), F.col("prediction")).cast("int")
     return clustered.select(*climates.columns, zone_no.alias("zone_no"))
-
-
-def _standardized(name: str, mean: float, spread: float) -> Column:
-    return (F.col(name) - mean) / spread if spread else F.lit(0.0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.functions.heat import alert_label, heat_index_fahrenheit, to_celsius, to_fahrenheit
-from swelter.functions.numbers import finite_or_null, is_finite, round_hundredths
+from swelter.functions.numbers import is_finite, round_hundredths
 from swelter.operators.evaluation import built_once, compute_once
 
 # What a working sensor can read, bounds included: °C for temperatures, percent for humidity.
@@ -38,6 +38,11 @@ def midpoint() -> Column:
     return (F.col("temp_max") + F.col("temp_min")) / 2
 
 
+def half_range() -> Column:
+    """How far the extremes lie from their midpoint, even if they are swapped."""
+    return F.abs(F.col("temp_max") - F.col("temp_min")) / 2
+
+
 def measured_mean() -> Column:
     """The mean temperature of an enriched row, or null if it was imputed."""
     return F.when(~F.col("imputed"), F.col("temp_mean"))

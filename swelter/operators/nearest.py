@@ -15,11 +15,10 @@ for a limited number of sites at each cell size, and the work grows in step with
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swelter.functions.geo import great_circle_km, unit_vector
+from swelter.functions.geo import AXES, great_circle_km, unit_vector
 from swelter.workspace import checkpoint
 
 SITE = ["latitude", "longitude"]
-AXES = ("x", "y", "z")
 
 _DIAMETER = 2.0
 # Added to each bound so that rounding can't exclude a neighbour. About 0.06 mm on Earth.
@@ -95,7 +94,7 @@ def _site_members(stations: DataFrame, count: int) -> DataFrame:
 
 
 def _with_reach(members: DataFrame, count: int) -> DataFrame:
-    """Add a chord length, ``reach``, within which ``count`` stations lie, and its grid ``level``."""
+    """Add ``reach``, a chord within which ``count`` stations lie, and its grid ``level``."""
     curve = {"coarse_curve": _z_order(1), "fine_curve": _z_order(2)}
     around = (
         Window.partitionBy("stretch")

@@ -1,41 +1,73 @@
-"""Bringing the neighbours' readings of the same day to each station-day."""
+"""Bringing the neighbours' data to each station."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.functions.dates import month_start
+from swelter.workspace import checkpoint
 
+STATIONS_PER_LANE = 256
 
-def with_neighbour_values(days: DataFrame, values: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Add ``nearby``: the neighbours' ``value`` of that day and ``distance_km``, by rising value.
 
-    ``values`` has ``station_code``, ``obs_day`` and ``value``; both inputs have at most one row per
-    station and day. Series travel as one row per station and month. That copies a thirtieth of the
-    rows to the neighbours, and no group holds more than a month of the few neighbours' values.
+class Neighbourhood:
+    """The links from each ``station_code`` to its few ``neighbour_code``s, ready to be joined.
+
+    Where many stations share a site, the same few are the neighbours of them all. Copying such a
+    hub's series to its followers makes far more rows than the join takes in, so Spark's own skew
+    handling, which goes by input size, would miss it. The join is salted instead: each hub gets as
+    many lanes as it needs, and every other station just one.
     """
-    month = month_start("obs_day").alias("month")
-    offered = (
-        values.groupBy(F.col("station_code").alias("neighbour_code"), month)
-        .agg(F.map_from_entries(F.collect_list(F.struct("obs_day", "value"))).alias("series"))
-        .join(neighbours, "neighbour_code")
-        .groupBy("station_code", "month")
-        .agg(F.collect_list(F.struct("distance_km", "series")).alias("offers"))
-    )
-    wanted = days.groupBy("station_code", month).agg(
-        F.collect_list(F.struct(*days.columns)).alias("days")
-    )
-
-    def with_nearby(day: Column) -> Column:
-        readings = F.transform(
-            F.coalesce("offers", F.array()),
-            lambda offer: F.struct(
-                offer["series"][day["obs_day"]].alias("value"),
-                offer["distance_km"].alias("distance_km"),
-            ),
+
+    def __init__(self, neighbours: DataFrame, stations_per_lane: int = STATIONS_PER_LANE):
+        self._hubs = checkpoint(
+            neighbours.groupBy("neighbour_code")
+            .agg(F.ceil(F.count("*") / stations_per_lane).alias("lanes"))
+            .where(F.col("lanes") > 1)
+        )
+        self._links = self._in_lanes(neighbours, F.pmod(F.xxhash64("station_code"), "lanes"))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Give each station a copy of its neighbours' ``rows``, beside the columns of the link."""
+        offered = rows.withColumnRenamed("station_code", "neighbour_code")
+        copies = self._in_lanes(offered, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        # Broadcasting either side would leave a hub's lanes together in one task.
+        return self._links.hint("merge").join(copies, ["neighbour_code", "lane"]).drop("lane")
+
+    def with_same_day_values(self, days: DataFrame, values: DataFrame) -> DataFrame:
+        """Add ``nearby``: the neighbours' ``value`` of that day and ``distance_km``, by value.
+
+        Both inputs have at most one row per ``station_code`` and ``obs_day``. Series travel as one
+        row per station and month. That copies a thirtieth of the rows, and no group holds more than
+        a month of the few neighbours' values.
+        """
+        series = _by_month(values, "obs_day", "value").select(
+            "station_code", "month", F.map_from_entries("days").alias("series")
         )
-        present = F.filter(readings, lambda reading: reading["value"].isNotNull())
-        return day.withField("nearby", F.sort_array(present))
+        offered = (
+            self.gather(series)
+            .groupBy("station_code", "month")
+            .agg(F.collect_list(F.struct("distance_km", "series")).alias("offers"))
+        )
+
+        def with_nearby(day: Column) -> Column:
+            readings = F.transform(
+                F.coalesce("offers", F.array()),
+                lambda offer: F.struct(
+                    offer["series"][day["obs_day"]].alias("value"),
+                    offer["distance_km"].alias("distance_km"),
+                ),
+            )
+            present = F.filter(readings, lambda reading: reading["value"].isNotNull())
+            return day.withField("nearby", F.sort_array(present))
+
+        months = _by_month(days, *days.columns).join(offered, ["station_code", "month"], "left")
+        return months.select(F.inline(F.transform("days", with_nearby)))
+
+    def _in_lanes(self, rows: DataFrame, lane: Column) -> DataFrame:
+        counted = rows.join(self._hubs, "neighbour_code", "left").fillna({"lanes": 1})
+        return counted.withColumn("lane", lane).drop("lanes")
+
 
-    return wanted.join(offered, ["station_code", "month"], "left").select(
-        F.inline(F.transform("days", with_nearby))
-    )
+def _by_month(days: DataFrame, *columns: str) -> DataFrame:
+    months = days.groupBy("station_code", month_start("obs_day").alias("month"))
+    return months.agg(F.collect_list(F.struct(*columns)).alias("days"))

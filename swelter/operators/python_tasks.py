@@ -43,8 +43,10 @@ def call_service(
     """Add to ``rows`` the columns that ``answer_batch`` gets from a service.
 
     Rows are dealt to tasks by ``spread_by``, which should be unique so that no station or shard can
-    crowd one task. A task that has rows opens one client with ``connect``. At most ``max_in_flight``
-    calls run at once, by default one per core; beyond that, threads share each task's client.
+    crowd one task. A task that has rows opens one client with ``connect``.
+
+    At most ``max_in_flight`` calls run at once, by default one per core. Beyond that, several
+    threads share each task's client.
 
     The calls are made whenever the result is computed, so store it before using it twice. A task
     that is lost midway is run again: calls are made at least once.
@@ -70,7 +72,7 @@ def call_service(
 
 
 def or_default(default: Any, call: Callable, *arguments: Any) -> Any:
-    """The result of a client's call, or ``default`` if it raises: one failure stops no other call."""
+    """The result of a client's call, or ``default`` if it raises, so that other calls go on."""
     try:
         return call(*arguments)
     except Exception as error:

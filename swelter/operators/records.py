@@ -55,9 +55,13 @@ def validate_fields(opened: DataFrame) -> DataFrame:
     the enrichment would use one that is no number. Junk that is not used is kept as NaN. The
     summary columns of a rejected record are null.
     """
-    texts, numbers, verdict, accepted_numbers, labels = _validation_steps()
-    judged = opened.withColumns(texts).withColumns(numbers).withColumns(verdict)
-    return compute_once(judged, reason=F.col("reason"), **accepted_numbers).withColumns(labels)
+    judged = (
+        opened.withColumns({name: _field(name).cast("string") for name in wire.READINGS})
+        .withColumns(_parsed_readings())
+        .withColumn("reason", F.coalesce("reason", _field_fault()))
+    )
+    settled = compute_once(judged, reason=F.col("reason"), **_accepted_readings())
+    return settled.withColumns(_accepted_labels())
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -66,6 +70,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def enrich_records(records: DataFrame, rules: HeatRules = DEPLOYED_RULES) -> DataFrame:
+    """Decode and enrich raw records in one narrow step, keeping one row per record."""
     return enrich_decoded(decode_records(records), rules)
 
 
@@ -83,44 +88,69 @@ def enrich_decoded(decoded: DataFrame, rules: HeatRules = DEPLOYED_RULES) -> Dat
     plus an imputed mean, the index and the alert, with "N/A" for every null. ``enriched`` is its
     text as a stream record, and ``body`` as a request. Spark builds only the ones that are used.
     """
-    enriched = enrich(decoded, rules)
-    for step in _encoding_steps():
-        enriched = enriched.withColumns(step)
-    return enriched.drop("computed_fields")
+    return (
+        enrich(decoded, rules)
+        .withColumn("computed_fields", _computed_fields())
+        .withColumn("enriched_fields", _enriched_fields())
+        .withColumns(_accepted_results())
+        .drop("computed_fields")
+    )
 
 
 @built_once
-def _validation_steps() -> tuple[dict[str, Column], ...]:
-    field = {column: F.col("fields")[name] for column, name in wire.SUMMARY_FIELDS.items()}
-    complete = F.least(*(field[name].isNotNull() for name in wire.READINGS))
-    fault = F.when(~complete, "missing_field").when(uses_bad_number(), "bad_number")
-    return (
-        {name: field[name].cast("string") for name in wire.READINGS},
-        {name: parse_measurement(F.col(name)) for name in wire.READINGS},
-        {"reason": F.coalesce("reason", fault)},
-        {name: F.when(is_accepted(), F.col(name)) for name in wire.READINGS},
-        {name: F.when(is_accepted(), wire.json_string(field[name])) for name in wire.LABEL_FIELDS},
-    )
+def _parsed_readings() -> dict[str, Column]:
+    return {name: parse_measurement(F.col(name)) for name in wire.READINGS}
 
 
 @built_once
-def _encoding_steps() -> tuple[dict[str, Column], ...]:
+def _field_fault() -> Column:
+    all_present = F.least(*(_field(name).isNotNull() for name in wire.READINGS))
+    return F.when(~all_present, "missing_field").when(uses_bad_number(), "bad_number")
+
+
+@built_once
+def _accepted_readings() -> dict[str, Column]:
+    return _if_accepted({name: F.col(name) for name in wire.READINGS})
+
+
+@built_once
+def _accepted_labels() -> dict[str, Column]:
+    return _if_accepted({name: wire.json_string(_field(name)) for name in wire.LABEL_FIELDS})
+
+
+@built_once
+def _computed_fields() -> Column:
     heat = _as_fields(wire.HEAT_FIELDS)
     mean = _as_fields({"temp_mean": wire.MEASUREMENT_FIELDS["temp_mean"]})
-    shown = wire.fill_nulls(wire.overlay(F.col("fields"), F.col("computed_fields")))
-    results = {
-        "obs_day": parse_day(F.col("obs_date")),
-        "alert": F.col("alert"),
-        "enriched": wire.encode_record(F.col("station_code"), F.col("enriched_fields")),
-        "body": F.to_json(F.array("enriched_fields")),
-    }
-    return (
-        {"computed_fields": F.when(F.col("imputed"), F.map_concat(mean, heat)).otherwise(heat)},
-        {"enriched_fields": F.when(is_accepted(), shown)},
-        {name: F.when(is_accepted(), value) for name, value in results.items()},
+    return F.when(F.col("imputed"), F.map_concat(mean, heat)).otherwise(heat)
+
+
+@built_once
+def _enriched_fields() -> Column:
+    merged = wire.overlay(F.col("fields"), F.col("computed_fields"))
+    return F.when(is_accepted(), wire.fill_nulls(merged))
+
+
+@built_once
+def _accepted_results() -> dict[str, Column]:
+    return _if_accepted(
+        {
+            "obs_day": parse_day(F.col("obs_date")),
+            "alert": F.col("alert"),
+            "enriched": wire.encode_record(F.col("station_code"), F.col("enriched_fields")),
+            "body": F.to_json(F.array("enriched_fields")),
+        }
     )
 
 
+def _field(column: str) -> Column:
+    return F.col("fields")[wire.SUMMARY_FIELDS[column]]
+
+
+def _if_accepted(columns: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.when(is_accepted(), value) for name, value in columns.items()}
+
+
 def _as_fields(names: dict[str, str]) -> Column:
     values = [F.col(column).cast("variant") for column in names]
     return F.map_from_arrays(F.lit(list(names.values())), F.array(*values))

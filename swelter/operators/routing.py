@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from swelter.functions.wire import telemetry_url
 from swelter.operators.records import is_accepted
 
-# A reserved name that never resolves, so nothing is sent until a real address is given.
-PLACEHOLDER_DASHBOARD_URL = "https://dashboard.invalid"
-
 UNKNOWN_STATION = "unknown_station"
 
 

@@ -29,7 +29,7 @@ judged AS (
         CASE
             WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed_json'
             WHEN json_type(fields) IS DISTINCT FROM 'OBJECT' THEN 'empty_envelope'
-            WHEN NOT list_has_all(json_keys(fields), ['TEMP_MED', 'TEMP_MIN', 'TEMP_MAX', 'UMID_MED'])
+            WHEN NOT (json_keys(fields) @> ['TEMP_MED', 'TEMP_MIN', 'TEMP_MAX', 'UMID_MED'])
                 THEN 'missing_field'
             WHEN uses_extremes AND (low IS NULL OR high IS NULL) THEN 'bad_number'
             WHEN uses_humidity AND (moisture IS NULL OR has_mean AND mean IS NULL) THEN 'bad_number'

@@ -1,49 +1,18 @@
-"""Validating, addressing and delivering stream records as a table or as one micro-batch."""
-
-from collections.abc import Callable
-from dataclasses import dataclass
+"""Validating and addressing the stored stream records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.functions.numbers import finite_or_null
 from swelter.functions.wire import READINGS
-from swelter.operators.enrich import DEPLOYED_RULES, HeatRules
 from swelter.operators.records import decode_records, enrich_records, is_accepted, rejected_value
-from swelter.operators.routing import (
-    PLACEHOLDER_DASHBOARD_URL,
-    UNKNOWN_STATION,
-    address_records,
-    checked_routes,
-)
-from swelter.sinks.dashboard import (
-    DELIVERED,
-    POST_FAILED,
-    DashboardClient,
-    DryRunDashboard,
-    SendPolicy,
-    post_requests,
-)
+from swelter.operators.routing import address_records, checked_routes
+from swelter.plans.enrichment.delivery import undelivered_as_rejects
+from swelter.sinks.dashboard import PLACEHOLDER_DASHBOARD_URL
 from swelter.sinks.output import JobOutput, as_rejects
-from swelter.sinks.tables import BatchLog
 from swelter.sources.tables import read_for_parsing, read_table
 from swelter.workspace import checkpoint
 
-# One row per record. ``value`` is the raw record, kept unless it was delivered.
-DELIVERY_LOG_SCHEMA = (
-    "sequence_no bigint, station_code string, obs_date string, heat_index double, alert string, "
-    "body string, attempts int, http_status int, outcome string, value string"
-)
-
-
-@dataclass(frozen=True)
-class Dashboard:
-    """Where requests go and how. The default is a dry run."""
-
-    connect: Callable[[], DashboardClient] = DryRunDashboard
-    base_url: str = PLACEHOLDER_DASHBOARD_URL
-    policy: SendPolicy = SendPolicy()
-
 
 def validate_stream_records(
     spark: SparkSession, data_dir: str, *, output: str | None = None
@@ -89,53 +58,7 @@ def telemetry_requests(
         )
     )
     addressed = address_records(enriched, routes, base_url)
-    JobOutput(spark, output, "telemetry_requests").rejects.append(_undelivered(addressed))
+    JobOutput(spark, output, "telemetry_requests").rejects.append(undelivered_as_rejects(addressed))
     return addressed.where(is_accepted()).select(
         "sequence_no", "station_code", "url", "body", "field_count", "alert"
     )
-
-
-def deliver_records(
-    records: DataFrame,
-    routes: DataFrame,
-    dashboard: Dashboard,
-    output: JobOutput,
-    *,
-    rules: HeatRules = DEPLOYED_RULES,
-    batch_id: int | None = None,
-) -> DataFrame:
-    """Enrich the records and post them to the devices in ``routes``, which must be checked.
-
-    Writing the delivery log is the one action that sends. The rejects and the returned rows are
-    read back from that log, so neither sends anything again.
-    """
-    requests = address_records(enrich_records(records, rules), routes, dashboard.base_url).select(
-        "sequence_no",
-        "arrived_at",
-        "station_code",
-        "obs_date",
-        "heat_index",
-        "alert",
-        "reason",
-        "url",
-        "body",
-        "value",
-    )
-    failed = F.col("outcome") != DELIVERED
-    posted = post_requests(requests, dashboard.connect, dashboard.policy)
-    logged = delivery_log(output).append(
-        posted.withColumn("value", F.when(failed, F.col("value"))), batch_id
-    )
-    rejects = _undelivered(logged.where(failed).withColumnRenamed("outcome", "reason"))
-    output.rejects.append(rejects, batch_id)
-    return logged
-
-
-def delivery_log(output: JobOutput) -> BatchLog:
-    return output.log("deliveries", DELIVERY_LOG_SCHEMA)
-
-
-def _undelivered(records: DataFrame) -> DataFrame:
-    reason = F.col("reason")
-    stage = F.when(reason == POST_FAILED, "post").when(reason == UNKNOWN_STATION, "route")
-    return as_rejects(records, stage.otherwise("decode"), "sequence_no")

@@ -10,7 +10,9 @@ checks AS (
 replies AS (
     SELECT *, request_day AS target_day
     FROM (${with_first_summary: daily_responses}) ASOF LEFT JOIN checks ON fetched_at >= checked_at
-    QUALIFY row_number() OVER (PARTITION BY run_id, station_code, request_day ORDER BY response_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, station_code, request_day ORDER BY response_id
+    ) = 1
 ),
 outcomes AS (
     SELECT

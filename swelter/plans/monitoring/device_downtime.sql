@@ -1,10 +1,13 @@
 -- Walk through all starts and ends in order, counting the outages that are open.
 WITH outages AS (
-    SELECT *, greatest(started_at, coalesce(ended_at, max(greatest(started_at, ended_at)) OVER ())) AS until
+    SELECT
+        *,
+        max(greatest(started_at, ended_at)) OVER () AS log_end,
+        greatest(started_at, coalesce(ended_at, log_end)) AS until
     FROM device_outages
 ),
 events AS (
-    SELECT device_token, outage_id, ended_at, unnest([started_at, until]) AS instant, unnest([1, -1]) AS step
+    SELECT *, unnest([started_at, until]) AS instant, unnest([1, -1]) AS step
     FROM outages
 ),
 walked AS (

@@ -29,15 +29,14 @@ def count_stages(
 ) -> DataFrame:
     """Reduce replies and records to one row per station-day first, so no station can be hot."""
     successes = posts.where(is_success(F.col("http_status"))).select("sequence_no").distinct()
-    records = dated(decoded).join(successes.withColumn("posted", F.lit(True)), "sequence_no", "left")
+    records = (
+        dated(decoded)
+        .select("station_code", F.col("obs_day").alias("request_day"), "sequence_no")
+        .join(successes.withColumn("posted", F.lit(True)), "sequence_no", "left")
+    )
     station_days = (
         replies.select("station_code", "request_day", is_usable().alias("usable"))
-        .unionByName(
-            records.select(
-                "station_code", F.col("obs_day").alias("request_day"), "sequence_no", "posted"
-            ),
-            allowMissingColumns=True,
-        )
+        .unionByName(records, allowMissingColumns=True)
         .groupBy("station_code", "request_day")
         .agg(*(F.max(name).alias(name) for name in ("usable", "sequence_no", "posted")))
         .where(F.col("usable").isNotNull())

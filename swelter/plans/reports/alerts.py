@@ -37,7 +37,7 @@ def hottest_stations(spark: SparkSession, data_dir: str, *, top: int = 10) -> Da
 
 
 def rank_stations(days: DataFrame, directory: DataFrame, top: int) -> DataFrame:
-    """Spark applies the rank limit in each task before the shuffle, so a large state stays cheap."""
+    """Each task applies the rank limit before the shuffle, so a large state stays cheap."""
     hottest_first = Window.partitionBy("state", "obs_day").orderBy(
         F.desc("corrected_index"), "station_code"
     )

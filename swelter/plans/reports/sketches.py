@@ -29,7 +29,7 @@ def monthly_percentiles(days: DataFrame, directory: DataFrame) -> DataFrame:
 def approx_stations_affected(
     spark: SparkSession, data_dir: str, *, period_days: int = 30
 ) -> DataFrame:
-    """About how many of each state's stations reported, and were hot, in the days up to each day."""
+    """About how many of a state's stations reported, and were hot, in the days up to each day."""
     days = load_station_days(spark, data_dir)
     return trailing_station_counts(days, load_directory(spark, data_dir), period_days)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swelter.functions.dates import month_start
 from swelter.functions.heat import DANGER_ABOVE
 from swelter.operators.components import connected_components
+from swelter.operators.neighbourhood import Neighbourhood
 from swelter.operators.series import unbroken_runs
 from swelter.plans.history.station_days import load_station_days
 from swelter.plans.spatial.neighbours import NEIGHBOURS, nearest_stations
@@ -29,8 +30,8 @@ def find_episodes(days: DataFrame, neighbours: DataFrame, threshold: float) -> D
 
     Using spells as nodes settles all contact in time before the graph is built.
     """
-    index = F.col("corrected_index")
-    runs = unbroken_runs(days.where(index > threshold), ["station_code"], F.max(index).alias("peak"))
+    dangerous = days.where(F.col("corrected_index") > threshold)
+    runs = unbroken_runs(dangerous, ["station_code"], F.max("corrected_index").alias("peak"))
     spells = checkpoint(runs.withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(overlapping_spells(spells, neighbours))
     onset = F.min(F.struct("first_day", "station_code"))
@@ -60,11 +61,10 @@ def overlapping_spells(spells: DataFrame, neighbours: DataFrame) -> DataFrame:
         F.explode(months).alias("month"),
         F.struct("node", "first_day", "last_day").alias("own"),
     )
-    theirs = filed.toDF("neighbour_code", "month", "other")
+    theirs = Neighbourhood(neighbours).gather(filed.withColumnRenamed("own", "other"))
     own, other = F.col("own"), F.col("other")
     return (
-        filed.join(neighbours, "station_code")
-        .join(theirs, ["neighbour_code", "month"])
+        filed.join(theirs, ["station_code", "month"])
         .where((own["first_day"] <= other["last_day"]) & (other["first_day"] <= own["last_day"]))
         .select(own["node"].alias("source"), other["node"].alias("target"))
     )

@@ -1,6 +1,8 @@
 WITH days AS MATERIALIZED (${station_day_table}),
 donors AS (
-    SELECT near.station_code, obs_day, humidity AS given, pow(greatest(distance_km, 1), -2) AS weight
+    SELECT
+        near.station_code, obs_day, humidity AS given,
+        pow(greatest(distance_km, 1), -2) AS weight
     FROM (${nearest_stations}) AS near JOIN days ON days.station_code = near.neighbour_code
     WHERE humidity IS NOT NULL
 ),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swelter.functions.heat import heat_index_fahrenheit, to_celsius, to_fahrenheit
 from swelter.functions.numbers import clamp
 from swelter.operators.nearest import nearest_neighbours
-from swelter.operators.neighbourhood import with_neighbour_values
+from swelter.operators.neighbourhood import Neighbourhood
 from swelter.operators.series import yesterdays
 from swelter.plans.history.directory import load_directory, located_stations
 from swelter.plans.history.station_days import STATION_DAY, load_station_days, measured_days
@@ -40,7 +40,8 @@ def estimate_humidity(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     estimate = F.col("humidity_estimate")
     index = heat_index_fahrenheit(F.col("temp_f"), estimate, corrected=True)
     return (
-        with_neighbour_values(lacking, days.where(has_humidity), neighbours)
+        Neighbourhood(neighbours)
+        .with_same_day_values(lacking, days.where(has_humidity))
         .select(
             *STATION_DAY,
             "temp_mean",
@@ -71,7 +72,8 @@ def unshared_jumps(days: DataFrame, neighbours: DataFrame, tolerance: float) ->
     count = F.size("nearby")
     median = F.get("nearby", ((count - 1) / 2).cast("int"))["value"]
     return (
-        with_neighbour_values(changes, changes, neighbours)
+        Neighbourhood(neighbours)
+        .with_same_day_values(changes, changes)
         .where((count >= 2) & (F.abs(F.col("value") - median) > tolerance))
         .select(
             *STATION_DAY,

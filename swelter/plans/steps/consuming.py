@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from swelter.functions import wire
 from swelter.operators.records import decode_records, enrich_records, is_accepted, open_envelopes
 from swelter.operators.responses import summary_column
-from swelter.operators.routing import PLACEHOLDER_DASHBOARD_URL, address_records, checked_routes
-from swelter.plans.enrichment.records import Dashboard, deliver_records
+from swelter.operators.routing import address_records, checked_routes
+from swelter.plans.enrichment.delivery import deliver_records
 from swelter.sinks.console import first_records
+from swelter.sinks.dashboard import PLACEHOLDER_DASHBOARD_URL, Dashboard
 from swelter.sinks.output import JobOutput
 from swelter.sources.tables import read_for_parsing, read_table
 

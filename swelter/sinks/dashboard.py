@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from swelter.functions.wire import is_success
 from swelter.operators.python_tasks import ParallelMap, call_service, or_default
 
+# A reserved name that never resolves, so nothing is sent until a real address is given.
+PLACEHOLDER_DASHBOARD_URL = "https://dashboard.invalid"
+
 DELIVERED = "delivered"
 POST_FAILED = "post_failed"
 
@@ -52,9 +55,16 @@ class SendPolicy:
     max_in_flight: int | None = None
 
 
-def post_requests(
-    requests: DataFrame, connect: Callable[[], DashboardClient], policy: SendPolicy = SendPolicy()
-) -> DataFrame:
+@dataclass(frozen=True)
+class Dashboard:
+    """Where requests go and how. Each task calls ``connect`` once. The default is a dry run."""
+
+    connect: Callable[[], DashboardClient] = DryRunDashboard
+    base_url: str = PLACEHOLDER_DASHBOARD_URL
+    policy: SendPolicy = SendPolicy()
+
+
+def post_requests(requests: DataFrame, dashboard: Dashboard) -> DataFrame:
     """Post each row's ``body`` to its ``url`` until it is accepted or the attempts run out.
 
     Adds ``attempts``, the last ``http_status`` and the ``outcome``, and drops the ``url``, which
@@ -62,11 +72,11 @@ def post_requests(
     """
     answered = call_service(
         requests,
-        connect,
-        partial(_post_batch, policy),
+        dashboard.connect,
+        partial(_post_batch, dashboard.policy),
         "attempts int, http_status int",
         spread_by="sequence_no",
-        max_in_flight=policy.max_in_flight,
+        max_in_flight=dashboard.policy.max_in_flight,
     )
     ended = F.when(is_success(F.col("http_status")), DELIVERED).otherwise(POST_FAILED)
     return answered.withColumn("outcome", F.coalesce("reason", ended)).drop("url", "reason")

@@ -1,5 +1,7 @@
 """The input tables. Each is a Parquet file or folder called ``<name>.parquet`` in a data folder."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swelter.storage import Storage
@@ -39,6 +41,8 @@ SCHEMAS = {
 
 # Below this much Parquet per core, a table has fewer row groups than the cluster has cores.
 SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
+# The most Parquet per core that one micro-batch takes from a backlog.
+BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,23 +59,34 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def stream_folder(
-    spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, *, whole_backlog: bool = False
 ) -> DataFrame:
-    """Follow the Parquet files that appear anywhere under ``path``, oldest first."""
+    """Follow the Parquet files that appear anywhere under ``path``.
+
+    A backlog is worked off in batches of a size that the cluster can hold. Its files needn't be in
+    the order of their records though, so a job that depends on that order takes the
+    ``whole_backlog`` as one batch.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if not whole_backlog:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *, whole_backlog: bool = False
+) -> DataFrame:
     # The file source refuses a plain file, but takes a pattern that matches a file or a folder.
-    return stream_folder(spark, f"{data_dir.rstrip('/')}/{{{name}.parquet}}", SCHEMAS[name])
+    pattern = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+    return stream_folder(spark, pattern, SCHEMAS[name], whole_backlog=whole_backlog)
 
 
-def stream_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stored_records(
+    spark: SparkSession, data_dir: str, *, whole_backlog: bool = False
+) -> DataFrame:
     """The ``stream_records`` table as a stream, dealt out as by :func:`read_for_parsing`."""
-    records = stream_table(spark, data_dir, "stream_records")
+    records = stream_table(spark, data_dir, "stream_records", whole_backlog=whole_backlog)
     return _spread_if_small(records, table_path(data_dir, "stream_records"))
 
 
@@ -80,8 +95,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if Storage(spark).holds_less_than(path, cores * SPREAD_BELOW_BYTES_PER_CORE):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(Storage(rows.sparkSession).file_sizes(path), cores))
+    if len(sizes) < cores and sum(sizes) < cores * SPREAD_BELOW_BYTES_PER_CORE:
         return rows.repartition(cores, rows.columns[0])
     return rows

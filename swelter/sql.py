@@ -3,7 +3,7 @@
 Each ``<name>.sql`` file states a result in DuckDB's dialect, as simply as possible and without any
 thought of scale. The tests hold the Spark jobs to them.
 
-``${other}`` includes ``other.sql``, and ``${other: text}`` does so with ``text`` for its ``$input``.
+``${other}`` includes ``other.sql``; ``${other: text}`` also puts ``text`` for its ``$input``.
 """
 
 import re

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,14 +26,12 @@ class Storage:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def holds_less_than(self, path: str, limit_bytes: int) -> bool:
-        """Whether the files under ``path`` total less than the limit; stops listing at the limit."""
+    def file_sizes(self, path: str) -> Iterator[int]:
+        """The size in bytes of each file under ``path``, listed only as far as it is read."""
         system, location = self._locate(path)
         files = system.listFiles(location, True)
-        total = 0
-        while total < limit_bytes and files.hasNext():
-            total += files.next().getLen()
-        return total < limit_bytes
+        while files.hasNext():
+            yield files.next().getLen()
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swelter.operators.stations import HOME_STATE
-from swelter.plans.enrichment.records import Dashboard, delivery_log
+from swelter.plans.enrichment.delivery import delivery_log
 from swelter.plans.ingest import saved
+from swelter.sinks.dashboard import Dashboard
 from swelter.sinks.output import JobOutput
 from swelter.sinks.record_stream import FolderStream
 from swelter.sources.tables import read_table

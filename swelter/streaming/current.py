@@ -56,7 +56,8 @@ def stream_alert_changes(
 ) -> DataFrame:
     """Notify only when a station's alert is first known, rises or falls."""
     job = JobOutput(spark, output, "stream_alert_changes")
-    wait_for(start_alert_changes(stream_stored_records(spark, data_dir), job, interval))
+    records = stream_stored_records(spark, data_dir, whole_backlog=True)
+    wait_for(start_alert_changes(records, job, interval))
     return notifications_log(job).read().drop("batch_id")
 
 

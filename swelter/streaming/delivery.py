@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swelter.operators.enrich import DEPLOYED_RULES, HeatRules
 from swelter.operators.routing import checked_routes
-from swelter.plans.enrichment.records import Dashboard, deliver_records, delivery_log
+from swelter.plans.enrichment.delivery import deliver_records, delivery_log
 from swelter.sinks.console import preview
-from swelter.sinks.dashboard import DELIVERED
+from swelter.sinks.dashboard import DELIVERED, Dashboard
 from swelter.sinks.output import JobOutput
 from swelter.sources.tables import read_table, stream_stored_records
 from swelter.streaming.queries import start_query, wait_for
@@ -60,7 +60,7 @@ def start_delivery(
             if not preview(batch.select("sequence_no", "value"), f"Batch {batch_id}, raw"):
                 return
             log = deliver_records(batch, routes, dashboard, output, rules=rules, batch_id=batch_id)
-        enriched = log.where(F.col("body").isNotNull())
-        preview(enriched.select("sequence_no", "station_code", "body"), f"Batch {batch_id}, enriched")
+        enriched = log.select("sequence_no", "station_code", "body").dropna(subset="body")
+        preview(enriched, f"Batch {batch_id}, enriched")
 
     return start_query(records, deliver_batch, output, interval)

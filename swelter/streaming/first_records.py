@@ -25,7 +25,7 @@ def stream_drop_repeats(
 ) -> DataFrame:
     """Pass on the first record of each station and day. Those without a real day are rejected."""
     job = JobOutput(spark, output, "stream_drop_repeats")
-    records = stream_stored_records(spark, data_dir)
+    records = stream_stored_records(spark, data_dir, whole_backlog=True)
     wait_for(
         start_first_records(records, job, interval), start_undated_rejects(records, job, interval)
     )
@@ -70,7 +70,8 @@ def stream_heat_wave_warnings(
 ) -> DataFrame:
     """Warn as soon as a station has three hot days running, in whatever order they arrive."""
     job = JobOutput(spark, output, "stream_heat_wave_warnings")
-    wait_for(start_wave_warnings(stream_stored_records(spark, data_dir), job, interval))
+    records = stream_stored_records(spark, data_dir, whole_backlog=True)
+    wait_for(start_wave_warnings(records, job, interval))
     return warnings_log(job).read().drop("batch_id")
 
 
@@ -111,7 +112,7 @@ def warnings_log(output: JobOutput) -> BatchLog:
 
 
 def _stamped(records: DataFrame) -> DataFrame:
-    """In a stream, the current timestamp is fixed per batch and restored when a batch is repeated."""
+    """A stream's current timestamp is fixed per batch, and restored when a batch is repeated."""
     return records.withColumn("batch_time", F.current_timestamp())
 
 

@@ -1,5 +1,6 @@
 """Starting a streaming query whose progress is saved beside its output."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def start_query(
@@ -60,7 +62,7 @@ def start_stateful_query(
             handle_batch(batch, batch_id)
             batch.count()
 
-    with _state_defaults(rows.sparkSession):
+    with _SETTINGS_LOCK, _state_defaults(rows.sparkSession):
         return start_query(rows, handle_whole_batch, output, interval)
 
 

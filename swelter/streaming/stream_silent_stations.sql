@@ -9,6 +9,6 @@ pauses AS (
 )
 SELECT
     * EXCLUDE (stream_end),
-    (epoch_us(coalesce(resumed_at, stream_end)) - epoch_us(last_heard_at)) / 1e6 / 3600 AS silent_hours
+    (epoch_us(coalesce(resumed_at, stream_end)) - epoch_us(last_heard_at)) / 3600e6 AS silent_hours
 FROM pauses
 WHERE silent_hours > 36

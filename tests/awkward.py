@@ -188,16 +188,17 @@ def _posts(chance: random.Random, records: list[tuple]) -> list[tuple]:
 
 
 def _fields(chance: random.Random, day: date) -> dict:
-    mean = round(chance.uniform(26, 36), 2)
-    numbers = {"TEMP_MED": mean, "TEMP_MIN": 24.25, "TEMP_MAX": 37, "UMID_MED": chance.randrange(100)}
+    mean, humidity = round(chance.uniform(26, 36), 2), chance.randrange(100)
+    numbers = {"TEMP_MED": mean, "TEMP_MIN": 24.25, "TEMP_MAX": 37, "UMID_MED": humidity}
+    measurements = {
+        name: _mostly(chance, chance.choice((number, str(number))), ODD_FIELDS, 0.08)
+        for name, number in numbers.items()
+    }
     extras = ({"HI": -1, "HI_ALERTA": "?"}, {"RAIN": None, "temp_med": {"a": [None]}})
+    odd_dates = (*BAD_DATES, FAR_DATES[0], 20240115, ABSENT)
     return summary(
-        **{
-            name: _mostly(chance, chance.choice((number, str(number))), ODD_FIELDS, 0.08)
-            for name, number in numbers.items()
-        }
-        | _mostly(chance, {}, ({"TEMP_MED": None}, *extras), 0.3),
-        DT_MEDICAO=_mostly(chance, day.isoformat(), (*BAD_DATES, FAR_DATES[0], 20240115, ABSENT), 0.05),
+        **(measurements | _mostly(chance, {}, ({"TEMP_MED": None}, *extras), 0.3)),
+        DT_MEDICAO=_mostly(chance, day.isoformat(), odd_dates, 0.05),
         DC_NOME=chance.choice((*NAMES, 5, ABSENT)),
     )
 

@@ -95,7 +95,8 @@ class FakeShards(FakeService):
 
     def arrive(self, shard_id: str, *sequence_nos: int) -> None:
         for number in sequence_nos:
-            self.note(sequence_no=number, shard_id=shard_id, arrived_at=number, value=f"v\n{number}")
+            value = f"v\n{number}"
+            self.note(sequence_no=number, shard_id=shard_id, arrived_at=number, value=value)
 
     def shard_ranges(self) -> dict[str, tuple[int, int]]:
         shard_ids = [call["shard_id"] for call in self.calls]

@@ -31,7 +31,8 @@ def test_options_are_read_by_the_jobs_own_types():
     deliver = parse("deliver app name URL region --data-dir d --output o --dashboard https://x")
     model = parse("learn_mean_temperature d --output o --cutoff 2023-01-31 --no-retrain")
 
-    assert (ingest.run_time, ingest.stream.connect.args) == (utc("2024-01-16 03"), ("name", "region"))
+    assert ingest.run_time == utc("2024-01-16 03:00")
+    assert ingest.stream.connect.args == ("name", "region")
     assert (deliver.dashboard.connect, deliver.interval) == (HttpDashboard, "1 second")
     assert (model.cutoff, model.retrain) == (date(2023, 1, 31), False)
 

@@ -41,6 +41,13 @@ class PagedStreamApi:
     def __init__(self, arrivals: dict[str, list[int]]):
         self.arrivals = arrivals
 
+    def describe_stream_summary(self, **_):
+        return {"StreamDescriptionSummary": {"StreamStatus": "ACTIVE"}}
+
+    def put_records(self, **request):
+        results = [{} if entry["Data"] else {"ErrorCode": "Busy"} for entry in request["Records"]]
+        return {"Records": results}
+
     def list_shards(self, **request):
         page = int(request.get("NextToken", 0))
         more = {"NextToken": str(page + 1)} if page + 1 < len(self.arrivals) else {}
@@ -61,7 +68,7 @@ class PagedStreamApi:
 
 
 def test_weather_replies_are_read_as_utf8_with_a_timeout():
-    adapter = RecordingAdapter(503, '﻿["CHÃ"]'.encode())
+    adapter = RecordingAdapter(503, '["CHÃ"]'.encode("utf-8-sig"))
 
     reply = HttpWeatherService("https://host.test/", 4, adapter.session()).get("/estacoes/T")
 
@@ -109,13 +116,7 @@ def test_shards_whose_numbers_would_collide_are_refused():
 
 
 def test_puts_tell_which_records_were_stored():
-    api = SimpleNamespace(
-        describe_stream_summary=lambda **_: {"StreamDescriptionSummary": {"StreamStatus": "ACTIVE"}},
-        put_records=lambda **request: {
-            "Records": [{} if entry["Data"] else {"ErrorCode": "Busy"} for entry in request["Records"]]
-        },
-    )
-    client = AwsDataStream("name", "region", api=api)
+    client = AwsDataStream("name", "region", api=PagedStreamApi({}))
 
     assert client.status() == "ACTIVE"
     assert client.put([("A1", "{}"), ("B2", "")]) == [True, False]

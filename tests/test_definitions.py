@@ -1,5 +1,7 @@
 """Every job with an exact result returns just the rows that its SQL definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from swelter import sql
@@ -7,9 +9,26 @@ from swelter.jobs import JOBS
 from tests.comparison import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected jobs side by side: one alone leaves most cores idle."""
+
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["data_dir"]))
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sql.has_definition(name)])
-def test_job_matches_its_definition(spark, data_dir, name):
+def test_job_matches_its_definition(results, data_dir, name):
     expected = run_sql(sql.definition(name), data_dir)
 
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(results[name, data_dir].result(), expected)

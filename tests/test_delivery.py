@@ -6,9 +6,8 @@ from datetime import timedelta
 import pytest
 
 from swelter.plans.enrichment import telemetry_requests
-from swelter.plans.enrichment.records import Dashboard
 from swelter.plans.steps import send_telemetry
-from swelter.sinks.dashboard import SendPolicy
+from swelter.sinks.dashboard import Dashboard, SendPolicy
 from swelter.sinks.output import read_rejects
 from swelter.streaming import stream_enrich_and_deliver
 from tests.fakes import FakeDashboard
@@ -79,8 +78,9 @@ def test_retries_are_bounded_and_due_after_the_arrival(spark, tmp_path, output):
 
 def test_a_lost_task_sends_again_but_logs_once(spark, tmp_path):
     server = FakeDashboard(tmp_path, lose_first_task_attempt=True)
+    data_dir = stream_of(tmp_path, envelope())
 
-    log = send_telemetry(spark, stream_of(tmp_path, envelope()), dashboard=Dashboard(server.connect))
+    log = send_telemetry(spark, data_dir, dashboard=Dashboard(server.connect))
 
     assert [call["sequence_no"] for call in server.calls] == [1, 1]
     assert tuples(log, "sequence_no", "outcome") == [(1, "delivered")]

@@ -26,7 +26,8 @@ def assert_near_percentiles(values, estimates, percents) -> None:
 
 def assert_frequent(found: list[tuple], counts: Counter, share: float) -> None:
     total = counts.total()
-    assert {key for key, rows in counts.items() if rows >= share * total} <= {k for k, _, _ in found}
+    frequent = {key for key, rows in counts.items() if rows >= share * total}
+    assert frequent <= {key for key, _, _ in found}
     for key, estimate, total_rows in found:
         assert total_rows == total
         assert counts[key] >= 0.75 * share * total
@@ -96,7 +97,7 @@ def test_stations_affected(spark, data_dir):
 
     assert Counter((state, day.toordinal()) for state, day, _, _ in found) == Counter(list(rows_of))
     for state, day, reporting, hot in found:
-        period = [row for ago in range(30) for row in rows_of.get((state, day.toordinal() - ago), [])]
+        period = [row for ago in range(30) for row in rows_of[state, day.toordinal() - ago]]
         hot_rows = [row for row in period if (row["corrected_index"] or 0) > 32]
         for estimate, rows in ((reporting, period), (hot, hot_rows)):
             exact = len({row["station_code"] for row in rows})

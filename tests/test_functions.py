@@ -30,7 +30,7 @@ def test_rounding_agrees_with_printing_on_ties_and_at_every_magnitude(evaluate):
     chance = random.Random(1)
     ties = [step / 200 for step in range(-12_000, 12_000)]
     beside_ties = [math.nextafter(tie, side) for tie in ties[::7] for side in (-math.inf, math.inf)]
-    magnitudes = [chance.uniform(-1, 1) * 2.0**power for power in range(-30, 70) for _ in range(200)]
+    magnitudes = [chance.uniform(-1, 1) * 2.0**power for power in list(range(-30, 70)) * 200]
     values = [*ties, *beside_ties, *magnitudes, 5e-324, 1.7e308, math.inf]
 
     assert evaluate(round_hundredths, "double", values) == [float(f"{x:.2f}") for x in values]

@@ -194,7 +194,7 @@ def test_refused_puts_are_retried_and_then_rejected(spark, tmp_path):
 def test_puts_stay_within_the_service_limit(spark, tmp_path):
     service = FakeStreamService(tmp_path)
     count = 2 * RECORDS_PER_PUT * spark.sparkContext.defaultParallelism
-    records = spark.range(count).selectExpr("id AS source_id", "'A1' AS station_code", "'' AS value")
+    records = frame(spark, OUTGOING, [(number, "A1", "{}") for number in range(count)])
 
     ServiceStream(service.connect).publish(records)
 

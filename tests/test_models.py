@@ -38,7 +38,8 @@ def long_table(values: np.ndarray, name: str) -> pd.DataFrame:
     """One row per station and day, from a matrix of days by stations."""
     day, station = np.indices(values.shape).reshape(2, -1)
     obs_days = [date(2022, 1, 1) + timedelta(int(age)) for age in day]
-    return pd.DataFrame({"station_code": station.astype(str), "obs_day": obs_days, name: values.flat})
+    codes = station.astype(str)
+    return pd.DataFrame({"station_code": codes, "obs_day": obs_days, name: values.flat})
 
 
 def test_learned_mean_beats_the_midpoint(spark, sample_dir):
@@ -118,7 +119,7 @@ def test_no_model_sees_what_it_predicts(
 
 
 @pytest.mark.parametrize("job", PREDICTIONS)
-def test_a_stored_model_scores_later_days_without_training(spark, awkward_dir, tmp_path, output, job):
+def test_a_stored_model_scores_without_training(spark, awkward_dir, tmp_path, output, job):
     recent = [row for row in awkward_tables()["observations"] if (row[3] or "") >= "2024"]
     recent_dir = write_tables(tmp_path, observations=recent)
 
@@ -157,7 +158,7 @@ def test_climate_zones_are_tight_settled_and_ordered(spark, sample_dir):
 def test_few_distinct_climates_get_a_zone_each(spark, points, zones):
     climates = frame(spark, CLIMATES, [(f"{at:03d}", *point) for at, point in enumerate(points)])
 
-    zoned = tuples(assign_zones(climates, zones=5, starts=1), "station_code", "zone_no")
+    zoned = tuples(assign_zones(climates, zones=5), "station_code", "zone_no")
 
     assert [zone for _, zone in zoned] == zones
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from swelter import sql
 from swelter.jobs import JOBS
-from swelter.models.offsets import fit_offsets
+from swelter.models.offsets import estimate_offsets
 from swelter.operators.asof import with_value_as_of
 from swelter.operators.lookup import look_up
 from swelter.operators.nearest import nearest_neighbours
+from swelter.operators.neighbourhood import Neighbourhood
 from swelter.operators.records import enrich_records
 from swelter.operators.routing import address_records
 from swelter.operators.running import with_earlier_max
@@ -88,7 +89,9 @@ def test_the_ranking_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
 
 @pytest.mark.parametrize("payload", [1.5, "text"])
 def test_a_flooding_key_is_reduced_before_the_shuffle(flooded, plan_of, payload):
-    firsts = first_per_key(flooded.withColumn("x", F.lit(payload)), ["station_code"], ["sequence_no"])
+    rows = flooded.withColumn("payload", F.lit(payload))
+
+    firsts = first_per_key(rows, ["station_code"], ["sequence_no"])
 
     assert re.search(r"partial_min_by|row_number\(\), 1, Partial", plan_of(firsts))
     assert tuples(firsts.where("station_code = 'HOT'")) == [("HOT", 0, payload)]
@@ -115,6 +118,18 @@ def test_joins_on_a_hot_key_are_split(spark, flooded, settings, plan_of):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_hubs_rows_are_copied_to_its_followers_by_many_tasks(spark, flooded, settings):
+    settings(AS_IF_LARGE)
+    links = flooded.toDF("station_code", "neighbour_code")
+    series = frame(spark, "station_code string, day int", [("HOT", 1), ("HOT", 2), ("1", 1)])
+
+    copies = Neighbourhood(links).gather(series)
+
+    plain = links.join(series.toDF("neighbour_code", "day"), "neighbour_code")
+    assert tuples(copies, *plain.columns) == tuples(plain)
+    assert max(tuples(copies.groupBy(F.spark_partition_id()).count(), "count"))[0] < 20_000 / 3
+
+
 def test_a_lookup_is_salted_once_its_table_is_too_large(spark, flooded, settings, plan_of):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     states = frame(spark, "station_code string, state string", [("HOT", "PE"), ("1", "BA")])
@@ -133,7 +148,9 @@ def test_a_running_maximum_is_right_across_the_blocks_of_a_hot_key(flooded, sett
     earlier = Window.partitionBy("station_code").orderBy("sequence_no")
     in_one_window = F.max("value").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
-    found = with_earlier_max(rows, key="station_code", order=["sequence_no"], value="value", name="x")
+    found = with_earlier_max(
+        rows, key="station_code", order=["sequence_no"], value="value", name="x"
+    )
 
     expected = rows.withColumn("x", in_one_window)
     assert tuples(found, "sequence_no", "x") == tuples(expected, "sequence_no", "x")
@@ -144,8 +161,8 @@ def test_the_size_of_time_slots_doesnt_change_an_as_of_lookup(spark, slot_second
     def minute(number: int):
         return utc("2024-01-01") + timedelta(minutes=number)
 
-    entries = [(1, minute(10), "a"), (3, minute(20), "c"), (2, minute(20), "b"), (4, minute(5000), None)]
-    log = frame(spark, "stream_status", [*entries, (5, minute(5001), "e")])
+    checks = [(1, 10, "a"), (3, 20, "c"), (2, 20, "b"), (4, 5000, None), (5, 5001, "e")]
+    log = frame(spark, "stream_status", [(key, minute(at), status) for key, at, status in checks])
     expected = {9: None, 10: "a", 19: "a", 20: "c", 4999: "c", 5000: None, 99_999: "e"}
     rows = frame(spark, "n int, at timestamp", [(number, minute(number)) for number in expected])
 
@@ -162,10 +179,10 @@ def test_the_size_of_time_slots_doesnt_change_an_as_of_lookup(spark, slot_second
     assert tuples(found, "n", "status") == list(expected.items())
 
 
-def test_offsets_are_the_same_when_the_levels_are_too_large_to_broadcast(spark, awkward_dir, settings):
+def test_offsets_are_the_same_without_a_broadcast(spark, awkward_dir, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     days, directory = load_station_days(spark, awkward_dir), load_directory(spark, awkward_dir)
 
-    offsets = fit_offsets(days, directory, sweeps=10, broadcast_limit_bytes=0)
+    offsets = estimate_offsets(days, directory, sweeps=10, broadcast_limit_bytes=0)
 
     assert_same_rows(offsets, run_sql(sql.definition("station_heat_offsets"), awkward_dir))

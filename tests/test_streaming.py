@@ -64,6 +64,21 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, output, m
     assert_same_rows(job(spark, data_dir, output=output), run_sql(sql.definition(name), data_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "batches"), [("stream_enrich_records", 3), ("stream_alert_changes", 1)]
+)
+def test_a_backlog_is_cut_up_unless_order_matters(spark, tmp_path, monkeypatch, name, batches):
+    monkeypatch.setattr("swelter.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    records = awkward_tables()["stream_records"]
+    for first in range(3):
+        data_dir = write_tables(tmp_path, stream_records=records[first::3])
+
+    result = getattr(streaming, name)(spark, data_dir, output=data_dir)
+
+    assert len(list(tmp_path.glob(f"{name}/*/batch_id=*"))) == batches
+    assert_same_rows(result, run_sql(sql.definition(name), data_dir))
+
+
 def test_a_warning_is_written_by_the_batch_that_completes_it(spark, tmp_path, output):
     batches = [
         [day_record(1, 3), day_record(2, 1)],

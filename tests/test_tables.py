@@ -136,8 +136,8 @@ def test_entries_without_a_code_are_rejected(spark, awkward_dir, output):
 
 
 def test_each_export_is_a_new_folder_of_monthly_csv(spark, tmp_path, output):
-    row = {"station_code": "A1", "obs_date": "2024-01-15", "station_name": 'CHÃ "1"', "temp_min": 2.0}
-    data_dir = write_tables(tmp_path, observations=[row | {"response_pos": 1}])
+    row = (1, "A1", 'CHÃ "1"', "2024-01-15", None, 2.0, None, None, None)
+    data_dir = write_tables(tmp_path, observations=[row])
 
     for _ in range(2):
         export_dashboard_history(spark, data_dir, output=output)
