@@ -1,4 +1,8 @@
-"""The ingest job against the running weather service."""
+"""The ingest job against the running weather service.
+
+Runs, replies and summaries are saved in the shape of the input tables. The job's output folder is
+therefore a data folder, on which the history, recovery and monitoring jobs can run.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -7,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.functions.dates import SERVICE_TIME_ZONE
-from swelter.functions.wire import catalog_path, daily_path
+from swelter.functions.wire import SUMMARY_FIELDS, catalog_path, daily_path
 from swelter.operators.responses import (
     catalog_entries,
     is_usable,
     parse_daily_replies,
     parse_replies,
+    summary_column,
     summary_record,
 )
 from swelter.operators.stations import HOME_STATE, STATION_TYPES, in_state
@@ -20,13 +25,11 @@ from swelter.plans.ingest.replies import failed_catalog_calls
 from swelter.plans.ingest.runs import target_day
 from swelter.sinks.output import JobOutput, as_rejects, whole_rows_as_rejects
 from swelter.sinks.record_stream import FolderStream, RecordStream
-from swelter.sources.tables import SCHEMAS
-from swelter.sources.weather_service import REPLY_SCHEMA, WeatherClient, fetch
+from swelter.sources.weather_service import WeatherClient, fetch
 
-DAILY_REPLIES_SCHEMA = (
-    "catalog_pos bigint, station_code string, request_day date, request_path string, "
-    + REPLY_SCHEMA
-)
+# A reply's id is made of its run, its catalog and its entry, which keeps ids unique and rising.
+_IDS_PER_CATALOG = 1 << 32
+_IDS_PER_RUN = 1 << 40
 
 
 def ingest_from_service(
@@ -42,41 +45,49 @@ def ingest_from_service(
 ) -> DataFrame:
     """One run: list the state's stations, fetch yesterday's summaries and publish them.
 
-    All replies are saved. Returns the run's rejects, after every record has been written.
+    Returns the run's rejects, after every record has been written.
     """
     day = target_day(run_time, time_zone)
-    catalogs = fetch_catalogs(station_types, connect, output)
-    position = F.shiftleft("catalog_response_id", 32) + F.col("entry_pos")
+    run_id = _start_run(output, run_time)
+    catalogs = fetch_catalogs(station_types, connect, output, run_id)
+    catalog_no = F.col("catalog_response_id") % _IDS_PER_RUN
+    position = catalog_no * _IDS_PER_CATALOG + F.col("entry_pos")
     listed = in_state(catalog_entries(catalogs), state).withColumn("catalog_pos", position)
-    replies = fetch_summaries(listed, day, connect, output, max_in_flight=max_in_flight)
+    replies = fetch_summaries(listed, day, connect, output, run_id, max_in_flight)
 
-    records = replies.where(is_usable()).select(
-        F.col("catalog_pos").alias("source_id"), "station_code", summary_record().alias("value")
+    usable = replies.where(is_usable())
+    output.table_log("observations").append(
+        usable.withColumnRenamed("response_id", "response_pos").select(
+            "response_pos", "station_code", "fetched_at", *map(summary_column, SUMMARY_FIELDS)
+        )
+    )
+    records = usable.select(
+        F.col("response_id").alias("source_id"), "station_code", summary_record().alias("value")
     )
     refused = (stream or FolderStream(output)).publish(records)
+
     uncoded = listed.where(F.col("station_code").isNull())
     return output.rejects.append(
         failed_catalog_calls(catalogs)
-        .union(whole_rows_as_rejects(uncoded, "catalog", "no_station_code", "catalog_pos"))
-        .union(as_rejects(replies, "daily", "catalog_pos", "body"))
+        .union(whole_rows_as_rejects(uncoded, "catalog", "no_station_code", "catalog_response_id"))
+        .union(as_rejects(replies, "daily", "response_id", "body"))
         .union(refused)
     )
 
 
 def fetch_catalogs(
-    station_types: Sequence[str], connect: Callable[[], WeatherClient], output: JobOutput
+    station_types: Sequence[str],
+    connect: Callable[[], WeatherClient],
+    output: JobOutput,
+    run_id: int,
 ) -> DataFrame:
     """Ask for the catalog of each station type; saves the replies and returns them parsed."""
-    saved = output.log("catalog_responses", SCHEMAS["catalog_responses"])
     requests = output.spark.createDataFrame(
-        list(enumerate(station_types)), "catalog_response_id bigint, station_type string"
-    ).withColumns(
-        {
-            "run_id": F.lit(saved.last_batch_id() + 1),
-            "request_path": catalog_path(F.col("station_type")),
-        }
-    )
-    return parse_replies(saved.append(fetch(requests, connect, request_id="catalog_response_id")))
+        list(enumerate(station_types, start=run_id * _IDS_PER_RUN)),
+        "catalog_response_id bigint, station_type string",
+    ).withColumns({"run_id": F.lit(run_id), "request_path": catalog_path(F.col("station_type"))})
+    replies = fetch(requests, connect, request_id="catalog_response_id")
+    return parse_replies(output.table_log("catalog_responses").append(replies))
 
 
 def fetch_summaries(
@@ -84,7 +95,7 @@ def fetch_summaries(
     day: Column,
     connect: Callable[[], WeatherClient],
     output: JobOutput,
-    *,
+    run_id: int = 0,
     max_in_flight: int | None = None,
 ) -> DataFrame:
     """Ask for the summary of ``day`` once per catalog entry that has a code.
@@ -94,9 +105,19 @@ def fetch_summaries(
     """
     requests = stations.where(F.col("station_code").isNotNull()).select(
         "catalog_pos",
+        (F.col("catalog_pos") + run_id * _IDS_PER_RUN).alias("response_id"),
+        F.lit(run_id).alias("run_id"),
         "station_code",
         day.alias("request_day"),
         daily_path(day, day, F.col("station_code")).alias("request_path"),
     )
     replies = fetch(requests, connect, request_id="catalog_pos", max_in_flight=max_in_flight)
-    return parse_daily_replies(output.log("daily_responses", DAILY_REPLIES_SCHEMA).append(replies))
+    saved = output.table_log("daily_responses", "catalog_pos bigint", "request_path string")
+    return parse_daily_replies(saved.append(replies))
+
+
+def _start_run(output: JobOutput, run_time: datetime) -> int:
+    runs = output.table_log("ingest_runs")
+    run_id = runs.last_batch_id() + 1
+    runs.append(output.spark.createDataFrame([(run_id, run_time)], runs.columns).coalesce(1))
+    return run_id

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.sinks.tables import BatchLog, VersionedTable
+from swelter.sources.tables import SCHEMAS
 from swelter.workspace import new_folder
 
 # ``source_id`` is the id of the row in its own table, and ``value`` its raw content.
@@ -38,6 +39,10 @@ class JobOutput:
     def log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, self.path(name), schema)
 
+    def table_log(self, name: str, *extra_columns: str) -> BatchLog:
+        """A log named and shaped like an input table, for other jobs to read as their input."""
+        return self.log(f"{name}.parquet", ", ".join([SCHEMAS[name], *extra_columns]))
+
     @property
     def rejects(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/rejects/job={self.job}", REJECTS_SCHEMA)

@@ -1,7 +1,8 @@
 """Publishing station records, to a folder or to a stream service.
 
 Records come as ``source_id``, ``station_code`` and ``value``. The station code is the partition
-key, which spreads the load over the shards and keeps each station's records in order.
+key, which spreads the load over the shards. Publications follow each other in the stream, but the
+records of one publication have no order among themselves.
 """
 
 import time
@@ -43,11 +44,11 @@ class StreamClient(Protocol):
 
 
 class FolderStream:
-    """A record stream kept as Parquet in a job's ``records`` folder, one batch per publication."""
+    """A record stream kept as a job's ``stream_records`` table, one batch per publication."""
 
     def __init__(self, output: JobOutput):
         self._spark = output.spark
-        self._log = output.log("records", SCHEMAS["stream_records"])
+        self._log = output.table_log("stream_records")
 
     def publish(self, records: DataFrame) -> DataFrame:
         numbered = records.select(

@@ -99,6 +99,14 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return no_rows(self._spark, StructType.fromDDL(self._initial_schema))
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """Only the stored partitions into which ``rows`` would fall."""
+        if self._partition_by is None:
+            return self.read()
+        partition = F.col(self._partition_by).cast("string")
+        touched = rows.agg(F.collect_set(partition)).first()[0]
+        return self.read().where(partition.isin(touched))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the stored rows."""
         return self._read(self._commit(rows, self._latest_version(), kept_folders={}))
@@ -119,12 +127,7 @@ class VersionedTable:
             self._commit(combine(changes), None, {}, batch_id)
         elif batch_id is None or version["batch_id"] is None or version["batch_id"] < batch_id:
             changes = checkpoint(combine(changes))
-            stored = self._read(version)
-            if self._partition_by is not None:
-                partition = F.col(self._partition_by).cast("string")
-                touched = changes.agg(F.collect_set(partition)).first()[0]
-                stored = stored.where(partition.isin(touched))
-            merged = combine(stored.unionByName(changes))
+            merged = combine(self.read_partitions_of(changes).unionByName(changes))
             self._commit(merged, version, version["folders"], batch_id)
 
     def unused_folders(self) -> list[str]:

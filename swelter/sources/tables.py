@@ -46,7 +46,9 @@ BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    # A table that another job logged has a folder per batch, which Spark adds as a column.
+    return table.drop("batch_id")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

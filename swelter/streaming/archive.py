@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swelter.sinks.output import JobOutput
 from swelter.sinks.tables import BatchLog
-from swelter.sources.tables import SCHEMAS, stream_table
+from swelter.sources.tables import stream_table
 from swelter.streaming.queries import start_query, wait_for
 
 
@@ -30,4 +30,4 @@ def archived_records(output: JobOutput) -> DataFrame:
 
 
 def _archive(output: JobOutput) -> BatchLog:
-    return output.log("records", SCHEMAS["stream_records"])
+    return output.table_log("stream_records")

@@ -15,6 +15,8 @@ from swelter.streaming.queries import start_query, wait_for
 from swelter.workspace import cached
 
 NEWEST_LAST = ["obs_day", "sequence_no"]
+# Stations are filed by hash, so that a batch with few of them rewrites little of the table.
+STATION_BUCKETS = 32
 
 
 def stream_latest_per_station(
@@ -23,7 +25,7 @@ def stream_latest_per_station(
     """Keep a table with the last record of each station's newest day."""
     job = JobOutput(spark, output, "stream_latest_per_station")
     wait_for(start_latest_records(stream_stored_records(spark, data_dir), job, interval))
-    return latest_records_table(job).read()
+    return latest_records_table(job).read().drop("bucket")
 
 
 def start_latest_records(
@@ -34,7 +36,7 @@ def start_latest_records(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, latest_per_station, batch_id)
 
-    return start_query(dated_heat(records), merge_batch, output, interval)
+    return start_query(_bucketed(dated_heat(records)), merge_batch, output, interval)
 
 
 def latest_per_station(records: DataFrame) -> DataFrame:
@@ -44,9 +46,10 @@ def latest_per_station(records: DataFrame) -> DataFrame:
 def latest_records_table(output: JobOutput) -> VersionedTable:
     return output.table(
         "latest_records",
+        partition_by="bucket",
         schema=(
             "station_code string, obs_day date, sequence_no bigint, arrived_at timestamp, "
-            "heat_index double, alert string"
+            "heat_index double, alert string, bucket int"
         ),
     )
 
@@ -74,11 +77,11 @@ def start_alert_changes(
     def notify(batch: DataFrame, batch_id: int) -> None:
         # In this order, a repeated batch finds its notifications written or the old state intact.
         with cached(batch):
-            log.append(alert_changes(batch, state.read()), batch_id)
+            log.append(alert_changes(batch, state.read_partitions_of(batch)), batch_id)
             state.merge(batch, latest_per_station, batch_id)
 
     with_alert = dated_heat(records).where(F.col("alert") != NOT_AVAILABLE)
-    return start_query(with_alert, notify, output, interval)
+    return start_query(_bucketed(with_alert), notify, output, interval)
 
 
 def alert_changes(records: DataFrame, latest_before: DataFrame) -> DataFrame:
@@ -109,3 +112,7 @@ def notifications_log(output: JobOutput) -> BatchLog:
         "sequence_no bigint, station_code string, obs_day date, previous_alert string, "
         "alert string, direction string",
     )
+
+
+def _bucketed(records: DataFrame) -> DataFrame:
+    return records.withColumn("bucket", F.pmod(F.hash("station_code"), F.lit(STATION_BUCKETS)))

@@ -4,6 +4,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from swelter.plans.history import station_day_table
 from swelter.plans.ingest import (
     fetch_failures,
     ingest_daily_observations,
@@ -11,10 +12,11 @@ from swelter.plans.ingest import (
     read_station_catalog,
 )
 from swelter.plans.ingest.live import fetch_summaries, ingest_from_service
-from swelter.plans.recovery import republish_lost_records
+from swelter.plans.monitoring import ingest_run_report
+from swelter.plans.recovery import backfill_requests, republish_lost_records
 from swelter.sinks.output import JobOutput, read_rejects
 from swelter.sinks.record_stream import RECORDS_PER_PUT, FolderStream, ServiceStream
-from swelter.streaming import catalog_to_dashboard
+from swelter.streaming import catalog_to_dashboard, stream_enrich_records
 from tests.fakes import FakeStreamService, FakeWeatherService
 from tests.rows import ABSENT, frame, summary, tuples, utc, write_tables
 
@@ -155,6 +157,25 @@ def test_live_run_survives_failed_calls_and_asks_once_per_listing(spark, tmp_pat
     assert len(service.calls) == 4 + 4
 
 
+def test_live_runs_leave_a_data_folder_for_the_other_jobs(spark, tmp_path, output):
+    replies = {
+        "/estacoes/T": (200, catalog("A1")),
+        DAILY_PATH + "A1": (200, json.dumps([summary()])),
+    }
+    service, job = FakeWeatherService(tmp_path, replies), JobOutput(spark, output, "ingest")
+
+    for run_time in (RUN_TIME, utc("2024-01-17 09:00")):
+        ingest_from_service(service.connect, job, run_time)
+
+    data_dir, next_day = job.path(""), date(2024, 1, 16)
+    runs = tuples(ingest_run_report(spark, data_dir), "target_day", "stations_served")
+    assert runs == [(DAY, 1), (next_day, 0)]
+    assert len(set(tuples(fetch_failures(spark, data_dir), "stage", "call_id"))) == 3
+    assert tuples(backfill_requests(spark, data_dir), "first_day") == [(next_day,)]
+    for reader in (station_day_table, stream_enrich_records):
+        assert tuples(reader(spark, data_dir), "obs_day", "heat_index") == [(DAY, 28.04)]
+
+
 @pytest.mark.parametrize("calls_per_core", [0.25, 3])
 def test_fetching_runs_side_by_side_up_to_the_limit(spark, tmp_path, output, calls_per_core):
     limit = max(2, int(calls_per_core * spark.sparkContext.defaultParallelism))
