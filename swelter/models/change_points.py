@@ -1,7 +1,6 @@
 """The search for steps in one station's series, which tasks run on arrays of a few years."""
 
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +9,7 @@ from swelter.functions.dates import DAYS_PER_YEAR
 
 # With fewer neighbours than this on a day, a step can't be told from a neighbour's.
 MIN_WITNESSES = 3
-# Differences further than this many °C from a pair's usual one are spikes, and are cut back.
+# Readings further than this many °C from what the others suggest are spikes, and are cut back.
 SPIKE_LIMIT = 10.0
 
 
@@ -24,73 +23,106 @@ class BreakCriteria:
 
 
 class Series(NamedTuple):
-    """Rising day numbers, with the readings as measured and as adjusted so far."""
-
     days: np.ndarray
-    raw: np.ndarray
-    adjusted: np.ndarray
+    readings: np.ndarray
 
 
-def find_steps(own: Series, others: list[Series], criteria: BreakCriteria) -> list[tuple]:
-    """The first day and the shift of each step that ``own`` makes against the ``others``."""
-    days, departures = _departures(own, others, 2 * criteria.min_days)
-    return [(days[cut], shift) for cut, shift in _segment(departures, criteria)]
+class _Cut(NamedTuple):
+    position: int
+    shift: float
+    strength: float
 
 
-def _departures(own: Series, others: list[Series], min_overlap: int) -> tuple[np.ndarray, ...]:
-    """The days with enough witnesses, and the station's median departure from them on each."""
-    angle = own.days * (2 * np.pi / DAYS_PER_YEAR)
-    seasons = np.column_stack([np.ones(len(angle)), np.cos(angle), np.sin(angle)])
-    departures = np.full((len(own.days), len(others)), np.nan)
+def find_steps(own: Series, others: list[Series], criteria: BreakCriteria) -> list[tuple]:
+    """The first day and the shift of each step that ``own`` makes against the ``others``."""
+    table = np.full((len(own.days), len(others)), np.nan)
     for column, other in enumerate(others):
         _, mine, theirs = np.intersect1d(
             own.days, other.days, assume_unique=True, return_indices=True
         )
-        if len(mine) >= min_overlap:
-            gap = own.adjusted[mine] - other.adjusted[theirs]
-            gap = np.clip(gap - np.median(gap), -SPIKE_LIMIT, SPIKE_LIMIT)
-            # A pair's usual difference follows the seasons, but it takes a year to see how.
-            terms = 3 if np.ptp(own.days[mine]) >= DAYS_PER_YEAR else 1
-            design = seasons[mine, :terms]
-            usual = design @ np.linalg.lstsq(design, gap)[0]
-            departures[mine, column] = gap - usual + (own.raw - own.adjusted)[mine]
-    witnesses = np.isfinite(departures).sum(axis=1)
-    rows = np.flatnonzero(witnesses >= MIN_WITNESSES)
-    ranked, count = np.sort(departures, axis=1), witnesses[rows]
-    return own.days[rows], (ranked[rows, (count - 1) // 2] + ranked[rows, count // 2]) / 2
-
-
-def _segment(departures: np.ndarray, criteria: BreakCriteria) -> list[tuple]:
-    """Cut the series as finely as allowed, then drop the weakest cut until all that remain hold.
-
-    Splitting only where a cut is significant by itself would miss a shift that was later undone.
+        table[mine, column] = other.readings[theirs]
+    witnessed = np.isfinite(table).sum(axis=1) >= MIN_WITNESSES
+    if witnessed.sum() < 2 * criteria.min_days:
+        return []
+
+    days = own.days[witnessed]
+    angle = days * (2 * np.pi / DAYS_PER_YEAR)
+    seasons = np.column_stack([np.ones(len(days)), np.cos(angle), np.sin(angle)])
+    departures = own.readings[witnessed] - _shared_weather(table[witnessed], seasons)
+    departures = np.clip(departures - np.median(departures), -SPIKE_LIMIT, SPIKE_LIMIT)
+    cuts = sorted(_segment(departures, seasons, criteria))
+    return [(days[cut.position], cut.shift) for cut in cuts]
+
+
+def _shared_weather(table: np.ndarray, seasons: np.ndarray) -> np.ndarray:
+    """The daily median of the neighbours, after taking out each one's own level and seasons.
+
+    These are fitted for all neighbours at once, so one that opens or closes leaves no step.
+    """
+    present = np.isfinite(table)
+    apart = np.clip(table - _row_medians(table)[:, None], -SPIKE_LIMIT, SPIKE_LIMIT)
+    apart = np.nan_to_num(apart - np.nanmean(apart, axis=1, keepdims=True))
+    design = (present[:, :, None] * seasons[:, None, :]).reshape(len(table), -1)
+    same_neighbour = np.kron(np.eye(table.shape[1]), np.ones((seasons.shape[1],) * 2))
+    daily_share = design.T @ (design / present.sum(axis=1, keepdims=True))
+    # The data only tell the neighbours' differences. The identity settles what they share.
+    normal = design.T @ design * same_neighbour - daily_share + np.eye(design.shape[1])
+    own_climates = np.linalg.solve(normal, (apart.T @ seasons).ravel())
+    return _row_medians(table - seasons @ own_climates.reshape(table.shape[1], -1).T)
+
+
+def _segment(departures: np.ndarray, seasons: np.ndarray, criteria: BreakCriteria) -> list[_Cut]:
+    """Add cuts generously, then drop the weakest until all that remain hold.
+
+    Adding only cuts that hold by themselves would miss a shift that was later undone.
     """
-    sums = np.concatenate([[0.0], np.cumsum(departures)])
-
-    def shift_and_strength(start, cut, end):
-        before, after = cut - start, end - cut
-        shift = (sums[end] - sums[cut]) / after - (sums[cut] - sums[start]) / before
-        return shift, np.abs(shift) * np.sqrt(before * after / (before + after))
-
-    def best_cut(start: int, end: int) -> int:
-        cuts = np.arange(start + criteria.min_days, end - criteria.min_days + 1)
-        return cuts[np.argmax(shift_and_strength(start, cuts, end)[1])]
-
-    edges = np.array([0, len(departures)])
-    while wide := [(a, b) for a, b in pairwise(edges) if b - a >= 2 * criteria.min_days]:
-        edges = np.union1d(edges, [best_cut(*stretch) for stretch in wide])
-    while len(edges) > 2:
-        shifts, strengths = shift_and_strength(edges[:-2], edges[1:-1], edges[2:])
-        levels = np.repeat(np.diff(sums[edges]) / np.diff(edges), np.diff(edges))
-        needed = criteria.min_significance * _long_run_noise(departures - levels)
-        weak = (np.abs(shifts) < criteria.min_shift) | (strengths < needed)
-        if not weak.any():
-            return list(zip(edges[1:-1], shifts))
-        dropped = 1 + np.argmin(np.where(weak, strengths, np.inf))
-        edges = np.delete(edges, dropped)
-        for beside in range(max(dropped - 1, 1), min(dropped + 1, len(edges) - 1)):
-            edges[beside] = best_cut(edges[beside - 1], edges[beside + 1])
-    return []
+    generous = max(criteria.min_significance * np.std(np.diff(departures)) / 2, criteria.min_shift)
+    cuts = []
+    while (cut := _best_cut(departures, seasons, cuts, criteria.min_days)).strength > generous:
+        cuts.append(cut)
+    while cuts:
+        for _ in range(2 * len(cuts)):
+            cuts = [*cuts[1:], _best_cut(departures, seasons, cuts[1:], criteria.min_days)]
+        _, residuals = _explain(departures, seasons, cuts)
+        needed = criteria.min_significance * _long_run_noise(residuals)
+        weak = [cut for cut in cuts if cut.strength < needed or abs(cut.shift) < criteria.min_shift]
+        if not weak:
+            break
+        weakest = sorted(weak, key=lambda cut: cut.strength)[: max(len(weak) // 3, 1)]
+        cuts = [cut for cut in cuts if cut not in weakest]
+    return cuts
+
+
+def _best_cut(departures: np.ndarray, seasons: np.ndarray, cuts: list[_Cut], min_days: int) -> _Cut:
+    """The step that explains most of what the seasons and the other cuts leave over."""
+    basis, residuals = _explain(departures, seasons, cuts)
+    positions = np.arange(len(departures))
+    edges = np.array([0, len(departures), *(cut.position for cut in cuts)])
+    free = positions[np.abs(positions[:, None] - edges).min(axis=1) >= min_days]
+    if len(free) == 0:
+        return _Cut(0, 0.0, 0.0)
+    # Running sums give, for all positions at once, the part of a step that is new to the fit.
+    novelty = np.maximum(free - (np.cumsum(basis, axis=0)[free - 1] ** 2).sum(axis=1), 1e-6)
+    shifts = -np.cumsum(residuals)[free - 1] / novelty
+    strengths = np.abs(shifts) * np.sqrt(novelty)
+    best = np.argmax(strengths)
+    return _Cut(free[best], shifts[best], strengths[best])
+
+
+def _explain(
+    departures: np.ndarray, seasons: np.ndarray, cuts: list[_Cut]
+) -> tuple[np.ndarray, np.ndarray]:
+    """An orthonormal basis of the seasons and steps, and the residuals of the fit to it."""
+    steps = [np.arange(len(departures)) >= cut.position for cut in cuts]
+    basis, _ = np.linalg.qr(np.column_stack([seasons, *steps]))
+    return basis, departures - basis @ (basis.T @ departures)
+
+
+def _row_medians(table: np.ndarray) -> np.ndarray:
+    """What ``np.nanmedian`` gives for each row, at a fraction of its cost."""
+    ranked, count = np.sort(table, axis=1), np.isfinite(table).sum(axis=1)
+    rows = np.arange(len(table))
+    return (ranked[rows, (count - 1) // 2] + ranked[rows, count // 2]) / 2
 
 
 def _long_run_noise(residuals: np.ndarray) -> float:

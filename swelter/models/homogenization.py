@@ -33,7 +33,7 @@ def homogenize_station_series(
     spark: SparkSession,
     data_dir: str,
     *,
-    neighbours: int = 8,
+    neighbours: int = 12,
     passes: int = 3,
     output: str | None = None,
 ) -> DataFrame:
@@ -110,14 +110,18 @@ def adjust_history(days: DataFrame, breaks: DataFrame) -> DataFrame:
 def _search_batches(criteria: BreakCriteria, batches: Batches) -> Batches:
     for batch in batches:
         steps = [
-            find_steps(_unpack(own), [_unpack(other) for other in witnesses.values], criteria)
+            find_steps(_measured(own), [_adjusted(other) for other in witnesses.values], criteria)
             for own, witnesses in zip(batch["own"], batch["witnesses"])
         ]
         breaks = pa.array(steps, _ARROW_BREAKS)
         yield pa.record_batch({"station_code": batch["station_code"], "breaks": breaks})
 
 
-def _unpack(packed: pa.StructScalar) -> Series:
-    days, raw = packed["day"].values.to_numpy(), packed["temp_mean"].values.to_numpy()
+def _measured(packed: pa.StructScalar) -> Series:
+    return Series(packed["day"].values.to_numpy(), packed["temp_mean"].values.to_numpy())
+
+
+def _adjusted(packed: pa.StructScalar) -> Series:
+    days, readings = _measured(packed)
     shifts = (found["shift"] * (days < found["day"]) for found in packed["breaks"].as_py())
-    return Series(days, raw, adjusted=sum(shifts, raw))
+    return Series(days, sum(shifts, readings))

@@ -1,5 +1,7 @@
 """The validated history that reports and models read: one enriched row per station and day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,20 @@ def station_day_table(
     job = JobOutput(spark, output, JOB)
     job.rejects.append(undated_as_rejects(observations))
     days = with_month(build_station_days(observations))
-    return monthly_table(job, "station_days").replace(days).drop("obs_month")
+    return _history_table(job).replace(days).drop("obs_month")
+
+
+def read_station_days(
+    spark: SparkSession, output: str, first_day: date, last_day: date
+) -> DataFrame:
+    """A range of days, ends included, from the stored history. Other months are not opened."""
+    return (
+        _history_table(JobOutput(spark, output, JOB))
+        .read()
+        .where(F.col("obs_month").between(first_day.replace(day=1), last_day))
+        .where(F.col("obs_day").between(first_day, last_day))
+        .drop("obs_month")
+    )
 
 
 def load_station_days(spark: SparkSession, data_dir: str, *, names: bool = False) -> DataFrame:
@@ -36,7 +51,7 @@ def load_station_days(spark: SparkSession, data_dir: str, *, names: bool = False
     Station names are left out unless asked for: they are the only text to carry along.
     """
     unwanted = [] if names else ["station_name"]
-    stored = monthly_table(JobOutput(spark, data_dir, JOB), "station_days")
+    stored = _history_table(JobOutput(spark, data_dir, JOB))
     if stored.exists():
         return stored.read().drop("obs_month", *unwanted)
     return build_station_days(read_table(spark, data_dir, "observations").drop(*unwanted))
@@ -72,3 +87,7 @@ def with_month(days: DataFrame) -> DataFrame:
 def monthly_table(output: JobOutput, name: str) -> VersionedTable:
     """A table with a folder per month, sorted by day, so that a range of days can be read alone."""
     return output.table(name, partition_by="obs_month", sort_by=["obs_day"])
+
+
+def _history_table(output: JobOutput) -> VersionedTable:
+    return monthly_table(output, "station_days")

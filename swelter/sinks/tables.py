@@ -103,7 +103,7 @@ class VersionedTable:
         """Only the stored partitions into which ``rows`` would fall."""
         if self._partition_by is None:
             return self.read()
-        partition = F.col(self._partition_by).cast("string")
+        partition = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(""))
         touched = rows.agg(F.collect_set(partition)).first()[0]
         return self.read().where(partition.isin(touched))
 

@@ -1,3 +1,5 @@
+import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from swelter import sql
 from swelter.plans.history import export_dashboard_history, station_day_table, station_directory
 from swelter.plans.history.revisions import merge_load
+from swelter.plans.history.station_days import read_station_days
 from swelter.plans.reports import heat_waves
 from swelter.sinks.output import JobOutput, read_rejects
 from swelter.sinks.tables import BatchLog, VersionedTable
@@ -54,6 +57,15 @@ def test_a_merge_rewrites_only_its_partitions_and_only_once(spark, output):
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
 
 
+def test_a_merge_keeps_the_stored_rows_of_the_null_partition(spark, output):
+    table = VersionedTable(spark, output, partition_by="part")
+
+    for key in (1, 2):
+        table.merge(frame(spark, AMOUNTS, [(None, key, 10)]), add_up)
+
+    assert tuples(table.read()) == [(None, 1, 10), (None, 2, 10)]
+
+
 def test_a_merge_that_stops_before_its_commit_leaves_the_table_whole(spark, output, monkeypatch):
     table = VersionedTable(spark, output, partition_by="part")
     rows = table.replace(frame(spark, AMOUNTS, [("a", 1, 10), ("b", 1, 20)]))
@@ -119,6 +131,17 @@ def test_the_history_is_the_same_after_a_second_run_and_feeds_the_reports(spark,
     assert_same_rows(waves, run_sql(sql.definition("heat_waves"), data_dir))
 
 
+def test_a_range_of_days_is_read_from_its_own_months(spark, awkward_dir, output, capsys):
+    first_day, last_day = date(2024, 1, 30), date(2024, 2, 2)
+    whole = station_day_table(spark, awkward_dir, output=output)
+
+    days = read_station_days(spark, output, first_day, last_day)
+
+    assert tuples(days) == tuples(whole.where(F.col("obs_day").between(first_day, last_day))) != []
+    days.explain("formatted")
+    assert re.search(r"PartitionFilters: .* >= 2024-01-01.* <= 2024-02-02", capsys.readouterr().out)
+
+
 def test_loads_may_be_merged_in_any_order_and_twice(spark, awkward_dir, output):
     observations = read_table(spark, awkward_dir, "observations")
     job = JobOutput(spark, output, "merge")
