@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swelter.functions.dates import DAY_SECONDS, slot_number
+from swelter.operators.lookup import fits_broadcast
 from swelter.workspace import checkpoint
 
 
@@ -34,6 +35,8 @@ def with_value_as_of(
     periods = checkpoint(_periods_by_slot(entries, value, slot_seconds))
     # The last period never ends, so rows from after the log look into its last slot.
     last_slot = periods.agg(F.max("slot")).first()[0]
+    if fits_broadcast(periods):
+        periods = F.broadcast(periods)
     at = F.col(instant)
     covers = (
         (F.least(slot_number(at, slot_seconds), F.lit(last_slot)) == F.col("slot"))

@@ -1,4 +1,7 @@
-"""Many-to-one joins for plans that Spark can't adapt while they run, such as stateful streams."""
+"""Many-to-one joins for where Spark won't split a hot key by itself.
+
+That is in stateful streams, and ahead of an aggregation on the join's own key.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -14,7 +14,6 @@ from swelter.operators.responses import (
     summary_column,
     summary_record,
 )
-from swelter.operators.selection import first_per_key
 from swelter.operators.stations import HOME_STATE, STATION_TYPES, in_catalogs, in_state
 from swelter.plans.ingest.replies import catalog_replies, failed_catalog_calls
 from swelter.plans.ingest.runs import previous_local_day
@@ -78,9 +77,16 @@ def answer_listings(listed: DataFrame, responses: DataFrame, status_checks: Data
 
     Of several replies to the same call the first counts. Only those of listed stations are parsed.
     """
-    replies = responses.withColumnRenamed("request_day", "target_day")
-    answered = listed.select("catalog_response_id", "entry_pos", *CALL).join(
-        first_per_key(replies, CALL, ["response_id"]), CALL, "left"
+    # Stored, because Spark can't split a much-listed station in a join with a live aggregate.
+    first_ids = checkpoint(
+        responses.withColumnRenamed("request_day", "target_day")
+        .groupBy(*CALL)
+        .agg(F.min("response_id").alias("response_id"))
+    )
+    answered = (
+        listed.select("catalog_response_id", "entry_pos", *CALL)
+        .join(first_ids, CALL, "left")
+        .join(responses.drop(*CALL), "response_id", "left")
     )
     gated = gate_by_status(parse_daily_replies(answered), status_checks)
     reason = F.when(F.col("response_id").isNull(), "no_response").otherwise(F.col("reason"))

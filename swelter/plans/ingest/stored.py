@@ -21,6 +21,7 @@ from swelter.plans.ingest.runs import target_day
 from swelter.sinks.output import JobOutput
 from swelter.sinks.record_stream import FolderStream, RecordStream
 from swelter.sources.tables import read_table
+from swelter.workspace import checkpoint
 
 # Local midnight after 2024-01-15. A scheduler passes the time of each run instead.
 DEFAULT_RUN_TIME = datetime(2024, 1, 16, 3, tzinfo=timezone.utc)
@@ -49,7 +50,8 @@ def ingest_stored_day(
 
 def records_of_day(listed: DataFrame, observations: DataFrame, day: Column) -> DataFrame:
     """One record for each catalog entry whose station has a summary of ``day``."""
-    summaries = first_observations(on_day(observations, day))
+    # Stored, so that the archive is read once and Spark can split a much-listed station.
+    summaries = checkpoint(first_observations(on_day(observations, day)))
     joined = listed.select("catalog_pos", "station_code").join(summaries, "station_code")
     return with_record(joined).select(
         "catalog_pos", "station_code", "station_name", "obs_date", *READINGS, "value"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swelter.functions.dates import SERVICE_TIME_ZONE
 from swelter.operators.frequent import frequent_keys
+from swelter.operators.lookup import look_up
 from swelter.operators.responses import is_usable
 from swelter.plans.ingest.replies import saved_calls
 from swelter.plans.ingest.runs import previous_local_day
@@ -22,7 +23,7 @@ def ingest_run_report(
 def summarize_runs(calls: DataFrame, runs: DataFrame) -> DataFrame:
     daily = F.col("stage") == "daily"
     return (
-        calls.join(runs, "run_id", "left")
+        look_up(calls, runs, "run_id", spread_by="call_id")
         .groupBy("run_id", "target_day")
         .agg(
             F.count_if(~daily).alias("catalog_calls"),

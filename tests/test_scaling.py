@@ -72,9 +72,10 @@ def test_a_large_table_is_parsed_where_it_lies(spark, sample_dir, plan_of, monke
 
 
 def test_day_and_state_filters_reach_the_scan(spark, sample_dir, plan_of):
-    plan = plan_of(JOBS["ingest_stored_day"](spark, sample_dir))
+    one_day = plan_of(JOBS["filter_observation_day"](spark, sample_dir))
+    one_state = plan_of(JOBS["ingest_stored_day"](spark, sample_dir))
 
-    assert "EqualTo(obs_date,2024-01-15)" in plan and "EqualTo(state,PE)" in plan
+    assert "EqualTo(obs_date,2024-01-15)" in one_day and "EqualTo(state,PE)" in one_state
 
 
 def test_reports_read_only_the_columns_they_use(spark, sample_dir, plan_of):
