@@ -1,13 +1,17 @@
 """Matching the record stream with the gateway's log while both flow.
 
 The two streams are stacked and aggregated by record and hour, rather than joined. That collapses
-repeated log rows before the shuffle and spreads a much-retried record over its hours. It also
-reports a record at once, where an outer join would hold it back until a watermark has passed.
+repeated log rows before the shuffle and keeps one small state row however often a record is posted.
+It also reports a record at once, where an outer join would hold it until a watermark has passed.
+
+The state knows only the hour's earliest success. If the gateway stamped that one before the
+record's arrival, it may hide a later one that counts. Those few records are settled against a log
+of all successes when the result is read.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +21,10 @@ from swelter.operators.records import decode_records, is_accepted
 from swelter.sinks.output import JobOutput
 from swelter.sinks.tables import BatchLog
 from swelter.sources.tables import stream_stored_records, stream_table
-from swelter.streaming.queries import start_stateful_query, wait_for
+from swelter.streaming.queries import start_query, start_stateful_query, wait_for
 
 CONFIRM_WITHIN = timedelta(minutes=10)
+RECORD = ["sequence_no", "station_code", "arrived_at"]
 
 
 def stream_delivery_confirmation(
@@ -34,7 +39,7 @@ def stream_delivery_confirmation(
     job = JobOutput(spark, output, "stream_delivery_confirmation")
     records = stream_stored_records(spark, data_dir)
     posts = stream_table(spark, data_dir, "telemetry_posts")
-    wait_for(start_confirmations(records, posts, job, interval, forget_after))
+    wait_for(*start_confirmations(records, posts, job, interval, forget_after))
     return read_confirmations(job)
 
 
@@ -44,50 +49,55 @@ def start_confirmations(
     output: JobOutput,
     interval: str | None = None,
     forget_after: str | None = None,
-) -> StreamingQuery:
-    """Log each record when it is read, and again whenever a post of its hour is.
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the query that matches the streams, and the one that logs the successes.
 
     By default a post counts however late it is logged. ``forget_after``, such as "7 days", bounds
     the state with a watermark, at the price of ignoring rows that are read later than that.
     """
-    arrival, deadline = F.col("arrived_at"), F.col("arrived_at") + CONFIRM_WITHIN
-    hours = F.array_distinct(F.array(hour_start(arrival), hour_start(deadline)))
-    waiting = (
-        decode_records(records)
-        .where(is_accepted())
-        .select("sequence_no", "station_code", arrival, F.explode(hours).alias("hour"))
-    )
+    arrival = F.col("arrived_at")
+    hours = F.array_distinct(F.array(hour_start(arrival), hour_start(arrival + CONFIRM_WITHIN)))
+    accepted = decode_records(records).where(is_accepted())
     successes = posts.where(is_success(F.col("http_status")) & F.col("sequence_no").isNotNull())
-    events = waiting.unionByName(
+    events = accepted.select(*RECORD, F.explode(hours).alias("hour")).unionByName(
         successes.select("sequence_no", "posted_at", hour_start(F.col("posted_at")).alias("hour")),
         allowMissingColumns=True,
     )
     if forget_after:
         events = events.withWatermark("hour", forget_after)
-    in_time = F.filter("posted", lambda posted_at: posted_at.between(arrival, deadline))
-    updates = (
+    matches = (
         events.groupBy("sequence_no", "hour")
-        .agg(
-            F.max("station_code").alias("station_code"),
-            F.max(arrival).alias("arrived_at"),
-            F.collect_set("posted_at").alias("posted"),
-        )
+        .agg(*(F.min(name).alias(name) for name in ("station_code", "arrived_at", "posted_at")))
         .where(arrival.isNotNull())
-        .withColumn("confirmed_at", F.array_min(in_time))
     )
-    return start_stateful_query(updates, _updates_log(output).append, output, interval)
+    return (
+        start_stateful_query(matches, _matches_log(output).append, output, interval),
+        start_query(successes, _successes_log(output).append, output, interval, name="successes"),
+    )
 
 
 def read_confirmations(output: JobOutput) -> DataFrame:
     """One row per record, as things stand after the last batch."""
+    matches = _matches_log(output).read()
+    unsettled = matches.where(F.col("posted_at") < F.col("arrived_at")).select(*RECORD).distinct()
     return (
-        _updates_log(output)
-        .read()
+        matches.unionByName(unsettled.join(_successes_log(output).read(), "sequence_no"))
         .groupBy("sequence_no", "station_code")
-        .agg(F.min("confirmed_at").alias("confirmed_at"))
+        .agg(F.min(F.when(_in_time(), F.col("posted_at"))).alias("confirmed_at"))
         .withColumn("on_time", F.col("confirmed_at").isNotNull())
     )
 
 
-def _updates_log(output: JobOutput) -> BatchLog:
-    return output.log("updates", "sequence_no bigint, station_code string, confirmed_at timestamp")
+def _in_time() -> Column:
+    return F.col("posted_at").between(F.col("arrived_at"), F.col("arrived_at") + CONFIRM_WITHIN)
+
+
+def _matches_log(output: JobOutput) -> BatchLog:
+    return output.log(
+        "matches",
+        "sequence_no bigint, station_code string, arrived_at timestamp, posted_at timestamp",
+    )
+
+
+def _successes_log(output: JobOutput) -> BatchLog:
+    return output.log("successes", "sequence_no bigint, posted_at timestamp")

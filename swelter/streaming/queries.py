@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swelter.sinks.output import JobOutput
 from swelter.storage import Storage
-from swelter.workspace import cached
+from swelter.workspace import checkpoint
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -58,9 +58,7 @@ def start_stateful_query(
 
     def handle_whole_batch(batch: DataFrame, batch_id: int) -> None:
         # State moves on only when the batch is computed, even if its output is written already.
-        with cached(batch):
-            handle_batch(batch, batch_id)
-            batch.count()
+        handle_batch(checkpoint(batch), batch_id)
 
     with _SETTINGS_LOCK, _state_defaults(rows.sparkSession):
         return start_query(rows, handle_whole_batch, output, interval)

@@ -113,6 +113,24 @@ def test_only_a_records_own_delay_makes_it_late(spark, tmp_path, output):
     assert tuples(late, "sequence_no") == [(3,)]
 
 
+def test_a_post_stamped_too_early_hides_no_later_one(spark, tmp_path, output):
+    def post(post_id: int, at: str) -> tuple:
+        return post_id, 1, utc(f"2024-01-16 {at}"), 200, 5
+
+    batches = [
+        ([], [post(1, "10:29"), post(2, "10:38")]),
+        ([record(1, envelope(), "2024-01-16 10:30")], []),
+        ([], [post(3, "10:41"), post(4, "10:33")]),
+    ]
+    seen = []
+    for records, posts in batches:
+        data_dir = write_tables(tmp_path, stream_records=records, telemetry_posts=posts)
+        result = streaming.stream_delivery_confirmation(spark, data_dir, output=output)
+        seen.append(tuples(result, "confirmed_at"))
+
+    assert seen == [[], [(utc("2024-01-16 10:38"),)], [(utc("2024-01-16 10:33"),)]]
+
+
 @pytest.mark.parametrize("name", ["stream_hourly_alert_counts", "stream_delivery_confirmation"])
 def test_a_watermark_forgets_old_hours_only_on_request(spark, tmp_path, output, name):
     write_tables(tmp_path, stations=[], telemetry_posts=[(1, 1, utc("2024-01-20"), 200, 5)])
