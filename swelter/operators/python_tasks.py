@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from importlib import import_module
 from itertools import chain
 from typing import Any
 
@@ -12,8 +13,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-import swelter
-
 Batches = Iterator[pa.RecordBatch]
 # Works like the built-in ``map``, but may run the calls side by side.
 ParallelMap = Callable[[Callable, Iterable], Iterator]
@@ -21,7 +20,8 @@ ParallelMap = Callable[[Callable, Iterable], Iterator]
 
 def send_code_with_tasks() -> None:
     """Pickle this package's task code by value, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(swelter)
+    # By name: task code that reaches this function must not take the whole package along.
+    cloudpickle.register_pickle_by_value(import_module("swelter"))
 
 
 def map_batches(
