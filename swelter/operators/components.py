@@ -9,6 +9,7 @@ passes therefore grow with the logarithm of a component's size, not with the len
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from swelter.operators.python_tasks import Batches, map_batches
 from swelter.workspace import checkpoint
 
-EDGES_PER_CHUNK = 1_000_000
+EDGES_PER_CHUNK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -30,8 +31,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     merges = []
     remaining = checkpoint(edges.where(F.col("source") != F.col("target")))
-    while not merges or not remaining.isEmpty():
-        merges.append(checkpoint(_merge_locally(remaining, len(merges), edges_per_chunk)))
+    while True:
+        # The more edges a task sees at once, the more it merges, so no task gets fewer than it can.
+        chunks = max(ceil(remaining.count() / edges_per_chunk), 1)
+        merges.append(checkpoint(_merge_locally(remaining, len(merges), chunks, edges_per_chunk)))
+        if chunks == 1:
+            break
         contracted = _relabel(_relabel(remaining, "source", merges[-1]), "target", merges[-1])
         remaining = checkpoint(
             contracted.where(F.col("source") != F.col("target"))
@@ -48,15 +53,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def _merge_locally(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _merge_locally(edges: DataFrame, seed: int, chunks: int, edges_per_chunk: int) -> DataFrame:
     both_ways = edges.select("source", "target").union(edges.select("target", "source"))
     # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
     ranked = both_ways.hint("rebalance", "source").withColumns(
         {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")}
     )
-    proposals = map_batches(
-        ranked, partial(_propose_merges, edges_per_chunk), "node bigint, component bigint"
-    )
+    propose = partial(_propose_merges, 2 * edges_per_chunk)
+    proposals = map_batches(ranked.coalesce(chunks), propose, "node bigint, component bigint")
     lowest = F.min_by("component", F.xxhash64("component", F.lit(seed)))
     return proposals.groupBy("node").agg(lowest.alias("component"))
 
@@ -70,19 +74,19 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     )
 
 
-def _propose_merges(edges_per_chunk: int, batches: Batches) -> Batches:
-    for chunk in _chunks(batches, edges_per_chunk):
+def _propose_merges(rows_per_chunk: int, batches: Batches) -> Batches:
+    for chunk in _chunks(batches, rows_per_chunk):
         ends = np.concatenate([chunk["source"].to_numpy(), chunk["target"].to_numpy()])
         ranks = np.concatenate([chunk["source_rank"].to_numpy(), chunk["target_rank"].to_numpy()])
         # Hashing one bigint is reversible, so numbering the ranks numbers the nodes.
         _, first_seen, numbers = np.unique(ranks, return_index=True, return_inverse=True)
         sources, targets = np.split(numbers, 2)
-        roots = _lowest_connected(sources, targets, len(first_seen))
+        roots = lowest_connected(sources, targets, len(first_seen))
         nodes, own = ends[first_seen], np.unique(sources)
         yield pa.record_batch({"node": nodes[own], "component": nodes[roots[own]]})
 
 
-def _lowest_connected(sources: np.ndarray, targets: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, node_count: int) -> np.ndarray:
     """For each node number, the lowest one that the edges connect it to."""
     roots = np.arange(node_count)
     while len(sources):

@@ -18,6 +18,11 @@ def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -
     return (size or 0) <= limit_bytes
 
 
+def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Hint a stored table for broadcast if it is measured to fit; otherwise its join shuffles."""
+    return F.broadcast(table) if fits_broadcast(table, limit_bytes) else table
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
