@@ -29,6 +29,13 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def groups_of(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some small, non-negative keys in rising order, with the positions that have it."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(run_heads(keys[order]))
+    return zip(keys[order[firsts]].tolist(), np.split(order, firsts[1:]))
+
+
 def slices_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into stretches whose sizes sum to ``limit`` at most; a larger row stands alone."""
     bounds, start = bounds_of(sizes), 0

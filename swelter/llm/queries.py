@@ -1,12 +1,17 @@
 """Each corpus operator applied to the tables of a data folder, with a row per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.llm.decontamination import find_leaks
+from swelter.llm.embeddings import group_similar_vectors
 from swelter.llm.language import learn_languages
+from swelter.llm.minhash import Similarity, group_near_duplicates
 from swelter.llm.mixing import plan_mix, repeating_weights
+from swelter.llm.pii import PATTERN_KINDS, learn_tagger
+from swelter.llm.pitman_yor import score_texts
 from swelter.llm.quality import learn_quality
+from swelter.llm.suffixes import remove_repeats
 from swelter.llm.tables import in_fold, read_corpus_table
 from swelter.llm.texts import word_count
 
@@ -66,3 +71,56 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("found.score") >= LEAST_GOOD_SCORE).cast("int").alias("predicted"),
         F.size("found.attention").alias("n_passages"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by 80% similarity of their word pairs."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words=2, percent=80))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, by a cosine of 0.98."""
+    return group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the canonical ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    canonical = F.filter("found", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(canonical, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return docs.select("doc_id", learn_tagger(docs).find("text").alias("found")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(canonical), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        F.size("found").cast("bigint").alias("n_spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity, learned without a seventh of the documents."""
+    scores = score_texts(read_corpus_table(spark, data_dir, "documents"), ~in_fold(2, 7))
+    return scores.select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
