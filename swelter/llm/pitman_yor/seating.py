@@ -13,6 +13,8 @@ from swelter.llm.arrays import groups_of
 
 EXACT_CUSTOMERS = 128
 NEWTON_STEPS = 12
+# With this many trials per success, a binomial is as good as a Poisson distribution.
+POISSON_LIKE = 1e4
 
 
 class Seating:
@@ -55,8 +57,9 @@ class Seating:
         filled = -np.expm1(-self._discount * np.logaddexp(0, logit)) / self._discount
         mean = np.minimum(np.exp(log_weights) * filled, others)
         log_trials = 2 * np.log(mean) + np.logaddexp(0, logit + np.log(rest)) - np.log(others)
-        trials = np.exp(np.minimum(log_trials, np.log(others))).round().clip(np.ceil(mean), others)
-        return generator.binomial(trials.astype(np.int64), mean / trials)
+        trials = np.exp(np.minimum(log_trials, np.log(POISSON_LIKE * (mean + 1))))
+        trials = trials.round().clip(np.ceil(mean))
+        return np.minimum(generator.binomial(trials.astype(np.int64), mean / trials), others)
 
 
 def log_stirling(customers: int, discount: float) -> np.ndarray:
