@@ -4,13 +4,15 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from swelter.functions.dates import DAYS_PER_YEAR
 
 # With fewer neighbours than this on a day, a step can't be told from a neighbour's.
 MIN_WITNESSES = 3
-# Readings further than this many °C from what the others suggest are spikes, and are cut back.
+# Departures further than this many °C from the level of the days around them are spikes.
 SPIKE_LIMIT = 10.0
+LEVEL_DAYS = 15
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,11 @@ class _Cut(NamedTuple):
     strength: float
 
 
-def find_steps(own: Series, others: list[Series], criteria: BreakCriteria) -> list[tuple]:
-    """The first day and the shift of each step that ``own`` makes against the ``others``."""
+def find_steps(own: Series, others: list[Series], criteria: BreakCriteria) -> list[tuple] | None:
+    """The first day and the shift of each step that ``own`` makes against the ``others``.
+
+    None if they have too few days in common to tell.
+    """
     table = np.full((len(own.days), len(others)), np.nan)
     for column, other in enumerate(others):
         _, mine, theirs = np.intersect1d(
@@ -43,24 +48,34 @@ def find_steps(own: Series, others: list[Series], criteria: BreakCriteria) -> li
         table[mine, column] = other.readings[theirs]
     witnessed = np.isfinite(table).sum(axis=1) >= MIN_WITNESSES
     if witnessed.sum() < 2 * criteria.min_days:
-        return []
+        return None
 
     days = own.days[witnessed]
     angle = days * (2 * np.pi / DAYS_PER_YEAR)
     seasons = np.column_stack([np.ones(len(days)), np.cos(angle), np.sin(angle)])
     departures = own.readings[witnessed] - _shared_weather(table[witnessed], seasons)
-    departures = np.clip(departures - np.median(departures), -SPIKE_LIMIT, SPIKE_LIMIT)
+    departures = _cut_back_spikes(departures)
     cuts = sorted(_segment(departures, seasons, criteria))
     return [(days[cut.position], cut.shift) for cut in cuts]
 
 
+def _cut_back_spikes(values: np.ndarray) -> np.ndarray:
+    """Clip around a running median, which follows a lasting step of any size at once."""
+    around = sliding_window_view(np.pad(values, LEVEL_DAYS // 2, mode="reflect"), LEVEL_DAYS)
+    level = np.sort(around, axis=1)[:, LEVEL_DAYS // 2]
+    return np.clip(values, level - SPIKE_LIMIT, level + SPIKE_LIMIT)
+
+
 def _shared_weather(table: np.ndarray, seasons: np.ndarray) -> np.ndarray:
     """The daily median of the neighbours, after taking out each one's own level and seasons.
 
     These are fitted for all neighbours at once, so one that opens or closes leaves no step.
     """
     present = np.isfinite(table)
-    apart = np.clip(table - _row_medians(table)[:, None], -SPIKE_LIMIT, SPIKE_LIMIT)
+    apart = table - _row_medians(table)[:, None]
+    for column, days in zip(apart.T, present.T):
+        if days.any():
+            column[days] = _cut_back_spikes(column[days])
     apart = np.nan_to_num(apart - np.nanmean(apart, axis=1, keepdims=True))
     design = (present[:, :, None] * seasons[:, None, :]).reshape(len(table), -1)
     same_neighbour = np.kron(np.eye(table.shape[1]), np.ones((seasons.shape[1],) * 2))

@@ -40,22 +40,23 @@ def homogenize_station_series(
     """Store each station's breaks, and return its history shifted to the level of its latest days.
 
     Every station-day with a mean is returned, with its ``segment_no`` between breaks, the
-    ``adjustment`` in °C, and the adjusted mean and heat index.
+    ``adjustment`` in °C, and the adjusted mean and heat index. ``checked`` is false for a station
+    that has no coordinates or too few days with enough neighbours; its days are left as they are.
     """
     days = checkpoint(
         load_station_days(spark, data_dir)
         .where(F.col("temp_mean").isNotNull())
         .select(*STATION_DAY, "temp_mean", "imputed", "humidity")
     )
-    breaks = find_breaks(days, nearest_stations(spark, data_dir, neighbours=neighbours), passes)
-    stored = JobOutput(spark, output, "homogenize_station_series").table("breaks").replace(breaks)
-    return adjust_history(days, stored)
+    found = find_breaks(days, nearest_stations(spark, data_dir, neighbours=neighbours), passes)
+    JobOutput(spark, output, "homogenize_station_series").table("breaks").replace(each_break(found))
+    return adjust_history(days, found)
 
 
 def find_breaks(
     days: DataFrame, neighbours: DataFrame, passes: int, criteria: BreakCriteria = BreakCriteria()
 ) -> DataFrame:
-    """One row per break: ``station_code``, the first day of the new level, and the ``shift``."""
+    """One row per station that could be checked, with its ``breaks`` in the order of time."""
     readings = F.collect_list(F.struct(F.unix_date("obs_day").alias("day"), "temp_mean"))
     series = checkpoint(
         measured_days(days)
@@ -67,8 +68,9 @@ def find_breaks(
     search = partial(_search_batches, criteria)
     found = series.select("station_code", F.array().cast(_BREAKS).alias("breaks"))
     for _ in range(passes):
+        known = F.coalesce("breaks", F.array()).alias("breaks")
         stations = series.join(found, "station_code").select(
-            "station_code", F.struct("day", "temp_mean", "breaks").alias("own")
+            "station_code", F.struct("day", "temp_mean", known).alias("own")
         )
         witnesses = (
             neighbourhood.gather(stations)
@@ -77,19 +79,21 @@ def find_breaks(
         )
         compared = stations.join(witnesses, "station_code")
         found = checkpoint(map_batches(compared, search, f"station_code string, breaks {_BREAKS}"))
+    return found.where(F.col("breaks").isNotNull())
+
+
+def each_break(found: DataFrame) -> DataFrame:
+    """One row per break: ``station_code``, the first day of the new level, and the ``shift``."""
     return found.select("station_code", F.inline("breaks")).select(
         "station_code", F.date_from_unix_date("day").alias("break_day"), "shift"
     )
 
 
-def adjust_history(days: DataFrame, breaks: DataFrame) -> DataFrame:
+def adjust_history(days: DataFrame, found: DataFrame) -> DataFrame:
     """Add to each day the shifts of all later breaks, so that today's readings stay as they are."""
-    per_station = breaks.groupBy("station_code").agg(
-        F.sort_array(F.collect_list(F.struct("break_day", "shift"))).alias("breaks")
-    )
     known = F.coalesce("breaks", F.array())
-    later = F.filter(known, lambda found: found["break_day"] > F.col("obs_day"))
-    shifted = days.join(per_station, "station_code", "left").withColumns(
+    later = F.filter(known, lambda step: step["day"] > F.unix_date("obs_day"))
+    shifted = days.join(found, "station_code", "left").withColumns(
         {
             "raw_mean": F.col("temp_mean"),
             "segment_no": F.size(known) - F.size(later) + 1,
@@ -99,6 +103,7 @@ def adjust_history(days: DataFrame, breaks: DataFrame) -> DataFrame:
     adjusted = add_heat(shifted.withColumn("temp_mean", F.col("raw_mean") + F.col("adjustment")))
     return adjusted.select(
         *STATION_DAY,
+        F.col("breaks").isNotNull().alias("checked"),
         "segment_no",
         F.col("raw_mean").alias("temp_mean"),
         "adjustment",

@@ -54,17 +54,19 @@ def krige(model: SurfaceModel, places: Arrays, donors: Arrays) -> dict[str, np.n
     donors_at = np.stack([donors[axis] for axis in AXES], axis=-1)
     place_at = np.stack([places[axis] for axis in AXES], axis=-1)
 
-    def covariance(apart: np.ndarray) -> np.ndarray:
-        distance_km = EARTH_RADIUS_KM * np.linalg.norm(apart, axis=-1)
+    def covariance(products: np.ndarray) -> np.ndarray:
+        """At the root mean square distance between the stations behind two mean unit vectors."""
+        distance_km = EARTH_RADIUS_KM * np.sqrt(np.maximum(2 - 2 * products, 0))
         return model.sill * np.exp(-distance_km / model.range_km)
 
     # The border of ones makes the weights add up to 1.
     matrix = np.ones((systems, size + 1, size + 1))
     matrix[:, size, size] = 0
-    own_noise = np.eye(size) * (model.nugget / donors["stations"])[:, None, :]
-    matrix[:, :size, :size] = covariance(donors_at[:, :, None] - donors_at[:, None]) + own_noise
+    between = covariance(donors_at @ donors_at.mT)
+    own_noise = (model.nugget + model.sill - between) / donors["stations"][:, None, :]
+    matrix[:, :size, :size] = between + np.eye(size) * own_noise
     wanted = np.ones((systems, size + 1))
-    wanted[:, :size] = covariance(donors_at - place_at[:, None])
+    wanted[:, :size] = covariance((donors_at * place_at[:, None]).sum(axis=-1))
     solution = np.linalg.solve(matrix, wanted[..., None])[..., 0]
     weights = solution[:, :size]
 

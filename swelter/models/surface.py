@@ -5,11 +5,14 @@ Stations are first pooled into grid cells, so a dense city costs no more than a
 Learning needs no pairs of stations. The variance within a block of cells is half the mean squared
 difference of all pairs in it, so pooled variances for growing block sizes trace the variogram, and
 the pooled covariance with altitude gives the lapse rate. A place is then estimated from the cells
-around it, which is a kriging system of a fixed small size.
+around it, which is a kriging system of a fixed small size. Where too few stations reported there,
+ever larger blocks of cells take their place, and the band widens with the distance.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,10 @@ CELL = ["cell_row", "cell_column"]
 BLOCK_WIDTHS = (1, 2, 4, 8, 16)
 # Metres above sea level at which a station can stand.
 ALTITUDE_RANGE = (-500.0, 9000.0)
+# A place looks further afield until it has this many stations, or all that reported.
+ENOUGH_STATIONS = 3
+# How many times wider its blocks get at each step.
+WIDENING = 3
 # Standard errors on each side of a 95% band.
 BAND_WIDTH = 1.96
 
@@ -42,6 +49,10 @@ class Grid:
     degrees: float = 0.5
     reach: int = 1
 
+    def __post_init__(self):
+        if self.reach < 1:
+            raise ValueError("reach must be at least 1")
+
     def with_cell(self, places: DataFrame) -> DataFrame:
         return places.withColumns(
             {
@@ -51,24 +62,39 @@ class Grid:
             }
         )
 
-    def surroundings(self, cells: DataFrame) -> DataFrame:
-        """Repeat each row for every cell within reach of its own."""
-        for axis in CELL:
-            nearby = F.sequence(F.col(axis) - self.reach, F.col(axis) + self.reach)
-            cells = cells.withColumn(axis, F.explode(nearby))
-        return cells.withColumn("cell_column", self._wrapped(F.col("cell_column")))
+    def blocks(self, cells: DataFrame, width: int) -> DataFrame:
+        """Replace each row's cell by its block of ``width`` by ``width`` cells."""
+        return cells.withColumns({axis: F.floor(F.col(axis) / width) for axis in CELL})
+
+    def surroundings(self, blocks: DataFrame, width: int = 1) -> DataFrame:
+        """Repeat each row for every block of that width within reach of its own."""
+        rows, columns = (F.sequence(F.col(a) - self.reach, F.col(a) + self.reach) for a in CELL)
+        columns = F.array_distinct(F.transform(columns, lambda own: self._wrapped(own, width)))
+        blocks = blocks.withColumn("cell_row", F.explode(rows))
+        return blocks.withColumn("cell_column", F.explode(columns))
 
     def centres_near(self, places: DataFrame) -> DataFrame:
-        """The centres of all cells within reach of a place. Their altitude is unknown."""
-        cells = self.surroundings(self.with_cell(places)).select(*CELL).distinct()
+        """The centres of all cells within reach of a place."""
+        return self._centres(self.surroundings(self.with_cell(places)).select(*CELL).distinct())
+
+    def centres_in(self, spark: SparkSession, area: Sequence[float]) -> DataFrame:
+        """The centres of all cells that touch an area given as south, west, north and east."""
+        south, west, north, east = area
+        east += 360 * (east < west)
+        first, last = (F.lit(floor((edge + 180) / self.degrees)) for edge in (west, east))
+        rows = spark.range(floor(south / self.degrees), floor(north / self.degrees) + 1)
+        columns = F.array_distinct(F.transform(F.sequence(first, last), lambda c: self._wrapped(c)))
+        return self._centres(rows.select("id", F.explode(columns)).toDF(*CELL))
+
+    def _centres(self, cells: DataFrame) -> DataFrame:
         return cells.select(
             ((F.col("cell_row") + 0.5) * self.degrees).alias("latitude"),
             ((F.col("cell_column") + 0.5) * self.degrees - 180).alias("longitude"),
             F.lit(None).cast("double").alias("altitude_m"),
         ).where(F.col("latitude").between(-90, 90))
 
-    def _wrapped(self, column: Column) -> Column:
-        return F.pmod(column, F.lit(round(360 / self.degrees)))
+    def _wrapped(self, column: Column, width: int = 1) -> Column:
+        return F.pmod(column, F.lit(ceil(round(360 / self.degrees) / width)))
 
 
 def heat_surface_with_uncertainty(
@@ -77,10 +103,14 @@ def heat_surface_with_uncertainty(
     *,
     cell_degrees: float = Grid.degrees,
     reach_cells: int = Grid.reach,
+    area: Sequence[float] | None = None,
     retrain: bool = True,
     output: str | None = None,
 ) -> DataFrame:
-    """Each day's heat index, with a 95% band, at the centres of the grid cells near stations."""
+    """The heat index, with a 95% band, at the centre of every cell on every day with a reading.
+
+    The map covers ``area`` (south, west, north, east), by default the cells around all stations.
+    """
     job = JobOutput(spark, output, "heat_surface_with_uncertainty")
     grid = Grid(cell_degrees, reach_cells)
     stations = located_stations(load_directory(spark, data_dir))
@@ -88,7 +118,8 @@ def heat_surface_with_uncertainty(
     if retrain:
         save_parameters(asdict(learn_surface(cell_days)), job, "model")
     model = SurfaceModel(**load_parameters(job, "model"))
-    return estimate_at(grid.centres_near(stations), cell_days, model, grid).drop("altitude_m")
+    centres = grid.centres_in(spark, area) if area else grid.centres_near(stations)
+    return estimate_at(centres, cell_days, model, grid).drop("altitude_m")
 
 
 def pool_into_cells(days: DataFrame, stations: DataFrame, grid: Grid) -> DataFrame:
@@ -150,22 +181,14 @@ def learn_surface(cell_days: DataFrame) -> SurfaceModel:
 def estimate_at(
     places: DataFrame, cell_days: DataFrame, model: SurfaceModel, grid: Grid
 ) -> DataFrame:
-    """Estimate each place on each day on which a station within reach reported.
+    """Estimate each place on each day on which any station reported.
 
     ``places`` has ``latitude``, ``longitude`` and an ``altitude_m`` that may be null. The band is
     for what a station there would read, so it includes the stations' own scatter.
     """
-    means = [(F.col(name) / F.col("stations")).alias(name) for name in ("heat", "altitude", *AXES)]
-    donors = cell_days.select(*CELL, "obs_day", F.struct("stations", *means).alias("donor"))
-    systems = (
-        grid.surroundings(grid.with_cell(places.select(*PLACE).distinct()))
-        .join(donors, CELL)
-        .groupBy(*PLACE, "obs_day")
-        .agg(F.collect_list("donor").alias("donors"))
-        .withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
-    )
+    systems = _with_donors(grid.with_cell(places.select(*PLACE).distinct()), cell_days, grid)
     estimates = map_batches(
-        systems,
+        systems.withColumns(unit_vector(F.col("latitude"), F.col("longitude"))),
         partial(_krige_batches, model),
         "latitude double, longitude double, altitude_m double, obs_day date, "
         "station_count bigint, estimated_index double, standard_error double",
@@ -174,6 +197,33 @@ def estimate_at(
     return estimates.withColumns({"lower_95": estimate - margin, "upper_95": estimate + margin})
 
 
+def _with_donors(places: DataFrame, cell_days: DataFrame, grid: Grid) -> DataFrame:
+    """Each place and day with the smallest blocks around it that hold enough stations."""
+    needed = F.least(F.sum("stations"), F.lit(ENOUGH_STATIONS)).alias("needed")
+    days = cell_days.groupBy("obs_day").agg(needed)
+    # The calendar bounds this list.
+    calendar = days.agg(F.collect_list(F.struct("obs_day", "needed"))).scalar()
+    lacking = places.withColumn("days", calendar).select(*PLACE, *CELL, F.inline("days"))
+    means = [(F.sum(name) / F.sum("stations")).alias(name) for name in ("heat", "altitude", *AXES)]
+    donor = F.struct(F.sum("stations").alias("stations"), *means).alias("donor")
+    has_enough = F.coalesce("stations", F.lit(0)) >= F.col("needed")
+
+    served, width = [], 1
+    while not served or not lacking.isEmpty():
+        donors = grid.blocks(cell_days, width).groupBy(*CELL, "obs_day").agg(donor)
+        offers = (
+            grid.surroundings(donors, width)
+            .groupBy(*CELL, "obs_day")
+            .agg(F.collect_list("donor").alias("donors"), F.sum("donor.stations").alias("stations"))
+        )
+        asking = grid.blocks(lacking.withColumn("cell", F.struct(*CELL)), width)
+        systems = checkpoint(asking.join(offers.hint("merge"), [*CELL, "obs_day"], "left"))
+        served.append(systems.where(has_enough).select(*PLACE, "obs_day", "donors"))
+        lacking = systems.where(~has_enough).select(*PLACE, "cell.*", "obs_day", "needed")
+        width *= WIDENING
+    return reduce(DataFrame.union, served)
+
+
 def _krige_batches(model: SurfaceModel, batches: Batches) -> Batches:
     """Solve the systems of each size together, as one stack of matrices."""
     for batch in batches:

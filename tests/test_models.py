@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from swelter import models
-from swelter.models.homogenization import adjust_history, find_breaks
+from swelter.models.homogenization import adjust_history, each_break, find_breaks
 from swelter.models.linear import TRAINING_CUTOFF
 from swelter.models.surface import Grid, estimate_at, learn_surface, pool_into_cells
 from swelter.models.zones import assign_zones
@@ -169,6 +169,7 @@ def test_homogenization_finds_planted_breaks_and_blames_no_neighbour(spark):
     truth = 25 + chance.normal(0, 2, 30) + seasons + chance.normal(0, 2, (730, 1))
     truth += chance.normal(0, 0.6, truth.shape)
     planted = {(0, 200): 2.0, (0, 500): -3.0, (1, 365): 1.5, (2, 300): 2.5, (2, 380): -2.5}
+    planted |= {(3, 250): 15.0, (4, 450): -20.0}
     read = truth.copy()
     for (station, first_day), shift in planted.items():
         read[:first_day, station] -= shift
@@ -176,18 +177,20 @@ def test_homogenization_finds_planted_breaks_and_blames_no_neighbour(spark):
     table = long_table(read, "temp_mean").assign(imputed=False, humidity=50.0, truth=truth.flat)
     table = table.sample(frac=0.9, random_state=5)
     days = spark.createDataFrame(table)
-    places = [(str(station), *chance.random(2).tolist()) for station in range(30)]
+    places = [(str(station), *chance.random(2).tolist()) for station in range(29)]
     stations = frame(spark, "station_code string, latitude double, longitude double", places)
 
     breaks = find_breaks(days, nearest_neighbours(stations, 8), passes=3)
 
-    found = [(int(code), (at - date(2022, 1, 1)).days, shift) for code, at, shift in tuples(breaks)]
+    listed = tuples(each_break(breaks))
+    found = [(int(code), (at - date(2022, 1, 1)).days, shift) for code, at, shift in listed]
     assert found == [
         (station, pytest.approx(first_day, abs=5), pytest.approx(shift, abs=0.3))
         for (station, first_day), shift in planted.items()
     ]
     adjusted = as_pandas(adjust_history(days, breaks)).merge(table, on=["station_code", "obs_day"])
     assert len(adjusted) == len(table) and adjusted.segment_no.max() == 3
+    assert set(adjusted.station_code[~adjusted.checked]) == {"29"}
     assert (adjusted.adjusted_mean - adjusted.truth).abs().quantile(0.99) < 0.3
 
 
@@ -199,7 +202,8 @@ def test_homogenization_leaves_each_stations_latest_days_alone(spark, data_dir):
     assert not days.duplicated(["station_code", "obs_day"]).any()
 
 
-def test_surface_recovers_the_lapse_rate_and_covers_held_out_stations(spark):
+def estimate_held_out(spark, known_stations: int):
+    """The model, its estimates beside the truth at 100 other stations, and the daily spread."""
     chance, size = np.random.default_rng(8), 500
     latitude, east = chance.uniform(-4, 4, (2, size))
     altitude = chance.uniform(0, 1200, size)
@@ -211,24 +215,42 @@ def test_surface_recovers_the_lapse_rate_and_covers_held_out_stations(spark):
     stations = pd.DataFrame(
         {"latitude": latitude, "longitude": east % 360 - 180, "altitude_m": altitude}
     ).assign(station_code=np.arange(size).astype(str))
-    known, held_out = map(spark.createDataFrame, (stations[:400], stations[400:]))
+    known, held_out = map(spark.createDataFrame, (stations[:known_stations], stations[400:]))
 
     cell_days = pool_into_cells(spark.createDataFrame(table), known, Grid())
     model = learn_surface(cell_days)
     estimates = as_pandas(estimate_at(held_out, cell_days, model, Grid()))
+    return model, estimates.merge(stations).merge(table), index.std(axis=1).mean()
+
+
+def test_surface_recovers_the_lapse_rate_and_covers_held_out_stations(spark):
+    model, checked, spread = estimate_held_out(spark, known_stations=400)
 
-    checked = estimates.merge(stations).merge(table)
     miss = checked.estimated_index - checked.corrected_index
     assert model.lapse == pytest.approx(-0.006, rel=0.1)
-    assert len(checked) == 100 * 40 and miss.std() < 0.5 * index.std(axis=1).mean()
+    assert len(checked) == 100 * 40 and miss.std() < 0.5 * spread
     assert 0.92 < checked.corrected_index.between(checked.lower_95, checked.upper_95).mean() < 0.98
 
 
+def test_surface_covers_held_out_stations_far_from_a_sparse_network(spark):
+    _, checked, _ = estimate_held_out(spark, known_stations=25)
+
+    assert len(checked) == 100 * 40
+    assert 0.9 < checked.corrected_index.between(checked.lower_95, checked.upper_95).mean() < 0.99
+
+
+def test_surface_fills_a_given_area_across_the_date_line(spark):
+    centres = tuples(Grid(degrees=1).centres_in(spark, (0.2, 179.2, 1.2, -179.8)))
+
+    assert centres == [(north, east, None) for north in (0.5, 1.5) for east in (-179.5, 179.5)]
+
+
 def test_surface_has_one_finite_band_per_cell_and_day(spark, awkward_dir, output):
     cells = as_pandas(models.heat_surface_with_uncertainty(spark, awkward_dir, output=output))
     again = models.heat_surface_with_uncertainty(spark, awkward_dir, output=output, retrain=False)
 
     assert len(cells) == again.count() > 0
+    assert len(cells) == cells.obs_day.nunique() * cells.groupby(["latitude", "longitude"]).ngroups
     assert not cells.duplicated(["latitude", "longitude", "obs_day"]).any()
     assert cells.latitude.between(-90, 90).all() and cells.longitude.between(-180, 180).all()
     assert ((cells.lower_95 < cells.estimated_index) & (cells.upper_95 < np.inf)).all()
