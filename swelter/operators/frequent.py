@@ -1,59 +1,14 @@
-"""Finding the keys that hold a large share of a table, in one pass and fixed memory."""
+"""Finding the keys that hold a large share of a table."""
 
-import math
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swelter.operators.python_tasks import Batches, map_batches
-from swelter.workspace import checkpoint
-
-_COUNTERS = pa.schema({"key": pa.string(), "rows": pa.int64()})
-
 
 def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
-    """Every text key with at least ``share`` of the rows, and none with less than 3/4 of that.
-
-    Returns the key, its ``row_estimate`` and the exact ``total_rows``. An estimate is never too
-    high, and too low by at most a quarter of ``share`` of the total.
+    """Every key with at least ``share`` of the rows, its ``row_count`` and the ``total_rows``.
 
-    Each task keeps a Misra-Gries summary. Summaries add up without losing their bound (Agarwal and
-    others, "Mergeable Summaries", 2012), so a task shuffles a few thousand counters at most,
-    however many different keys it saw.
+    Each task counts its own rows first, so a flooding key is shuffled as one row per task.
     """
-    tolerance = share / 4
-    summarize = partial(_summarize, math.ceil(1 / tolerance))
-    keys = rows.select(F.col(key).alias("key"))
-    summaries = checkpoint(
-        map_batches(keys, summarize, "seen bigint, counters array<struct<key string, rows bigint>>")
-    )
-    total = summaries.agg(F.sum("seen")).first()[0] or 0
-    return (
-        summaries.select(F.inline("counters"))
-        .groupBy(F.col("key").alias(key))
-        .agg(F.sum("rows").alias("row_estimate"))
-        .where(F.col("row_estimate") >= (share - tolerance) * total)
-        .withColumn("total_rows", F.lit(total).cast("bigint"))
-    )
-
-
-def _summarize(capacity: int, batches: Batches) -> Batches:
-    counters, seen = _COUNTERS.empty_table(), 0
-    for batch in batches:
-        seen += len(batch)
-        counts = pa.table(pc.value_counts(batch["key"]).flatten(), schema=_COUNTERS)
-        counters = _shrink(pa.concat_tables([counters, counts]), capacity)
-    entries = pa.array([counters.to_pylist()], pa.list_(pa.struct(_COUNTERS)))
-    yield pa.record_batch({"seen": pa.array([seen], pa.int64()), "counters": entries})
-
-
-def _shrink(counters: pa.Table, capacity: int) -> pa.Table:
-    """Add up equal keys, then lower all counts alike until at most ``capacity`` are left."""
-    summed = counters.group_by("key", use_threads=False).aggregate([("rows", "sum")])
-    counts = summed["rows_sum"].to_numpy()
-    cut = np.partition(counts, -capacity - 1)[-capacity - 1] if len(counts) > capacity else 0
-    return pa.table([summed["key"], counts - cut], schema=_COUNTERS).filter(counts > cut)
+    total = rows.agg(F.count("*")).scalar()
+    counts = rows.groupBy(key).agg(F.count("*").alias("row_count")).withColumn("total_rows", total)
+    return counts.where(F.col("row_count") / F.col("total_rows") >= share)

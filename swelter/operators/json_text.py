@@ -14,7 +14,11 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: str) -
     Spark's parser stops after the first value and would accept ``{} junk``. So the text is parsed
     as the first element of an array whose second is the text's hash. The hash is found in that
     place only if the text held exactly one value.
+
+    Of a repeated key the last value counts. Spark offers that only as a setting of the session, so
+    it is switched on here, whoever built the session.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal

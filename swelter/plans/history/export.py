@@ -9,7 +9,7 @@ from swelter.functions.wire import READINGS
 from swelter.plans.history.station_days import load_station_days
 from swelter.sinks.output import JobOutput
 from swelter.sinks.tables import by_partition
-from swelter.storage import Storage
+from swelter.storage import Storage, draft_beside
 
 NUMBER_COLUMNS = (*READINGS, "heat_index")
 COLUMNS = ("station_code", "obs_date", "station_name", *NUMBER_COLUMNS, "alert")
@@ -47,7 +47,9 @@ def write_export(days: DataFrame, folder: str) -> None:
         .fillna(NOT_AVAILABLE)
     )
     writer = by_partition(texts, "month").write.partitionBy("month")
-    writer.csv(folder, quoteAll=True, **CSV_DIALECT)
+    draft = draft_beside(folder)
+    writer.csv(draft, quoteAll=True, **CSV_DIALECT)
+    Storage(days.sparkSession).publish(draft, folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,7 +121,7 @@ def test_noisy_senders(spark, data_dir):
     assert_frequent(tuples(approx_noisy_senders(spark, data_dir)), Counter(codes), 0.001)
 
 
-def test_frequent_keys_among_far_more_keys_than_counters(spark):
+def test_frequent_keys_are_counted_exactly_among_many_rare_ones(spark):
     key = F.expr("if(id % 3 = 0, 'hot', string(int(pow(100000, rand(7)))))")
     rows = spark.range(600_000).select(key.alias("code"))
 
@@ -129,4 +129,4 @@ def test_frequent_keys_among_far_more_keys_than_counters(spark):
 
     counts = Counter(rows.toArrow()["code"].to_pylist())
     assert_frequent(found, counts, 0.002)
-    assert any(estimate < counts[code] for code, estimate, _ in found)
+    assert all(count == counts[code] for code, count, _ in found)
