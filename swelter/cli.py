@@ -70,6 +70,7 @@ _OPTION_TYPES = {
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "+"},
+    Sequence[float]: {"nargs": "+", "type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": instant, "metavar": "INSTANT|now"},
     Dashboard: {"type": dashboard, "metavar": "URL", "help": "default: a dry run"},
@@ -91,8 +92,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         kind = choices[0] if NoneType in choices else parameter.annotation
         # In code a job may write to a scratch folder, but nobody would find one after a command.
         if parameter.default is parameter.empty or parameter.name == "output":
-            settings = {"required": True}
+            settings = _OPTION_TYPES[kind] | {"required": True, "help": None}
         else:
             settings = {"default": parameter.default, "help": "default: %(default)s"}
+            settings |= _OPTION_TYPES[kind]
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, **(settings | _OPTION_TYPES[kind]))
+        command.add_argument(flag, **settings)

@@ -18,6 +18,8 @@ from swelter.sources.sharded_stream import RECORD_SCHEMA
 SETTLE_MILLIS = 2000
 # A shard serves five reads a second.
 READ_PAUSE_SECONDS = 0.2
+# A shard takes 1 MB a second, so this much of it is at most 120 MB.
+MILLIS_PER_TASK = 120_000
 
 _UNIX_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _MILLISECOND = timedelta(milliseconds=1)
@@ -54,6 +56,13 @@ class AwsDataStream:
             raise RuntimeError(f"shard numbers must differ modulo {_SHARD_SLOTS}")
         return dict.fromkeys(shards, (_FIRST_MILLIS, settled))
 
+    def skip_gap(self, shard_id: str, start: int, end: int) -> int:
+        page = next(filter(None, self._pages(shard_id, start)), None)
+        if page is None:
+            return end
+        first = _unix_millis(page[0]["ApproximateArrivalTimestamp"]) - SETTLE_MILLIS
+        return min(max(first, start), end)
+
     def read(self, shard_id: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for page in self._pages(shard_id, start):

@@ -1,8 +1,9 @@
 """HTTP clients for the weather service and the dashboard. They need the ``requests`` package."""
 
 import time
+from datetime import timedelta
 
-from swelter.sinks.dashboard import Request
+from swelter.sinks.dashboard import LEAST_PAUSE, Request
 
 
 class HttpWeatherService:
@@ -20,11 +21,17 @@ class HttpWeatherService:
 
 
 class HttpDashboard:
-    def __init__(self, session=None):
+    """Waits until a request is due, and for ``least_pause`` after a failed attempt at it."""
+
+    def __init__(self, session=None, least_pause: timedelta = LEAST_PAUSE):
         self._session = session or _new_session()
+        self._least_pause_seconds = least_pause.total_seconds()
+        self._not_before: dict[int, float] = {}
 
     def post(self, request: Request, timeout_seconds: float) -> int:
-        time.sleep(max(0.0, request.due_unix_micros / 1e6 - time.time()))
+        due = max(request.due_unix_micros / 1e6, self._not_before.get(request.sequence_no, 0.0))
+        time.sleep(max(0.0, due - time.time()))
+        self._not_before[request.sequence_no] = time.time() + self._least_pause_seconds
         # The key lets a gateway drop the second copy when a lost task is run again.
         headers = {"Content-Type": "application/json", "Idempotency-Key": str(request.sequence_no)}
         reply = self._session.post(
@@ -34,6 +41,8 @@ class HttpDashboard:
             timeout=timeout_seconds,
             allow_redirects=False,
         )
+        if 200 <= reply.status_code <= 299:
+            del self._not_before[request.sequence_no]
         return reply.status_code
 
     def close(self) -> None:

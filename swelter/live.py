@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swelter.connectors.aws import AwsDataStream
+from swelter.connectors.aws import MILLIS_PER_TASK, AwsDataStream
 from swelter.connectors.web import HttpWeatherService
 from swelter.functions.dates import SERVICE_TIME_ZONE
 from swelter.operators.enrich import HeatRules
@@ -18,7 +18,7 @@ from swelter.sinks.record_stream import RecordStream
 from swelter.sources.sharded_stream import read_shards
 from swelter.sources.tables import read_table
 from swelter.streaming.archive import start_archiving
-from swelter.streaming.delivery import EVERY_SECOND, start_delivery
+from swelter.streaming.delivery import EVERY_SECOND, deliver_stream
 from swelter.streaming.queries import wait_for
 
 __all__ = ["archive", "deliver", "ingest"]
@@ -58,7 +58,7 @@ def deliver(
     *,
     data_dir: str,
     output: str,
-    dashboard: Dashboard = Dashboard(),
+    dashboard: Dashboard,
     corrected_formula: bool = False,
     gapless_bands: bool = False,
     interval: str = EVERY_SECOND,
@@ -67,10 +67,12 @@ def deliver(
 
     The routes come from ``data_dir``. A new ``application`` starts at the stream's newest records.
     """
-    records = read_shards(spark, partial(AwsDataStream, stream, region, endpoint))
-    routes, job = read_table(spark, data_dir, "routes"), JobOutput(spark, output, application)
+    connect = partial(AwsDataStream, stream, region, endpoint)
+    records = read_shards(spark, connect, max_positions_per_task=MILLIS_PER_TASK)
+    routes = read_table(spark, data_dir, "routes")
+    job = JobOutput(spark, output, dashboard.job_name(application))
     rules = HeatRules(corrected_formula, gapless_bands)
-    wait_for(start_delivery(records, routes, dashboard, job, interval, rules))
+    deliver_stream(records, routes, dashboard, job, interval, rules)
 
 
 def archive(
@@ -84,5 +86,6 @@ def archive(
     interval: str = "1 minute",
 ) -> None:
     """Copy a data stream into Parquet from its oldest record on, for the jobs that read tables."""
-    records = read_shards(spark, partial(AwsDataStream, stream, region, endpoint), from_oldest=True)
+    connect = partial(AwsDataStream, stream, region, endpoint)
+    records = read_shards(spark, connect, max_positions_per_task=MILLIS_PER_TASK, from_oldest=True)
     wait_for(start_archiving(records, JobOutput(spark, output, application), interval))

@@ -1,18 +1,26 @@
 """Running Python on the executors: service calls, and the few steps that need numpy."""
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import reduce
 from importlib import import_module
 from itertools import chain
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swelter.workspace import checkpoint
+
+# A lost task repeats its calls, so this many are the most that are made twice for it.
+ROWS_PER_TASK = 20_000
+
 Batches = Iterator[pa.RecordBatch]
 # Works like the built-in ``map``, but may run the calls side by side.
 ParallelMap = Callable[[Callable, Iterable], Iterator]
@@ -38,15 +46,19 @@ def call_service(
     answer_schema: str,
     *,
     spread_by: str,
+    order_by: Sequence[str] = (),
+    consumed: Sequence[str] = (),
     max_in_flight: int | None = None,
+    count: int | None = None,
 ) -> DataFrame:
-    """Add to ``rows`` the columns that ``answer_batch`` gets from a service.
+    """Add the columns that ``answer_batch`` gets from a service, and drop the ``consumed`` ones.
 
-    Rows are dealt to tasks by ``spread_by``, which should be unique so that no station or shard can
-    crowd one task. A task that has rows opens one client with ``connect``.
+    Rows are dealt by ``spread_by`` to tasks of about ``ROWS_PER_TASK``, which go through them by
+    ``order_by``. Pass their ``count`` if it is known. A task that has rows opens one client with
+    ``connect``.
 
     At most ``max_in_flight`` calls run at once, by default one per core. Beyond that, several
-    threads share each task's client.
+    threads share each task's client; below it, the tasks run in waves.
 
     The calls are made whenever the result is computed, so store it before using it twice. A task
     that is lost midway is run again: calls are made at least once.
@@ -55,8 +67,10 @@ def call_service(
     limit = cores if max_in_flight is None else max_in_flight
     if limit < 1:
         raise ValueError("max_in_flight must be at least 1")
-    tasks = min(limit, cores)
-    threads = limit // tasks
+    count = max(rows.count() if count is None else count, 1)
+    tasks = max(min(limit, cores, count), ceil(count / ROWS_PER_TASK))
+    threads = limit // min(limit, cores, tasks)
+    schema = StructType([*rows.drop(*consumed).schema, *StructType.fromDDL(answer_schema)])
 
     def answer_task(batches: Batches) -> Batches:
         first = next(batches, None)
@@ -65,10 +79,19 @@ def call_service(
         with closing(connect()) as client, ThreadPoolExecutor(threads) as pool:
             for batch in chain([first], batches):
                 answers = answer_batch(client, pool.map if threads > 1 else map, batch)
-                yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | answers)
-
-    schema = StructType([*rows.schema, *StructType.fromDDL(answer_schema)]).toNullable()
-    return map_batches(rows.repartition(tasks, spread_by), answer_task, schema)
+                kept = batch.drop_columns(list(consumed))
+                yield pa.record_batch(dict(zip(kept.schema.names, kept.columns)) | answers)
+
+    def answered(part: DataFrame, tasks: int) -> DataFrame:
+        dealt = part.repartition(tasks, spread_by).sortWithinPartitions(*order_by, spread_by)
+        return map_batches(dealt, answer_task, schema.toNullable())
+
+    if limit >= min(cores, tasks):
+        return answered(rows, tasks)
+    waves = ceil(tasks / limit)
+    wave = F.pmod(F.xxhash64(spread_by), F.lit(waves))
+    parts = [checkpoint(answered(rows.where(wave == number), limit)) for number in range(waves)]
+    return reduce(DataFrame.union, parts)
 
 
 def or_default(default: Any, call: Callable, *arguments: Any) -> Any:

@@ -44,13 +44,25 @@ def parse_daily_replies(replies: DataFrame) -> DataFrame:
 
 def catalog_entries(parsed: DataFrame) -> DataFrame:
     """One row per element of the parsed catalog replies; failed ones have none."""
-    response = ["catalog_response_id", "run_id", "station_type"]
-    entries = parsed.select(*response, F.posexplode("elements").alias("entry_pos", "fields"))
-    return entries.select(
+    return _entries(parsed, F.posexplode("elements"))
+
+
+def catalog_outcomes(parsed: DataFrame) -> DataFrame:
+    """The entries, and a row without one for each empty reply and each failed one.
+
+    A failed reply has its ``reason`` and its ``body``.
+    """
+    failed_body = parsed.withColumn("body", F.when(~is_usable(), F.col("body")))
+    return _entries(failed_body, F.posexplode_outer("elements"), "reason", "body")
+
+
+def _entries(parsed: DataFrame, elements: Column, *kept: str) -> DataFrame:
+    return parsed.select("*", elements.alias("entry_pos", "fields")).select(
         "catalog_response_id",
         "entry_pos",
         "run_id",
         "station_type",
+        *kept,
         *(
             wire.json_string(F.col("fields")[name]).alias(column)
             for column, name in wire.CATALOG_FIELDS.items()

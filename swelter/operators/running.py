@@ -1,4 +1,4 @@
-"""A running maximum per key that doesn't put a whole key into one task."""
+"""Running counts and maximums that put neither a table nor a whole key into one task."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from swelter.workspace import checkpoint
 
 
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in ``order``, from 0, however the rows are partitioned."""
+    blocks = checkpoint(
+        rows.orderBy(*order).withColumns(
+            {"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+        )
+    )
+    # One row per partition, so the window and the broadcast stay small.
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("block")) - 1 - F.col("last")
+    shifted = blocks.join(F.broadcast(sizes.select("block", shift.alias("shift"))), "block")
+    return shifted.select(*rows.columns, (F.col("position") + F.col("shift")).alias("position"))
+
+
 def with_earlier_max(
     rows: DataFrame,
     *,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from swelter.functions.dates import parse_day
 from swelter.operators.evaluation import compute_once
+from swelter.operators.lookup import broadcast_if_small
 from swelter.operators.selection import first_per_key
+from swelter.workspace import checkpoint
 
 HOME_STATE = "PE"
 # The weather service keeps one catalog for each type of station.
@@ -24,6 +26,12 @@ def in_catalogs(stations: DataFrame, station_types: Sequence[str] = STATION_TYPE
     return stations.where(F.col("station_type").isin(list(station_types)))
 
 
+def of_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows of the given stations. Unless those are too many to broadcast, nothing is shuffled."""
+    codes = checkpoint(stations.select("station_code").distinct())
+    return rows.join(broadcast_if_small(codes), "station_code", "left_semi")
+
+
 def on_day(observations: DataFrame, day: Column) -> DataFrame:
     """Observations dated exactly ``day``. The text comparison reaches the Parquet scan."""
     return observations.where(F.col("obs_date") == day.cast("string"))

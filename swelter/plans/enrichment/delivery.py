@@ -1,20 +1,27 @@
 """Delivering a set of records, be it a stored table or one micro-batch."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swelter.operators.enrich import DEPLOYED_RULES, HeatRules
-from swelter.operators.records import enrich_records
+from swelter.operators.records import enrich_records, is_accepted
 from swelter.operators.routing import UNKNOWN_STATION, address_records
 from swelter.sinks.dashboard import DELIVERED, POST_FAILED, Dashboard, post_requests
 from swelter.sinks.output import JobOutput, as_rejects
 from swelter.sinks.tables import BatchLog
+from swelter.workspace import cached
+
+# A failed request that is not sent again, because its device has got a newer record since.
+SUPERSEDED = "superseded"
 
-# One row per record. ``value`` is the raw record, kept unless it was delivered.
 DELIVERY_LOG_SCHEMA = (
-    "sequence_no bigint, station_code string, obs_date string, heat_index double, alert string, "
-    "body string, attempts int, http_status int, outcome string, value string"
+    "sequence_no bigint, arrived_at timestamp, station_code string, obs_date string, "
+    "heat_index double, alert string, body string, attempts int, http_status int, outcome string"
 )
+_REQUEST = ["sequence_no", "arrived_at", "station_code", "obs_date", "heat_index", "alert", "body"]
 
 
 def deliver_records(
@@ -24,38 +31,45 @@ def deliver_records(
     output: JobOutput,
     *,
     rules: HeatRules = DEPLOYED_RULES,
-    batch_id: int | None = None,
 ) -> DataFrame:
     """Enrich the records and post them to the devices in ``routes``, which must be checked.
 
-    Writing the delivery log is the one action that sends. The rejects and the returned rows are
-    read back from that log, so neither sends anything again.
+    The rejects and the returned rows come from the delivery log, so neither sends anything again.
     """
-    requests = address_records(enrich_records(records, rules), routes, dashboard.base_url).select(
-        "sequence_no",
-        "arrived_at",
-        "station_code",
-        "obs_date",
-        "heat_index",
-        "alert",
-        "reason",
-        "url",
-        "body",
-        "value",
-    )
-    failed = F.col("outcome") != DELIVERED
-    posted = post_requests(requests, dashboard).withColumn("value", F.when(failed, F.col("value")))
-    logged = delivery_log(output).append(posted, batch_id)
-    undelivered = logged.where(failed).withColumnRenamed("outcome", "reason")
-    output.rejects.append(undelivered_as_rejects(undelivered), batch_id)
+    with posted(records, routes, dashboard, rules) as outcomes:
+        logged = delivery_log(output).append(outcomes)
+    output.rejects.append(undelivered_as_rejects(undelivered(logged, records)))
     return logged
 
 
+@contextmanager
+def posted(
+    records: DataFrame, routes: DataFrame, dashboard: Dashboard, rules: HeatRules, once: bool = False
+) -> Iterator[DataFrame]:
+    """One row for the delivery log per record. Computing it sends, so do that exactly once.
+
+    Only records that have a device are shuffled, and without their raw value.
+    """
+    addressed = address_records(enrich_records(records, rules), routes, dashboard.base_url)
+    with cached(addressed.select(*_REQUEST, "reason", "url", F.lit(0).alias("attempts"))) as rows:
+        sent = post_requests(rows.where(is_accepted()).drop("reason"), dashboard, once=once)
+        unsent = rows.where(~is_accepted()).drop("url").withColumnRenamed("reason", "outcome")
+        yield sent.unionByName(unsent, allowMissingColumns=True)
+
+
 def delivery_log(output: JobOutput) -> BatchLog:
     return output.log("deliveries", DELIVERY_LOG_SCHEMA)
 
 
+def undelivered(logged: DataFrame, records: DataFrame) -> DataFrame:
+    """The logged rows that weren't delivered, with their raw ``value`` and a ``reason``."""
+    failed = logged.where(F.col("outcome") != DELIVERED).withColumn("reason", F.col("outcome"))
+    return failed.join(records.select("sequence_no", "value"), "sequence_no")
+
+
 def undelivered_as_rejects(records: DataFrame) -> DataFrame:
     reason = F.col("reason")
-    stage = F.when(reason == POST_FAILED, "post").when(reason == UNKNOWN_STATION, "route")
+    stage = F.when(reason.isin(POST_FAILED, SUPERSEDED), "post").when(
+        reason == UNKNOWN_STATION, "route"
+    )
     return as_rejects(records, stage.otherwise("decode"), "sequence_no")

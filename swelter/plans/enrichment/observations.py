@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swelter.functions.heat import formula_branch, to_fahrenheit
 from swelter.functions.numbers import is_finite, round_hundredths
 from swelter.operators.enrich import HeatRules, add_heat, enrich, uses_bad_number
-from swelter.operators.stations import HOME_STATE, first_observations, in_state
+from swelter.operators.stations import HOME_STATE, first_observations, in_state, of_stations
 from swelter.sinks.output import JobOutput, whole_rows_as_rejects
 from swelter.sources.tables import read_table
 
@@ -59,7 +59,8 @@ def state_daily_heat(
 
 def daily_heat(listed: DataFrame, observations: DataFrame, rules: HeatRules) -> DataFrame:
     # Reducing before the join leaves a station that floods the archive with one row per day.
-    firsts = first_observations(observations.drop("station_name")).where(~uses_bad_number())
+    own = of_stations(observations.drop("station_name"), listed)
+    firsts = first_observations(own).where(~uses_bad_number())
     joined = listed.select("catalog_pos", "station_code").join(firsts, "station_code")
     return enrich(joined, rules).select(
         "catalog_pos", "obs_date", "station_code", "temp_mean", "humidity", "heat_index", "alert"

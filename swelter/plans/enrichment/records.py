@@ -10,7 +10,7 @@ from swelter.operators.routing import address_records, checked_routes
 from swelter.plans.enrichment.delivery import undelivered_as_rejects
 from swelter.sinks.dashboard import PLACEHOLDER_DASHBOARD_URL
 from swelter.sinks.output import JobOutput, as_rejects
-from swelter.sources.tables import read_for_parsing, read_table
+from swelter.sources.tables import read_table
 from swelter.workspace import checkpoint
 
 
@@ -19,7 +19,7 @@ def validate_stream_records(
 ) -> DataFrame:
     """Each record's station and typed fields, or the reason why it goes to the rejects."""
     decoded = checkpoint(
-        decode_records(read_for_parsing(spark, data_dir, "stream_records")).select(
+        decode_records(read_table(spark, data_dir, "stream_records")).select(
             "sequence_no",
             "station_code",
             "reason",
@@ -46,19 +46,20 @@ def telemetry_requests(
     Other records go to the rejects. The URLs hold device tokens, so they are not stored anywhere.
     """
     routes = checked_routes(read_table(spark, data_dir, "routes"))
-    enriched = checkpoint(
-        enrich_records(read_for_parsing(spark, data_dir, "stream_records")).select(
+    enriched = enrich_records(read_table(spark, data_dir, "stream_records"))
+    enriched = enriched.withColumn("field_count", F.size("enriched_fields"))
+    judged = checkpoint(
+        address_records(enriched, routes, base_url).select(
             "sequence_no",
             "station_code",
             "reason",
-            "body",
-            F.size("enriched_fields").alias("field_count"),
+            F.when(is_accepted(), F.col("body")).alias("body"),
+            "field_count",
             "alert",
-            "value",
+            rejected_value(),
         )
     )
-    addressed = address_records(enriched, routes, base_url)
-    JobOutput(spark, output, "telemetry_requests").rejects.append(undelivered_as_rejects(addressed))
-    return addressed.where(is_accepted()).select(
+    JobOutput(spark, output, "telemetry_requests").rejects.append(undelivered_as_rejects(judged))
+    return address_records(judged.where(is_accepted()), routes, base_url).select(
         "sequence_no", "station_code", "url", "body", "field_count", "alert"
     )

@@ -1,6 +1,8 @@
 """The validated history that reports and models read: one enriched row per station and day."""
 
+import logging
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from swelter.operators.selection import first_per_key
 from swelter.operators.stations import dated
 from swelter.sinks.output import JobOutput, whole_rows_as_rejects
 from swelter.sinks.tables import VersionedTable
-from swelter.sources.tables import read_table
+from swelter.sources.tables import read_table, table_path
+from swelter.storage import Storage
 
 JOB = "station_day_table"
 STATION_DAY = ["station_code", "obs_day"]
@@ -23,13 +26,16 @@ def station_day_table(
 ) -> DataFrame:
     """Store the history by month. Observations without a real date go to the rejects.
 
-    With the data folder as ``output``, all reports read this table instead of the raw archive.
+    With the data folder as ``output``, all reports read this table instead of the raw archive, for
+    as long as the archive stays as it is.
     """
+    # Taken first: a file that arrives meanwhile then makes the table count as outdated.
+    archive = _archive_fingerprint(spark, data_dir)
     observations = read_table(spark, data_dir, "observations")
     job = JobOutput(spark, output, JOB)
     job.rejects.append(undated_as_rejects(observations))
     days = with_month(build_station_days(observations))
-    return _history_table(job).replace(days).drop("obs_month")
+    return _history_table(job).replace(days, source=archive).drop("obs_month")
 
 
 def read_station_days(
@@ -46,14 +52,16 @@ def read_station_days(
 
 
 def load_station_days(spark: SparkSession, data_dir: str, *, names: bool = False) -> DataFrame:
-    """The history stored in the data folder or, if there is none, the same rows from the archive.
+    """The history stored in the data folder if it is up to date, else that of the archive.
 
     Station names are left out unless asked for: they are the only text to carry along.
     """
     unwanted = [] if names else ["station_name"]
     stored = _history_table(JobOutput(spark, data_dir, JOB))
     if stored.exists():
-        return stored.read().drop("obs_month", *unwanted)
+        if _archive_fingerprint(spark, data_dir) in (None, stored.source()):
+            return stored.read().drop("obs_month", *unwanted)
+        logging.getLogger(__name__).warning("%s is outdated; reading the archive", stored.path)
     return build_station_days(read_table(spark, data_dir, "observations").drop(*unwanted))
 
 
@@ -89,5 +97,14 @@ def monthly_table(output: JobOutput, name: str) -> VersionedTable:
     return output.table(name, partition_by="obs_month", sort_by=["obs_day"])
 
 
+def _archive_fingerprint(spark: SparkSession, data_dir: str) -> str | None:
+    """Changes with the archive's files. None if the data folder has no archive."""
+    storage, path = Storage(spark), table_path(data_dir, "observations")
+    if not storage.exists(path):
+        return None
+    files = sorted(read_table(spark, data_dir, "observations").inputFiles())
+    return sha256(repr((files, storage.size(path), storage.modified_at(path))).encode()).hexdigest()
+
+
 def _history_table(output: JobOutput) -> VersionedTable:
     return monthly_table(output, "station_days")

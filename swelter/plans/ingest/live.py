@@ -49,7 +49,11 @@ def ingest_from_service(
     """
     day = target_day(run_time, time_zone)
     run_id = _start_run(output, run_time)
-    catalogs = fetch_catalogs(station_types, connect, output, run_id)
+    calls = output.spark.createDataFrame(
+        list(enumerate(station_types, start=run_id * _IDS_PER_RUN)),
+        "catalog_response_id bigint, station_type string",
+    )
+    catalogs = fetch_catalogs(calls.withColumn("run_id", F.lit(run_id)), connect, output)
     catalog_no = F.col("catalog_response_id") % _IDS_PER_RUN
     position = catalog_no * _IDS_PER_CATALOG + F.col("entry_pos")
     listed = in_state(catalog_entries(catalogs), state).withColumn("catalog_pos", position)
@@ -71,22 +75,25 @@ def ingest_from_service(
         failed_catalog_calls(catalogs)
         .union(whole_rows_as_rejects(uncoded, "catalog", "no_station_code", "catalog_response_id"))
         .union(as_rejects(replies, "daily", "response_id", "body"))
-        .union(refused)
+        .union(as_rejects(refused, "publish", "source_id"))
     )
 
 
 def fetch_catalogs(
-    station_types: Sequence[str],
+    calls: DataFrame,
     connect: Callable[[], WeatherClient],
     output: JobOutput,
-    run_id: int,
+    page: Column | None = None,
 ) -> DataFrame:
-    """Ask for the catalog of each station type; saves the replies and returns them parsed."""
-    requests = output.spark.createDataFrame(
-        list(enumerate(station_types, start=run_id * _IDS_PER_RUN)),
-        "catalog_response_id bigint, station_type string",
-    ).withColumns({"run_id": F.lit(run_id), "request_path": catalog_path(F.col("station_type"))})
-    replies = fetch(requests, connect, request_id="catalog_response_id")
+    """Ask for the catalog of each call's ``station_type``; saves the replies and parses them.
+
+    Calls also have a ``catalog_response_id`` and a ``run_id``. ``page`` is for a service that hands
+    out a large catalog in parts.
+    """
+    path = catalog_path(F.col("station_type"))
+    if page is not None:
+        path = F.concat(path, F.lit("?page="), page)
+    replies = fetch(calls.withColumn("request_path", path), connect, request_id="catalog_response_id")
     return parse_replies(output.table_log("catalog_responses").append(replies))
 
 

@@ -12,7 +12,7 @@ from swelter.operators.responses import (
     summary_column,
 )
 from swelter.sinks.output import JobOutput, as_rejects
-from swelter.sources.tables import read_for_parsing
+from swelter.sources.tables import read_table
 from swelter.workspace import checkpoint
 
 
@@ -29,7 +29,7 @@ def read_daily_responses(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Every element of every saved daily reply as a typed row, stored by the day asked for."""
-    replies = parse_replies(read_for_parsing(spark, data_dir, "daily_responses"))
+    replies = parse_replies(read_table(spark, data_dir, "daily_responses"))
     summaries = replies.select("*", F.posexplode("elements").alias("element_pos", "fields")).select(
         "response_id",
         "element_pos",
@@ -51,11 +51,11 @@ def fetch_failures(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 
 def catalog_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_replies(read_for_parsing(spark, data_dir, "catalog_responses"))
+    return parse_replies(read_table(spark, data_dir, "catalog_responses"))
 
 
 def daily_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_daily_replies(read_for_parsing(spark, data_dir, "daily_responses"))
+    return parse_daily_replies(read_table(spark, data_dir, "daily_responses"))
 
 
 def saved_calls(spark: SparkSession, data_dir: str) -> DataFrame:

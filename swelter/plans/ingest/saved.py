@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 from swelter.functions.dates import SERVICE_TIME_ZONE
 from swelter.operators.asof import with_value_as_of
 from swelter.operators.responses import (
-    catalog_entries,
+    catalog_outcomes,
     is_usable,
     parse_daily_replies,
     summary_column,
     summary_record,
 )
-from swelter.operators.stations import HOME_STATE, STATION_TYPES, in_catalogs, in_state
+from swelter.operators.stations import HOME_STATE, STATION_TYPES, in_catalogs, in_state, of_stations
 from swelter.plans.ingest.replies import catalog_replies, failed_catalog_calls
 from swelter.plans.ingest.runs import previous_local_day
 from swelter.sinks.output import JobOutput, as_rejects
-from swelter.sinks.record_stream import NOT_WRITABLE, WRITABLE_STATES, FolderStream, RecordStream
+from swelter.sinks.record_stream import (
+    NOT_WRITABLE,
+    WRITABLE_STATES,
+    FolderStream,
+    RecordStream,
+    publish_usable,
+)
 from swelter.sources.tables import read_table
 from swelter.workspace import checkpoint
 
 JOB = "ingest_daily_observations"
+ENTRY = ["catalog_response_id", "entry_pos"]
 CALL = ["run_id", "station_code", "target_day"]
 
 
@@ -45,7 +52,9 @@ def ingest_daily_observations(
     job = JobOutput(spark, output, JOB)
     catalogs = in_catalogs(catalog_replies(spark, data_dir), station_types)
     runs = previous_local_day(spark, data_dir, time_zone=time_zone)
-    listed = in_state(catalog_entries(catalogs), state).join(runs, "run_id", "left")
+    entries = catalog_outcomes(catalogs)
+    entries = checkpoint(entries.where((F.col("state") == state) | ~is_usable()))
+    listed = in_state(entries, state).join(runs, "run_id", "left")
     listings = checkpoint(
         answer_listings(
             listed,
@@ -54,15 +63,13 @@ def ingest_daily_observations(
         )
     )
 
-    records = listings.where(is_usable()).select("source_id", "station_code", "value")
-    refused = (stream or FolderStream(job)).publish(records)
+    listings = publish_usable(stream or FolderStream(job), listings, ENTRY)
     stage = F.when(F.col("reason") == NOT_WRITABLE, "publish").otherwise("daily")
     unpublished = as_rejects(listings, stage, "source_id")
-    job.rejects.append(failed_catalog_calls(catalogs).union(unpublished).union(refused))
+    job.rejects.append(failed_catalog_calls(entries).union(unpublished))
 
     return listings.select(
-        "catalog_response_id",
-        "entry_pos",
+        *ENTRY,
         *CALL,
         F.coalesce("reason", F.lit("published")).alias("outcome"),
         *(
@@ -77,6 +84,7 @@ def answer_listings(listed: DataFrame, responses: DataFrame, status_checks: Data
 
     Of several replies to the same call the first counts. Only those of listed stations are parsed.
     """
+    responses = of_stations(responses, listed)
     # Stored, because Spark can't split a much-listed station in a join with a live aggregate.
     first_ids = checkpoint(
         responses.withColumnRenamed("request_day", "target_day")
@@ -84,15 +92,14 @@ def answer_listings(listed: DataFrame, responses: DataFrame, status_checks: Data
         .agg(F.min("response_id").alias("response_id"))
     )
     answered = (
-        listed.select("catalog_response_id", "entry_pos", *CALL)
+        listed.select(*ENTRY, *CALL)
         .join(first_ids, CALL, "left")
         .join(responses.drop(*CALL), "response_id", "left")
     )
     gated = gate_by_status(parse_daily_replies(answered), status_checks)
     reason = F.when(F.col("response_id").isNull(), "no_response").otherwise(F.col("reason"))
     return gated.select(
-        "catalog_response_id",
-        "entry_pos",
+        *ENTRY,
         *CALL,
         F.col("response_id").alias("source_id"),
         reason.alias("reason"),

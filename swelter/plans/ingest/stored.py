@@ -19,7 +19,7 @@ from swelter.operators.stations import (
 )
 from swelter.plans.ingest.runs import target_day
 from swelter.sinks.output import JobOutput
-from swelter.sinks.record_stream import FolderStream, RecordStream
+from swelter.sinks.record_stream import FolderStream, RecordStream, publish_or_raise
 from swelter.sources.tables import read_table
 from swelter.workspace import checkpoint
 
@@ -44,7 +44,7 @@ def ingest_stored_day(
     records = records_of_day(listed, observations, target_day(run_time, time_zone))
     job = JobOutput(spark, output, "ingest_stored_day")
     outgoing = records.select(F.col("catalog_pos").alias("source_id"), "station_code", "value")
-    job.rejects.append((stream or FolderStream(job)).publish(outgoing))
+    publish_or_raise(stream or FolderStream(job), outgoing, job)
     return records
 
 

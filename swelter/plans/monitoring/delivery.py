@@ -8,7 +8,7 @@ from swelter.functions.quantiles import approx_percentiles
 from swelter.functions.wire import is_success
 from swelter.operators.records import decode_records, is_accepted
 from swelter.operators.stations import HOME_STATE
-from swelter.sources.tables import read_for_parsing, read_table
+from swelter.sources.tables import read_table
 
 
 def route_coverage(spark: SparkSession, data_dir: str, *, state: str = HOME_STATE) -> DataFrame:
@@ -16,7 +16,7 @@ def route_coverage(spark: SparkSession, data_dir: str, *, state: str = HOME_STAT
     return compare_routes(
         read_table(spark, data_dir, "routes"),
         read_table(spark, data_dir, "stations"),
-        decode_records(read_for_parsing(spark, data_dir, "stream_records")),
+        decode_records(read_table(spark, data_dir, "stream_records")),
         state,
     )
 

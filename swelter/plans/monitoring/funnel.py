@@ -8,7 +8,7 @@ from swelter.operators.records import decode_records
 from swelter.operators.responses import is_usable
 from swelter.operators.stations import dated
 from swelter.plans.ingest.replies import daily_replies
-from swelter.sources.tables import read_for_parsing, read_table
+from swelter.sources.tables import read_table
 
 
 def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return count_stages(
         daily_replies(spark, data_dir),
-        decode_records(read_for_parsing(spark, data_dir, "stream_records")),
+        decode_records(read_table(spark, data_dir, "stream_records")),
         read_table(spark, data_dir, "routes"),
         read_table(spark, data_dir, "telemetry_posts"),
     )

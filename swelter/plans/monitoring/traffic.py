@@ -7,12 +7,12 @@ from swelter.functions.dates import hour_start, utc_day
 from swelter.functions.wire import json_kind
 from swelter.operators.evaluation import compute_once
 from swelter.operators.records import open_envelopes
-from swelter.sources.tables import read_for_parsing, read_table
+from swelter.sources.tables import read_table
 
 
 def wire_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields came on each day and in which JSON types, to notice a producer's drift."""
-    return profile_fields(read_for_parsing(spark, data_dir, "stream_records"))
+    return profile_fields(read_table(spark, data_dir, "stream_records"))
 
 
 def profile_fields(records: DataFrame) -> DataFrame:

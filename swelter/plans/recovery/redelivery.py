@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swelter.functions.wire import is_success
 from swelter.operators.records import enrich_records, is_accepted
-from swelter.sources.tables import read_for_parsing, read_table
+from swelter.sources.tables import read_table
 from swelter.workspace import checkpoint
 
 
@@ -15,7 +15,7 @@ def redelivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     A record is ``overtaken`` if a later one of its station got through; sending it now would set
     the dashboard back.
     """
-    enriched = enrich_records(read_for_parsing(spark, data_dir, "stream_records"))
+    enriched = enrich_records(read_table(spark, data_dir, "stream_records"))
     routes = read_table(spark, data_dir, "routes")
     deliverable = enriched.where(is_accepted()).join(routes, "station_code", "semi")
     return unconfirmed_records(deliverable, read_table(spark, data_dir, "telemetry_posts"))

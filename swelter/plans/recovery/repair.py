@@ -16,7 +16,7 @@ from swelter.operators.records import (
     validate_fields,
 )
 from swelter.sinks.output import JobOutput, as_rejects
-from swelter.sources.tables import read_for_parsing
+from swelter.sources.tables import read_table
 from swelter.workspace import checkpoint
 
 
@@ -27,7 +27,7 @@ def repair_rejected_records(
 
     Recovered records are stored enriched. The others go to the rejects with their original value.
     """
-    decoded = decode_records(read_for_parsing(spark, data_dir, "stream_records"))
+    decoded = decode_records(read_table(spark, data_dir, "stream_records"))
     rejected = decoded.where(~is_accepted()).select(
         "sequence_no", "value", F.col("reason").alias("old_reason")
     )

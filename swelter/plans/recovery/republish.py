@@ -13,8 +13,8 @@ from swelter.operators.responses import (
 from swelter.operators.stations import dated
 from swelter.plans.ingest.replies import daily_replies
 from swelter.sinks.output import JobOutput
-from swelter.sinks.record_stream import FolderStream, RecordStream
-from swelter.sources.tables import read_for_parsing, read_table
+from swelter.sinks.record_stream import FolderStream, RecordStream, publish_or_raise
+from swelter.sources.tables import read_table
 from swelter.workspace import checkpoint
 
 
@@ -26,7 +26,7 @@ def republish_lost_records(
     stream: RecordStream | None = None,
 ) -> DataFrame:
     """Rebuild and publish the record of each fetched station-day that has no valid one."""
-    decoded = decode_records(read_for_parsing(spark, data_dir, "stream_records"))
+    decoded = decode_records(read_table(spark, data_dir, "stream_records"))
     lost_ids = lost_response_ids(daily_replies(spark, data_dir), decoded)
     responses = read_table(spark, data_dir, "daily_responses").join(lost_ids, "response_id", "semi")
     lost = checkpoint(
@@ -41,7 +41,7 @@ def republish_lost_records(
     )
     job = JobOutput(spark, output, "republish_lost_records")
     records = lost.select(F.col("response_id").alias("source_id"), "station_code", "value")
-    job.rejects.append((stream or FolderStream(job)).publish(records))
+    publish_or_raise(stream or FolderStream(job), records, job)
     return lost
 
 

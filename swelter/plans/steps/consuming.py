@@ -11,7 +11,7 @@ from swelter.plans.enrichment.delivery import deliver_records
 from swelter.sinks.console import first_records
 from swelter.sinks.dashboard import PLACEHOLDER_DASHBOARD_URL, Dashboard
 from swelter.sinks.output import JobOutput
-from swelter.sources.tables import read_for_parsing, read_table
+from swelter.sources.tables import read_table
 
 RECORD = ("sequence_no", "station_code")
 
@@ -68,4 +68,4 @@ def send_telemetry(
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "stream_records")
+    return read_table(spark, data_dir, "stream_records")

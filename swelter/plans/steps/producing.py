@@ -14,6 +14,7 @@ from swelter.operators.stations import (
     first_observations,
     in_catalogs,
     in_state,
+    of_stations,
     on_day,
 )
 from swelter.plans.ingest.replies import daily_replies
@@ -21,7 +22,7 @@ from swelter.plans.ingest.runs import target_day
 from swelter.plans.ingest.saved import gate_by_status
 from swelter.plans.ingest.stored import DEFAULT_RUN_TIME, with_record
 from swelter.sinks.output import JobOutput, as_rejects
-from swelter.sinks.record_stream import FolderStream, RecordStream
+from swelter.sinks.record_stream import FolderStream, RecordStream, publish_usable
 from swelter.sources.tables import read_table
 from swelter.workspace import checkpoint
 
@@ -63,7 +64,8 @@ def join_station_observations(
 ) -> DataFrame:
     """Each of the state's catalog entries with its station's summary of every date."""
     listed = filter_state(spark, data_dir, state=state)
-    joined = listed.join(first_observation(spark, data_dir), "station_code")
+    own = of_stations(project_observation(spark, data_dir), listed)
+    joined = listed.join(first_observations(own), "station_code")
     return joined.select("catalog_pos", *SUMMARY)
 
 
@@ -99,6 +101,6 @@ def publish_when_writable(
         )
     )
     job = JobOutput(spark, output, "publish_when_writable")
-    refused = (stream or FolderStream(job)).publish(gated.where(is_usable()).drop("reason"))
-    job.rejects.append(as_rejects(gated, "publish", "source_id").union(refused))
-    return gated.withColumnRenamed("source_id", "response_id")
+    answered = publish_usable(stream or FolderStream(job), gated, ["source_id"])
+    job.rejects.append(as_rejects(answered, "publish", "source_id"))
+    return answered.withColumnRenamed("source_id", "response_id")

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from swelter.functions.wire import is_success
 from swelter.operators.python_tasks import ParallelMap, call_service, or_default
+from swelter.workspace import checkpoint
 
 # A reserved name that never resolves, so nothing is sent until a real address is given.
 PLACEHOLDER_DASHBOARD_URL = "https://dashboard.invalid"
+# However overdue an attempt is, it follows the one before by this much at least.
+LEAST_PAUSE = timedelta(seconds=1)
 
 DELIVERED = "delivered"
 POST_FAILED = "post_failed"
+WAITING = "waiting"
 
 
 class Request(NamedTuple):
@@ -63,45 +67,76 @@ class Dashboard:
     base_url: str = PLACEHOLDER_DASHBOARD_URL
     policy: SendPolicy = SendPolicy()
 
+    def job_name(self, name: str) -> str:
+        """A dry run keeps its position and log apart, so that a real run still posts everything."""
+        return f"{name}.dry-run" if self.connect is DryRunDashboard else name
 
-def post_requests(requests: DataFrame, dashboard: Dashboard) -> DataFrame:
-    """Post each row's ``body`` to its ``url`` until it is accepted or the attempts run out.
 
-    Adds ``attempts``, the last ``http_status`` and the ``outcome``, and drops the ``url``, which
-    holds the device token. A row without a url is not sent; its ``reason`` becomes its outcome.
+def post_requests(requests: DataFrame, dashboard: Dashboard, *, once: bool = False) -> DataFrame:
+    """Post each row's ``body`` to its ``url`` until it is accepted or its ``attempts`` run out.
+
+    Counts up ``attempts``, adds the last ``http_status`` and the ``outcome``, and drops the ``url``,
+    which holds the device token. With ``once`` each row gets one attempt, and is left waiting if it
+    has more. ``requests`` are read several times, so cache them.
+
+    A body has no timestamp, so a device shows what it got last. Each device's newest record is
+    therefore posted in a second pass, which lets the others spread over all tasks.
     """
-    answered = call_service(
-        requests,
-        dashboard.connect,
-        partial(_post_batch, dashboard.policy),
-        "attempts int, http_status int",
-        spread_by="sequence_no",
-        max_in_flight=dashboard.policy.max_in_flight,
+    devices = requests.groupBy("url").agg(F.max("sequence_no").alias("newest"), F.count("*").alias("n"))
+    newest_count, total = devices.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+
+    def post(rows: DataFrame, count: int) -> DataFrame:
+        return call_service(
+            rows,
+            dashboard.connect,
+            partial(_post_batch, dashboard.policy, once),
+            "attempts int, http_status int",
+            spread_by="sequence_no",
+            order_by=["url", "sequence_no"],
+            consumed=["url", "attempts"],
+            max_in_flight=dashboard.policy.max_in_flight,
+            count=count,
+        )
+
+    if total == newest_count:
+        answered = post(requests, total)
+    else:
+        numbers = checkpoint(devices.select(F.col("newest").alias("sequence_no")))
+        older, newest = (requests.join(numbers, "sequence_no", how) for how in ("anti", "semi"))
+        answered = checkpoint(post(older, total - newest_count)).union(post(newest, newest_count))
+    outcome = (
+        F.when(is_success(F.col("http_status")), DELIVERED)
+        .when(F.col("attempts") < len(dashboard.policy.attempts_after), WAITING)
+        .otherwise(POST_FAILED)
     )
-    ended = F.when(is_success(F.col("http_status")), DELIVERED).otherwise(POST_FAILED)
-    return answered.withColumn("outcome", F.coalesce("reason", ended)).drop("url", "reason")
+    return answered.withColumn("outcome", outcome)
 
 
 def _post_batch(
-    policy: SendPolicy, client: DashboardClient, each: ParallelMap, batch: pa.RecordBatch
+    policy: SendPolicy,
+    once: bool,
+    client: DashboardClient,
+    each: ParallelMap,
+    batch: pa.RecordBatch,
 ) -> dict[str, pa.Array]:
     numbers, urls, bodies = (batch[name].to_pylist() for name in ("sequence_no", "url", "body"))
     arrivals = batch["arrived_at"].cast(pa.int64()).to_pylist()
-    attempts = [0] * len(batch)
-    statuses = [None] * len(batch)
+    attempts, statuses = batch["attempts"].to_pylist(), [None] * len(batch)
+    delays = [delay // timedelta(microseconds=1) for delay in policy.attempts_after]
 
-    def post(delay_micros: int, row: int) -> int | None:
-        request = Request(numbers[row], urls[row], bodies[row], arrivals[row] + delay_micros)
+    def post(row: int) -> int | None:
+        request = Request(numbers[row], urls[row], bodies[row], arrivals[row] + delays[attempts[row]])
         return or_default(None, client.post, request, policy.timeout_seconds)
 
+    def is_open(row: int) -> bool:
+        return attempts[row] < len(delays) and not 200 <= (statuses[row] or 0) <= 299
+
     # All first attempts go out before any retry, so a failing device keeps no other waiting.
-    pending = [row for row, url in enumerate(urls) if url is not None]
-    for delay in policy.attempts_after:
-        wave = each(partial(post, delay // timedelta(microseconds=1)), pending)
-        for row, status in zip(pending, wave):
+    for _ in range(1 if once else len(delays)):
+        pending = list(filter(is_open, range(len(batch))))
+        for row, status in zip(pending, each(post, pending)):
             attempts[row] += 1
             statuses[row] = status
-        pending = [row for row in pending if not 200 <= (statuses[row] or 0) <= 299]
     return {
         "attempts": pa.array(attempts, pa.int32()),
         "http_status": pa.array(statuses, pa.int32()),

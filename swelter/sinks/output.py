@@ -8,12 +8,14 @@
 """
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.sinks.tables import BatchLog, VersionedTable
+from swelter.sinks.tables import BatchLog, DeltaTable, VersionedTable
 from swelter.sources.tables import SCHEMAS
+from swelter.storage import Storage
 from swelter.workspace import new_folder
 
 # ``source_id`` is the id of the row in its own table, and ``value`` its raw content.
@@ -36,6 +38,9 @@ class JobOutput:
     def table(self, name: str, **layout) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), **layout)
 
+    def delta_table(self, name: str, schema: str, **layout) -> DeltaTable:
+        return DeltaTable(self.spark, self.path(name), schema, **layout)
+
     def log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, self.path(name), schema)
 
@@ -50,8 +55,9 @@ class JobOutput:
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The rejects of all jobs under ``root``, with their ``job`` and ``batch_id``."""
-    schema = f"{REJECTS_SCHEMA}, job string, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/rejects")
+    folders = Storage(spark).names(f"{root.rstrip('/')}/rejects/job=*") or ["job=none"]
+    jobs = [JobOutput(spark, root, folder.removeprefix("job=")) for folder in folders]
+    return reduce(DataFrame.union, [own.rejects.read().withColumn("job", F.lit(own.job)) for own in jobs])
 
 
 def as_rejects(

@@ -1,14 +1,14 @@
 """Publishing station records, to a folder or to a stream service.
 
-Records come as ``source_id``, ``station_code`` and ``value``. The station code is the partition
-key, which spreads the load over the shards. Publications follow each other in the stream, but the
-records of one publication have no order among themselves.
+Records come as ``source_id``, ``station_code`` and ``value``, and may carry other columns. The
+station code is the partition key: all records of a station go to one shard, in the order of their
+``source_id``. Publications follow each other in the stream.
 """
 
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from typing import Protocol
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swelter.operators.python_tasks import ParallelMap, call_service, or_default
+from swelter.operators.running import with_position
 from swelter.sinks.output import JobOutput, as_rejects
 from swelter.sources.tables import SCHEMAS, stream_folder
 from swelter.workspace import checkpoint
@@ -29,9 +30,13 @@ PUT_FAILED = "put_failed"
 RECORDS_PER_PUT = 500
 
 
+class RecordsRefused(RuntimeError):
+    """Some records didn't reach the stream. They are kept whole in the rejects."""
+
+
 class RecordStream(Protocol):
     def publish(self, records: DataFrame) -> DataFrame:
-        """Write all records before returning. Returns those that were refused, as rejects."""
+        """Write all records before returning. Returns the refused ones, with a ``reason``."""
 
 
 class StreamClient(Protocol):
@@ -43,30 +48,63 @@ class StreamClient(Protocol):
     def close(self) -> None: ...
 
 
+def publish_usable(stream: RecordStream, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Publish the stored rows that have no ``reason``, and give one to those that are refused.
+
+    The ``key`` columns must tell all rows apart.
+    """
+    usable = rows.where(F.col("reason").isNull())
+    columns = dict.fromkeys([*key, "source_id", "station_code", "value"])
+    refusals = stream.publish(usable.select(*columns)).select(*key, F.col("reason").alias("refusal"))
+    answered = rows.join(refusals, list(key), "left")
+    return answered.withColumn("reason", F.coalesce("reason", "refusal")).select(*rows.columns)
+
+
+def publish_or_raise(stream: RecordStream, records: DataFrame, output: JobOutput) -> None:
+    """For jobs whose result has no place for a refusal."""
+    refused = as_rejects(stream.publish(records), "publish", "source_id")
+    if not refused.isEmpty():
+        count = output.rejects.append(refused).count()
+        raise RecordsRefused(f"{count} records were refused; see {output.rejects.path}")
+
+
 class FolderStream:
-    """A record stream kept as a job's ``stream_records`` table, one batch per publication."""
+    """A record stream kept as a job's ``stream_records`` table, one batch per publication.
+
+    With ``skip_published``, a record whose ``source_id`` an earlier publication had is left out, so
+    a job that is started again adds only what is new.
+    """
 
-    def __init__(self, output: JobOutput):
+    def __init__(self, output: JobOutput, *, shards: int = 16, skip_published: bool = False):
         self._spark = output.spark
-        self._log = output.table_log("stream_records")
+        self._log = output.table_log("stream_records", "source_id bigint")
+        self._shards = shards
+        self._skip_published = skip_published
 
     def publish(self, records: DataFrame) -> DataFrame:
-        numbered = records.select(
-            (F.monotonically_increasing_id() + self._next_sequence_no()).alias("sequence_no"),
-            F.format_string("shard-%d", F.spark_partition_id()).alias("shard_id"),
-            F.col("station_code").alias("partition_key"),
-            F.current_timestamp().alias("arrived_at"),
-            "value",
+        new = records.select("source_id", "station_code", "value")
+        first_number = self._next_sequence_no()
+        if self._skip_published and first_number:
+            new = new.join(self._log.read().select("source_id"), "source_id", "left_anti")
+        shard = F.pmod(F.hash("station_code"), F.lit(self._shards))
+        numbered = with_position(new, ["source_id", "station_code"]).withColumns(
+            {
+                "sequence_no": F.col("position") + first_number,
+                "shard_id": F.format_string("shard-%d", shard),
+                "partition_key": F.col("station_code"),
+                "arrived_at": F.current_timestamp(),
+            }
         )
         self._log.append(numbered)
-        none_refused = records.limit(0).withColumn("reason", F.lit(PUT_FAILED))
-        return as_rejects(none_refused, "publish", "source_id")
+        return records.limit(0).withColumn("reason", F.lit(PUT_FAILED))
 
     def read(self) -> DataFrame:
-        return self._log.read().drop("batch_id")
+        return self._log.read().drop("batch_id", "source_id")
 
     def read_stream(self) -> DataFrame:
-        return stream_folder(self._spark, self._log.path, SCHEMAS["stream_records"])
+        return stream_folder(
+            self._spark, self._log.path, SCHEMAS["stream_records"], whole_backlog=True
+        )
 
     def _next_sequence_no(self) -> int:
         for batch_id in range(self._log.last_batch_id(), -1, -1):
@@ -78,16 +116,36 @@ class FolderStream:
 
 @dataclass(frozen=True)
 class ServiceStream:
-    """A record stream behind a client. Its status is checked before each group of records."""
+    """A record stream behind a client. Its status is checked before each group of records.
+
+    A station's records can only keep their order by going out one after the other. So that no task
+    is unbounded, they go out in rounds of at most ``records_per_round`` for each station. A record
+    that is stored only on a retry may follow later ones of its group.
+    """
 
     connect: Callable[[], StreamClient]
     pauses_seconds: tuple[float, ...] = (0.0, 0.5, 2.0)
+    records_per_round: int = 100_000
 
     def publish(self, records: DataFrame) -> DataFrame:
-        put_batch = partial(_put_batch, self.pauses_seconds)
-        keyed = records.withColumn("lane", F.xxhash64("source_id", "station_code"))
-        answered = call_service(keyed, self.connect, put_batch, "reason string", spread_by="lane")
-        return checkpoint(as_rejects(answered, "publish", "source_id"))
+        ordered = with_position(records, ["station_code", "source_id"])
+        firsts = checkpoint(ordered.groupBy("station_code").agg(F.min("position").alias("first")))
+        round_no = F.floor((F.col("position") - F.col("first")) / self.records_per_round)
+        queued = checkpoint(ordered.join(firsts, "station_code").withColumn("round", round_no))
+        last_round = queued.agg(F.max("round")).first()[0] or 0
+        refused = [self._put(queued.where(F.col("round") == no)) for no in range(last_round + 1)]
+        return reduce(DataFrame.union, refused).select(*records.columns, "reason")
+
+    def _put(self, records: DataFrame) -> DataFrame:
+        answered = call_service(
+            records,
+            self.connect,
+            partial(_put_batch, self.pauses_seconds),
+            "reason string",
+            spread_by="station_code",
+            order_by=["source_id"],
+        )
+        return checkpoint(answered.where(F.col("reason").isNotNull()))
 
 
 def _put_batch(

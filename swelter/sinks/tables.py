@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from swelter.storage import Storage, draft_beside
 from swelter.workspace import checkpoint
 
+# A delta table merges its newest deltas once it has more than this many.
+MAX_DELTAS = 8
+
 
 class BatchLog:
     """An append-only table with one ``batch_id=N`` folder per run or micro-batch."""
@@ -31,8 +34,10 @@ class BatchLog:
 
     def last_batch_id(self) -> int:
         """The highest batch written so far, or -1."""
-        name = self._storage.last_name(f"{self.path}/batch_id=*")
-        return int(name.removeprefix("batch_id=")) if name else -1
+        return max(_number(self._storage.last_name(f"{self.path}/batch_id=*")), self._compacted())
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self._storage.exists(self._folder(batch_id)) or batch_id <= self._compacted()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store ``rows`` as the given batch, or as the next one, and return the stored rows.
@@ -42,28 +47,165 @@ class BatchLog:
         """
         if batch_id is None:
             batch_id = self.last_batch_id() + 1
-        folder = self._folder(batch_id)
-        if not self._storage.exists(folder):
-            draft = draft_beside(folder)
+        if not self.has_batch(batch_id):
             columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-            rows.select(*columns).write.parquet(draft)
-            self._storage.publish(draft, folder)
+            self._publish(rows.select(*columns), self._folder(batch_id))
         return self.read_batch(batch_id)
 
+    def append_if_any(self, rows: DataFrame, batch_id: int) -> bool:
+        """Like :meth:`append`, but an empty batch leaves no folder. It computes ``rows`` twice."""
+        if not self.has_batch(batch_id) and rows.isEmpty():
+            return False
+        self.append(rows, batch_id)
+        return True
+
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder(batch_id))
+        if self._storage.exists(self._folder(batch_id)):
+            return self._spark.read.schema(self._schema).parquet(self._folder(batch_id))
+        return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def read(self) -> DataFrame:
         """All batches, with their ``batch_id``."""
+        names = self._storage.names(f"{self.path}/_compacted/through-*")
+        rows = self._batches_after(_number(max(names, default=None)))
+        if not names:
+            return rows
+        folders = [f"{self.path}/_compacted/{name}" for name in names]
+        return rows.union(self._spark.read.schema(rows.schema).parquet(*folders))
+
+    def compact(self) -> None:
+        """Copy the batches since the last compaction into a few large files, which then stand in.
+
+        It may run beside the job that appends. Only this class reads the copies, so keep the
+        :meth:`unused_folders` of a log that is also read as a plain Parquet folder.
+        """
+        done, last = self._compacted(), self.last_batch_id()
+        if done < last:
+            rows = self._batches_after(done).where(F.col("batch_id") <= last)
+            self._publish(rows.hint("rebalance"), f"{self.path}/_compacted/through-{last:012d}")
+
+    def unused_folders(self) -> list[str]:
+        """The folders of compacted batches, for a retention job to expire."""
+        done, names = self._compacted(), self._storage.names(f"{self.path}/batch_id=*")
+        return [f"{self.path}/{name}" for name in names if _number(name) <= done]
+
+    def _batches_after(self, batch_id: int) -> DataFrame:
         schema = StructType(list(self._schema)).add("batch_id", "long")
         if not self._storage.exists(self.path):
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self.path)
+        return self._spark.read.schema(schema).parquet(self.path).where(F.col("batch_id") > batch_id)
+
+    def _compacted(self) -> int:
+        return _number(self._storage.last_name(f"{self.path}/_compacted/through-*"))
+
+    def _publish(self, rows: DataFrame, folder: str) -> None:
+        draft = draft_beside(folder)
+        rows.write.parquet(draft)
+        self._storage.publish(draft, folder)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id:012d}"
 
 
+class _Versions:
+    """Small JSON files numbered from 0 without gaps, so the last is found without listing them."""
+
+    def __init__(self, storage: Storage, table_path: str):
+        self._storage, self._folder, self._last = storage, f"{table_path}/_versions", -1
+
+    def latest(self) -> dict | None:
+        step = 1
+        while step:
+            if self._storage.exists(self._file(self._last + step)):
+                self._last, step = self._last + step, 2 * step
+            else:
+                step //= 2
+        return None if self._last < 0 else json.loads(self._storage.read_text(self._file(self._last)))
+
+    def publish_after(self, previous: dict | None, **content) -> dict:
+        version = {"number": previous["number"] + 1 if previous else 0, **content}
+        self._storage.publish_text(self._file(version["number"]), json.dumps(version))
+        return version
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
+
+
+class DeltaTable:
+    """A table for stream state, to which a batch writes only its own changes.
+
+    ``combine`` reduces rows to one per key, in whatever groupings it gets them; reading applies it
+    to all deltas. The newest deltas are merged from time to time, an older one only once they
+    outweigh it, so a row is rewritten a logarithmic number of times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        *,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sort_by: Sequence[str],
+    ):
+        self.path = path
+        self._spark, self._schema = spark, StructType.fromDDL(schema)
+        self._combine, self._sort_by = combine, sort_by
+        self._storage = Storage(spark)
+        self._versions = _Versions(self._storage, path)
+
+    @property
+    def columns(self) -> list[str]:
+        return self._schema.names
+
+    def exists(self) -> bool:
+        return self._versions.latest() is not None
+
+    def has_batch(self, batch_id: int) -> bool:
+        version = self._versions.latest()
+        return version is not None and version["batch_id"] >= batch_id
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of ``keys`` in its columns."""
+        rows = self._read(self._deltas(self._versions.latest()))
+        return self._combine(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """A ``batch_id`` that was added before is skipped."""
+        if self.has_batch(batch_id):
+            return
+        version = self._versions.latest()
+        deltas = [*self._deltas(version), self._write(changes.select(*self.columns))]
+        if len(deltas) > MAX_DELTAS:
+            sizes, first = [delta["bytes"] for delta in deltas], len(deltas) - 1
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            if first < len(deltas) - 1:
+                deltas[first:] = [self._write(self._read(deltas[first:]))]
+        self._versions.publish_after(version, batch_id=batch_id, deltas=deltas)
+
+    def unused_folders(self) -> list[str]:
+        """Merged and abandoned deltas. Ask while no job is writing to the table."""
+        in_use = {delta["folder"] for delta in self._deltas(self._versions.latest())}
+        written = self._storage.names(f"{self.path}/delta-*")
+        return [f"{self.path}/{name}" for name in written if name not in in_use]
+
+    def _deltas(self, version: dict | None) -> list[dict]:
+        return version["deltas"] if version else []
+
+    def _read(self, deltas: list[dict]) -> DataFrame:
+        paths = [f"{self.path}/{delta['folder']}" for delta in deltas]
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> dict:
+        folder = f"delta-{uuid.uuid4().hex}"
+        combined = self._combine(rows).sortWithinPartitions(*self._sort_by)
+        combined.write.parquet(f"{self.path}/{folder}")
+        return {"folder": folder, "bytes": self._storage.size(f"{self.path}/{folder}")}
+
+
 class VersionedTable:
     """A table that is replaced or merged into, one whole version at a time.
 
@@ -86,13 +228,14 @@ class VersionedTable:
         self._sort_by = sort_by
         self._initial_schema = schema
         self._storage = Storage(spark)
+        self._versions = _Versions(self._storage, path)
 
     def exists(self) -> bool:
-        return self._latest_version() is not None
+        return self._versions.latest() is not None
 
     def read(self) -> DataFrame:
         """The latest version. The DataFrame stays valid when later versions are written."""
-        version = self._latest_version()
+        version = self._versions.latest()
         if version is not None:
             return self._read(version)
         if self._initial_schema is None:
@@ -107,9 +250,15 @@ class VersionedTable:
         touched = rows.agg(F.collect_set(partition)).first()[0]
         return self.read().where(partition.isin(touched))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return the stored rows."""
-        return self._read(self._commit(rows, self._latest_version(), kept_folders={}))
+    def replace(self, rows: DataFrame, source: str | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return the stored rows.
+
+        ``source`` can note what they were made from.
+        """
+        return self._read(self._commit(rows, self._versions.latest(), {}, source=source))
+
+    def source(self) -> str | None:
+        return (self._versions.latest() or {}).get("source")
 
     def merge(
         self,
@@ -122,7 +271,7 @@ class VersionedTable:
         ``combine`` gets the changes together with the stored rows of their partitions, and reduces
         them to one row per key. A key must always fall into the same partition.
         """
-        version = self._latest_version()
+        version = self._versions.latest()
         if version is None:
             self._commit(combine(changes), None, {}, batch_id)
         elif batch_id is None or version["batch_id"] is None or version["batch_id"] < batch_id:
@@ -135,7 +284,7 @@ class VersionedTable:
 
         Ask while no job is writing to the table: a write in progress looks abandoned.
         """
-        version = self._latest_version() or {"folders": {}}
+        version = self._versions.latest() or {"folders": {}}
         in_use = set(version["folders"].values())
         written = self._storage.names(f"{self.path}/write_id=*")
         return [f"{self.path}/{name}" for name in written if name not in in_use]
@@ -146,18 +295,17 @@ class VersionedTable:
         previous: dict | None,
         kept_folders: dict[str, str],
         batch_id: int | None = None,
+        source: str | None = None,
     ) -> dict:
-        number = previous["number"] + 1 if previous else 0
-        folder = f"write_id=v{number}-{uuid.uuid4().hex[:12]}"
+        folder = f"write_id=w{uuid.uuid4().hex}"
         partitions = self._write(rows, f"{self.path}/{folder}")
-        version = {
-            "number": number,
-            "batch_id": batch_id,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept_folders | dict.fromkeys(partitions, folder),
-        }
-        self._storage.publish_text(f"{self.path}/_versions/{number:012d}.json", json.dumps(version))
-        return version
+        return self._versions.publish_after(
+            previous,
+            batch_id=batch_id,
+            source=source,
+            schema=rows.schema.jsonValue(),
+            folders=kept_folders | dict.fromkeys(partitions, folder),
+        )
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write the rows and return the names of their partitions."""
@@ -176,12 +324,6 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _latest_version(self) -> dict | None:
-        name = self._storage.last_name(f"{self.path}/_versions/*.json")
-        if name is None:
-            return None
-        return json.loads(self._storage.read_text(f"{self.path}/_versions/{name}"))
-
 
 def by_partition(rows: DataFrame, partition_by: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for a partitioned write: small partitions share a task, large ones are split."""
@@ -191,3 +333,8 @@ def by_partition(rows: DataFrame, partition_by: str, sort_by: Sequence[str] = ()
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).limit(0)
+
+
+def _number(name: str | None) -> int:
+    """The twelve-digit number at the end of a folder's name, or -1 if there is no folder."""
+    return int(name[-12:]) if name else -1

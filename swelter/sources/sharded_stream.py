@@ -33,6 +33,9 @@ class ShardClient(Protocol):
     def shard_ranges(self) -> dict[str, tuple[int, int]]:
         """For each shard, its oldest position and the position after its newest record."""
 
+    def skip_gap(self, shard_id: str, start: int, end: int) -> int:
+        """A position from ``start`` to ``end`` with no record between ``start`` and itself."""
+
     def read(self, shard_id: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
         """The records from ``start`` up to but not including ``end``, in ``RECORD_SCHEMA``."""
 
@@ -43,10 +46,10 @@ def read_shards(
     spark: SparkSession,
     connect: Callable[[], ShardClient],
     *,
+    max_positions_per_task: int,
     from_oldest: bool = False,
-    max_positions_per_task: int | None = None,
 ) -> DataFrame:
-    """Stream all shards, one task for each or for each ``max_positions_per_task`` of its backlog.
+    """Stream all shards, with a task for each ``max_positions_per_task`` of a shard's backlog.
 
     A query without a saved position starts at the newest records, unless ``from_oldest`` is set.
     A shard that appears later is read from its beginning.
@@ -78,10 +81,7 @@ class ShardReader(DataSourceStreamReader):
     """
 
     def __init__(
-        self,
-        connect: Callable[[], ShardClient],
-        from_oldest: bool,
-        max_positions_per_task: int | None,
+        self, connect: Callable[[], ShardClient], from_oldest: bool, max_positions_per_task: int
     ):
         self._connect = connect
         self._from_oldest = from_oldest
@@ -100,13 +100,20 @@ class ShardReader(DataSourceStreamReader):
         slices = []
         for shard_id, (oldest, newest) in end["shards"].items():
             _, position = start["shards"].get(shard_id, (oldest, oldest))
-            step = self._max_positions_per_task or max(newest - position, 1)
-            slices += [
-                InputPartition((shard_id, first, min(first + step, newest)))
-                for first in range(position, newest, step)
-            ]
+            slices += map(InputPartition, self._slices(shard_id, position, newest))
         return slices
 
+    def _slices(self, shard_id: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+        """Cut a long range from its first real record on, leaving out the stretches without any."""
+        step = self._max_positions_per_task
+        if end - start > step:
+            with closing(self._connect()) as client:
+                while end - (start := client.skip_gap(shard_id, start, end)) > step:
+                    yield shard_id, start, start + step
+                    start += step
+        if start < end:
+            yield shard_id, start, end
+
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         with closing(self._connect()) as client:
             yield from client.read(*partition.value)

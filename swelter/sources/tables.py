@@ -1,11 +1,7 @@
 """The input tables. Each is a Parquet file or folder called ``<name>.parquet`` in a data folder."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 
-from swelter.storage import Storage
-
 SCHEMAS = {
     "stations": (
         "catalog_pos bigint, station_code string, station_type string, state string, "
@@ -39,8 +35,6 @@ SCHEMAS = {
     ),
 }
 
-# Below this much Parquet per core, a table has fewer row groups than the cluster has cores.
-SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
 # The most Parquet per core that one micro-batch takes from a backlog.
 BATCH_BYTES_PER_CORE = 128 << 20
 
@@ -51,15 +45,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.drop("batch_id")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON text so that every core gets a share of the parsing.
-
-    JSON compresses so well that one row group, which only one task can read, holds many seconds
-    of work. A small table is therefore dealt out by its id; a large one is read as it lies.
-    """
-    return _spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
 def stream_folder(
     spark: SparkSession, path: str, schema: str, *, whole_backlog: bool = False
 ) -> DataFrame:
@@ -67,7 +52,7 @@ def stream_folder(
 
     A backlog is worked off in batches of a size that the cluster can hold. Its files needn't be in
     the order of their records though, so a job that depends on that order takes the
-    ``whole_backlog`` as one batch.
+    ``whole_backlog`` and cuts it by sequence number itself.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if not whole_backlog:
@@ -87,18 +72,8 @@ def stream_table(
 def stream_stored_records(
     spark: SparkSession, data_dir: str, *, whole_backlog: bool = False
 ) -> DataFrame:
-    """The ``stream_records`` table as a stream, dealt out as by :func:`read_for_parsing`."""
-    records = stream_table(spark, data_dir, "stream_records", whole_backlog=whole_backlog)
-    return _spread_if_small(records, table_path(data_dir, "stream_records"))
+    return stream_table(spark, data_dir, "stream_records", whole_backlog=whole_backlog)
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = list(islice(Storage(rows.sparkSession).file_sizes(path), cores))
-    if len(sizes) < cores and sum(sizes) < cores * SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
-    return rows

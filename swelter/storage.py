@@ -1,7 +1,6 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +25,14 @@ class Storage:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def file_sizes(self, path: str) -> Iterator[int]:
-        """The size in bytes of each file under ``path``, listed only as far as it is read."""
+    def size(self, path: str) -> int:
+        """The bytes in all files under ``path``."""
         system, location = self._locate(path)
-        files = system.listFiles(location, True)
-        while files.hasNext():
-            yield files.next().getLen()
+        return system.getContentSummary(location).getLength()
+
+    def modified_at(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getModificationTime()
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)

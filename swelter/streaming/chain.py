@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swelter.operators.stations import HOME_STATE
-from swelter.plans.enrichment.delivery import delivery_log
 from swelter.plans.ingest import saved
 from swelter.sinks.dashboard import Dashboard
 from swelter.sinks.output import JobOutput
 from swelter.sinks.record_stream import FolderStream
 from swelter.sources.tables import read_table
-from swelter.streaming.delivery import start_delivery
-from swelter.streaming.queries import wait_for
+from swelter.streaming.delivery import deliver_stream
+from swelter.streaming.retries import read_deliveries
 
 
 def catalog_to_dashboard(
@@ -23,14 +22,15 @@ def catalog_to_dashboard(
 ) -> DataFrame:
     """Publish the records of all saved runs, read them back as a stream and deliver them.
 
-    Returns how each published record ended. Both halves write to the same rejects table.
+    Returns how each published record ended. Both halves write to the same rejects table. Started
+    again with the same ``output``, it publishes and posts only what is new.
     """
-    delivery = JobOutput(spark, output, "catalog_to_dashboard")
-    stream = FolderStream(JobOutput(spark, delivery.root, saved.JOB))
+    delivery = JobOutput(spark, output, dashboard.job_name("catalog_to_dashboard"))
+    stream = FolderStream(JobOutput(spark, delivery.root, saved.JOB), skip_published=True)
     saved.ingest_daily_observations(
         spark, data_dir, state=state, output=delivery.root, stream=stream
     )
     routes = read_table(spark, data_dir, "routes")
-    wait_for(start_delivery(stream.read_stream(), routes, dashboard, delivery, interval=None))
-    deliveries = delivery_log(delivery).read()
+    deliver_stream(stream.read_stream(), routes, dashboard, delivery, interval=None)
+    deliveries = read_deliveries(delivery)
     return deliveries.select("station_code", "obs_date", "outcome", "heat_index", "alert")

@@ -1,103 +1,93 @@
 """Matching the record stream with the gateway's log while both flow.
 
-The two streams are stacked and aggregated by record and hour, rather than joined. That collapses
-repeated log rows before the shuffle and keeps one small state row however often a record is posted.
-It also reports a record at once, where an outer join would hold it until a watermark has passed.
-
-The state knows only the hour's earliest success. If the gateway stamped that one before the
-record's arrival, it may hide a later one that counts. Those few records are settled against a log
-of all successes when the result is read.
+The two streams are stacked and merged into a table with a partition per day of arrival. A record's
+row holds its earliest post in time; a post whose record is still to come waits in a row of its own.
+So a post counts however late it is logged, and a batch rewrites only the days that it touches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swelter.functions.dates import hour_start
+from swelter.functions.dates import utc_day
 from swelter.functions.wire import is_success
 from swelter.operators.records import decode_records, is_accepted
 from swelter.sinks.output import JobOutput
-from swelter.sinks.tables import BatchLog
+from swelter.sinks.tables import VersionedTable
 from swelter.sources.tables import stream_stored_records, stream_table
-from swelter.streaming.queries import start_query, start_stateful_query, wait_for
+from swelter.streaming.queries import start_query, wait_for
+from swelter.workspace import cached
 
 CONFIRM_WITHIN = timedelta(minutes=10)
-RECORD = ["sequence_no", "station_code", "arrived_at"]
+KEY = ["arrival_day", "sequence_no"]
+RECORD = [*KEY, "station_code", "arrived_at"]
 
 
 def stream_delivery_confirmation(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    forget_after: str | None = None,
-    output: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """For each valid record, whether and when it reached the dashboard within ten minutes."""
     job = JobOutput(spark, output, "stream_delivery_confirmation")
     records = stream_stored_records(spark, data_dir)
     posts = stream_table(spark, data_dir, "telemetry_posts")
-    wait_for(*start_confirmations(records, posts, job, interval, forget_after))
+    wait_for(start_confirmations(records, posts, job, interval))
     return read_confirmations(job)
 
 
 def start_confirmations(
-    records: DataFrame,
-    posts: DataFrame,
-    output: JobOutput,
-    interval: str | None = None,
-    forget_after: str | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the query that matches the streams, and the one that logs the successes.
-
-    By default a post counts however late it is logged. ``forget_after``, such as "7 days", bounds
-    the state with a watermark, at the price of ignoring rows that are read later than that.
-    """
-    arrival = F.col("arrived_at")
-    hours = F.array_distinct(F.array(hour_start(arrival), hour_start(arrival + CONFIRM_WITHIN)))
+    records: DataFrame, posts: DataFrame, output: JobOutput, interval: str | None = None
+) -> StreamingQuery:
+    table, posted_at = _matches_table(output), F.col("posted_at")
     accepted = decode_records(records).where(is_accepted())
+    accepted = accepted.withColumn("arrival_day", utc_day(F.col("arrived_at"))).select(*RECORD)
+    # A post just after midnight may confirm a record of either day.
+    days = F.array_distinct(F.array(utc_day(posted_at - CONFIRM_WITHIN), utc_day(posted_at)))
     successes = posts.where(is_success(F.col("http_status")) & F.col("sequence_no").isNotNull())
-    events = accepted.select(*RECORD, F.explode(hours).alias("hour")).unionByName(
-        successes.select("sequence_no", "posted_at", hour_start(F.col("posted_at")).alias("hour")),
-        allowMissingColumns=True,
-    )
-    if forget_after:
-        events = events.withWatermark("hour", forget_after)
-    matches = (
-        events.groupBy("sequence_no", "hour")
-        .agg(*(F.min(name).alias(name) for name in ("station_code", "arrived_at", "posted_at")))
-        .where(arrival.isNotNull())
-    )
+    successes = successes.select(F.explode(days).alias("arrival_day"), "sequence_no", "posted_at")
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            table.merge(batch, match_posts, batch_id)
+
+    events = accepted.unionByName(successes, allowMissingColumns=True)
+    return start_query(events, merge_batch, output, interval)
+
+
+def match_posts(events: DataFrame) -> DataFrame:
+    """Fold the posts into their records' rows, and keep those that have no record yet."""
+    arrived_at, posted_at = F.col("arrived_at"), F.col("posted_at")
+    records = events.where(arrived_at.isNotNull()).select(*RECORD)
+    posts = events.where(posted_at.isNotNull()).select(*KEY, "posted_at")
+    in_time = F.when(posted_at.between(arrived_at, arrived_at + CONFIRM_WITHIN), posted_at)
+    waiting = F.when(arrived_at.isNull(), posted_at).alias("waiting")
     return (
-        start_stateful_query(matches, _matches_log(output).append, output, interval),
-        start_query(successes, _successes_log(output).append, output, interval, name="successes"),
+        posts.join(records, KEY, "left")
+        .unionByName(records, allowMissingColumns=True)
+        .groupBy(*RECORD, waiting)
+        .agg(F.min(in_time).alias("in_time"))
+        .select(*RECORD, F.coalesce("in_time", "waiting").alias("posted_at"))
     )
 
 
 def read_confirmations(output: JobOutput) -> DataFrame:
     """One row per record, as things stand after the last batch."""
-    matches = _matches_log(output).read()
-    unsettled = matches.where(F.col("posted_at") < F.col("arrived_at")).select(*RECORD).distinct()
-    return (
-        matches.unionByName(unsettled.join(_successes_log(output).read(), "sequence_no"))
-        .groupBy("sequence_no", "station_code")
-        .agg(F.min(F.when(_in_time(), F.col("posted_at"))).alias("confirmed_at"))
-        .withColumn("on_time", F.col("confirmed_at").isNotNull())
+    records = _matches_table(output).read().where(F.col("arrived_at").isNotNull())
+    return records.select(
+        "sequence_no",
+        "station_code",
+        F.col("posted_at").alias("confirmed_at"),
+        F.col("posted_at").isNotNull().alias("on_time"),
     )
 
 
-def _in_time() -> Column:
-    return F.col("posted_at").between(F.col("arrived_at"), F.col("arrived_at") + CONFIRM_WITHIN)
-
-
-def _matches_log(output: JobOutput) -> BatchLog:
-    return output.log(
+def _matches_table(output: JobOutput) -> VersionedTable:
+    return output.table(
         "matches",
-        "sequence_no bigint, station_code string, arrived_at timestamp, posted_at timestamp",
+        partition_by="arrival_day",
+        schema=(
+            "arrival_day date, sequence_no bigint, station_code string, arrived_at timestamp, "
+            "posted_at timestamp"
+        ),
     )
-
-
-def _successes_log(output: JobOutput) -> BatchLog:
-    return output.log("successes", "sequence_no bigint, posted_at timestamp")

@@ -9,14 +9,12 @@ from swelter.operators.records import dated_heat
 from swelter.operators.running import with_earlier_max
 from swelter.operators.selection import last_per_key
 from swelter.sinks.output import JobOutput
-from swelter.sinks.tables import BatchLog, VersionedTable
+from swelter.sinks.tables import BatchLog, DeltaTable
 from swelter.sources.tables import stream_stored_records
-from swelter.streaming.queries import start_query, wait_for
+from swelter.streaming.queries import start_ordered_query, start_query, wait_for
 from swelter.workspace import cached
 
 NEWEST_LAST = ["obs_day", "sequence_no"]
-# Stations are filed by hash, so that a batch with few of them rewrites little of the table.
-STATION_BUCKETS = 32
 
 
 def stream_latest_per_station(
@@ -25,32 +23,26 @@ def stream_latest_per_station(
     """Keep a table with the last record of each station's newest day."""
     job = JobOutput(spark, output, "stream_latest_per_station")
     wait_for(start_latest_records(stream_stored_records(spark, data_dir), job, interval))
-    return latest_records_table(job).read().drop("bucket")
+    return latest_records_table(job).read()
 
 
 def start_latest_records(
     records: DataFrame, output: JobOutput, interval: str | None = None
 ) -> StreamingQuery:
-    table = latest_records_table(output)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, latest_per_station, batch_id)
-
-    return start_query(_bucketed(dated_heat(records)), merge_batch, output, interval)
+    return start_query(dated_heat(records), latest_records_table(output).add, output, interval)
 
 
 def latest_per_station(records: DataFrame) -> DataFrame:
     return last_per_key(records, ["station_code"], NEWEST_LAST)
 
 
-def latest_records_table(output: JobOutput) -> VersionedTable:
-    return output.table(
+def latest_records_table(output: JobOutput) -> DeltaTable:
+    return output.delta_table(
         "latest_records",
-        partition_by="bucket",
-        schema=(
-            "station_code string, obs_day date, sequence_no bigint, arrived_at timestamp, "
-            "heat_index double, alert string, bucket int"
-        ),
+        "station_code string, obs_day date, sequence_no bigint, arrived_at timestamp, "
+        "heat_index double, alert string",
+        combine=latest_per_station,
+        sort_by=["station_code"],
     )
 
 
@@ -75,13 +67,15 @@ def start_alert_changes(
     state, log = latest_records_table(output), notifications_log(output)
 
     def notify(batch: DataFrame, batch_id: int) -> None:
-        # In this order, a repeated batch finds its notifications written or the old state intact.
-        with cached(batch):
-            log.append(alert_changes(batch, state.read_partitions_of(batch)), batch_id)
-            state.merge(batch, latest_per_station, batch_id)
+        if state.has_batch(batch_id):
+            return
+        with cached(dated_heat(batch).where(F.col("alert") != NOT_AVAILABLE)) as rows:
+            changes = alert_changes(rows, state.read(rows.select("station_code").distinct()))
+            # In this order, a repeated batch finds its output written or the old state intact.
+            log.append_if_any(changes, batch_id)
+            state.add(rows, batch_id)
 
-    with_alert = dated_heat(records).where(F.col("alert") != NOT_AVAILABLE)
-    return start_query(_bucketed(with_alert), notify, output, interval)
+    return start_ordered_query(records, notify, output, interval)
 
 
 def alert_changes(records: DataFrame, latest_before: DataFrame) -> DataFrame:
@@ -112,7 +106,3 @@ def notifications_log(output: JobOutput) -> BatchLog:
         "sequence_no bigint, station_code string, obs_day date, previous_alert string, "
         "alert string, direction string",
     )
-
-
-def _bucketed(records: DataFrame) -> DataFrame:
-    return records.withColumn("bucket", F.pmod(F.hash("station_code"), F.lit(STATION_BUCKETS)))

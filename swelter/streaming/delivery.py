@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from swelter.operators.enrich import DEPLOYED_RULES, HeatRules
 from swelter.operators.routing import checked_routes
-from swelter.plans.enrichment.delivery import deliver_records, delivery_log
+from swelter.plans.enrichment.delivery import (
+    delivery_log,
+    posted,
+    undelivered,
+    undelivered_as_rejects,
+)
 from swelter.sinks.console import preview
-from swelter.sinks.dashboard import DELIVERED, Dashboard
+from swelter.sinks.dashboard import DELIVERED, WAITING, Dashboard
 from swelter.sinks.output import JobOutput
 from swelter.sources.tables import read_table, stream_stored_records
-from swelter.streaming.queries import start_query, wait_for
-from swelter.workspace import cached
+from swelter.streaming.queries import start_ordered_query
+from swelter.streaming.retries import Retries, read_deliveries
 
 EVERY_SECOND = "1 second"
 
@@ -29,38 +33,55 @@ def stream_enrich_and_deliver(
     interval: str | None = None,
 ) -> DataFrame:
     """Deliver the stored record stream, and tell for each record how it ended and what was sent."""
-    job = JobOutput(spark, output, application)
-    records, routes = stream_stored_records(spark, data_dir), read_table(spark, data_dir, "routes")
+    job = JobOutput(spark, output, dashboard.job_name(application))
+    records = stream_stored_records(spark, data_dir, whole_backlog=True)
     rules = HeatRules(corrected_formula, gapless_bands)
-    wait_for(start_delivery(records, routes, dashboard, job, interval, rules))
+    deliver_stream(records, read_table(spark, data_dir, "routes"), dashboard, job, interval, rules)
     received = F.when(F.col("outcome") == DELIVERED, F.col("body")).alias("body")
-    deliveries = delivery_log(job).read()
-    return deliveries.select(
+    return read_deliveries(job).select(
         "sequence_no", "station_code", "outcome", "heat_index", "alert", received
     )
 
 
-def start_delivery(
+def deliver_stream(
     records: DataFrame,
     routes: DataFrame,
     dashboard: Dashboard,
     output: JobOutput,
     interval: str | None = EVERY_SECOND,
     rules: HeatRules = DEPLOYED_RULES,
-) -> StreamingQuery:
+) -> None:
     """Post each batch from the executors, and show its first raw and enriched records.
 
-    Every record ends up in the delivery log exactly once. Requests are sent at least once: those of
-    a batch that fails before its log is written are sent again.
+    A batch makes one attempt at each record; retries run beside the stream and never hold it up.
+    Returns when the stream has stopped and no request is waiting any more.
+
+    Every record ends up in :func:`read_deliveries` exactly once. Requests are sent at least once:
+    those of a batch that fails before its log is written are sent again.
     """
-    routes = checked_routes(routes)
+    routes, log = checked_routes(routes), delivery_log(output)
+    retries, is_waiting = Retries(routes, dashboard, output), F.col("outcome") == WAITING
 
     def deliver_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if not preview(batch.select("sequence_no", "value"), f"Batch {batch_id}, raw"):
-                return
-            log = deliver_records(batch, routes, dashboard, output, rules=rules, batch_id=batch_id)
-        enriched = log.select("sequence_no", "station_code", "body").dropna(subset="body")
+        preview(batch.select("sequence_no", "value"), f"Batch {batch_id}, raw")
+        if not log.has_batch(batch_id):
+            with posted(batch, routes, dashboard, rules, once=True) as outcomes:
+                log.append(outcomes, batch_id)
+        logged = log.read_batch(batch_id)
+        outcomes = set(logged.agg(F.collect_set("outcome")).first()[0])
+        if outcomes - {DELIVERED, WAITING}:
+            ended = undelivered(logged.where(~is_waiting), batch)
+            output.rejects.append(undelivered_as_rejects(ended), batch_id)
+        if WAITING in outcomes:
+            retries.add(undelivered(logged.where(is_waiting), batch), batch_id)
+        enriched = logged.select("sequence_no", "station_code", "body").dropna(subset="body")
         preview(enriched, f"Batch {batch_id}, enriched")
 
-    return start_query(records, deliver_batch, output, interval)
+    query = start_ordered_query(records, deliver_batch, output, interval)
+    try:
+        while not query.awaitTermination(timeout=1):
+            retries.run_round()
+    finally:
+        query.stop()
+    while retries.run_round():
+        pass

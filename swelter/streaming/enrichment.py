@@ -47,7 +47,7 @@ def start_enrichment(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             log.append(batch.where(is_accepted()), batch_id)
-            output.rejects.append(as_rejects(batch, "decode", "sequence_no"), batch_id)
+            output.rejects.append_if_any(as_rejects(batch, "decode", "sequence_no"), batch_id)
 
     return start_query(outcomes, write_batch, output, interval)
 

@@ -1,23 +1,29 @@
 """Jobs that go by the first record of each station and day.
 
 ``dropDuplicates`` keeps an arbitrary record of a batch and sends every repeat through the shuffle.
-These jobs aggregate instead, which picks the lowest sequence number and collapses a flood of
-repeats in each task. No record is ever too late for them, so they set no watermark.
+These jobs pick the lowest sequence number instead, which collapses a flood of repeats in each task.
+No record is ever too late for them, so their state is a table of all station-days seen. It is
+sorted by day, and a batch reads only the days that it touches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swelter.functions.heat import HOT_ABOVE, alert_label
-from swelter.operators.records import dated_heat, decode_records
+from swelter.operators.enrich import enrich
+from swelter.operators.records import dated_heat, decode_records, is_accepted, rejected_value
+from swelter.operators.selection import first_per_key
 from swelter.operators.stations import with_obs_day
 from swelter.sinks.output import JobOutput, as_rejects
-from swelter.sinks.tables import BatchLog
+from swelter.sinks.tables import BatchLog, DeltaTable
 from swelter.sources.tables import stream_stored_records
-from swelter.streaming.queries import start_query, start_stateful_query, wait_for
+from swelter.streaming.queries import start_ordered_query, wait_for
+from swelter.workspace import cached, checkpoint
 
 WAVE_DAYS = 3
+STATION_DAY = ["station_code", "obs_day"]
+_SEEN_SCHEMA = "station_code string, obs_day date, sequence_no bigint, heat_index double"
 
 
 def stream_drop_repeats(
@@ -26,43 +32,30 @@ def stream_drop_repeats(
     """Pass on the first record of each station and day. Those without a real day are rejected."""
     job = JobOutput(spark, output, "stream_drop_repeats")
     records = stream_stored_records(spark, data_dir, whole_backlog=True)
-    wait_for(
-        start_first_records(records, job, interval), start_undated_rejects(records, job, interval)
-    )
+    wait_for(start_first_records(records, job, interval))
     return first_records_log(job).read().drop("batch_id")
 
 
 def start_first_records(
     records: DataFrame, output: JobOutput, interval: str | None = None
 ) -> StreamingQuery:
-    firsts = (
-        _stamped(dated_heat(records))
-        .groupBy("station_code", "obs_day")
-        .agg(
-            F.min("sequence_no").alias("sequence_no"),
-            F.min_by("heat_index", "sequence_no").alias("heat_index"),
-            _all_from_this_batch(F.col("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .withColumn("alert", alert_label(F.col("heat_index")))
-    )
-    return start_stateful_query(firsts, first_records_log(output).append, output, interval)
+    seen, log = _seen_days(output), first_records_log(output)
+    reason = F.coalesce("reason", F.when(F.col("obs_day").isNull(), "bad_date"))
 
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        judged = enrich(with_obs_day(decode_records(batch))).withColumn("reason", reason)
+        with cached(judged.select(*seen.columns, "reason", rejected_value())) as rows:
+            new = _unseen(rows.where(is_accepted()), seen)
+            # In this order, a repeated batch finds its output written or the old state intact.
+            passed = log.append(new.withColumn("alert", alert_label(F.col("heat_index"))), batch_id)
+            seen.add(passed, batch_id)
+            output.rejects.append_if_any(as_rejects(rows, "decode", "sequence_no"), batch_id)
 
-def start_undated_rejects(
-    records: DataFrame, output: JobOutput, interval: str | None = None
-) -> StreamingQuery:
-    undated = with_obs_day(decode_records(records)).where(F.col("obs_day").isNull())
-    explained = undated.withColumn("reason", F.coalesce("reason", F.lit("bad_date")))
-    rejects = as_rejects(explained, "decode", "sequence_no")
-    return start_query(rejects, output.rejects.append, output, interval, name="rejects")
+    return start_ordered_query(records, pass_on, output, interval)
 
 
 def first_records_log(output: JobOutput) -> BatchLog:
-    return output.log(
-        "first_records",
-        "station_code string, obs_day date, sequence_no bigint, heat_index double, alert string",
-    )
+    return output.log("first_records", f"{_SEEN_SCHEMA}, alert string")
 
 
 def stream_heat_wave_warnings(
@@ -78,31 +71,30 @@ def stream_heat_wave_warnings(
 def start_wave_warnings(
     records: DataFrame, output: JobOutput, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep, for each possible last day of a wave, the first record of it and the two days before.
-
-    The warning is written by the one batch that fills the last open day.
-    """
-
-    def of_day(offset: int, name: str) -> Column:
-        return F.when(F.col("days_to_end") == offset, F.col(name))
-
-    offsets = list(range(WAVE_DAYS))
-    indexes = [F.min_by("heat_index", of_day(offset, "sequence_no")) for offset in offsets]
-    numbers = [F.min(of_day(offset, "sequence_no")) for offset in offsets]
-    just_filled = [_all_from_this_batch(of_day(offset, "batch_time")) for offset in offsets]
-    warnings = (
-        _stamped(dated_heat(records))
-        .withColumn("days_to_end", F.explode(F.lit(offsets)))
-        .groupBy("station_code", F.date_add("obs_day", "days_to_end").alias("obs_day"))
-        .agg(
-            F.least(*indexes).alias("lowest_index"),
-            F.greatest(*numbers).alias("completed_by"),
-            F.least(*(index.isNotNull() for index in indexes)).alias("is_complete"),
-            F.greatest(*just_filled).alias("is_new"),
+    """A warning is written by the one batch that brings the last missing day of its three."""
+    seen, log = _seen_days(output), warnings_log(output)
+
+    def warn(batch: DataFrame, batch_id: int) -> None:
+        with cached(dated_heat(batch).select(*seen.columns)) as rows:
+            new = checkpoint(_unseen(rows, seen))
+        known = _seen_near(new, seen, WAVE_DAYS - 1).join(new, "station_code", "left_semi")
+        warnings = (
+            new.withColumn("is_new", F.lit(True))
+            .unionByName(known.withColumn("is_new", F.lit(False)))
+            .where(F.col("heat_index") > HOT_ABOVE)
+            .withColumn("obs_day", F.explode(F.sequence("obs_day", F.col("obs_day") + WAVE_DAYS - 1)))
+            .groupBy(*STATION_DAY)
+            .agg(
+                F.min("heat_index").alias("lowest_index"),
+                F.max("sequence_no").alias("completed_by"),
+                ((F.count("*") == WAVE_DAYS) & F.bool_or("is_new")).alias("just_completed"),
+            )
         )
-        .where(F.col("is_complete") & F.col("is_new") & (F.col("lowest_index") > HOT_ABOVE))
-    )
-    return start_stateful_query(warnings, warnings_log(output).append, output, interval)
+        # In this order, a repeated batch finds its warnings written or the old state intact.
+        log.append_if_any(checkpoint(warnings.where("just_completed")), batch_id)
+        seen.add(new, batch_id)
+
+    return start_ordered_query(records, warn, output, interval)
 
 
 def warnings_log(output: JobOutput) -> BatchLog:
@@ -111,11 +103,20 @@ def warnings_log(output: JobOutput) -> BatchLog:
     )
 
 
-def _stamped(records: DataFrame) -> DataFrame:
-    """A stream's current timestamp is fixed per batch, and restored when a batch is repeated."""
-    return records.withColumn("batch_time", F.current_timestamp())
+def _seen_days(output: JobOutput) -> DeltaTable:
+    return output.delta_table("seen_days", _SEEN_SCHEMA, sort_by=["obs_day"])
+
+
+def _unseen(records: DataFrame, seen: DeltaTable) -> DataFrame:
+    firsts = first_per_key(records.select(*seen.columns), STATION_DAY, ["sequence_no"])
+    return firsts.join(_seen_near(records, seen, 0), STATION_DAY, "left_anti")
 
 
-def _all_from_this_batch(batch_time: Column) -> Column:
-    now = F.current_timestamp()
-    return (F.min(batch_time) == now) & (F.max(batch_time) == now)
+def _seen_near(records: DataFrame, seen: DeltaTable, days: int) -> DataFrame:
+    """The state up to that many days from any of the records. The calendar bounds their list."""
+    if not seen.exists():
+        return seen.read()
+    nearby = F.explode(F.sequence(F.col("obs_day") - days, F.col("obs_day") + days))
+    numbers = records.select("obs_day").distinct().select(nearby.alias("day"))
+    numbers = numbers.agg(F.collect_set(F.unix_date("day"))).first()[0]
+    return seen.read().where(F.col("obs_day").isin([F.date_from_unix_date(F.lit(n)) for n in numbers]))

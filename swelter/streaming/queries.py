@@ -1,18 +1,24 @@
 """Starting a streaming query whose progress is saved beside its output."""
 
+import json
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swelter.sinks.output import JobOutput
 from swelter.storage import Storage
-from swelter.workspace import checkpoint
+from swelter.workspace import cached, checkpoint
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# The most records per core that an ordered query hands over at once.
+RECORDS_PER_CORE = 1_000_000
+
 # State that may never be forgotten has to live on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,11 +31,7 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 def start_query(
-    rows: DataFrame,
-    handle_batch: BatchHandler,
-    output: JobOutput,
-    interval: str | None,
-    name: str = "main",
+    rows: DataFrame, handle_batch: BatchHandler, output: JobOutput, interval: str | None
 ) -> StreamingQuery:
     """Hand each micro-batch's new or updated rows to ``handle_batch``.
 
@@ -44,13 +46,44 @@ def start_query(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoints}/{name}")
+        .option("checkpointLocation", f"{checkpoints}/main")
         .trigger(**trigger)
         .foreachBatch(handle_batch)
         .start()
     )
 
 
+def start_ordered_query(
+    records: DataFrame, handle_batch: BatchHandler, output: JobOutput, interval: str | None
+) -> StreamingQuery:
+    """Like :func:`start_query`, but a backlog is handed over in rising ranges of ``sequence_no``.
+
+    Each range has its own batch id, and no empty batch is handed over. The ranges are saved before
+    the first is handled, and a restart goes on with the one that failed.
+    """
+    storage, folder = Storage(output.spark), output.path("checkpoint/ranges")
+
+    def saved_plan(batch_id: int) -> dict:
+        return json.loads(storage.read_text(f"{folder}/{batch_id}.json"))
+
+    def handle_in_ranges(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if not storage.exists(f"{folder}/{batch_id}.json"):
+                before = saved_plan(batch_id - 1) if batch_id else {"first_id": 0, "ends": []}
+                plan = {"first_id": before["first_id"] + len(before["ends"]), "ends": _ends(batch)}
+                storage.publish_text(f"{folder}/{batch_id}.json", json.dumps(plan))
+            plan, rest = saved_plan(batch_id), batch
+            for range_id, end in enumerate(plan["ends"], plan["first_id"]):
+                if end == plan["ends"][-1]:
+                    handle_batch(rest, range_id)
+                elif not storage.exists(f"{folder}/{range_id}.done"):
+                    handle_batch(rest.where(F.col("sequence_no") <= end), range_id)
+                    storage.publish_text(f"{folder}/{range_id}.done", "")
+                rest = batch.where(F.col("sequence_no") > end)
+
+    return start_query(records, handle_in_ranges, output, interval)
+
+
 def start_stateful_query(
     rows: DataFrame, handle_batch: BatchHandler, output: JobOutput, interval: str | None
 ) -> StreamingQuery:
@@ -75,6 +108,18 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _ends(records: DataFrame) -> list[int]:
+    """The last sequence number of each range."""
+    count, last = records.agg(F.count("*"), F.max("sequence_no")).first()
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    ranges = ceil(count / (cores * RECORDS_PER_CORE))
+    if ranges <= 1:
+        return [last] * ranges
+    shares = [number / ranges for number in range(1, ranges)]
+    cuts = records.agg(F.percentile_approx("sequence_no", shares, 100 * ranges)).first()[0]
+    return sorted({*cuts, last})
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, just while a starting query copies them."""

@@ -2,7 +2,8 @@
 
 The state is a table of spells: stretches in which a station was never silent for too long. Spells
 merge in any order, so neither batch boundaries nor the wall clock matter, and a record that is read
-late closes the silence that it falls into.
+late closes the silence that it falls into. A batch adds only its own spells; the silences are
+worked out when they are read.
 """
 
 from datetime import timedelta
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swelter.functions.dates import HOUR_SECONDS, seconds_between, slot_number
 from swelter.operators.records import decode_records, is_accepted
 from swelter.sinks.output import JobOutput
-from swelter.sinks.tables import VersionedTable
+from swelter.sinks.tables import DeltaTable
 from swelter.sources.tables import stream_stored_records
 from swelter.streaming.queries import start_query, wait_for
 
@@ -34,7 +35,7 @@ def stream_silent_stations(
     job = JobOutput(spark, output, "stream_silent_stations")
     limit = timedelta(hours=silent_after_hours)
     wait_for(start_silence_watch(stream_stored_records(spark, data_dir), job, interval, limit))
-    return silences_table(job).read()
+    return read_silences(job, limit)
 
 
 def start_silence_watch(
@@ -43,16 +44,15 @@ def start_silence_watch(
     interval: str | None = None,
     limit: timedelta = timedelta(hours=SILENT_AFTER_HOURS),
 ) -> StreamingQuery:
-    spells, silences = output.table("spells"), silences_table(output)
     limit_seconds = int(limit.total_seconds())
+    spells = _spells_table(output, limit_seconds)
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         # A slot is too short to hide a silence, so its first and last record stand for all.
         slots = batch.groupBy("station_code", slot_number(F.col("arrived_at"), limit_seconds)).agg(
             F.min("arrived_at").alias("first_heard_at"), F.max("arrived_at").alias("last_heard_at")
         )
-        spells.merge(slots, partial(join_spells, limit_seconds=limit_seconds), batch_id)
-        silences.replace(silences_between(spells.read(), limit_seconds))
+        spells.add(slots, batch_id)
 
     # A rejected record counts for no station, but still shows how far the stream has come.
     speaker = F.when(is_accepted(), F.col("station_code")).alias("station_code")
@@ -60,6 +60,14 @@ def start_silence_watch(
     return start_query(heard, watch, output, interval)
 
 
+def read_silences(
+    output: JobOutput, limit: timedelta = timedelta(hours=SILENT_AFTER_HOURS)
+) -> DataFrame:
+    """The silences as things stand after the last batch. ``limit`` must be that of the watch."""
+    limit_seconds = int(limit.total_seconds())
+    return silences_between(_spells_table(output, limit_seconds).read(), limit_seconds)
+
+
 def join_spells(spells: DataFrame, limit_seconds: int) -> DataFrame:
     """Merge each station's spells that overlap or lie at most the limit apart."""
     in_order = Window.partitionBy("station_code").orderBy("first_heard_at", "last_heard_at")
@@ -91,11 +99,10 @@ def silences_between(spells: DataFrame, limit_seconds: int) -> DataFrame:
     )
 
 
-def silences_table(output: JobOutput) -> VersionedTable:
-    return output.table(
-        "silences",
-        schema=(
-            "station_code string, last_heard_at timestamp, resumed_at timestamp, "
-            "silent_hours double"
-        ),
+def _spells_table(output: JobOutput, limit_seconds: int) -> DeltaTable:
+    return output.delta_table(
+        "spells",
+        "station_code string, first_heard_at timestamp, last_heard_at timestamp",
+        combine=partial(join_spells, limit_seconds=limit_seconds),
+        sort_by=["station_code"],
     )

@@ -21,35 +21,23 @@ ALLOWED_DAYS_LATE = 7
 
 
 def stream_hourly_alert_counts(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    forget_after: str | None = None,
-    output: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Count the incoming records by hour of arrival, state and alert, the open hour included."""
     job = JobOutput(spark, output, "stream_hourly_alert_counts")
     records, directory = stream_stored_records(spark, data_dir), load_directory(spark, data_dir)
-    wait_for(start_hourly_counts(records, directory, job, interval, forget_after))
+    wait_for(start_hourly_counts(records, directory, job, interval))
     return hourly_counts_table(job).read().drop("arrival_month")
 
 
 def start_hourly_counts(
-    records: DataFrame,
-    directory: DataFrame,
-    output: JobOutput,
-    interval: str | None = None,
-    forget_after: str | None = None,
+    records: DataFrame, directory: DataFrame, output: JobOutput, interval: str | None = None
 ) -> StreamingQuery:
     """Aggregate in Spark's state store and upsert the hours that changed.
 
-    The state is a few rows per hour. ``forget_after``, such as "2 days", sets a watermark that
-    clears older hours, at the price of dropping records that are read later than that.
+    The state is a few rows per hour. It has no watermark, so a record counts however late it is.
     """
     table = hourly_counts_table(output)
-    if forget_after:
-        records = records.withWatermark("arrived_at", forget_after)
     accepted = enrich(decode_records(records).where(is_accepted()))
     states = directory.select("station_code", "state")
     counts = (

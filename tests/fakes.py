@@ -30,6 +30,10 @@ class FakeService:
     def note(self, **call) -> None:
         (self.folder / f"call-{time.time_ns()}-{uuid.uuid4().hex}").write_text(json.dumps(call))
 
+    @property
+    def task(self) -> int:
+        return TaskContext.get().taskAttemptId()
+
     @property
     def calls(self) -> list[dict]:
         return [json.loads(path.read_text()) for path in sorted(self.folder.glob("call-*"))]
@@ -59,9 +63,11 @@ class FakeDashboard(FakeService):
     lose_first_task_attempt: bool = False
 
     def post(self, request: Request, timeout_seconds: float) -> int:
-        self.note(**request._asdict(), timeout_seconds=timeout_seconds)
         script = self.answers.get(request.sequence_no)
-        status = script.pop(0) if script else 200
+        if script:
+            script = script[[call["sequence_no"] for call in self.calls].count(request.sequence_no) :]
+        self.note(**request._asdict(), timeout_seconds=timeout_seconds, task=self.task)
+        status = script[0] if script else 200
         if status is None:
             raise TimeoutError(request.url)
         return status
@@ -86,7 +92,7 @@ class FakeStreamService(FakeService):
     def put(self, records: Sequence[tuple[str, str]]) -> list[bool]:
         stored = [self.refusals.get(key, 0) <= 0 for key, _ in records]
         self.refusals = {key: left - 1 for key, left in self.refusals.items()}
-        self.note(stored=[pair for pair, kept in zip(records, stored) if kept])
+        self.note(stored=[pair for pair, kept in zip(records, stored) if kept], task=self.task)
         return stored
 
 
@@ -102,6 +108,9 @@ class FakeShards(FakeService):
         shard_ids = [call["shard_id"] for call in self.calls]
         return {shard_id: (0, shard_ids.count(shard_id)) for shard_id in shard_ids}
 
+    def skip_gap(self, shard_id: str, start: int, end: int) -> int:
+        return start
+
     def read(self, shard_id: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
         records = [call for call in self.calls if call["shard_id"] == shard_id]
         yield pa.RecordBatch.from_pylist(records[start:end], RECORD_SCHEMA)

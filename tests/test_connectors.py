@@ -13,6 +13,7 @@ from swelter.connectors import aws
 from swelter.connectors.aws import AwsDataStream
 from swelter.connectors.web import HttpDashboard, HttpWeatherService
 from swelter.sinks.dashboard import Request
+from swelter.sources.sharded_stream import ShardReader
 from tests.rows import utc
 
 START = utc("2024-01-16 10:00")
@@ -41,6 +42,9 @@ class PagedStreamApi:
     def __init__(self, arrivals: dict[str, list[int]]):
         self.arrivals = arrivals
 
+    def close(self):
+        pass
+
     def describe_stream_summary(self, **_):
         return {"StreamDescriptionSummary": {"StreamStatus": "ACTIVE"}}
 
@@ -89,6 +93,29 @@ def test_a_dashboard_request_waits_until_it_is_due():
     assert sent.at >= due - 0.001
 
 
+def test_an_overdue_retry_still_pauses_after_the_attempt_before():
+    adapter = RecordingAdapter(401)
+    client = HttpDashboard(adapter.session(), least_pause=timedelta(seconds=0.5))
+
+    started = time.time()
+    for number in (1, 2, 1):
+        client.post(Request(number, "https://host.test/telemetry", "[]", 0), timeout_seconds=3)
+
+    _, other, retry = (sent.at - started for sent in adapter.sent)
+    assert other < 0.5 <= retry
+
+
+def test_a_shards_backlog_is_sliced_from_its_first_real_record(monkeypatch):
+    monkeypatch.setattr(aws, "READ_PAUSE_SECONDS", 0)
+    arrivals = [*range(0, 300_000, 10_000), 86_400_000]
+    client = AwsDataStream("name", "region", api=PagedStreamApi({"shardId-000": arrivals}))
+    reader = ShardReader(lambda: client, True, aws.MILLIS_PER_TASK)
+
+    slices = reader.partitions(reader.initialOffset(), reader.latestOffset())
+
+    assert [sum(map(len, reader.read(part))) for part in slices] == [12, 12, 6, 1]
+
+
 def test_adjoining_ranges_give_each_record_once_under_a_stable_number(monkeypatch):
     monkeypatch.setattr(aws, "READ_PAUSE_SECONDS", 0)
     arrivals = {"shardId-000": [0, 5, 5, 5, 9, 20, 9000], "shardId-001": [5, 10]}

@@ -1,14 +1,16 @@
 """Posting to the dashboard. The device tokens are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 
 from swelter.plans.enrichment import telemetry_requests
+from swelter.plans.enrichment.delivery import delivery_log
 from swelter.plans.steps import send_telemetry
 from swelter.sinks.dashboard import Dashboard, SendPolicy
-from swelter.sinks.output import read_rejects
+from swelter.sinks.output import JobOutput, read_rejects
 from swelter.streaming import stream_enrich_and_deliver
 from tests.fakes import FakeDashboard
 from tests.rows import envelope, record, summary, tuples, utc, write_tables
@@ -76,6 +78,50 @@ def test_retries_are_bounded_and_due_after_the_arrival(spark, tmp_path, output):
     ]
 
 
+def test_a_real_run_after_a_dry_run_posts_everything(spark, tmp_path, output):
+    server, data_dir = FakeDashboard(tmp_path), stream_of(tmp_path, envelope())
+
+    stream_enrich_and_deliver(spark, data_dir, output=output)
+    stream_enrich_and_deliver(spark, data_dir, dashboard=Dashboard(server.connect), output=output)
+
+    assert [call["sequence_no"] for call in server.calls] == [1]
+
+
+@pytest.mark.parametrize("max_in_flight", [None, 4])
+def test_a_busy_device_is_served_by_bounded_tasks_and_ends_on_its_newest_record(
+    spark, tmp_path, monkeypatch, max_in_flight
+):
+    monkeypatch.setattr("swelter.operators.python_tasks.ROWS_PER_TASK", 20)
+    server = FakeDashboard(tmp_path)
+    dashboard = Dashboard(server.connect, policy=SendPolicy(max_in_flight=max_in_flight))
+
+    send_telemetry(spark, stream_of(tmp_path, *[envelope()] * 400), dashboard=dashboard)
+
+    numbers = [call["sequence_no"] for call in server.calls]
+    assert numbers[-1] == 400 and sorted(numbers) == list(range(1, 401))
+    assert max(Counter(call["task"] for call in server.calls).values()) <= 40
+
+
+def test_a_batch_tries_once_and_retries_never_set_a_device_back(spark, tmp_path, output):
+    server = FakeDashboard(tmp_path, {1: [500], 3: [401] * 3, 4: [None]})
+    routes = [(code, f"fake-{code}") for code in ("A1", "DEAD", "SLOW")]
+    values = map(envelope, ("A1", "A1", "DEAD", "SLOW"))
+    data_dir, dashboard = stream_of(tmp_path, *values, routes=routes), Dashboard(server.connect)
+
+    for _ in range(2):
+        result = stream_enrich_and_deliver(spark, data_dir, dashboard=dashboard, output=output)
+
+    in_the_batch = delivery_log(JobOutput(spark, output, "stream_enrich_and_deliver")).read()
+    assert tuples(in_the_batch, "attempts") == [(1,)] * 4
+    assert Counter(call["sequence_no"] for call in server.calls) == {1: 1, 2: 1, 3: 3, 4: 2}
+    ended = {1: "superseded", 2: "delivered", 3: "post_failed", 4: "delivered"}
+    assert tuples(result, "sequence_no", "outcome") == list(ended.items())
+    assert tuples(read_rejects(spark, output), "stage", "source_id", "value") == [
+        ("post", 1, envelope("A1")),
+        ("post", 3, envelope("DEAD")),
+    ]
+
+
 def test_a_lost_task_sends_again_but_logs_once(spark, tmp_path):
     server = FakeDashboard(tmp_path, lose_first_task_attempt=True)
     data_dir = stream_of(tmp_path, envelope())
@@ -87,7 +133,7 @@ def test_a_lost_task_sends_again_but_logs_once(spark, tmp_path):
 
 
 def test_tokens_reach_neither_files_nor_console(spark, tmp_path, output, capfd):
-    server = FakeDashboard(tmp_path, {1: [None] * 3})
+    server = FakeDashboard(tmp_path, {2: [None] * 3})
     data_dir = stream_of(tmp_path, envelope(), envelope(), envelope("B2"))
 
     stream_enrich_and_deliver(spark, data_dir, dashboard=Dashboard(server.connect), output=output)
@@ -96,7 +142,8 @@ def test_tokens_reach_neither_files_nor_console(spark, tmp_path, output, capfd):
     written = spark.read.parquet(
         output, recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=True
     ).collect()
-    assert len(written) == 3 + 2 + 1
+    logged, waiting, retried, rejected = 3, 1, 2, 2 + 1
+    assert len(written) == logged + waiting + retried + rejected
     assert TOKEN not in str(written) + "".join(capfd.readouterr())
 
 

@@ -14,11 +14,12 @@ from swelter.plans.ingest import (
 from swelter.plans.ingest.live import fetch_summaries, ingest_from_service
 from swelter.plans.monitoring import ingest_run_report
 from swelter.plans.recovery import backfill_requests, republish_lost_records
+from swelter.plans.steps import publish_when_writable
 from swelter.sinks.output import JobOutput, read_rejects
-from swelter.sinks.record_stream import RECORDS_PER_PUT, FolderStream, ServiceStream
-from swelter.streaming import catalog_to_dashboard, stream_enrich_records
+from swelter.sinks.record_stream import RECORDS_PER_PUT, FolderStream, RecordsRefused, ServiceStream
+from swelter.streaming import catalog_to_dashboard, stream_alert_changes, stream_enrich_records
 from tests.fakes import FakeStreamService, FakeWeatherService
-from tests.rows import ABSENT, frame, summary, tuples, utc, write_tables
+from tests.rows import ABSENT, envelope, frame, summary, tuples, utc, write_tables
 
 RUN_TIME = utc("2024-01-16 09:00")
 DAY = date(2024, 1, 15)
@@ -104,6 +105,55 @@ def test_both_halves_of_the_chain_share_the_rejects_table(spark, saved_run, outp
     assert stages == {"catalog", "daily", "publish", "decode"}
 
 
+def test_a_restarted_chain_publishes_each_record_once(spark, saved_run, output):
+    for _ in range(2):
+        delivered = catalog_to_dashboard(spark, saved_run, output=output)
+
+    assert tuples(delivered, "station_code") == [("GOOD",), ("JUNK",)]
+    assert len(published(spark, output, "ingest_daily_observations")) == 2
+
+
+def test_a_refused_record_never_counts_as_published(spark, saved_run, awkward_dir, tmp_path):
+    closed = ServiceStream(FakeStreamService(tmp_path, "DELETING").connect)
+
+    listings = ingest_daily_observations(spark, saved_run, stream=closed)
+    replies = publish_when_writable(spark, saved_run, stream=closed)
+
+    assert tuples(listings, "outcome", "value")[2:] == [("stream_not_writable", None)] * 3
+    assert tuples(replies, "reason") == [("stream_not_writable",)] * 3
+    for job, data_dir in ((republish_lost_records, saved_run), (ingest_stored_day, awkward_dir)):
+        with pytest.raises(RecordsRefused):
+            job(spark, data_dir, stream=closed)
+
+
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_a_station_keeps_one_shard_and_its_order(spark, output, settings, partitions):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    values = [
+        (code, envelope(code, TEMP_MED=20 + 15 * (day % 2), DT_MEDICAO=f"2024-01-{day:02d}"))
+        for day in range(1, 21)
+        for code in "ABCDE"
+    ]
+    records = frame(spark, OUTGOING, [(7 * number, *own) for number, own in enumerate(values)])
+    job = JobOutput(spark, output, "producer")
+
+    FolderStream(job).publish(records.repartition(partitions))
+
+    stream = FolderStream(job).read()
+    assert tuples(stream, "sequence_no", "value") == [(n, own[1]) for n, own in enumerate(values)]
+    assert stream.select("partition_key", "shard_id").distinct().count() == 5
+    changes = stream_alert_changes(spark, job.path(""))
+    assert tuples(changes, "sequence_no") == [(number,) for number in range(100)]
+
+
+def test_a_repeated_key_is_read_alike_in_any_session(spark, tmp_path):
+    body = '[{"CD_ESTACAO": "A1", "SG_ESTADO": "PE", "UF": 1, "UF": 2}, {"CD_ESTACAO": "B2"}]'
+    data_dir = write_tables(tmp_path, catalog_responses=[(1, 1, "T", RUN_TIME, 200, body)])
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+
+    assert tuples(read_station_catalog(spark, data_dir), "station_code") == [("A1",), ("B2",)]
+
+
 def test_lost_records_are_published_again(spark, saved_run, output):
     republish_lost_records(spark, saved_run, output=output)
 
@@ -221,3 +271,14 @@ def test_puts_stay_within_the_service_limit(spark, tmp_path):
 
     sizes = [len(call["stored"]) for call in service.calls]
     assert sum(sizes) == count and max(sizes) == RECORDS_PER_PUT
+
+
+def test_a_busy_station_is_put_in_order_by_bounded_tasks(spark, tmp_path):
+    service, rows = FakeStreamService(tmp_path), [(n, "A1", str(n)) for n in range(90)]
+
+    ServiceStream(service.connect, records_per_round=40).publish(
+        frame(spark, OUTGOING, rows).repartition(7)
+    )
+
+    assert [int(value) for call in service.calls for _, value in call["stored"]] == list(range(90))
+    assert len({call["task"] for call in service.calls}) == 3

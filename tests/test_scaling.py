@@ -21,8 +21,7 @@ from swelter.operators.selection import first_per_key
 from swelter.plans.history.directory import load_directory
 from swelter.plans.history.station_days import load_station_days
 from swelter.plans.recovery.redelivery import unconfirmed_records
-from swelter.sources import tables
-from swelter.sources.tables import read_for_parsing, read_table
+from swelter.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import frame, tuples, utc
 
@@ -65,10 +64,21 @@ def test_enrichment_is_one_stage_in_the_jvm_that_parses_once(spark, sample_dir,
     assert "EqualTo(shard_id,shard-01)" in plan and "partition_key" not in plan
 
 
-def test_a_large_table_is_parsed_where_it_lies(spark, sample_dir, plan_of, monkeypatch):
-    assert "Exchange" in plan_of(read_for_parsing(spark, sample_dir, "stream_records"))
-    monkeypatch.setattr(tables, "SPREAD_BELOW_BYTES_PER_CORE", 1)
-    assert "Exchange" not in plan_of(read_for_parsing(spark, sample_dir, "stream_records"))
+def test_records_are_parsed_where_they_lie_at_every_size(spark, sample_dir, plan_of):
+    assert "Exchange" not in plan_of(JOBS["encode_enriched"](spark, sample_dir))
+
+
+@pytest.mark.parametrize("name", ["state_daily_heat", "join_station_observations"])
+def test_the_archive_is_cut_to_one_state_before_its_shuffle(spark, sample_dir, plan_of, name):
+    tree = plan_of(JOBS[name](spark, sample_dir)).split("\n\n")[0]
+
+    assert re.search(r"Exchange.*WindowGroupLimit.*BroadcastHashJoin LeftSemi", tree, re.DOTALL)
+
+
+def test_noisy_senders_are_counted_in_the_jvm(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["approx_noisy_senders"](spark, sample_dir))
+
+    assert "partial_count" in plan and not re.search("Python|Arrow", plan)
 
 
 def test_day_and_state_filters_reach_the_scan(spark, sample_dir, plan_of):

@@ -1,6 +1,8 @@
 """Stream jobs give the same result however the stream is cut up, stopped or repeated."""
 
 from datetime import date
+from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from swelter import sql, streaming
 from swelter.sinks.output import JobOutput, read_rejects
+from swelter.sinks.tables import DeltaTable
 from swelter.sources.sharded_stream import ShardReader, read_shards
 from swelter.streaming.archive import archived_records, start_archiving
 from swelter.streaming.first_records import warnings_log
@@ -18,6 +21,7 @@ from tests.fakes import FakeShards
 from tests.rows import envelope, record, tuples, utc, write_tables
 
 STREAM_JOBS = [name for name in streaming.__all__ if name.startswith("stream_")]
+ORDERED_JOBS = ["stream_alert_changes", "stream_drop_repeats", "stream_heat_wave_warnings"]
 ORDER_FREE_JOBS = [
     "stream_delivery_confirmation",
     "stream_hourly_alert_counts",
@@ -64,21 +68,61 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, output, m
     assert_same_rows(job(spark, data_dir, output=output), run_sql(sql.definition(name), data_dir))
 
 
-@pytest.mark.parametrize(
-    ("name", "batches"), [("stream_enrich_records", 3), ("stream_alert_changes", 1)]
-)
-def test_a_backlog_is_cut_up_unless_order_matters(spark, tmp_path, monkeypatch, name, batches):
-    monkeypatch.setattr("swelter.sources.tables.BATCH_BYTES_PER_CORE", 1)
+def interleaved_backlog(folder) -> str:
     records = awkward_tables()["stream_records"]
     for first in range(3):
-        data_dir = write_tables(tmp_path, stream_records=records[first::3])
+        write_tables(folder, stream_records=records[first::3])
+    return str(folder)
+
+
+def test_a_backlog_is_cut_by_files_where_order_is_free(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("swelter.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    data_dir = interleaved_backlog(tmp_path)
+
+    result = streaming.stream_enrich_records(spark, data_dir, output=data_dir)
+
+    assert len(list(tmp_path.glob("stream_enrich_records/*/batch_id=*"))) == 3
+    assert_same_rows(result, run_sql(sql.definition("stream_enrich_records"), data_dir))
+
 
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_an_ordered_backlog_commits_range_by_range(spark, tmp_path, monkeypatch, name):
+    data_dir, cores = interleaved_backlog(tmp_path), spark.sparkContext.defaultParallelism
+    per_core = len(awkward_tables()["stream_records"]) / cores / 2.5
+    monkeypatch.setattr("swelter.streaming.queries.RECORDS_PER_CORE", per_core)
+    add, ranges = DeltaTable.add, []
+
+    def fail_in_the_second_range(table, changes, batch_id):
+        ranges.append(batch_id)
+        if ranges == [0, 1]:
+            raise RuntimeError("power cut")
+        add(table, changes, batch_id)
+
+    monkeypatch.setattr(DeltaTable, "add", fail_in_the_second_range)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        getattr(streaming, name)(spark, data_dir, output=data_dir)
     result = getattr(streaming, name)(spark, data_dir, output=data_dir)
 
-    assert len(list(tmp_path.glob(f"{name}/*/batch_id=*"))) == batches
+    assert ranges == [0, 1, 1, 2]
     assert_same_rows(result, run_sql(sql.definition(name), data_dir))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_latest_per_station", "stream_silent_stations", "stream_delivery_confirmation"]
+)
+def test_a_small_batch_writes_little_however_long_the_history(spark, tmp_path, output, name):
+    def bytes_after(numbers: range, day: str) -> int:
+        codes = (sha256(b"%d" % (number % 20_000)).hexdigest() for number in numbers)
+        records = [record(number, envelope(code), day) for number, code in zip(numbers, codes)]
+        data_dir = write_tables(tmp_path, stream_records=records, telemetry_posts=[])
+        getattr(streaming, name)(spark, data_dir, output=output)
+        return sum(file.stat().st_size for file in Path(output).rglob("*.parquet"))
+
+    history = bytes_after(range(20_000), "2024-01-16")
+
+    assert bytes_after(range(20_000, 20_100), "2024-01-17") - history < history / 50
+
+
 def test_a_warning_is_written_by_the_batch_that_completes_it(spark, tmp_path, output):
     batches = [
         [day_record(1, 3), day_record(2, 1)],
@@ -132,13 +176,13 @@ def test_a_post_stamped_too_early_hides_no_later_one(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("name", ["stream_hourly_alert_counts", "stream_delivery_confirmation"])
-def test_a_watermark_forgets_old_hours_only_on_request(spark, tmp_path, output, name):
+def test_a_record_counts_however_late_it_is_read(spark, tmp_path, output, name):
     write_tables(tmp_path, stations=[], telemetry_posts=[(1, 1, utc("2024-01-20"), 200, 5)])
-    for number, arrived_at in enumerate(("2024-01-20", "2024-01-21", "2024-01-02")):
+    for number, arrived_at in enumerate(("2024-01-20", "2024-01-21", "2020-01-02")):
         data_dir = write_tables(tmp_path, stream_records=[record(number, envelope(), arrived_at)])
-        result = getattr(streaming, name)(spark, data_dir, forget_after="2 days", output=output)
+        result = getattr(streaming, name)(spark, data_dir, output=output)
 
-    assert result.count() == 2
+    assert result.count() == 3
 
 
 def test_output_without_its_saved_position_is_refused(spark, tmp_path, output):
@@ -153,7 +197,8 @@ def test_output_without_its_saved_position_is_refused(spark, tmp_path, output):
 def test_starting_a_query_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
 
-    streaming.stream_heat_wave_warnings(spark, write_tables(tmp_path, stream_records=[]))
+    data_dir = write_tables(tmp_path, stream_records=[], stations=[])
+    streaming.stream_hourly_alert_counts(spark, data_dir)
 
     assert spark.conf.getAll == before
 

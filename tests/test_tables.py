@@ -1,4 +1,5 @@
 import re
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from swelter.plans.history.revisions import merge_load
 from swelter.plans.history.station_days import read_station_days
 from swelter.plans.reports import heat_waves
 from swelter.sinks.output import JobOutput, read_rejects
-from swelter.sinks.tables import BatchLog, VersionedTable
+from swelter.sinks.tables import MAX_DELTAS, BatchLog, DeltaTable, VersionedTable
 from swelter.sources.tables import read_table
 from swelter.storage import Storage
 from swelter.workspace import shared_folder
@@ -44,6 +45,38 @@ def test_a_log_keeps_the_first_copy_of_a_batch_and_nothing_of_a_failed_one(spark
     assert tuples(log.read(), "batch_id", "amount") == [(9, 10), (10, 10)]
 
 
+def test_a_compacted_log_reads_the_same_without_its_old_folders(spark, output):
+    log, rows = BatchLog(spark, output, AMOUNTS), frame(spark, AMOUNTS, [("a", 1, 10)])
+    for batch_id in (0, 1, 5):
+        log.append_if_any(rows, batch_id)
+    log.append_if_any(rows.limit(0), 6)
+
+    log.compact()
+    assert len(log.unused_folders()) == log.read().count() == 3
+    for folder in log.unused_folders():
+        shutil.rmtree(folder)
+    assert tuples(log.append(failing(rows), batch_id=5)) == tuples(rows)
+    log.append(rows)
+
+    assert tuples(log.read(), "batch_id") == [(0,), (1,), (5,), (6,)]
+
+
+def test_small_deltas_are_merged_without_touching_a_large_one(spark, output, monkeypatch):
+    def opened() -> DeltaTable:
+        return DeltaTable(spark, output, AMOUNTS, combine=add_up, sort_by=["key"])
+
+    opened().add(frame(spark, AMOUNTS, [("a", key, key) for key in range(50_000)]), batch_id=0)
+    large = set(opened().read().inputFiles())
+    with monkeypatch.context() as patch:
+        patch.delattr(Storage, "_matches")
+        for batch_id in (1, *range(1, MAX_DELTAS + 1)):
+            opened().add(frame(spark, AMOUNTS, [("a", 0, 1)]), batch_id)
+
+    assert tuples(opened().read().where("key < 2"), "amount") == [(1,), (MAX_DELTAS,)]
+    assert large < set(opened().read().inputFiles())
+    assert len(opened().unused_folders()) == MAX_DELTAS
+
+
 def test_a_merge_rewrites_only_its_partitions_and_only_once(spark, output):
     table = VersionedTable(spark, output, partition_by="part")
     table.merge(frame(spark, AMOUNTS, [("a", 1, 10), ("b/=", 1, 20)]), add_up, batch_id=0)
@@ -131,6 +164,19 @@ def test_the_history_is_the_same_after_a_second_run_and_feeds_the_reports(spark,
     assert_same_rows(waves, run_sql(sql.definition("heat_waves"), data_dir))
 
 
+def test_reports_see_observations_that_came_after_the_history_was_stored(spark, tmp_path):
+    def hot(*days: int) -> list[tuple]:
+        return [(day, "A1", None, f"2024-01-0{day}", 35.0, None, None, 60.0, None) for day in days]
+
+    data_dir = write_tables(tmp_path, observations=hot(1, 2))
+    station_day_table(spark, data_dir, output=data_dir)
+    assert heat_waves(spark, data_dir).isEmpty()
+
+    write_tables(tmp_path, observations=hot(3, 4))
+
+    assert heat_waves(spark, data_dir).count() == 1
+
+
 def test_a_range_of_days_is_read_from_its_own_months(spark, awkward_dir, output, capsys):
     first_day, last_day = date(2024, 1, 30), date(2024, 2, 2)
     whole = station_day_table(spark, awkward_dir, output=output)
