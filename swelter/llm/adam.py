@@ -8,7 +8,7 @@ MEAN_MEMORY, SQUARE_MEMORY = 0.9, 0.99
 
 
 class Adam:
-    """Changes ``weights`` in place, at a rate that falls to zero over the last half of the steps."""
+    """Changes ``weights`` in place. The rate falls to zero over the last half of the steps."""
 
     def __init__(self, weights: Weights, rate: float, steps: int, decay: float = 0.0):
         self._weights, self._rate, self._steps, self._decay = weights, rate, steps, decay

@@ -62,10 +62,11 @@ def group_similar_vectors(
     index = _fit_index(nodes, min_cosine, recall, sample_size, seed)
     pairs = _tile_pairs(index.file(nodes), tile_size).groupBy("cell", "member_tile", "query_tile")
     findings = settle(compare_tiles(pairs, index.search, FINDINGS_SCHEMA))
+    counts = settle(findings.groupBy("digest").agg(F.sum("links").alias("links")))
     rows = settle(
         rows.select("vec_id", "digest")
         .join(nodes.select("digest", "node", "copies"), "digest", "left")
-        .join(settle(findings.groupBy("digest").agg(F.sum("links").alias("links"))), "digest", "left")
+        .join(counts, "digest", "left")
     )
     links = findings.select("source", "target").union(rows.select("vec_id", "node"))
     components = smallest_reachable(links).withColumnRenamed("node", "vec_id")
@@ -87,11 +88,13 @@ class _Index:
     def file(self, nodes: DataFrame) -> DataFrame:
         """Add the ``lists`` that each vector probes, its ``codes`` and their ``error``."""
         added = "lists array<int>, codes array<tinyint>, error float"
-        return settle(map_batches(nodes, self._encode, f"{nodes.schema.toNullable().toDDL()}, {added}"))
+        schema = f"{nodes.schema.toNullable().toDDL()}, {added}"
+        return settle(map_batches(nodes, self._encode, schema))
 
     def search(self, tiles: pa.Table) -> pa.Table:
         """For each vector with a link between the two tiles: its links, and one that it reaches."""
-        queries, members = (np.flatnonzero(tiles["is_member"].to_numpy() == kind) for kind in (0, 1))
+        is_member = tiles["is_member"].to_numpy()
+        queries, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
         exact = _unit_rows(tiles["embedding"].combine_chunks())
         list_no, digests = tiles["cell"][0]["list"].as_py(), tiles["digest"].combine_chunks()
         points = _fit_width(exact[queries], self.quantiser.centroids.shape[1])
@@ -108,7 +111,7 @@ class _Index:
         close = exact[queries] @ exact[members].T >= self.min_cosine
         left, right = np.nonzero(near[asking][:, answering] & close)
         left, right, copies = queries[left], members[right], tiles["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(tiles)) + np.bincount(right, copies[left], len(tiles))
+        links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(tiles))
         linked, node = np.flatnonzero(links), tiles["node"].to_numpy()
         return pa.table(
             {
@@ -125,7 +128,8 @@ class _Index:
             lists = self.quantiser.nearest_lists(points, self.probes)
             codes, errors = self.quantiser.encode(points, lists[:, 0])
             added = [rows_as_lists(lists), rows_as_lists(codes.view(np.int8)), errors]
-            yield pa.record_batch(batch.columns + added, [*batch.schema.names, "lists", "codes", "error"])
+            names = [*batch.schema.names, "lists", "codes", "error"]
+            yield pa.record_batch(batch.columns + added, names)
 
 
 def _fit_index(
@@ -207,7 +211,8 @@ def _fit_width(rows: np.ndarray, width: int) -> np.ndarray:
 
 
 def _index_points(vectors: pa.ListArray, width: int) -> np.ndarray:
-    points, lengths = np.zeros((len(vectors), width), np.float32), vectors.value_lengths().to_numpy()
+    points = np.zeros((len(vectors), width), np.float32)
+    lengths = vectors.value_lengths().to_numpy()
     for length in np.unique(lengths):
         points[lengths == length] = _fit_width(_unit_rows(vectors.filter(lengths == length)), width)
     return points

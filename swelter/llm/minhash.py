@@ -82,7 +82,8 @@ class Similarity:
         filled = np.diff(bounds) > 0
         short, starts = shingles.astype(np.uint32), bounds[:-1][filled]
         shape = (self.collections, self.hashes_per_collection)
-        multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=shape, dtype=np.uint32)
+        generator = np.random.default_rng(self.seed)
+        multipliers = generator.integers(1 << 32, size=shape, dtype=np.uint32)
         keys = np.zeros((len(texts), self.collections), np.uint64)
         for number, collection in enumerate(multipliers | 1):
             key = np.uint64(number << 32)
@@ -141,7 +142,7 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`group_near_duplicates` keeps. Of rows equal in id and text, one stays."""
+    """The rows that :func:`group_near_duplicates` keeps, and only one of equal id and text."""
     verdicts = (
         group_near_duplicates(docs, similarity)
         .groupBy("doc_id", "kept")
@@ -194,7 +195,7 @@ def _candidate_sets(
 
 
 def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out sets with too many shingles that no other has, such as all but their boilerplate."""
+    """Leave out the sets that have too many shingles of their own to link with any other."""
     private = (
         sets.select("node", F.explode("shingles").alias("shingle"), "n_shingles")
         .groupBy("shingle")
@@ -243,7 +244,8 @@ def _remaining_links(
         .where(F.col("target") != F.col("last"))
     )
     unsettled = settle(grouped.join(settle(mixed), "bucket").drop("bucket", "last").distinct())
-    neighbourhoods = connected_components(unsettled.select(F.col("component").alias("source"), "target"))
+    touching = unsettled.select(F.col("component").alias("source"), "target")
+    neighbourhoods = connected_components(touching)
     members = settle(
         unsettled.select("node", "component")
         .distinct()
@@ -256,7 +258,7 @@ def _remaining_links(
     part = F.struct("neighbourhood", F.when(F.col("is_large"), F.col("component")).alias("group"))
     members = members.join(settle(large), "component").withColumn("part", part)
     parts = settle(members.groupBy("part").agg(F.ceil(weight / tile_size).alias("tiles")))
-    tiles = parts.select("part", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("number"))
+    tiles = parts.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     tiles = tiles.select("part.neighbourhood", F.struct("part", "number").alias("other"))
     own = F.struct("part", F.pmod(F.xxhash64("node"), "tiles").alias("number"))
     meetings = (

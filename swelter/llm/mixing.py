@@ -49,7 +49,8 @@ def source_targets(docs: DataFrame, weight: Column, budget: float, max_repeats:
     words_left = left_of(F.col("source_size") * float(budget), ceiling)
     level = F.try_divide(words_left, left_of(F.col("weight"), F.col("weight")))
     target = F.least(ceiling, F.col("weight") * F.max("level").over(everything))
-    return sources.withColumn("level", level).select("source", "source_size", target.alias("target"))
+    levelled = sources.withColumn("level", level)
+    return levelled.select("source", "source_size", target.alias("target"))
 
 
 def plan_mix(

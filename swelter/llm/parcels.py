@@ -35,7 +35,7 @@ class Parcel(NamedTuple):
 
     @classmethod
     def of(cls, address: int, kind: str, sender: int, *arrays: np.ndarray) -> "Parcel":
-        return cls(int(address), kind, int(sender), pickle.dumps([_pack(array) for array in arrays]))
+        return cls(int(address), kind, int(sender), pickle.dumps(list(map(_pack, arrays))))
 
     def open(self) -> list[np.ndarray]:
         return [_unpack(*packed) for packed in pickle.loads(self.payload)]

@@ -18,7 +18,10 @@ SHAPES = {
     "email": ("W@W.T", "W.W@W.T", "W.DD@WD.W.T", "W_WD@W-W.T", "W[at]W[dot]T", "W.W(at)W.T"),
     "ip": ("O.O.O.O", "O.O.O.O", "Q:Q:Q:Q:Q:Q:Q:Q", "Q:Q::Q:Q"),
     "card": ("D" * 16, "D" * 15, "DDDD DDDD DDDD DDDD", "DDDD-DDDD-DDDD-DDDD"),
-    "phone": ("+D (DDD) DDD-DDDD", "+DD DD DDDD DDDD", "+DDDDDDDDDDD", "(DDD) DDD-DDDD", "DDD-DDD-DDDD"),
+    "phone": (
+        *("+D (DDD) DDD-DDDD", "+DD DD DDDD DDDD", "+DDDDDDDDDDD"),
+        *("(DDD) DDD-DDDD", "DDD-DDD-DDDD"),
+    ),
     "secret": ("Q" * 8, "Q" * 10, "K"),
 }
 LOOK_ALIKES = (

@@ -127,7 +127,8 @@ def learn_tagger(
     text = valid_text("text")
     telltale = F.nullif(F.regexp_instr(text, F.lit("[0-9@]")), F.lit(0))
     middle = F.coalesce(telltale, F.pmod("draw", F.length(text) + 1)).cast("int")
-    excerpt = F.substr(text, F.greatest(middle - EXCERPT_LENGTH // 2, F.lit(1)), F.lit(EXCERPT_LENGTH))
+    first = F.greatest(middle - EXCERPT_LENGTH // 2, F.lit(1))
+    excerpt = F.substr(text, first, F.lit(EXCERPT_LENGTH))
     rows = drawn.join(F.broadcast(chosen), "draw").select(excerpt).distinct().collect()
     examples = made_up_examples(sorted(row[0] for row in rows), made_up, seed)
     return train_tagger(examples, seed=seed)

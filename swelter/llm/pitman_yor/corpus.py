@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from swelter.llm.arrays import bounds_of, groups_of, run_heads
+from swelter.llm.arrays import groups_of, run_heads
 from swelter.llm.parcels import Mail, Parcel, relay, send_blocks
 from swelter.llm.scratch import settle
 from swelter.llm.texts import bytes_of, hash_strings, split_words, strings_of
@@ -96,7 +96,8 @@ def number_words(docs: DataFrame, grid: Grid, block_bytes: int) -> DataFrame:
         for shard, own in groups_of(keepers):
             data, bounds = bytes_of(vocabulary.take(own))
             yield Parcel.of(shard, "spellings", number, data, np.diff(bounds), counts[own])
-        yield Parcel.of(number, "tokens", number, keepers, codes, lengths, is_training, ids, lacks_id)
+        documents = lengths, is_training, ids, lacks_id
+        yield Parcel.of(number, "tokens", number, keepers, codes, *documents)
 
     def rank(shard: int, mail: Mail) -> Iterator[Parcel]:
         yield from mail["tokens"]
@@ -108,7 +109,8 @@ def number_words(docs: DataFrame, grid: Grid, block_bytes: int) -> DataFrame:
         # Frequent words get small numbers, which pack well.
         by_count = np.argsort(-counts, kind="stable")
         yield Parcel.of(shard, "counts", shard, counts[by_count])
-        ranks = np.split(np.argsort(by_count)[codes], bounds_of([len(part[1]) for part in parts])[1:])
+        ends = np.cumsum([len(own) for _, own, _ in parts])
+        ranks = np.split(np.argsort(by_count)[codes], ends)
         for parcel, own in zip(mail["spellings"], ranks):
             yield Parcel.of(parcel.sender, "ranks", shard, own)
 
@@ -119,7 +121,8 @@ def number_words(docs: DataFrame, grid: Grid, block_bytes: int) -> DataFrame:
             answers = [parcel.open()[0] * grid.size + parcel.sender for parcel in mail["ranks"]]
             words = grid.in_word_order(keepers, np.concatenate(answers))
             words, recoded = np.unique(words, return_inverse=True)
-            yield Parcel.of(number, "block", number, words, recoded.astype(np.int32)[codes], *documents)
+            block = Block(words, recoded.astype(np.int32)[codes], *documents)
+            yield Parcel.of(number, "block", number, *block)
 
     ranked = relay(send_blocks(docs, block_bytes, tokenise), grid.size, rank)
     return settle(relay(ranked, grid.size, renumber))

@@ -46,7 +46,7 @@ class Totals(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """Parcels of the ``seating`` of each shard's dishes and the ``state`` of each keeper's words."""
+    """Parcels of each shard's ``seating`` and of the ``state`` of each keeper's words."""
 
     parcels: DataFrame
     totals: Totals
@@ -136,10 +136,12 @@ class _Sweep:
             weights = np.full(len(customers), 1 / self.previous.mass)
             for role, (words, of_dish) in sides.items():
                 weights *= self.grid.in_word_order(words, gather(mail[role])[0])[of_dish]
-            further = self.context_seating.draw_tables(customers, weights, self._random(0, shard)) - 1
+            generator = self._random(0, shard)
+            further = self.context_seating.draw_tables(customers, weights, generator) - 1
         yield Parcel.of(shard, "seating", self.number, further)
         for role, (words, of_dish) in sides.items():
-            yield from self._report(shard, role, words, np.bincount(of_dish, further).astype(np.int64))
+            tables = np.bincount(of_dish, further).astype(np.int64)
+            yield from self._report(shard, role, words, tables)
 
     def reseat_parent(self, keeper: int, mail: Mail) -> Iterator[Parcel]:
         yield from mail["seating"]
@@ -169,7 +171,9 @@ class _Sweep:
         opening = _draw_opening_weight(self.parent_prior, self.previous.tables, self._random(2, 0))
         return opening * self.base_probability
 
-    def _report(self, shard: int, role: str, words: np.ndarray, tables: np.ndarray) -> Iterator[Parcel]:
+    def _report(
+        self, shard: int, role: str, words: np.ndarray, tables: np.ndarray
+    ) -> Iterator[Parcel]:
         for keeper, own, rank_steps in self.grid.by_keeper(words):
             yield Parcel.of(keeper, role, shard, rank_steps, tables[own])
 

@@ -46,7 +46,7 @@ def score_texts(
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token; a
     null text has only that. All unknown words count as one more word. Returns ``doc_id``,
-    ``is_training``, ``n_tokens``, ``n_known``, ``train_tokens``, the log10 probability as ``score``,
+    ``is_training``, ``n_tokens``, ``n_known``, ``train_tokens``, the log10 probability ``score``,
     the ``perplexity``, and for comparison the ``base_score`` of add-one unigrams. Without training
     rows both scores are 0. Each repeated row counts and is scored, whatever its id. Other columns
     are ignored.
@@ -55,7 +55,7 @@ def score_texts(
     the model, covers about ``block_bytes`` of text; a task needs some thirty times that in memory.
     The blocks are scored in ``waves``, which divides the scratch space that the lookups take.
     """
-    if samples < 1 or waves < 1 or min(context_prior.concentration, parent_prior.concentration) <= 0:
+    if min(samples, waves, context_prior.concentration, parent_prior.concentration) <= 0:
         raise ValueError("samples, waves and the concentrations must be positive")
     docs = docs.select(
         F.col("doc_id").cast("bigint"), is_training.eqNullSafe(True).alias("is_training"), "text"
@@ -68,13 +68,15 @@ def score_texts(
     dishes = count_dishes(corpus, grid)
     kept = sample_seatings(counts, dishes, model, burn_in=burn_in, samples=samples, seed=seed)
 
-    scorer = _Scorer(model, Totals(*np.array([sample.totals for sample in kept]).T), tokens + vocabulary + 1)
-    stored = reduce(DataFrame.union, [counts, of_kind(dishes, "dishes"), *(s.parcels for s in kept)])
+    scorer = _Scorer(model, [sample.totals for sample in kept], tokens + vocabulary + 1)
+    stored = counts.union(of_kind(dishes, "dishes"))
+    stored = reduce(DataFrame.union, [sample.parcels for sample in kept], stored)
 
     def score_wave(wave: int) -> DataFrame:
         blocks = of_kind(corpus, "block").where(F.pmod(F.xxhash64("address"), F.lit(waves)) == wave)
         addresses = ceil(grid.size / waves)
-        answers = relay(relay(blocks, addresses, scorer.ask).union(stored), grid.size, scorer.answer)
+        questions = relay(blocks, addresses, scorer.ask)
+        answers = relay(questions.union(stored), grid.size, scorer.answer)
         return settle(receive(answers.union(blocks), addresses, scorer.score, SCORES_SCHEMA))
 
     return reduce(DataFrame.union, map(score_wave, range(waves))).withColumns(
@@ -92,8 +94,9 @@ def _training_size(counts: DataFrame, grid: Grid) -> tuple[int, int]:
         (own,) = mail["counts"][0].open()
         yield pa.record_batch({"tokens": [own.sum()], "words": [np.count_nonzero(own)]})
 
-    sizes = receive(counts, grid.size, measure, "tokens bigint, words bigint").groupBy().sum().first()
-    return sizes[0] or 0, sizes[1] or 0
+    sizes = receive(counts, grid.size, measure, "tokens bigint, words bigint")
+    tokens, words = sizes.groupBy().sum().first()
+    return tokens or 0, words or 0
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,7 @@ class _Scorer:
     """A block asks for its distinct words and pairs, so a frequent one costs one lookup a block."""
 
     model: Model
-    totals: Totals
+    totals: list[Totals]
     add_one_total: int
 
     def ask(self, number: int, mail: Mail) -> Iterator[Parcel]:
@@ -132,10 +135,12 @@ class _Scorer:
 
     def score(self, number: int, mail: Mail) -> Batches:
         grid, block = self.model.grid, Block(*mail["block"][0].open())
-        counts, first, changes = (grid.in_word_order(block.words, part) for part in gather(mail["words"]))
+        answers = gather(mail["words"])
+        counts, first, changes = (grid.in_word_order(block.words, part) for part in answers)
         states = np.cumsum(np.concatenate([first[None], _unzigzag(changes)]), axis=0)
         _, contexts, words, pair_of_token = block.pairs(grid)
         predicted = self._predict(contexts, words, *gather(mail["pairs"]), counts, states)
+        add_one = (counts + 1) / self.add_one_total
 
         def per_document(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, bounds_of(block.lengths)[:-1])
@@ -146,7 +151,7 @@ class _Scorer:
                 "is_training": block.is_training,
                 "n_tokens": block.lengths,
                 "n_known": per_document(np.sign(counts)[block.codes]),
-                "base_score": per_document(np.log10((counts + 1) / self.add_one_total)[block.codes]),
+                "base_score": per_document(np.log10(add_one)[block.codes]),
                 "score": per_document(np.log10(predicted)[pair_of_token]),
             }
         )
@@ -166,14 +171,12 @@ class _Scorer:
 
     def _predict(self, contexts, words, customers, further_tables, counts, states) -> np.ndarray:
         """The probability of each word after its context, averaged over the samples."""
-        own, parent = self.model.context_prior, self.model.parent_prior
+        _, own, parent, base_probability = self.model
         weight = customers - own.discount * (np.sign(customers) + further_tables / len(states))
-        for (tables, parent_customers, parent_tables), all_customers, all_tables in zip(
-            states, self.totals.customers, self.totals.tables
-        ):
-            unseated = (parent.concentration + parent.discount * all_tables) * self.model.base_probability
+        for (tables, parent_customers, parent_tables), totals in zip(states, self.totals):
+            unseated = (parent.concentration + parent.discount * totals.tables) * base_probability
             in_parent = parent_customers - parent.discount * parent_tables + unseated
-            in_parent /= (parent.concentration + all_customers) * len(states)
+            in_parent /= (parent.concentration + totals.customers) * len(states)
             weight += (own.concentration + own.discount * tables)[contexts] * in_parent[words]
         # Each token is followed by another or is an end, and there are as many ends as starts.
         return weight / (own.concentration + counts)[contexts]

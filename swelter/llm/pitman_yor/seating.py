@@ -31,7 +31,8 @@ class Seating:
         tables, log_weights = np.minimum(customers, 1), np.log(np.maximum(weights, 1e-200))
         for size, dishes in groups_of(np.minimum(customers, EXACT_CUSTOMERS + 1)):
             if size > EXACT_CUSTOMERS:
-                tables[dishes] += self._draw_crowded(customers[dishes], log_weights[dishes], generator)
+                crowds = customers[dishes]
+                tables[dishes] += self._draw_crowded(crowds, log_weights[dishes], generator)
             elif size > 1:
                 odds = self._log_stirling[size, 1 : size + 1, None] + np.outer(
                     np.arange(size), log_weights[dishes]
@@ -67,7 +68,8 @@ def log_stirling(customers: int, discount: float) -> np.ndarray:
     table = np.full((customers + 1, customers + 1), -np.inf)
     table[0, 0] = 0
     for seated in range(customers):
-        joining = np.log(seated - discount * np.arange(1, seated + 1)) + table[seated, 1 : seated + 1]
+        tables = np.arange(1, seated + 1)
+        joining = np.log(seated - discount * tables) + table[seated, tables]
         table[seated + 1, 1:] = table[seated, :-1]
-        table[seated + 1, 1 : seated + 1] = np.logaddexp(table[seated, :seated], joining)
+        table[seated + 1, tables] = np.logaddexp(table[seated, tables - 1], joining)
     return table

@@ -37,7 +37,7 @@ class Quantiser:
         return _nearest(points, self.centroids, count)
 
     def encode(self, points: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of the points' residuals, and each point's distance from what they stand for."""
+        """The codes of the points' residuals, and how far each point is from its coded form."""
         residuals = points - self.centroids[lists]
         parts = zip(np.split(residuals, len(self.codebooks), axis=1), self.codebooks)
         codes = np.hstack([_nearest(part, codebook, 1) for part, codebook in parts])

@@ -25,7 +25,9 @@ from swelter.operators.python_tasks import Batches, map_batches
 MAX_RANGES = 1 << 20
 EXCERPTS_PER_RANGE = 16
 SPAN_COLUMNS = ["doc_id", "variant", "start", "end"]
-RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
+RESULT_SCHEMA = (
+    "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
+)
 
 
 def remove_repeats(
@@ -52,7 +54,8 @@ def remove_repeats(
     spans = spans.groupBy("doc_id", "variant").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")
     )
-    return map_batches(keyed.join(spans.hint("merge"), SPAN_COLUMNS[:2], "left"), _cut, RESULT_SCHEMA)
+    marked = keyed.join(spans.hint("merge"), ["doc_id", "variant"], "left")
+    return map_batches(marked, _cut, RESULT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -119,13 +122,15 @@ def _local_run(
     row = bounds.searchsorted(positions, "right") - 1
     ids, variants = block["doc_id"].to_numpy(), block["variant"].to_numpy()
     places = np.stack([ids[row], variants[row], positions - bounds[row]])
-    run, spans = drop_copies(layout, sorted_run(layout.rows_at(data, positions, before, after), places))
+    run = sorted_run(layout.rows_at(data, positions, before, after), places)
+    run, spans = drop_copies(layout, run)
     if not len(crowded_anchors):
         return run, spans
     anchors = layout.anchor_bytes(run.rows)
     crowded = crowded_anchors.take(crowded_anchors.searchsorted(anchors), mode="clip") == anchors
     rows, places = layout.singles(run.rows[crowded], run.places[:, crowded])
-    run = sorted_run(np.vstack([run.rows[~crowded], rows]), np.hstack([run.places[:, ~crowded], places]))
+    run = run.where(~crowded)
+    run = sorted_run(np.vstack([run.rows, rows]), np.hstack([run.places, places]))
     run, more_spans = drop_copies(layout, run)
     return run, np.hstack([spans, more_spans])
 
@@ -160,7 +165,8 @@ def _plan_sort(docs: DataFrame, layout: Layout, run_bytes: int, fan_in: int) ->
     crowded = fetched(anchors.groupBy("key").count().where(F.col("count") >= crowd))
     keys = sampled(layout.range_keys, crowded)
     step = keys.count() // wanted + 1
-    splitters = fetched(keys.orderBy("key").where((F.monotonically_increasing_id() + 1) % step == 0))
+    is_splitter = (F.monotonically_increasing_id() + 1) % step == 0
+    splitters = fetched(keys.orderBy("key").where(is_splitter))
     levels = 1
     while fan_in**levels <= len(splitters):
         levels += 1
@@ -185,14 +191,13 @@ def _cut(batches: Batches) -> Batches:
         starts, ends = (part.to_numpy() for part in block["spans"].flatten().flatten())
         row, _, starts, ends = join_spans(np.stack([row, row, starts, ends]))
         removed = np.bincount(row, ends - starts, len(block)).astype(np.int64)
+        first_spans = row.searchsorted(np.arange(len(block) + 1))
         kept = np.delete(data, ranges(bounds[row] + starts, ends - starts))
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_bytes": np.diff(bounds),
-                "removed": list_array(
-                    row.searchsorted(np.arange(len(block) + 1)), struct_array(start=starts, end=ends)
-                ),
+                "removed": list_array(first_spans, struct_array(start=starts, end=ends)),
                 "kept": strings_of(kept, np.diff(bounds) - removed).cast(pa.binary()),
             }
         )

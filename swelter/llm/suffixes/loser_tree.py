@@ -96,6 +96,7 @@ def _cut_into_lanes(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     splitters, cuts = keys[sample], np.empty((len(sample) + 2, len(bounds) - 1), np.int64)
     cuts[0], cuts[-1] = bounds[:-1], bounds[1:]
     for run, (first, end) in enumerate(zip(bounds, bounds[1:])):
-        low, high = (first + keys[first:end].searchsorted(splitters, side) for side in ("left", "right"))
+        low = first + keys[first:end].searchsorted(splitters, "left")
+        high = first + keys[first:end].searchsorted(splitters, "right")
         cuts[1:-1, run] = sample.clip(low, high)
     return cuts

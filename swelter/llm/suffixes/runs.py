@@ -71,19 +71,20 @@ class Layout:
             return (np.zeros(0, np.int64),) * 3
         hashes = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32).take(data)
         for step in (1 << power for power in range(self.anchor.bit_length() - 1)):
-            hashes = (hashes[:-step] * np.uint32(0x9E3779B1) + hashes[step:]) * np.uint32(0x85EBCA6B)
+            hashes = (hashes[:-step] * 0x9E3779B1 + hashes[step:]) * 0x85EBCA6B
             hashes ^= hashes >> 15
         # The low byte follows the offset of the least hash while the span that it covers doubles.
         least, covered = hashes << 8, 1
         while step := min(covered, self.reach + 1 - covered):
-            least, covered = np.minimum(least[:-step], least[step:] + np.uint32(step)), covered + step
+            least, covered = np.minimum(least[:-step], least[step:] + step), covered + step
         offsets = least.astype(np.uint8)
 
         whole, cut = np.ones(len(data), bool), np.minimum(np.diff(bounds), self.length - 1)
         whole[ranges(bounds[1:] - cut, cut)] = False
         whole, continued = whole[:count], np.zeros(count + 1, bool)
         continued[1:-1] = whole[1:] & whole[:-1] & (offsets[1:] + 1 == offsets[:-1])
-        first, last = np.flatnonzero(whole & ~continued[:-1]), np.flatnonzero(whole & ~continued[1:])
+        first = np.flatnonzero(whole & ~continued[:-1])
+        last = np.flatnonzero(whole & ~continued[1:])
         before = offsets[first].astype(np.int64)
         return first + before, before, self.length - offsets[last].astype(np.int64)
 
@@ -105,7 +106,8 @@ class Layout:
         source, shift = np.repeat(np.arange(len(rows)), counts), ranges(-before, counts)
         text = np.hstack([self.context(rows), self.suffix(rows)])
         singles, places = np.zeros((len(source), self.width), np.uint8), places[:, source]
-        self.suffix(singles)[:] = sliding_window_view(text, self.length, 1)[source, self.reach + shift]
+        strings = sliding_window_view(text, self.length, axis=1)
+        self.suffix(singles)[:] = strings[source, self.reach + shift]
         singles[:, 0], singles[:, -1] = SINGLE, self.length
         places[2] += shift
         return singles, places
@@ -129,7 +131,7 @@ class Layout:
         return as_strings(keys)
 
     def encode(self, run: Run, part: slice) -> list[np.ndarray]:
-        """Front-code a part of a run: a row keeps only what it doesn't share with the one before."""
+        """Front-code part of a run: a row keeps only what it doesn't share with the one before."""
         rows, shared = run.rows[part], run.shared[part].astype(np.uint8)
         shared[0] = 0
         before, after = rows[:, -2], rows[:, -1]
@@ -154,7 +156,8 @@ class Layout:
         return (columns <= after) | (columns[::-1].copy() < before)
 
     def _fresh(self, shared: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        return self._used(before, after) & (np.arange(self.width - 2, dtype=np.uint8) >= shared[:, None])
+        columns = np.arange(self.width - 2, dtype=np.uint8)
+        return self._used(before, after) & (columns >= shared[:, None])
 
 
 def as_strings(rows: np.ndarray) -> np.ndarray:

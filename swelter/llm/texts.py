@@ -1,6 +1,6 @@
 """Whole batches of texts as bytes and words, for the operators that work in numpy."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,8 @@ from swelter.operators.python_tasks import Batches, send_code_with_tasks
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Text is worked on in chunks of this size, so that a task's memory doesn't follow its input.
 CHUNK_BYTES = 1 << 20
+# A shorter text counts as this long, which bounds the rows of a chunk as well.
+LEAST_TEXT_BYTES = 256
 
 # For each byte, whether it can be part of a word.
 NOT_SPACE = np.array([not bytes([code]).isspace() for code in range(256)])
@@ -77,22 +79,28 @@ def fold(texts: pa.Array) -> pa.Array:
 
 
 def chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
-    """Cut batches so that each holds about ``limit`` bytes of ``text``, or one longer text."""
+    """Cut and join batches so that each holds up to ``limit`` bytes of ``text``, or one text."""
+    held, held_bytes = [], 0
     for batch in batches:
-        for rows in _text_slices(batch["text"], limit):
-            yield batch[rows]
+        sizes = _sizes(batch["text"])
+        for rows in slices_of_size(sizes, limit):
+            if held and held_bytes + sizes[rows].sum() > limit:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+            held.append(batch[rows])
+            held_bytes += sizes[rows].sum()
+    if held:
+        yield pa.concat_batches(held)
 
 
 def map_texts(
-    text: Column | str,
-    compute: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """A column that ``compute`` derives from whole texts, chunk by chunk. Nulls arrive empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in _text_slices(texts, chunk_bytes)])
+        parts = slices_of_size(_sizes(texts), CHUNK_BYTES)
+        return pa.concat_arrays([compute(texts[rows]) for rows in parts])
 
     send_code_with_tasks()
     # Unmarked, the function would run once more for each filter that Catalyst pushes below it.
@@ -109,5 +117,5 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
 
-def _text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
-    return slices_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), LEAST_TEXT_BYTES)

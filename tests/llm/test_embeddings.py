@@ -30,7 +30,8 @@ def test_links_around_the_threshold_are_recalled_and_none_is_false(spark):
     points = unit(generator.normal(size=(2000, 64)))
     moves = unit(generator.normal(size=points.shape)) * generator.uniform(0.17, 0.22, (2000, 1))
 
-    found, linked = group_and_compare(spark, np.vstack([points, 3 * (points + moves)]), np.arange(4000) % 2)
+    both = np.vstack([points, 3 * (points + moves)])
+    found, linked = group_and_compare(spark, both, np.arange(4000) % 2)
 
     links = np.array([row[1] for row in found])
     assert 2000 < linked.sum() < 3500
@@ -53,7 +54,7 @@ def test_unusable_vectors_link_with_nothing_and_repeated_rows_count(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(1, [1.0, 2.0], 1)] * 2 + [(2, [1e-30, 2e-30], 1), (3, [1.0, 2.0, 0.0], 1)]
-    rows += [(4, [1.0, 2.0], None), (5, [1.0, 2.0], None), (6, [1.0, 2.0], 2), (None, [1.0, 2.0], 1)]
+    rows += [(own, [1.0, 2.0], label) for own, label in ((4, None), (5, None), (6, 2), (None, 1))]
 
     found = tuples(group_similar_vectors(vectors(spark, rows)))
 

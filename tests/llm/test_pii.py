@@ -46,7 +46,8 @@ def test_gradients_of_network_and_field_match_finite_differences():
 
     def loss(name: str, change: np.ndarray) -> float:
         changed, total = weights | {name: weights[name] + change}, 0
-        for emissions, truth in zip(np.moveaxis(LstmPass(changed, symbols).emissions, 2, 0), tags.T):
+        windows = np.moveaxis(LstmPass(changed, symbols).emissions, 2, 0)
+        for emissions, truth in zip(windows, tags.T):
             paths = [truth, *map(list, product(range(3), repeat=5))]
             own, *scores = (path_score(emissions, changed["transitions"], path) for path in paths)
             total += np.logaddexp.reduce(scores) - own

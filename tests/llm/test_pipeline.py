@@ -36,7 +36,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, corpus_of):
         clean[1],
     ]
 
-    mix = corpus_pipeline.run(spark, corpus_of([(*row, None, None) for row in [*clean, private, *going]]))
+    rows = [(*row, None, None) for row in [*clean, private, *going]]
+    mix = corpus_pipeline.run(spark, corpus_of(rows))
 
     expected = {own: text for own, text, _ in clean}
     expected[20] = private[1].replace("ka.ti@example.org", "[EMAIL]")
@@ -44,7 +45,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, corpus_of):
     assert {own: text for own, text, _ in firsts} == expected and len(firsts) == len(expected)
     assert all(len(text) == n_chars for _, text, n_chars in firsts)
     assert set(tuples(mix, "copy_no")) == {(0,), (1,)}
-    assert mix.columns == ["doc_id", "text", "lang", "source", "n_chars", *CLASHING_NAMES, "copy_no"]
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    assert mix.columns == [*columns, *CLASHING_NAMES, "copy_no"]
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, corpus_of):

@@ -50,10 +50,11 @@ def by_every_seating(training: list[str], pairs: list[tuple], prior: Prior) -> l
         opened, sent = summed(tables, 0), summed(tables, 1)
         ways *= prod(rising(discount, own) for own in opened.values()) / rising(1, sent.total())
         for above, ways_above in seatings(sent):
-            weights.append(ways * ways_above * rising(discount, above.total()) * base ** above.total())
-            parent = {w: predict(sent[w], above[w], sent.total(), above.total(), base) for _, w in pairs}
+            size = above.total()
+            weights.append(ways * ways_above * rising(discount, size) * base**size)
+            up = {w: predict(sent[w], above[w], sent.total(), size, base) for _, w in pairs}
             predictions.append(
-                [predict(counts[v, w], tables[v, w], seated[v], opened[v], parent[w]) for v, w in pairs]
+                [predict(counts[v, w], tables[v, w], seated[v], opened[v], up[w]) for v, w in pairs]
             )
     return np.average(predictions, axis=0, weights=weights)
 

@@ -27,7 +27,7 @@ def by_every_string(rows: list[tuple], length: int) -> list[tuple]:
 
 def removed(spark, rows: list[tuple], length: int, **options) -> list[tuple]:
     found = remove_repeats(documents(spark, rows), length, **options).collect()
-    return nulls_first((own, size, list(map(list, spans)), kept) for own, size, spans, kept in found)
+    return nulls_first((own, size, [*map(list, spans)], kept) for own, size, spans, kept in found)
 
 
 @pytest.mark.parametrize(
