@@ -51,7 +51,7 @@ def test_lost_tasks_neither_drop_nor_repeat_a_parcel(spark):
         yield pa.record_batch(gather(mail["ids"]), ["doc_id"])
         lose_first_attempt()
 
-    docs = documents(spark, [(own, "text") for own in range(100)])
+    docs = documents(spark, [(own, "text") for own in range(100)]).select("doc_id", "text")
     received = settle(receive(send_blocks(docs, 1000, send), 5, read, "doc_id bigint"))
 
     assert tuples(received) == [(own,) for own in range(100)]
