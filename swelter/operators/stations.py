@@ -27,7 +27,7 @@ def in_catalogs(stations: DataFrame, station_types: Sequence[str] = STATION_TYPE
 
 
 def of_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rows of the given stations. Unless those are too many to broadcast, nothing is shuffled."""
+    """The rows of the given stations, without a shuffle unless those are too many to broadcast."""
     codes = checkpoint(stations.select("station_code").distinct())
     return rows.join(broadcast_if_small(codes), "station_code", "left_semi")
 

@@ -44,7 +44,12 @@ def deliver_records(
 
 @contextmanager
 def posted(
-    records: DataFrame, routes: DataFrame, dashboard: Dashboard, rules: HeatRules, once: bool = False
+    records: DataFrame,
+    routes: DataFrame,
+    dashboard: Dashboard,
+    rules: HeatRules,
+    *,
+    once: bool = False,
 ) -> Iterator[DataFrame]:
     """One row for the delivery log per record. Computing it sends, so do that exactly once.
 

@@ -93,7 +93,8 @@ def fetch_catalogs(
     path = catalog_path(F.col("station_type"))
     if page is not None:
         path = F.concat(path, F.lit("?page="), page)
-    replies = fetch(calls.withColumn("request_path", path), connect, request_id="catalog_response_id")
+    requests = calls.withColumn("request_path", path)
+    replies = fetch(requests, connect, request_id="catalog_response_id")
     return parse_replies(output.table_log("catalog_responses").append(replies))
 
 

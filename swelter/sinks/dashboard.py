@@ -75,14 +75,16 @@ class Dashboard:
 def post_requests(requests: DataFrame, dashboard: Dashboard, *, once: bool = False) -> DataFrame:
     """Post each row's ``body`` to its ``url`` until it is accepted or its ``attempts`` run out.
 
-    Counts up ``attempts``, adds the last ``http_status`` and the ``outcome``, and drops the ``url``,
+    Counts up ``attempts``, adds the last ``http_status`` and the ``outcome``, and drops ``url``,
     which holds the device token. With ``once`` each row gets one attempt, and is left waiting if it
     has more. ``requests`` are read several times, so cache them.
 
     A body has no timestamp, so a device shows what it got last. Each device's newest record is
     therefore posted in a second pass, which lets the others spread over all tasks.
     """
-    devices = requests.groupBy("url").agg(F.max("sequence_no").alias("newest"), F.count("*").alias("n"))
+    devices = requests.groupBy("url").agg(
+        F.max("sequence_no").alias("newest"), F.count("*").alias("n")
+    )
     newest_count, total = devices.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def post(rows: DataFrame, count: int) -> DataFrame:
@@ -125,7 +127,8 @@ def _post_batch(
     delays = [delay // timedelta(microseconds=1) for delay in policy.attempts_after]
 
     def post(row: int) -> int | None:
-        request = Request(numbers[row], urls[row], bodies[row], arrivals[row] + delays[attempts[row]])
+        due = arrivals[row] + delays[attempts[row]]
+        request = Request(numbers[row], urls[row], bodies[row], due)
         return or_default(None, client.post, request, policy.timeout_seconds)
 
     def is_open(row: int) -> bool:

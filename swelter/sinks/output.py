@@ -57,7 +57,8 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The rejects of all jobs under ``root``, with their ``job`` and ``batch_id``."""
     folders = Storage(spark).names(f"{root.rstrip('/')}/rejects/job=*") or ["job=none"]
     jobs = [JobOutput(spark, root, folder.removeprefix("job=")) for folder in folders]
-    return reduce(DataFrame.union, [own.rejects.read().withColumn("job", F.lit(own.job)) for own in jobs])
+    logs = [own.rejects.read().withColumn("job", F.lit(own.job)) for own in jobs]
+    return reduce(DataFrame.union, logs)
 
 
 def as_rejects(

@@ -55,7 +55,8 @@ def publish_usable(stream: RecordStream, rows: DataFrame, key: Sequence[str]) ->
     """
     usable = rows.where(F.col("reason").isNull())
     columns = dict.fromkeys([*key, "source_id", "station_code", "value"])
-    refusals = stream.publish(usable.select(*columns)).select(*key, F.col("reason").alias("refusal"))
+    refused = stream.publish(usable.select(*columns))
+    refusals = refused.select(*key, F.col("reason").alias("refusal"))
     answered = rows.join(refusals, list(key), "left")
     return answered.withColumn("reason", F.coalesce("reason", "refusal")).select(*rows.columns)
 

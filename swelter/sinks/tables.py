@@ -93,7 +93,8 @@ class BatchLog:
         schema = StructType(list(self._schema)).add("batch_id", "long")
         if not self._storage.exists(self.path):
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self.path).where(F.col("batch_id") > batch_id)
+        rows = self._spark.read.schema(schema).parquet(self.path)
+        return rows.where(F.col("batch_id") > batch_id)
 
     def _compacted(self) -> int:
         return _number(self._storage.last_name(f"{self.path}/_compacted/through-*"))
@@ -120,7 +121,9 @@ class _Versions:
                 self._last, step = self._last + step, 2 * step
             else:
                 step //= 2
-        return None if self._last < 0 else json.loads(self._storage.read_text(self._file(self._last)))
+        if self._last < 0:
+            return None
+        return json.loads(self._storage.read_text(self._file(self._last)))
 
     def publish_after(self, previous: dict | None, **content) -> dict:
         version = {"number": previous["number"] + 1 if previous else 0, **content}

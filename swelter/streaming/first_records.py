@@ -73,6 +73,7 @@ def start_wave_warnings(
 ) -> StreamingQuery:
     """A warning is written by the one batch that brings the last missing day of its three."""
     seen, log = _seen_days(output), warnings_log(output)
+    possible_last_days = F.sequence("obs_day", F.col("obs_day") + WAVE_DAYS - 1)
 
     def warn(batch: DataFrame, batch_id: int) -> None:
         with cached(dated_heat(batch).select(*seen.columns)) as rows:
@@ -82,7 +83,7 @@ def start_wave_warnings(
             new.withColumn("is_new", F.lit(True))
             .unionByName(known.withColumn("is_new", F.lit(False)))
             .where(F.col("heat_index") > HOT_ABOVE)
-            .withColumn("obs_day", F.explode(F.sequence("obs_day", F.col("obs_day") + WAVE_DAYS - 1)))
+            .withColumn("obs_day", F.explode(possible_last_days))
             .groupBy(*STATION_DAY)
             .agg(
                 F.min("heat_index").alias("lowest_index"),
@@ -119,4 +120,5 @@ def _seen_near(records: DataFrame, seen: DeltaTable, days: int) -> DataFrame:
     nearby = F.explode(F.sequence(F.col("obs_day") - days, F.col("obs_day") + days))
     numbers = records.select("obs_day").distinct().select(nearby.alias("day"))
     numbers = numbers.agg(F.collect_set(F.unix_date("day"))).first()[0]
-    return seen.read().where(F.col("obs_day").isin([F.date_from_unix_date(F.lit(n)) for n in numbers]))
+    wanted = [F.date_from_unix_date(F.lit(number)) for number in numbers]
+    return seen.read().where(F.col("obs_day").isin(wanted))

@@ -75,7 +75,8 @@ class Retries:
     def _post_due(self, rows: DataFrame) -> None:
         delays = F.array(*map(F.lit, self._dashboard.policy.attempts_after))
         is_early = F.col("arrived_at") + F.get(delays, "attempts") > F.current_timestamp()
-        judged = checkpoint(self._end_pointless(rows).withColumn("is_early", is_early.eqNullSafe(True)))
+        judged = self._end_pointless(rows)
+        judged = checkpoint(judged.withColumn("is_early", is_early.eqNullSafe(True)))
         is_waiting = F.col("outcome") == WAITING
         if judged.where(~(is_waiting & F.col("is_early"))).isEmpty():
             return
@@ -107,7 +108,8 @@ class Retries:
             .when(F.col("newest") > F.col("sequence_no"), SUPERSEDED)
             .otherwise(WAITING)
         )
-        routed = rows.join(self._routes, "station_code", "left").join(newest, "device_token", "left")
+        routed = rows.join(self._routes, "station_code", "left")
+        routed = routed.join(newest, "device_token", "left")
         return routed.withColumn("outcome", outcome).select(*rows.columns)
 
     def _reject_ended(self, round_no: int) -> None:

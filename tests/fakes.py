@@ -65,7 +65,8 @@ class FakeDashboard(FakeService):
     def post(self, request: Request, timeout_seconds: float) -> int:
         script = self.answers.get(request.sequence_no)
         if script:
-            script = script[[call["sequence_no"] for call in self.calls].count(request.sequence_no) :]
+            earlier = [call["sequence_no"] for call in self.calls].count(request.sequence_no)
+            script = script[earlier:]
         self.note(**request._asdict(), timeout_seconds=timeout_seconds, task=self.task)
         status = script[0] if script else 200
         if status is None:
