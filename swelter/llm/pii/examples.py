@@ -34,7 +34,7 @@ FRAMES = (*["{}"] * 6, "{}.", "{},", '"{}"', "({})", "<{}>", 'W = "{}"', "W: {}"
 
 
 def made_up_examples(excerpts: Sequence[str], count: int, seed: int) -> Iterator[Example]:
-    """The excerpts with their labels, then ``count`` made-up values, each between two excerpts."""
+    """The excerpts with their labels, then ``count`` texts with made-up values set in."""
     random = Random(seed)
     clean = []
     for excerpt in excerpts:
@@ -53,15 +53,19 @@ def made_up_examples(excerpts: Sequence[str], count: int, seed: int) -> Iterator
             return random.choice(clean)
         return _fill(" ".join(random.choices(("W", "W", "W", "W,", "W.", "U"), k=12)), random)
 
+    kinds = [*SHAPES, *[None] * 3]
     for _ in range(count):
-        kind = random.choice([*SHAPES, *[None] * 3])
-        value = _fill(random.choice(SHAPES.get(kind, LOOK_ALIKES)), random)
-        value = value.upper() if random.random() < 0.1 else value
-        opening, closing = (_fill(part, random) for part in random.choice(FRAMES).split("{}"))
-        before = (context() + random.choice("   \n")).lstrip() + opening
-        after = closing + (random.choice("   \n") + context()).rstrip()
-        spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
-        yield before + value + after, spans
+        text, spans, kind = context()[-random.choice((5, 20, 200)) :], [], random.choice(kinds)
+        # Some values come in a row, so that the tagger learns where one ends and the next begins.
+        for _ in range(random.choice((1, 1, 2, 3))):
+            value = _fill(random.choice(SHAPES.get(kind, LOOK_ALIKES)), random)
+            value = value.upper() if random.random() < 0.1 else value
+            opening, closing = (_fill(part, random) for part in random.choice(FRAMES).split("{}"))
+            text = (text + random.choice("   \n")).lstrip() + opening
+            spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
+            text += value + closing + _fill(random.choice(("", " W")), random)
+            kind = random.choice((kind, random.choice(kinds)))
+        yield text + (random.choice("   \n") + context()).rstrip(), spans
 
 
 def _fill(shape: str, random: Random) -> str:

@@ -6,6 +6,7 @@ so a span that crosses a window's edge comes out in one piece.
 """
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -84,16 +85,17 @@ class Tagger:
         scores = emissions[positions % CORE, :, positions // CORE]
         tags = crf.best_paths(scores, stretches, transitions).astype(int)
 
-        kinds = (tags - 1) // 2
-        firsts = np.flatnonzero(heads | run_heads(kinds) | (tags % 2 == 1))
-        sizes = np.diff(firsts, append=len(tags))
-        inside = kinds[firsts] >= 0
+        # Touching spans are one value. Its kind is the most frequent one that it can plausibly be.
+        firsts = np.flatnonzero(heads | run_heads(tags == crf.OUTSIDE))
+        sizes, inside = np.diff(firsts, append=len(tags)), tags[firsts] != crf.OUTSIDE
         spans = [[] for _ in texts]
         for first, size in zip(firsts[inside], sizes[inside].tolist()):
-            row, kind = rows[first], KINDS[kinds[first]]
-            start = int(positions[first] - starts[row])
-            if is_plausible(kind, texts[row][start : start + size]):
-                spans[row].append(Span(kind, start, start + size))
+            row, start = rows[first], int(positions[first] - starts[rows[first]])
+            votes = Counter(KINDS[(tag - 1) // 2] for tag in tags[first : first + size])
+            for kind, _ in votes.most_common():
+                if is_plausible(kind, texts[row][start : start + size]):
+                    spans[row].append(Span(kind, start, start + size))
+                    break
         return spans
 
     def _emissions(self, texts: Sequence[str], windows: np.ndarray) -> np.ndarray:
@@ -115,7 +117,7 @@ class Tagger:
 
 
 def learn_tagger(
-    docs: DataFrame, *, max_excerpts: int = 4000, made_up: int = 8000, seed: int = 0
+    docs: DataFrame, *, max_excerpts: int = 4000, made_up: int = 6000, seed: int = 0
 ) -> Tagger:
     """Train on a corpus without labels, through :mod:`swelter.llm.pii.examples`.
 
@@ -134,7 +136,7 @@ def learn_tagger(
     return train_tagger(examples, seed=seed)
 
 
-def train_tagger(examples: Iterable[Example], *, steps: int = 500, seed: int = 0) -> Tagger:
+def train_tagger(examples: Iterable[Example], *, steps: int = 700, seed: int = 0) -> Tagger:
     """Train on texts with labelled spans: a window around each span, or one of a text without."""
     generator = np.random.default_rng(seed)
     symbols, tags = _training_windows(examples, generator)
