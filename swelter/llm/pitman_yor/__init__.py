@@ -6,7 +6,7 @@ customer to the parent restaurant that all contexts share, and that one draws it
 uniform distribution. The seating is sampled by Gibbs, and a token's probability is the mean of its
 predictive probabilities under the kept samples.
 
-The model is as large as the corpus makes it. No part of it is broadcast or reaches the driver.
+The model is as large as the corpus makes it. No part of it is broadcast or collected.
 """
 
 from swelter.llm.pitman_yor.sampler import Prior

@@ -3,7 +3,7 @@
 A dish is a word in the restaurant of a context. Given the parent's probability of each word and
 one auxiliary Gamma variable per restaurant, all dishes are seated independently. A sweep thus has
 two halves: the shards reseat their dishes, then the keepers of the words add up the tables, reseat
-the parent restaurant and draw those two quantities anew. Only three sums pass through the driver.
+the parent restaurant and draw those two quantities anew. Three sums per shard are collected.
 """
 
 from collections.abc import Iterator
