@@ -60,7 +60,7 @@ def group_similar_vectors(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     index = _fit_index(nodes, min_cosine, recall, sample_size, seed)
-    pairs = _tile_pairs(index.file(nodes), tile_size).groupBy("cell", "member_tile", "query_tile")
+    pairs = _tile_pairs(index.file(nodes), tile_size).groupBy("meeting")
     findings = settle(compare_tiles(pairs, index.search, FINDINGS_SCHEMA))
     counts = settle(findings.groupBy("digest").agg(F.sum("links").alias("links")))
     rows = settle(
@@ -96,7 +96,7 @@ class _Index:
         is_member = tiles["is_member"].to_numpy()
         queries, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
         exact = _unit_rows(tiles["embedding"].combine_chunks())
-        list_no, digests = tiles["cell"][0]["list"].as_py(), tiles["digest"].combine_chunks()
+        list_no, digests = tiles["list"][0].as_py(), tiles["digest"].combine_chunks()
         points = _fit_width(exact[queries], self.quantiser.centroids.shape[1])
         codes = matrix_of(tiles["codes"].combine_chunks()).view(np.uint8)[members]
         reach = _radius(self.min_cosine) + tiles["error"].to_numpy()[members]
@@ -177,7 +177,9 @@ def _tile_pairs(filed: DataFrame, tile_size: int) -> DataFrame:
         .join(settle(tilings.where(F.col("member_tiles") > 0)), "cell")
         .withColumn("member_tile", tile("member_tiles", is_member))
         .withColumn("query_tile", tile("query_tiles", ~is_member))
-        .drop("label", "list", "lists", "member_tiles", "query_tiles")
+        # One new column, or Spark would keep the join's partitioning, with a cell in one task.
+        .withColumn("meeting", F.struct("cell", "member_tile", "query_tile"))
+        .drop("label", "lists", "cell", "member_tiles", "query_tiles", "member_tile", "query_tile")
     )
 
 
