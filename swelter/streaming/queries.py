@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swelter.sinks.output import JobOutput
+from swelter.sinks.tables import by_partition
 from swelter.storage import Storage
-from swelter.workspace import cached, checkpoint
+from swelter.workspace import cached, checkpoint, new_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -72,14 +73,14 @@ def start_ordered_query(
                 before = saved_plan(batch_id - 1) if batch_id else {"first_id": 0, "ends": []}
                 plan = {"first_id": before["first_id"] + len(before["ends"]), "ends": _ends(batch)}
                 storage.publish_text(f"{folder}/{batch_id}.json", json.dumps(plan))
-            plan, rest = saved_plan(batch_id), batch
-            for range_id, end in enumerate(plan["ends"], plan["first_id"]):
-                if end == plan["ends"][-1]:
-                    handle_batch(rest, range_id)
-                elif not storage.exists(f"{folder}/{range_id}.done"):
-                    handle_batch(rest.where(F.col("sequence_no") <= end), range_id)
-                    storage.publish_text(f"{folder}/{range_id}.done", "")
-                rest = batch.where(F.col("sequence_no") > end)
+            plan = saved_plan(batch_id)
+            if len(plan["ends"]) == 1:
+                handle_batch(batch, plan["first_id"])
+            elif plan["ends"]:
+                for range_id, part in enumerate(_cut(batch, plan["ends"]), plan["first_id"]):
+                    if not storage.exists(f"{folder}/{range_id}.done"):
+                        handle_batch(part, range_id)
+                        storage.publish_text(f"{folder}/{range_id}.done", "")
 
     return start_query(records, handle_in_ranges, output, interval)
 
@@ -120,6 +121,16 @@ def _ends(records: DataFrame) -> list[int]:
     return sorted({*cuts, last})
 
 
+def _cut(records: DataFrame, ends: list[int]) -> list[DataFrame]:
+    """File the records by range in the shared folder, so that each range reads only its own."""
+    spark, folder = records.sparkSession, new_folder(records.sparkSession, "backlog")
+    number = F.size(F.filter(F.lit(ends), lambda end: end < F.col("sequence_no")))
+    filed = by_partition(records.withColumn("range_no", number), "range_no")
+    filed.write.partitionBy("range_no").parquet(folder)
+    reader = spark.read.schema(records.schema)
+    return [reader.parquet(f"{folder}/range_no={own}") for own in range(len(ends))]
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, just while a starting query copies them."""
