@@ -143,15 +143,15 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`group_near_duplicates` keeps, and only one of equal id and text."""
-    verdicts = (
+    decisions = (
         group_near_duplicates(docs, similarity)
         .groupBy("doc_id", "kept")
         .count()
         .where(~F.col("kept") | (F.col("count") > 1))
     )
-    verdicts = settle(verdicts)
+    decisions = settle(decisions)
     unusual, repeated = (
-        broadcast_if_small(rows.select("doc_id")) for rows in (verdicts, verdicts.where("kept"))
+        broadcast_if_small(rows.select("doc_id")) for rows in (decisions, decisions.where("kept"))
     )
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(unusual, "doc_id", "left_anti").unionByName(once).to(docs.schema)
@@ -236,22 +236,17 @@ def _remaining_links(
     Groups that buckets connect form a neighbourhood. It is cut into tiles, of which a large group
     gets its own, and two tiles meet unless they belong to one group.
     """
-    grouped = buckets.join(groups, "node", "left")
-    grouped = settle(grouped.withColumn("component", F.coalesce("component", "node")))
-    mixed = (
-        grouped.groupBy("bucket")
-        .agg(F.min("component").alias("target"), F.max("component").alias("last"))
-        .where(F.col("target") != F.col("last"))
-    )
-    unsettled = settle(grouped.join(settle(mixed), "bucket").drop("bucket", "last").distinct())
-    touching = unsettled.select(F.col("component").alias("source"), "target")
-    neighbourhoods = connected_components(touching)
-    members = settle(
-        unsettled.select("node", "component")
-        .distinct()
-        .join(neighbourhoods.toDF("component", "neighbourhood"), "component")
-        .join(sets.hint("merge"), "node")
-    )
+
+    def with_group(rows: DataFrame) -> DataFrame:
+        joined = rows.join(groups, "node", "left")
+        return joined.withColumn("component", F.coalesce("component", "node"))
+
+    # However many members a group has in a bucket, one row stands for them from here on.
+    present = settle(with_group(buckets).select("bucket", "component").distinct())
+    firsts = settle(present.groupBy("bucket").agg(F.min("component").alias("target")))
+    touching = present.join(firsts, "bucket").select(F.col("component").alias("source"), "target")
+    neighbourhoods = connected_components(touching).toDF("component", "neighbourhood")
+    members = settle(with_group(sets).join(neighbourhoods, "component"))
 
     weight = F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT)
     large = members.groupBy("component").agg((weight > tile_size).alias("is_large"))
