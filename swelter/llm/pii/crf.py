@@ -27,6 +27,13 @@ def loss_gradients(
     return marginals - truth, expected_moves - (truth[:-1] @ truth[1:].mT).sum(axis=0)
 
 
+def independent_gradients(emissions: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """The same for the emissions alone, as if each position were tagged by itself."""
+    odds = np.exp(np.maximum(emissions - emissions.max(axis=1, keepdims=True), -25))
+    truth = tags[:, None] == np.arange(emissions.shape[1])[:, None]
+    return odds / odds.sum(axis=1, keepdims=True) - truth
+
+
 def may_be_inside(advantage: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Where the best path through a sequence can have another tag than ``OUTSIDE``.
 

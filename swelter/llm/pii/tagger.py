@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.llm.adam import Adam, Weights
-from swelter.llm.arrays import bounds_of, ranges, run_heads
+from swelter.llm.arrays import bounds_of, ranges, run_heads, slices_of_size
 from swelter.llm.pii import crf
 from swelter.llm.pii.examples import Example, made_up_examples
 from swelter.llm.pii.lstm import PADDING, LstmPass, initial_weights, symbols_of
@@ -27,7 +27,7 @@ from swelter.llm.texts import map_texts, valid_text
 # Tag 0 is outside any span; kind ``k`` begins with tag ``2k + 1`` and goes on with ``2k + 2``.
 TAGS = 1 + 2 * len(KINDS)
 CORE, MARGIN = 256, 32
-WINDOWS_AT_ONCE = 384
+WINDOWS_AT_ONCE, DECODED_AT_ONCE = 384, 1 << 15
 TRAINING_WINDOW, BATCH_WINDOWS = 64, 64
 EXCERPT_LENGTH = 120
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,by_pattern:boolean>>"
@@ -82,8 +82,11 @@ class Tagger:
         rows = starts.searchsorted(positions, "right") - 1
         heads = run_heads(positions - np.arange(len(positions))) | run_heads(rows)
         stretches = np.diff(np.flatnonzero(heads), append=len(heads))
-        scores = emissions[positions % CORE, :, positions // CORE]
-        tags = crf.best_paths(scores, stretches, transitions).astype(int)
+        tags, bounds = np.zeros(len(positions), np.uint8), bounds_of(stretches)
+        for part in slices_of_size(stretches, DECODED_AT_ONCE):
+            own = np.s_[bounds[part.start] : bounds[part.stop]]
+            scores = emissions[positions[own] % CORE, :, positions[own] // CORE]
+            tags[own] = crf.best_paths(scores, stretches[part], transitions)
 
         # Touching spans are one value. Its kind is the most frequent one that it can plausibly be.
         firsts = np.flatnonzero(heads | run_heads(tags == crf.OUTSIDE))
@@ -148,6 +151,9 @@ def train_tagger(examples: Iterable[Example], *, steps: int = 700, seed: int = 0
         d_emissions, d_transitions = crf.loss_gradients(
             network.emissions, weights["transitions"], tags[batch].T
         )
+        # Each character must also be tagged rightly by itself. That makes plain text so clearly
+        # outside that decoding can pass over it.
+        d_emissions += crf.independent_gradients(network.emissions, tags[batch].T)
         gradients = network.gradients(d_emissions) | {"transitions": d_transitions}
         # Scaled to one length, so that a rare exploding gradient can't throw the weights off.
         length = np.sqrt(sum((gradient**2).sum() for gradient in gradients.values())) + 1e-12
