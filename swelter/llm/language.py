@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.llm.arrays import bounds_of, list_array, ranges, struct_array
-from swelter.llm.texts import LETTERS, bytes_of, chunks, fold, map_texts, split_words, valid_text
+from swelter.llm.texts import (
+    LETTERS,
+    bytes_of,
+    chunks,
+    fold,
+    limit_batches,
+    map_texts,
+    split_words,
+    valid_text,
+)
 from swelter.operators.python_tasks import Batches, map_batches
 
 UNDETERMINED = "und"
@@ -81,6 +90,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     labelled = docs.where(F.col("lang").isNotNull())
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    limit_batches(docs.sparkSession)
     partial_counts = map_batches(
         labelled.select("lang", valid_text("text").alias("text")),
         _count_ngrams,

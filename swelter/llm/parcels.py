@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swelter.llm.texts import chunks
+from swelter.llm.texts import chunks, limit_batches
 from swelter.operators.python_tasks import Batches, map_batches
 
 SCHEMA = "address bigint, kind string, sender bigint, payload binary"
@@ -55,6 +55,7 @@ def send_blocks(
         for number, block in enumerate(chunks(batches, block_bytes), first):
             yield from _as_batches(send(number, block))
 
+    limit_batches(docs.sparkSession)
     # A task that is run again must cut the same blocks, in whatever order its rows then arrive.
     return map_batches(docs.sortWithinPartitions(*docs.columns), send_all, SCHEMA)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.llm.arrays import bounds_of, slices_of_size
@@ -18,6 +18,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 20
 # A shorter text counts as this long, which bounds the rows of a chunk as well.
 LEAST_TEXT_BYTES = 256
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 # For each byte, whether it can be part of a word.
 NOT_SPACE = np.array([not bytes([code]).isspace() for code in range(256)])
@@ -80,17 +81,14 @@ def fold(texts: pa.Array) -> pa.Array:
 
 def chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
     """Cut and join batches so that each holds up to ``limit`` bytes of ``text``, or one text."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        sizes = _sizes(batch["text"])
-        for rows in slices_of_size(sizes, limit):
-            if held and held_bytes + sizes[rows].sum() > limit:
-                yield pa.concat_batches(held)
-                held, held_bytes = [], 0
-            held.append(batch[rows])
-            held_bytes += sizes[rows].sum()
-    if held:
-        yield pa.concat_batches(held)
+    held = None
+    for batch in filter(len, batches):
+        held = batch if held is None else pa.concat_batches([held, batch])
+        *full, last = slices_of_size(_sizes(held["text"]), limit)
+        yield from (held[rows] for rows in full)
+        held = held[last]
+    if held is not None:
+        yield held
 
 
 def map_texts(
@@ -103,10 +101,20 @@ def map_texts(
         return pa.concat_arrays([compute(texts[rows]) for rows in parts])
 
     send_code_with_tasks()
+    limit_batches(SparkSession.active())
     # Unmarked, the function would run once more for each filter that Catalyst pushes below it.
     return F.arrow_udf(apply, result_type).asNondeterministic()(valid_text(text))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session sets their size itself.
+
+    By default they hold 10,000 texts, and a task keeps several copies of one outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def valid_text(text: Column | str) -> Column:
     """The text with null as empty and broken UTF-8 replaced."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
