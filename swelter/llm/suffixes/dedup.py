@@ -94,9 +94,12 @@ class _MergeSort:
             yield pa.record_batch(list(spans), SPAN_COLUMNS)
 
     def _merge(self, mail: Mail) -> Run:
+        return merge_runs(*self._open_runs(mail))
+
+    def _open_runs(self, mail: Mail) -> tuple[Run, np.ndarray]:
         parts = [parcel.open() for parcel in mail["run"]]
-        runs = self.layout.decode(*map(np.concatenate, zip(*parts)))
-        return merge_runs(runs, np.array([len(part[0]) for part in parts]))
+        lengths = np.array([len(part[0]) for part in parts])
+        return self.layout.decode(*map(np.concatenate, zip(*parts))), lengths
 
     def _send(self, run: Run, spans: np.ndarray, sender: int, levels: int) -> Iterator[Parcel]:
         yield Parcel.of(sender, "spans", sender, *join_spans(spans))

@@ -34,6 +34,7 @@ def merge_runs(runs: Run, lengths: np.ndarray) -> Run:
     winners = np.empty(len(runs.rows), np.int64)
     for step, playing in enumerate(np.searchsorted(-sizes[lanes], -np.arange(sizes.max()))):
         winners[starts[lanes[:playing]] + step] = trees.pop(playing)
+    del trees
     order, shared = winners & _ROW, (winners >> 32) - 1
     rows, seams = runs.rows[order], starts[(starts > 0) & (sizes > 0)]
     shared[seams] = common_prefixes(rows[seams], rows[seams - 1])
@@ -52,13 +53,13 @@ class _Trees:
         self._successors[ends[ends > firsts] - 1] = 0
         self._leaves = leaves + np.repeat(np.arange(run_count), (ends - firsts).sum(axis=0))
 
-        losers, players = np.zeros((2, lanes, leaves), np.int64)
-        players[:, :run_count] = _player(firsts, 0) * (ends > firsts)
-        while (nodes := players.shape[1] // 2) > 0:
-            won, lost = self._play(players[:, ::2].ravel(), players[:, 1::2].ravel())
-            players, losers[:, nodes : 2 * nodes] = won.reshape(lanes, -1), lost.reshape(lanes, -1)
-        self._winners, self._losers = players[:, 0], losers.ravel()
-        self._roots = np.arange(lanes) * leaves
+        self._losers, self._roots = np.zeros(lanes * leaves, np.int64), np.arange(lanes) * leaves
+        players = np.zeros((2 * leaves, lanes), np.int64)
+        players[leaves : leaves + run_count] = (_player(firsts, 0) * (ends > firsts)).T
+        for node in range(leaves - 1, 0, -1):
+            players[node], lost = self._play(players[2 * node], players[2 * node + 1])
+            self._losers[self._roots + node] = lost
+        self._winners = players[1].copy()
 
     def pop(self, lanes: int) -> np.ndarray:
         """Take the winners of the first ``lanes`` trees, and replay their paths."""

@@ -92,9 +92,10 @@ class Layout:
         self, data: np.ndarray, positions: np.ndarray, before: np.ndarray, after: np.ndarray
     ) -> np.ndarray:
         padded = np.pad(data, (self.reach, self.length))
-        text = sliding_window_view(padded, self.reach + self.length)[positions]
+        text = sliding_window_view(padded, self.reach + self.length)
         rows = np.full((len(positions), self.width), ANCHORED, np.uint8)
-        self.suffix(rows)[:], self.context(rows)[:] = text[:, self.reach :], text[:, : self.reach]
+        self.suffix(rows)[:] = text[positions, self.reach :]
+        self.context(rows)[:] = text[positions, : self.reach]
         rows[:, -2], rows[:, -1] = before, after
         rows[:, :-2] *= self._used(before, after)
         return rows
@@ -140,8 +141,9 @@ class Layout:
 
     def decode(self, shared, before, after, fresh, *places) -> Run:
         """Undo :meth:`encode`, for any number of parts that lie end to end."""
+        is_fresh = self._fresh(shared, before, after)
         rows = np.zeros((len(shared), self.width), np.uint8)
-        rows[:, :-2][self._fresh(shared, before, after)] = fresh
+        rows[:, :-2][is_fresh] = fresh
         rows[:, -2], rows[:, -1] = before, after
         heirs = np.arange(len(rows))
         for column in range(self.width - 2):
@@ -151,13 +153,16 @@ class Layout:
         return Run(rows, shared.astype(np.int64), np.stack(places))
 
     def _used(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        columns = np.arange(self.width - 2, dtype=np.uint8)
-        before, after = before.astype(np.uint8)[:, None], after.astype(np.uint8)[:, None]
-        return (columns <= after) | (columns[::-1].copy() < before)
+        """Which bytes of each row hold its kind or text."""
+        columns = np.arange(self.width - 2)
+        in_suffix = columns <= np.arange(self.length + 1)[:, None]
+        in_context = columns[::-1] < np.arange(self.reach + 1)[:, None]
+        return (in_context[:, None] | in_suffix)[before, after]
 
     def _fresh(self, shared: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        columns = np.arange(self.width - 2, dtype=np.uint8)
-        return self._used(before, after) & (columns >= shared[:, None])
+        fresh = self._used(before, after)
+        fresh &= np.arange(self.width - 2, dtype=np.uint8) >= shared[:, None]
+        return fresh
 
 
 def as_strings(rows: np.ndarray) -> np.ndarray:
