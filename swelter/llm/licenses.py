@@ -108,13 +108,22 @@ def _notices(files: DataFrame, cues: Sequence[str]) -> DataFrame:
 
 
 def _term_frequencies(notices: DataFrame, *keys: str) -> DataFrame:
-    words = F.col("words")
+    """Each ``term`` of a notice and its damped ``tf``, counted in the row without a shuffle."""
+    words, terms, ends = F.col("words"), F.col("terms"), F.col("ends")
     pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    last_of_run = F.transform(
+        terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at)
+    )
+
+    def counted(end: Column, run: Column) -> Column:
+        count = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
+        return F.struct(terms[end].alias("term"), (1 + F.log(count)).alias("tf"))
+
     return (
         notices.withColumn("words", F.regexp_extract_all(F.lower("notice"), F.lit(TERM_PATTERN), 0))
-        .select(*keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
-        .groupBy(*keys, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
+        .withColumn("terms", F.sort_array(F.concat(words, F.array_compact(pairs))))
+        .withColumn("ends", F.array_compact(last_of_run))
+        .select(*keys, F.inline(F.transform(ends, counted)))
     )
 
 
@@ -123,21 +132,25 @@ def _cosines(notices: DataFrame, vectors: DataFrame) -> DataFrame:
     notices = checkpoint(notices.withColumn("digest", F.unhex(F.sha2("notice", 256))))
     terms = _term_frequencies(notices.select("digest", "notice").distinct(), "digest")
     # A term of no template gets the least weight: names and years don't hide a notice, prose does.
-    terms = terms.join(F.broadcast(vectors), "term", "left").withColumn(
-        "value", F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    value = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    # The product with itself, under no licence, is the square of the notice's length.
+    itself = F.struct(
+        F.lit(-1).alias("template"), F.lit(None).alias("license"), value.alias("weight")
     )
-    norms = terms.groupBy("digest").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
+    is_itself = F.col("license").isNull()
+    length = F.sqrt(F.max(F.when(is_itself, F.col("product"))))
+    # Rounded, so that the order of a sum can't decide a tie.
+    product = F.when(~is_itself, F.round("product", 10))
     closest = (
-        terms.select("digest", "value", F.inline("postings"))
+        terms.join(F.broadcast(vectors), "term", "left")
+        .withColumn("postings", F.concat(F.coalesce("postings", F.array()), F.array(itself)))
+        .select("digest", value.alias("value"), F.inline("postings"))
         .groupBy("digest", "template", "license")
         .agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-        .join(norms, "digest")
-        # Rounded, so that the order of a sum can't decide a tie.
-        .withColumn("cosine", F.round(F.col("product") / F.col("norm"), 9))
         .groupBy("digest")
         .agg(
-            F.min_by("license", F.struct(-F.col("cosine"), "license")).alias("license"),
-            F.max("cosine").alias("cosine"),
+            F.min_by("license", F.struct(is_itself, -product, "license")).alias("license"),
+            F.round(F.max(product) / length, 9).alias("cosine"),
         )
     )
     return notices.select("file", "digest").join(checkpoint(closest), "digest")
