@@ -14,9 +14,14 @@ from swelter.connectors.web import HttpDashboard
 from swelter.jobs import JOBS
 from swelter.session import build_session
 from swelter.sinks.dashboard import Dashboard
+from swelter.sinks.post_log import compact_post_log
 from swelter.sinks.record_stream import RecordStream, ServiceStream
 
-COMMANDS = {name: getattr(live, name) for name in live.__all__} | JOBS
+COMMANDS = {
+    **{name: getattr(live, name) for name in live.__all__},
+    "compact_post_log": compact_post_log,
+    **JOBS,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

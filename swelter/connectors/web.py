@@ -4,6 +4,9 @@ import time
 from datetime import timedelta
 
 from swelter.sinks.dashboard import LEAST_PAUSE, Request
+from swelter.sources.weather_service import Page
+
+PAGE_COUNT_HEADER = "X-Total-Pages"
 
 
 class HttpWeatherService:
@@ -14,7 +17,15 @@ class HttpWeatherService:
 
     def get(self, path: str) -> tuple[int, str]:
         reply = self._session.get(self._base_url + path, timeout=self._timeout_seconds)
-        return reply.status_code, reply.content.decode("utf-8-sig", errors="replace")
+        return reply.status_code, _text(reply)
+
+    def get_page(self, run_id: int, path: str, page_no: int) -> Page:
+        """Every run gets the current catalog. A good reply with no page count ends it."""
+        query = f"?page={page_no}" if page_no > 1 else ""
+        reply = self._session.get(self._base_url + path + query, timeout=self._timeout_seconds)
+        told = reply.headers.get(PAGE_COUNT_HEADER, "")
+        untold = page_no if 200 <= reply.status_code <= 299 else None
+        return Page(reply.status_code, _text(reply), int(told) if told.isdecimal() else untold)
 
     def close(self) -> None:
         self._session.close()
@@ -49,6 +60,10 @@ class HttpDashboard:
         self._session.close()
 
 
+def _text(reply) -> str:
+    return reply.content.decode("utf-8-sig", errors="replace")
+
+
 def _new_session():
     try:
         import requests

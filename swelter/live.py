@@ -11,6 +11,7 @@ from swelter.connectors.web import HttpWeatherService
 from swelter.functions.dates import SERVICE_TIME_ZONE
 from swelter.operators.enrich import HeatRules
 from swelter.operators.stations import HOME_STATE, STATION_TYPES
+from swelter.plans.ingest.catalogs import fetch_catalog_pages
 from swelter.plans.ingest.live import ingest_from_service
 from swelter.sinks.dashboard import Dashboard
 from swelter.sinks.output import JobOutput
@@ -21,7 +22,7 @@ from swelter.streaming.archive import start_archiving
 from swelter.streaming.delivery import EVERY_SECOND, deliver_stream
 from swelter.streaming.queries import wait_for
 
-__all__ = ["archive", "deliver", "ingest"]
+__all__ = ["archive", "catalogs", "deliver", "ingest"]
 
 
 def ingest(
@@ -49,6 +50,27 @@ def ingest(
     )
 
 
+def catalogs(
+    spark: SparkSession,
+    service_url: str,
+    *,
+    data_dir: str,
+    output: str,
+    state: str = HOME_STATE,
+    station_types: Sequence[str] = STATION_TYPES,
+    max_in_flight: int | None = None,
+) -> DataFrame:
+    """Fetch the station catalogs for the runs in ``data_dir`` that have none saved yet."""
+    return fetch_catalog_pages(
+        read_table(spark, data_dir, "ingest_runs"),
+        partial(HttpWeatherService, service_url),
+        JobOutput(spark, output, "catalogs"),
+        state=state,
+        station_types=station_types,
+        max_in_flight=max_in_flight,
+    )
+
+
 def deliver(
     spark: SparkSession,
     application: str,

@@ -1,6 +1,6 @@
 """Running counts and maximums that put neither a table nor a whole key into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,20 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return shifted.select(*rows.columns, (F.col("position") + F.col("shift")).alias("position"))
 
 
+def with_position_in_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` among its key's rows, from 0, and their number, ``key_size``.
+
+    The ``keys`` must not be null.
+    """
+    ordered = with_position(rows, [*keys, *order])
+    # Stored, because Spark can't split a hot key's partition in a join with a live aggregate.
+    extents = checkpoint(
+        ordered.groupBy(*keys).agg(F.min("position").alias("first"), F.count("*").alias("key_size"))
+    )
+    position = (F.col("position") - F.col("first")).alias("position")
+    return ordered.join(extents, list(keys)).select(*rows.columns, position, "key_size")
+
+
 def with_earlier_max(
     rows: DataFrame,
     *,
@@ -31,9 +45,21 @@ def with_earlier_max(
     name: str,
     seeds: DataFrame | None = None,
 ) -> DataFrame:
-    """Add as ``name`` the highest ``value`` among the key's earlier rows; null for its first.
+    """Add as ``name`` the highest ``value`` among the key's earlier rows; null for its first."""
+    return with_earlier_maxima(rows, key=key, order=order, values={name: value}, seeds=seeds)
+
+
+def with_earlier_maxima(
+    rows: DataFrame,
+    *,
+    key: str,
+    order: Sequence[str],
+    values: Mapping[str, str],
+    seeds: DataFrame | None = None,
+) -> DataFrame:
+    """Add, under each name in ``values``, the maximum of its column over the key's earlier rows.
 
-    ``order`` must be unique within a key. ``seeds`` can give a key a value from before its rows.
+    ``order`` must be unique within a key. ``seeds`` can give a key values from before its rows.
 
     The rows are cut into ordered blocks of even size, so a hot key spans many. Each block is
     scanned on its own, and what came before it is worked out from one summary row per block.
@@ -41,15 +67,17 @@ def with_earlier_max(
     blocks = checkpoint(
         rows.repartitionByRange(key, *order).withColumn("block", F.spark_partition_id())
     )
-    summaries = blocks.groupBy(key, "block").agg(F.max(value).alias(value))
+    columns = list(values.values())
+    summaries = blocks.groupBy(key, "block").agg(*(F.max(own).alias(own) for own in columns))
     if seeds is not None:
-        summaries = summaries.unionByName(seeds.select(key, F.lit(-1).alias("block"), value))
+        summaries = summaries.unionByName(seeds.select(key, F.lit(-1).alias("block"), *columns))
     earlier = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(key).orderBy("block").rowsBetween(*earlier)
     earlier_in_block = Window.partitionBy(key, "block").orderBy(*order).rowsBetween(*earlier)
-    carried = summaries.select(key, "block", F.max(value).over(earlier_blocks).alias("carried"))
-    return (
-        blocks.join(carried, [key, "block"])
-        .withColumn(name, F.greatest("carried", F.max(value).over(earlier_in_block)))
-        .drop("block", "carried")
-    )
+    before_block = [F.max(value).over(earlier_blocks).alias(name) for name, value in values.items()]
+    carried = summaries.select(key, "block", F.struct(*before_block).alias("carried"))
+    maxima = {
+        name: F.greatest(F.col("carried")[name], F.max(value).over(earlier_in_block))
+        for name, value in values.items()
+    }
+    return blocks.join(carried, [key, "block"]).withColumns(maxima).drop("block", "carried")

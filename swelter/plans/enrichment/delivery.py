@@ -19,7 +19,8 @@ SUPERSEDED = "superseded"
 
 DELIVERY_LOG_SCHEMA = (
     "sequence_no bigint, arrived_at timestamp, station_code string, obs_date string, "
-    "heat_index double, alert string, body string, attempts int, http_status int, outcome string"
+    "heat_index double, alert string, body string, attempts int, http_status int, "
+    "answered_ns bigint, outcome string"
 )
 _REQUEST = ["sequence_no", "arrived_at", "station_code", "obs_date", "heat_index", "alert", "body"]
 

@@ -4,6 +4,7 @@ from swelter.plans.monitoring.delivery import approx_delivery_delay, delivery_he
 from swelter.plans.monitoring.downtime import device_downtime
 from swelter.plans.monitoring.funnel import delivery_funnel
 from swelter.plans.monitoring.intake import approx_noisy_senders, ingest_run_report
+from swelter.plans.monitoring.staleness import stale_dashboard_alerts
 from swelter.plans.monitoring.traffic import shard_load, wire_field_profile
 
 __all__ = [
@@ -15,5 +16,6 @@ __all__ = [
     "ingest_run_report",
     "route_coverage",
     "shard_load",
+    "stale_dashboard_alerts",
     "wire_field_profile",
 ]

@@ -1,9 +1,11 @@
 """Posting requests to the dashboard from the executors, with bounded retries."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from itertools import chain, groupby
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -52,11 +54,16 @@ class DryRunDashboard:
 
 @dataclass(frozen=True)
 class SendPolicy:
-    """When the attempts are due, counted from the record's arrival, and how they are made."""
+    """When the attempts are due, counted from the record's arrival, and how they are made.
+
+    With ``in_station_order``, a station's requests go out one by one, in the order of the stream.
+    One task then sends them all, so it suits streams in which no station can have very many.
+    """
 
     attempts_after: tuple[timedelta, ...] = tuple(timedelta(seconds=s) for s in (0, 5, 15))
     timeout_seconds: float = 10.0
     max_in_flight: int | None = None
+    in_station_order: bool = False
 
 
 @dataclass(frozen=True)
@@ -75,9 +82,10 @@ class Dashboard:
 def post_requests(requests: DataFrame, dashboard: Dashboard, *, once: bool = False) -> DataFrame:
     """Post each row's ``body`` to its ``url`` until it is accepted or its ``attempts`` run out.
 
-    Counts up ``attempts``, adds the last ``http_status`` and the ``outcome``, and drops ``url``,
-    which holds the device token. With ``once`` each row gets one attempt, and is left waiting if it
-    has more. ``requests`` are read several times, so cache them.
+    Counts up ``attempts``, and adds the ``outcome``, the last ``http_status`` and the Unix time at
+    which it came, ``answered_ns``. Drops ``url``, which holds the device token. With ``once`` each
+    row gets one attempt, and is left waiting if it has more. ``requests`` are read several times,
+    so cache them.
 
     A body has no timestamp, so a device shows what it got last. Each device's newest record is
     therefore posted in a second pass, which lets the others spread over all tasks.
@@ -86,21 +94,22 @@ def post_requests(requests: DataFrame, dashboard: Dashboard, *, once: bool = Fal
         F.max("sequence_no").alias("newest"), F.count("*").alias("n")
     )
     newest_count, total = devices.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    in_order = dashboard.policy.in_station_order
 
     def post(rows: DataFrame, count: int) -> DataFrame:
         return call_service(
             rows,
             dashboard.connect,
             partial(_post_batch, dashboard.policy, once),
-            "attempts int, http_status int",
-            spread_by="sequence_no",
-            order_by=["url", "sequence_no"],
+            "attempts int, http_status int, answered_ns bigint",
+            spread_by="station_code" if in_order else "sequence_no",
+            order_by=["station_code" if in_order else "url", "sequence_no"],
             consumed=["url", "attempts"],
             max_in_flight=dashboard.policy.max_in_flight,
             count=count,
         )
 
-    if total == newest_count:
+    if in_order or total == newest_count:
         answered = post(requests, total)
     else:
         numbers = checkpoint(devices.select(F.col("newest").alias("sequence_no")))
@@ -125,11 +134,14 @@ def _post_batch(
     arrivals = batch["arrived_at"].cast(pa.int64()).to_pylist()
     attempts, statuses = batch["attempts"].to_pylist(), [None] * len(batch)
     delays = [delay // timedelta(microseconds=1) for delay in policy.attempts_after]
+    # Rows of one queue go out one after the other, different queues side by side.
+    queue_of = batch["station_code"].to_pylist() if policy.in_station_order else numbers
+    answer_times = [None] * len(batch)
 
-    def post(row: int) -> int | None:
+    def post(row: int) -> tuple[int | None, int]:
         due = arrivals[row] + delays[attempts[row]]
         request = Request(numbers[row], urls[row], bodies[row], due)
-        return or_default(None, client.post, request, policy.timeout_seconds)
+        return or_default(None, client.post, request, policy.timeout_seconds), time.time_ns()
 
     def is_open(row: int) -> bool:
         return attempts[row] < len(delays) and not 200 <= (statuses[row] or 0) <= 299
@@ -137,10 +149,13 @@ def _post_batch(
     # All first attempts go out before any retry, so a failing device keeps no other waiting.
     for _ in range(1 if once else len(delays)):
         pending = list(filter(is_open, range(len(batch))))
-        for row, status in zip(pending, each(post, pending)):
+        queues = [list(rows) for _, rows in groupby(pending, key=lambda row: queue_of[row])]
+        answers = chain.from_iterable(each(lambda queue: list(map(post, queue)), queues))
+        for row, answer in zip(pending, answers):
             attempts[row] += 1
-            statuses[row] = status
+            statuses[row], answer_times[row] = answer
     return {
         "attempts": pa.array(attempts, pa.int32()),
         "http_status": pa.array(statuses, pa.int32()),
+        "answered_ns": pa.array(answer_times, pa.int64()),
     }

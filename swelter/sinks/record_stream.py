@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swelter.operators.python_tasks import ParallelMap, call_service, or_default
-from swelter.operators.running import with_position
+from swelter.operators.running import with_position, with_position_in_key
 from swelter.sinks.output import JobOutput, as_rejects
 from swelter.sources.tables import SCHEMAS, stream_folder
 from swelter.workspace import checkpoint
@@ -77,6 +77,8 @@ class FolderStream:
     """
 
     def __init__(self, output: JobOutput, *, shards: int = 16, skip_published: bool = False):
+        if shards < 1:
+            raise ValueError("a stream needs at least one shard")
         self._spark = output.spark
         self._log = output.table_log("stream_records", "source_id bigint")
         self._shards = shards
@@ -102,6 +104,11 @@ class FolderStream:
     def read(self) -> DataFrame:
         return self._log.read().drop("batch_id", "source_id")
 
+    def places(self) -> DataFrame:
+        """Where in the stream the record of each ``station_code`` and ``source_id`` lies."""
+        station_code = F.col("partition_key").alias("station_code")
+        return self._log.read().select(station_code, "source_id", "shard_id", "sequence_no")
+
     def read_stream(self) -> DataFrame:
         return stream_folder(
             self._spark, self._log.path, SCHEMAS["stream_records"], whole_backlog=True
@@ -129,10 +136,9 @@ class ServiceStream:
     records_per_round: int = 100_000
 
     def publish(self, records: DataFrame) -> DataFrame:
-        ordered = with_position(records, ["station_code", "source_id"])
-        firsts = checkpoint(ordered.groupBy("station_code").agg(F.min("position").alias("first")))
-        round_no = F.floor((F.col("position") - F.col("first")) / self.records_per_round)
-        queued = checkpoint(ordered.join(firsts, "station_code").withColumn("round", round_no))
+        ordered = with_position_in_key(records, ["station_code"], ["source_id"])
+        round_no = F.floor(F.col("position") / self.records_per_round)
+        queued = checkpoint(ordered.select(*records.columns, round_no.alias("round")))
         last_round = queued.agg(F.max("round")).first()[0] or 0
         refused = [self._put(queued.where(F.col("round") == no)) for no in range(last_round + 1)]
         return reduce(DataFrame.union, refused).select(*records.columns, "reason")

@@ -8,7 +8,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,8 +48,7 @@ class BatchLog:
         if batch_id is None:
             batch_id = self.last_batch_id() + 1
         if not self.has_batch(batch_id):
-            columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-            self._publish(rows.select(*columns), self._folder(batch_id))
+            self._publish(rows.select(*self._typed_columns()), self._folder(batch_id))
         return self.read_batch(batch_id)
 
     def append_if_any(self, rows: DataFrame, batch_id: int) -> bool:
@@ -59,19 +58,31 @@ class BatchLog:
         self.append(rows, batch_id)
         return True
 
+    def append_many(self, rows: DataFrame, batch_by: str, first_id: int) -> None:
+        """Store a batch for each value of the column ``batch_by``, in one pass over the rows.
+
+        The batches are numbered from ``first_id`` and become visible one by one.
+        """
+        draft = draft_beside(self._folder(first_id))
+        rows.select(*self._typed_columns(), batch_by).write.partitionBy(batch_by).parquet(draft)
+        for batch_id, name in enumerate(self._storage.names(f"{draft}/{batch_by}=*"), first_id):
+            self._storage.publish(f"{draft}/{name}", self._folder(batch_id))
+
     def read_batch(self, batch_id: int) -> DataFrame:
         if self._storage.exists(self._folder(batch_id)):
             return self._spark.read.schema(self._schema).parquet(self._folder(batch_id))
         return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def read(self) -> DataFrame:
-        """All batches, with their ``batch_id``."""
-        names = self._storage.names(f"{self.path}/_compacted/through-*")
-        rows = self._batches_after(_number(max(names, default=None)))
+    def read(self, after: int = -1) -> DataFrame:
+        """All batches, or those ``after`` one, with their ``batch_id``."""
+        copies = self._storage.names(f"{self.path}/_compacted/through-*")
+        names = [name for name in copies if _number(name) > after]
         if not names:
-            return rows
+            return self._batches_after(after)
+        rows = self._batches_after(_number(names[-1]))
         folders = [f"{self.path}/_compacted/{name}" for name in names]
-        return rows.union(self._spark.read.schema(rows.schema).parquet(*folders))
+        copied = self._spark.read.schema(rows.schema).parquet(*folders)
+        return rows.union(copied.where(F.col("batch_id") > after))
 
     def compact(self) -> None:
         """Copy the batches since the last compaction into a few large files, which then stand in.
@@ -86,15 +97,23 @@ class BatchLog:
 
     def unused_folders(self) -> list[str]:
         """The folders of compacted batches, for a retention job to expire."""
-        done, names = self._compacted(), self._storage.names(f"{self.path}/batch_id=*")
-        return [f"{self.path}/{name}" for name in names if _number(name) <= done]
+        return self.folders_through(self._compacted())
+
+    def folders_through(self, batch_id: int) -> list[str]:
+        names = self._storage.names(f"{self.path}/batch_id=*")
+        return [f"{self.path}/{name}" for name in names if _number(name) <= batch_id]
 
     def _batches_after(self, batch_id: int) -> DataFrame:
+        """The folders of earlier batches are not opened, so they cost a reader next to nothing."""
         schema = StructType(list(self._schema)).add("batch_id", "long")
-        if not self._storage.exists(self.path):
+        names = self._storage.names(f"{self.path}/batch_id=*", after=f"batch_id={batch_id:012d}")
+        if not names:
             return no_rows(self._spark, schema)
-        rows = self._spark.read.schema(schema).parquet(self.path)
-        return rows.where(F.col("batch_id") > batch_id)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _typed_columns(self) -> list[Column]:
+        return [F.col(field.name).cast(field.dataType) for field in self._schema]
 
     def _compacted(self) -> int:
         return _number(self._storage.last_name(f"{self.path}/_compacted/through-*"))
@@ -263,6 +282,11 @@ class VersionedTable:
     def source(self) -> str | None:
         return (self._versions.latest() or {}).get("source")
 
+    def last_batch_id(self) -> int:
+        """The batch that the latest version merged in, or -1."""
+        batch_id = (self._versions.latest() or {}).get("batch_id")
+        return -1 if batch_id is None else batch_id
+
     def merge(
         self,
         changes: DataFrame,

@@ -2,14 +2,16 @@
 
 import time
 from collections.abc import Callable
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swelter.operators.python_tasks import ParallelMap, call_service, or_default
 
 REPLY_SCHEMA = "http_status int, body string, fetched_at timestamp"
+_PAGE_REQUEST = ("run_id", "request_path", "page_no")
 
 
 class WeatherClient(Protocol):
@@ -19,6 +21,21 @@ class WeatherClient(Protocol):
     def close(self) -> None: ...
 
 
+class Page(NamedTuple):
+    """One page of a catalog. ``page_count`` is None if the reply doesn't tell it."""
+
+    http_status: int | None = None
+    body: str | None = None
+    page_count: int | None = None
+
+
+class CatalogClient(Protocol):
+    def get_page(self, run_id: int, path: str, page_no: int) -> Page:
+        """Pages count from 1. No status, or an exception, means that no reply came."""
+
+    def close(self) -> None: ...
+
+
 def fetch(
     requests: DataFrame,
     connect: Callable[[], WeatherClient],
@@ -35,11 +52,40 @@ def fetch(
     )
 
 
+def fetch_pages(
+    requests: DataFrame, connect: Callable[[], CatalogClient], max_in_flight: int | None = None
+) -> DataFrame:
+    """Like :func:`fetch`, for rows with a ``run_id`` and a ``page_no``; adds ``page_count``."""
+    return call_service(
+        requests.withColumn("request_id", F.xxhash64(*_PAGE_REQUEST)),
+        connect,
+        _ask_for_pages,
+        f"{REPLY_SCHEMA}, page_count int",
+        spread_by="request_id",
+        consumed=["request_id"],
+        max_in_flight=max_in_flight,
+    )
+
+
 def _ask(client: WeatherClient, each: ParallelMap, batch: pa.RecordBatch) -> dict[str, pa.Array]:
     def ask(path: str) -> tuple:
         return *or_default((None, None), client.get, path), time.time_ns() // 1000
 
-    replies = list(each(ask, batch["request_path"].to_pylist()))
+    return _reply_columns(list(each(ask, batch["request_path"].to_pylist())))
+
+
+def _ask_for_pages(
+    client: CatalogClient, each: ParallelMap, batch: pa.RecordBatch
+) -> dict[str, pa.Array]:
+    def ask(request: tuple) -> tuple[Page, int]:
+        return or_default(Page(), client.get_page, *request), time.time_ns() // 1000
+
+    pages = list(each(ask, zip(*(batch[name].to_pylist() for name in _PAGE_REQUEST))))
+    replies = _reply_columns([(page.http_status, page.body, at) for page, at in pages])
+    return replies | {"page_count": pa.array([page.page_count for page, _ in pages], pa.int32())}
+
+
+def _reply_columns(replies: list[tuple]) -> dict[str, pa.Array]:
     return {
         "http_status": pa.array([status for status, _, _ in replies], pa.int32()),
         "body": pa.array([body for _, body, _ in replies], pa.string()),

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 import uuid
+from bisect import bisect_right
 
 from pyspark.sql import SparkSession
 
@@ -16,14 +17,19 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the files and folders that match a glob pattern, in rising order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def names(self, pattern: str, after: str = "") -> list[str]:
+        """The names of the files and folders that match a glob pattern, in rising order.
+
+        Those up to ``after`` are left out, and not even fetched.
+        """
+        matches = self._matches(pattern)
+        first = bisect_right(matches, after, key=_name) if after else 0
+        return [_name(matches[at]) for at in range(first, len(matches))]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
         matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return _name(matches[len(matches) - 1]) if matches else None
 
     def size(self, path: str) -> int:
         """The bytes in all files under ``path``."""
@@ -71,3 +77,7 @@ class Storage:
 def draft_beside(path: str) -> str:
     """An unused name next to ``path``. Spark's readers skip it for its leading underscore."""
     return f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+
+
+def _name(status) -> str:
+    return status.getPath().getName()

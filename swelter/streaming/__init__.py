@@ -13,12 +13,14 @@ from swelter.streaming.current import stream_alert_changes, stream_latest_per_st
 from swelter.streaming.delivery import stream_enrich_and_deliver
 from swelter.streaming.enrichment import stream_enrich_records
 from swelter.streaming.first_records import stream_drop_repeats, stream_heat_wave_warnings
+from swelter.streaming.replay import replay_history_in_order
 from swelter.streaming.silence import stream_silent_stations
 from swelter.streaming.windows import stream_hourly_alert_counts, stream_three_day_peak
 
 __all__ = [
     "archive_stream_records",
     "catalog_to_dashboard",
+    "replay_history_in_order",
     "stream_alert_changes",
     "stream_delivery_confirmation",
     "stream_drop_repeats",

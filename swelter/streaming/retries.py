@@ -83,7 +83,7 @@ class Retries:
         is_due = is_waiting & ~F.col("is_early")
         url = telemetry_url(self._dashboard.base_url, F.col("device_token"))
         due = judged.where(is_due).join(self._routes, "station_code").withColumn("url", url)
-        with cached(due.drop("device_token", "http_status")) as requests:
+        with cached(due.drop("device_token", "http_status", "answered_ns")) as requests:
             sent = post_requests(requests, self._dashboard, once=True)
             self._rounds.append(sent.unionByName(judged.where(~is_due)), self._last_round + 1)
         self._last_round += 1

@@ -13,6 +13,7 @@ from pyspark import TaskContext, cloudpickle
 
 from swelter.sinks.dashboard import Request
 from swelter.sources.sharded_stream import RECORD_SCHEMA
+from swelter.sources.weather_service import Page
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -55,6 +56,20 @@ class FakeWeatherService(FakeService):
         return self.replies[path]
 
 
+@dataclass
+class FakeCatalogService(FakeService):
+    """Hands out each path's pages to every run. None, or a page that isn't there, times out."""
+
+    pages: Mapping[str, Sequence[tuple[int, str] | None]]
+
+    def get_page(self, run_id: int, path: str, page_no: int) -> Page:
+        self.note(run_id=run_id, path=path, page_no=page_no, task=self.task)
+        pages = self.pages.get(path, ())
+        if page_no > len(pages) or pages[page_no - 1] is None:
+            raise TimeoutError(path)
+        return Page(*pages[page_no - 1], len(pages))
+
+
 @dataclass
 class FakeDashboard(FakeService):
     """Gives each record its scripted answers in turn, then 200. None stands for a timeout."""
