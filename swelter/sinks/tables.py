@@ -106,11 +106,14 @@ class BatchLog:
     def _batches_after(self, batch_id: int) -> DataFrame:
         """The folders of earlier batches are not opened, so they cost a reader next to nothing."""
         schema = StructType(list(self._schema)).add("batch_id", "long")
-        names = self._storage.names(f"{self.path}/batch_id=*", after=f"batch_id={batch_id:012d}")
-        if not names:
+        if batch_id < 0:
+            folders = [self.path] if self._storage.exists(self.path) else []
+        else:
+            names = self._storage.names(f"{self.path}/batch_id=*", f"batch_id={batch_id:012d}")
+            folders = [f"{self.path}/{name}" for name in names]
+        if not folders:
             return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+        return self._spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self._schema]

@@ -94,8 +94,7 @@ class Retries:
         oldest = rows.agg(F.min("first_batch")).first()[0]
         columns = ["station_code", "sequence_no", "outcome"]
         newest = (
-            self._deliveries.read()
-            .where(F.col("batch_id") >= oldest)
+            self._deliveries.read(after=oldest - 1)
             .select(*columns)
             .union(self._rounds.read().where(F.col("first_batch") >= oldest).select(*columns))
             .where(F.col("outcome") == DELIVERED)
