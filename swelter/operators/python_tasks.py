@@ -47,6 +47,7 @@ def call_service(
     *,
     spread_by: str,
     order_by: Sequence[str] = (),
+    in_ranges: bool = False,
     consumed: Sequence[str] = (),
     max_in_flight: int | None = None,
     count: int | None = None,
@@ -57,6 +58,9 @@ def call_service(
     ``order_by``. Pass their ``count`` if it is known. A task that has rows opens one client with
     ``connect``.
 
+    With ``in_ranges`` a task gets one range of that order instead of rows from all over it, so what
+    its client keeps from one call serves the next. Rows that tie still spread by ``spread_by``.
+
     At most ``max_in_flight`` calls run at once, by default one per core. Beyond that, several
     threads share each task's client; below it, the tasks run in waves.
 
@@ -83,8 +87,12 @@ def call_service(
                 yield pa.record_batch(dict(zip(kept.schema.names, kept.columns)) | answers)
 
     def answered(part: DataFrame, tasks: int) -> DataFrame:
-        dealt = part.repartition(tasks, spread_by).sortWithinPartitions(*order_by, spread_by)
-        return map_batches(dealt, answer_task, schema.toNullable())
+        order = [*order_by, spread_by]
+        if in_ranges:
+            dealt = part.repartitionByRange(tasks, *order)
+        else:
+            dealt = part.repartition(tasks, spread_by)
+        return map_batches(dealt.sortWithinPartitions(*order), answer_task, schema.toNullable())
 
     if limit >= min(cores, tasks):
         return answered(rows, tasks)

@@ -45,10 +45,17 @@ def fetch(
 ) -> DataFrame:
     """Ask for each row's ``request_path``; adds ``http_status``, ``body`` and ``fetched_at``.
 
-    Every request yields a row, whatever happens to the others.
+    Every request yields a row, whatever happens to the others. A task asks for one range of paths.
     """
     return call_service(
-        requests, connect, _ask, REPLY_SCHEMA, spread_by=request_id, max_in_flight=max_in_flight
+        requests,
+        connect,
+        _ask,
+        REPLY_SCHEMA,
+        spread_by=request_id,
+        order_by=["request_path"],
+        in_ranges=True,
+        max_in_flight=max_in_flight,
     )
 
 
