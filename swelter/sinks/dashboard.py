@@ -88,7 +88,9 @@ def post_requests(requests: DataFrame, dashboard: Dashboard, *, once: bool = Fal
     so cache them.
 
     A body has no timestamp, so a device shows what it got last. Each device's newest record is
-    therefore posted in a second pass, which lets the others spread over all tasks.
+    therefore posted in a second pass, which lets the others spread over all tasks. A task gets one
+    range of devices, and a busy device spans many tasks. With ``once`` the rows are scattered
+    instead, so that a stream's batch doesn't wait for the one task that has a slow device.
     """
     devices = requests.groupBy("url").agg(
         F.max("sequence_no").alias("newest"), F.count("*").alias("n")
@@ -104,6 +106,7 @@ def post_requests(requests: DataFrame, dashboard: Dashboard, *, once: bool = Fal
             "attempts int, http_status int, answered_ns bigint",
             spread_by="station_code" if in_order else "sequence_no",
             order_by=["station_code" if in_order else "url", "sequence_no"],
+            in_ranges=not (in_order or once),
             consumed=["url", "attempts"],
             max_in_flight=dashboard.policy.max_in_flight,
             count=count,
