@@ -69,6 +69,8 @@ def fetch_pages(
         _ask_for_pages,
         f"{REPLY_SCHEMA}, page_count int",
         spread_by="request_id",
+        order_by=_PAGE_REQUEST,
+        in_ranges=True,
         consumed=["request_id"],
         max_in_flight=max_in_flight,
     )
