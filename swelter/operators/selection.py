@@ -4,11 +4,17 @@ Each task reduces its own rows before the shuffle, so a key that holds much of t
 one row per task. Rows of a key that tie on ``order`` must be copies of each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swelter.operators.lookup import broadcast_if_small
+from swelter.workspace import checkpoint
+
+# A group of more rows than this is too large to be sent to one task as it is.
+CROWDED_ROWS = 20_000
+
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 
 
@@ -22,6 +28,21 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, highest=True)
 
 
+def reduce_crowded(
+    rows: DataFrame, group: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``reduce`` to the rows of each crowded ``group``, and leave the others as they are.
+
+    It is for rows that will be shuffled anyway and reduced only then. That saves sorting and
+    shuffling all of them beforehand, and still no hot key arrives whole in one task.
+    """
+    sizes = rows.groupBy(F.col(group).alias("crowded")).count()
+    crowded = broadcast_if_small(checkpoint(sizes.where(F.col("count") > CROWDED_ROWS)))
+    is_listed = F.col(group).eqNullSafe(F.col("crowded"))
+    reduced = checkpoint(reduce(rows.join(crowded, is_listed, "semi")))
+    return rows.join(crowded, is_listed, "anti").unionByName(reduced)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], highest: bool
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swelter.operators.enrich import DEPLOYED_RULES, HeatRules
+from swelter.operators.lookup import broadcast_if_small
 from swelter.operators.records import enrich_records, is_accepted
 from swelter.operators.routing import UNKNOWN_STATION, address_records
 from swelter.sinks.dashboard import DELIVERED, POST_FAILED, Dashboard, post_requests
@@ -70,7 +71,10 @@ def delivery_log(output: JobOutput) -> BatchLog:
 def undelivered(logged: DataFrame, records: DataFrame) -> DataFrame:
     """The logged rows that weren't delivered, with their raw ``value`` and a ``reason``."""
     failed = logged.where(F.col("outcome") != DELIVERED).withColumn("reason", F.col("outcome"))
-    return failed.join(records.select("sequence_no", "value"), "sequence_no")
+    # Picked first, so that the values of the delivered records aren't shuffled.
+    numbers = broadcast_if_small(failed.select("sequence_no"))
+    values = records.select("sequence_no", "value").join(numbers, "sequence_no", "semi")
+    return failed.join(values, "sequence_no")
 
 
 def undelivered_as_rejects(records: DataFrame) -> DataFrame:

@@ -84,13 +84,26 @@ class FolderStream:
         self._shards = shards
         self._skip_published = skip_published
 
-    def publish(self, records: DataFrame) -> DataFrame:
+    def publish(self, records: DataFrame, *, files: int | None = None) -> DataFrame:
+        """With ``files``, the stations are dealt to that many, each station whole and in order.
+
+        Such a publication can be read a few files at a time. Its sequence numbers have gaps, and
+        follow ``source_id`` only within a station.
+        """
         new = records.select("source_id", "station_code", "value")
         first_number = self._next_sequence_no()
         if self._skip_published and first_number:
             new = new.join(self._log.read().select("source_id"), "source_id", "left_anti")
         shard = F.pmod(F.hash("station_code"), F.lit(self._shards))
-        numbered = with_position(new, ["source_id", "station_code"]).withColumns(
+        if files is None:
+            placed = with_position(new, ["source_id", "station_code"])
+        else:
+            placed = (
+                new.repartition(files, "station_code")
+                .sortWithinPartitions("station_code", "source_id")
+                .withColumn("position", F.monotonically_increasing_id())
+            )
+        numbered = placed.withColumns(
             {
                 "sequence_no": F.col("position") + first_number,
                 "shard_id": F.format_string("shard-%d", shard),
@@ -109,9 +122,13 @@ class FolderStream:
         station_code = F.col("partition_key").alias("station_code")
         return self._log.read().select(station_code, "source_id", "shard_id", "sequence_no")
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, *, files_per_batch: int | None = None) -> DataFrame:
         return stream_folder(
-            self._spark, self._log.path, SCHEMAS["stream_records"], whole_backlog=True
+            self._spark,
+            self._log.path,
+            SCHEMAS["stream_records"],
+            whole_backlog=files_per_batch is None,
+            files_per_batch=files_per_batch,
         )
 
     def _next_sequence_no(self) -> int:

@@ -123,7 +123,8 @@ class BatchLog:
 
     def _publish(self, rows: DataFrame, folder: str) -> None:
         draft = draft_beside(folder)
-        rows.write.parquet(draft)
+        # Logs hold mostly JSON text, which Spark's default codec leaves far larger.
+        rows.write.parquet(draft, compression="zstd")
         self._storage.publish(draft, folder)
 
     def _folder(self, batch_id: int) -> str:

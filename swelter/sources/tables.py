@@ -46,16 +46,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_folder(
-    spark: SparkSession, path: str, schema: str, *, whole_backlog: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    *,
+    whole_backlog: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow the Parquet files that appear anywhere under ``path``.
 
     A backlog is worked off in batches of a size that the cluster can hold. Its files needn't be in
     the order of their records though, so a job that depends on that order takes the
-    ``whole_backlog`` and cuts it by sequence number itself.
+    ``whole_backlog`` and cuts it by sequence number itself. One that knows its files to be
+    independent of each other can take ``files_per_batch`` of them instead.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if not whole_backlog:
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif not whole_backlog:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     return reader.parquet(path)

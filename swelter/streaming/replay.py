@@ -1,15 +1,16 @@
 """Catching the dashboard up on the whole archive, each station's days in order."""
 
 from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swelter.operators.records import is_accepted
-from swelter.operators.selection import first_per_key
+from swelter.operators.lookup import broadcast_if_small
+from swelter.operators.selection import first_per_key, reduce_crowded
 from swelter.operators.stations import dated
 from swelter.plans.enrichment.delivery import SUPERSEDED
-from swelter.plans.history.station_days import STATION_DAY, undated_as_rejects
+from swelter.plans.history.station_days import undated_as_rejects
 from swelter.plans.ingest.stored import with_record
 from swelter.sinks.dashboard import DELIVERED, Dashboard
 from swelter.sinks.output import JobOutput, as_rejects
@@ -18,6 +19,11 @@ from swelter.sources.tables import read_table
 from swelter.streaming.delivery import deliver_stream
 from swelter.streaming.retries import read_deliveries
 
+# A task sorts this many in memory, and a file of them per core is a batch that needs no cutting.
+RECORDS_PER_TASK = 800_000
+
+_RECORD = ["station_code", "source_id"]
+
 
 def replay_history_in_order(
     spark: SparkSession,
@@ -38,10 +44,14 @@ def replay_history_in_order(
     delivery = JobOutput(spark, output, dashboard.job_name("replay_history_in_order"))
     publication = JobOutput(spark, delivery.root, "publish_history")
     stream = FolderStream(publication, shards=shards)
-    publish_history(read_table(spark, data_dir, "observations"), stream, publication)
     in_order = replace(dashboard, policy=replace(dashboard.policy, in_station_order=True))
-    routes = read_table(spark, data_dir, "routes")
-    deliver_stream(stream.read_stream(), routes, in_order, delivery, interval=None)
+    routes = broadcast_if_small(read_table(spark, data_dir, "routes"))
+    # Only the files of one publication may be taken in any order, so earlier ones go out first.
+    if not stream.places().isEmpty():
+        deliver_stream(stream.read_stream(), routes, in_order, delivery, interval=None)
+    publish_history(read_table(spark, data_dir, "observations"), stream, publication)
+    records = stream.read_stream(files_per_batch=spark.sparkContext.defaultParallelism)
+    deliver_stream(records, routes, in_order, delivery, interval=None)
     return _observed_order(stream.places(), read_deliveries(delivery))
 
 
@@ -51,23 +61,53 @@ def publish_history(observations: DataFrame, stream: FolderStream, output: JobOu
     Observations without a real date are rejected. So is a day that joins the archive only after a
     later one of its station was published: it would set the dashboard back.
     """
-    firsts = first_per_key(dated(observations), STATION_DAY, ["response_pos"])
-    days = firsts.withColumn("source_id", F.unix_date("obs_day").cast("bigint"))
+    day_no = F.unix_date("obs_day").cast("bigint")
+    versions = dated(observations).withColumn("source_id", day_no).drop("obs_day")
+    # Dealt as the stream files them, so that choosing and publishing share one shuffle.
+    files = _tasks_for(observations)
+    thinned = reduce_crowded(versions, "station_code", _first_versions)
+    firsts = _first_versions(thinned.repartition(files, "station_code"))
     published = stream.places()
     newest = published.groupBy("station_code").agg(F.max("source_id").alias("newest"))
-    unpublished = days.join(published, ["station_code", "source_id"], "anti")
-    records = with_record(unpublished.join(newest, "station_code", "left")).withColumn(
-        "reason", F.when(F.col("source_id") < F.col("newest"), SUPERSEDED)
-    )
-    rejects = undated_as_rejects(observations).union(as_rejects(records, "publish", "response_pos"))
+    days = firsts.join(newest, "station_code", "left")
+    late = days.where(F.col("source_id") < F.col("newest")).join(published, _RECORD, "anti")
+    late = with_record(late).withColumn("reason", F.lit(SUPERSEDED))
+    rejects = undated_as_rejects(observations).union(as_rejects(late, "publish", "response_pos"))
     output.rejects.append(rejects.distinct().join(output.rejects.read(), "source_id", "anti"))
-    stream.publish(records.where(is_accepted()))
+    is_new = F.col("newest").isNull() | (F.col("source_id") > F.col("newest"))
+    stream.publish(with_record(days.where(is_new)), files=files)
+
+
+def _first_versions(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, _RECORD, ["response_pos"])
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    """Enough tasks for the stored ``rows``, and the same number for every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(ceil(rows.count() / (cores * RECORDS_PER_TASK)), 1)
+
+
+def _with_deliveries(places: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Pair each record with its delivery, in the one shuffle by station that numbering needs."""
+    key = ["station_code", "sequence_no"]
+    logged = deliveries.select(*key, "outcome", "answered_ns", "heat_index", "alert")
+    # The log has no station for a record that couldn't be decoded.
+    undecoded = logged.where(F.col("station_code").isNull()).drop("station_code")
+    named = places.select(*key).join(broadcast_if_small(undecoded), "sequence_no")
+    logged = logged.where(F.col("station_code").isNotNull()).unionByName(named)
+    halves = places.unionByName(logged, allowMissingColumns=True)
+    return (
+        halves.repartition(_tasks_for(places), "station_code")
+        .groupBy(*key)
+        .agg(*(F.max(name).alias(name) for name in halves.columns if name not in key))
+    )
 
 
 def _observed_order(places: DataFrame, deliveries: DataFrame) -> DataFrame:
     station, is_delivered = Window.partitionBy("station_code"), F.col("outcome") == DELIVERED
     accepted_so_far = F.count_if(is_delivered).over(station.orderBy("answered_ns", "sequence_no"))
-    return places.join(deliveries.drop("station_code"), "sequence_no").select(
+    return _with_deliveries(places, deliveries).select(
         "station_code",
         F.date_from_unix_date(F.col("source_id").cast("int")).alias("obs_day"),
         "shard_id",

@@ -1,12 +1,15 @@
 import json
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from swelter import sql
+from swelter.operators import selection
+from swelter.plans.enrichment.delivery import delivery_log
 from swelter.sinks.dashboard import Dashboard, SendPolicy
-from swelter.sinks.output import read_rejects
-from swelter.streaming import replay_history_in_order
+from swelter.sinks.output import JobOutput, read_rejects
+from swelter.streaming import queries, replay, replay_history_in_order
 from tests.comparison import assert_same_rows, run_sql
 from tests.fakes import FakeDashboard
 from tests.rows import tuples, utc, write_tables
@@ -58,3 +61,46 @@ def test_the_dashboard_gets_each_stations_days_in_order_and_once(spark, tmp_path
         ("superseded", "A1"),
         ("unknown_station", "UNROUTED"),
     ]
+
+
+def test_a_long_replay_goes_in_batches_without_copying_the_stream(
+    spark, tmp_path, output, monkeypatch
+):
+    codes = [f"A{at}" for at in range(200 * spark.sparkContext.defaultParallelism)]
+    days = [(code, f"2024-01-0{day}") for day in (3, 2, 1) for code in codes]
+    archive = [observation(at, *row) for at, row in enumerate(days + days[:1] * 50)]
+    routes = [(code, f"fake-{code}") for code in codes]
+    data_dir = write_tables(tmp_path / "data", observations=archive, routes=routes)
+    monkeypatch.setattr(queries, "RECORDS_PER_CORE", 500)
+    monkeypatch.setattr(replay, "RECORDS_PER_TASK", 400)
+    monkeypatch.setattr(selection, "CROWDED_ROWS", 10)
+    monkeypatch.delattr(queries, "_cut")
+
+    replayed = replay_history_in_order(spark, data_dir, output=output)
+
+    numbered = replayed.select("station_code", F.day("obs_day"), "stream_no", "received_no")
+    assert tuples(numbered) == sorted((code, *[day] * 3) for code in codes for day in (1, 2, 3))
+    log = delivery_log(JobOutput(spark, output, "replay_history_in_order.dry-run"))
+    assert log.last_batch_id() == 1
+
+
+def test_days_left_by_a_stopped_replay_go_out_before_newer_ones(
+    spark, tmp_path, output, monkeypatch
+):
+    def power_cut(*_, **__):
+        raise OSError("power cut")
+
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
+    archive = [observation(at, "A1", day) for at, day in enumerate(days)]
+    data_dir = write_tables(tmp_path / "data", observations=archive[:2], routes=ROUTES)
+    fake = FakeDashboard(tmp_path)
+    options = {"dashboard": Dashboard(fake.connect), "output": output}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(replay, "deliver_stream", power_cut)
+        replay_history_in_order(spark, data_dir, **options)
+
+    write_tables(tmp_path / "data", observations=archive[2:])
+    replayed = replay_history_in_order(spark, data_dir, **options)
+
+    assert days_received(fake, "A1") == days
+    assert tuples(replayed, "stream_no", "received_no") == [(1, 1), (2, 2), (3, 3)]
