@@ -1,10 +1,12 @@
 """A station-day table in which the newest version of each summary wins."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from swelter.functions.wire import READINGS
 from swelter.operators.enrich import clean_readings, enrich
-from swelter.operators.selection import last_per_key
-from swelter.operators.stations import dated
+from swelter.operators.selection import last_per_key, reduce_crowded
+from swelter.operators.stations import with_obs_day
 from swelter.plans.history.station_days import (
     STATION_DAY,
     monthly_table,
@@ -13,8 +15,11 @@ from swelter.plans.history.station_days import (
 )
 from swelter.sinks.output import JobOutput
 from swelter.sources.tables import read_table
+from swelter.workspace import checkpoint
 
 NEWEST_LAST = ["fetched_at", "response_pos"]
+# A task sorts this many versions in memory.
+VERSIONS_PER_TASK = 1_000_000
 
 
 def merge_observations(
@@ -32,13 +37,34 @@ def merge_load(observations: DataFrame, output: JobOutput) -> DataFrame:
 
     Only the months that the load touches are rewritten. Loads may come in any order, or twice.
     """
-    versions = enrich(clean_readings(dated(observations))).select(
-        *STATION_DAY, "response_pos", "fetched_at", "temp_mean", "humidity", "heat_index", "alert"
+    version = [*STATION_DAY, "response_pos", "fetched_at"]
+    versions = with_obs_day(observations).select(*version, *READINGS)
+    thinned = reduce_crowded(versions, "station_code", newest_versions).dropna(subset="obs_day")
+    changes = enrich(clean_readings(_newest_by_month(with_month(thinned)))).select(
+        *version, "temp_mean", "humidity", "heat_index", "alert", "obs_month"
     )
     table = monthly_table(output, "newest_station_days")
-    table.merge(with_month(versions), newest_versions)
+    table.merge(changes, _newest_by_month, arranged=True)
     return table.read().drop("obs_month")
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, STATION_DAY, NEWEST_LAST)
+
+
+def _newest_by_month(versions: DataFrame) -> DataFrame:
+    """The newest versions, chosen in the tasks that will write them.
+
+    A month gets as many tasks as its size calls for, so their sorts don't grow with the table.
+    """
+    sizes = versions.groupBy("obs_month").agg(F.ceil(F.count("*") / VERSIONS_PER_TASK).alias("n"))
+    # One row per month, so the window and the broadcast stay small.
+    months = checkpoint(sizes.withColumn("end", F.sum("n").over(Window.orderBy("obs_month"))))
+    task = F.col("end") - 1 - F.pmod(F.hash(*STATION_DAY), "n")
+    dealt = (
+        versions.join(F.broadcast(months), "obs_month")
+        .select(*versions.columns, task.cast("int").alias("task"))
+        .repartitionById(months.agg(F.max("end")).first()[0] or 1, "task")
+    )
+    newest = last_per_key(dealt, ["obs_month", "obs_day", "station_code", "task"], NEWEST_LAST)
+    return newest.select(*versions.columns)

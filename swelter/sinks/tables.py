@@ -296,19 +296,25 @@ class VersionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
+        *,
+        arranged: bool = False,
     ) -> None:
         """Merge ``changes`` into the table; a ``batch_id`` that was merged before is skipped.
 
         ``combine`` gets the changes together with the stored rows of their partitions, and reduces
         them to one row per key. A key must always fall into the same partition.
+
+        ``arranged`` says that ``combine`` leaves its rows in tasks by partition, and that the
+        changes have been through it. Nothing is then shuffled again for writing.
         """
         version = self._versions.latest()
+        combine_changes = (lambda rows: rows) if arranged else combine
         if version is None:
-            self._commit(combine(changes), None, {}, batch_id)
+            self._commit(combine_changes(changes), None, {}, batch_id, arranged=arranged)
         elif batch_id is None or version["batch_id"] is None or version["batch_id"] < batch_id:
-            changes = checkpoint(combine(changes))
+            changes = checkpoint(combine_changes(changes))
             merged = combine(self.read_partitions_of(changes).unionByName(changes))
-            self._commit(merged, version, version["folders"], batch_id)
+            self._commit(merged, version, version["folders"], batch_id, arranged=arranged)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and abandoned writes, for a retention job to expire.
@@ -327,9 +333,10 @@ class VersionedTable:
         kept_folders: dict[str, str],
         batch_id: int | None = None,
         source: str | None = None,
+        arranged: bool = False,
     ) -> dict:
         folder = f"write_id=w{uuid.uuid4().hex}"
-        partitions = self._write(rows, f"{self.path}/{folder}")
+        partitions = self._write(rows, f"{self.path}/{folder}", arranged)
         return self._versions.publish_after(
             previous,
             batch_id=batch_id,
@@ -338,12 +345,15 @@ class VersionedTable:
             folders=kept_folders | dict.fromkeys(partitions, folder),
         )
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, rows: DataFrame, folder: str, arranged: bool) -> list[str]:
         """Write the rows and return the names of their partitions."""
         if self._partition_by is None:
             rows.write.parquet(folder)
             return [""]
-        writer = by_partition(rows, self._partition_by, self._sort_by).write
+        if arranged:
+            writer = rows.sortWithinPartitions(self._partition_by, *self._sort_by).write
+        else:
+            writer = by_partition(rows, self._partition_by, self._sort_by).write
         writer.partitionBy(self._partition_by).parquet(folder)
         return self._storage.names(f"{folder}/{self._partition_by}=*")
 

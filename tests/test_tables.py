@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from swelter import sql
@@ -19,7 +20,7 @@ from swelter.storage import Storage
 from swelter.workspace import shared_folder
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import frame, tuples, write_tables
+from tests.rows import frame, tuples, utc, write_tables
 
 AMOUNTS = "part string, key int, amount bigint"
 
@@ -198,6 +199,36 @@ def test_loads_may_be_merged_in_any_order_and_twice(spark, awkward_dir, output):
     assert_same_rows(merged, run_sql(sql.definition("merge_observations"), awkward_dir))
 
 
+def test_a_merge_shuffles_once_into_tasks_of_bounded_size(spark, output, monkeypatch, capsys):
+    def load(first_position: int, temperature: float):
+        codes = [f"A{at}" for at in range(300)] + ["A0"] * 2000
+        readings = temperature, None, None, 50.0
+        rows = [
+            (at, code, None, "2024-01-15", *readings, utc("2024-01-16"))
+            for at, code in enumerate(codes, first_position)
+        ]
+        return frame(spark, "observations", rows)
+
+    def explained_write(writer, path, write=DataFrameWriter.parquet):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    job = JobOutput(spark, output, "merge")
+    merge_load(load(0, 20.0), job)
+    assert capsys.readouterr().out.count("- Exchange") == 1
+
+    monkeypatch.setattr("swelter.plans.history.revisions.VERSIONS_PER_TASK", 200)
+    monkeypatch.setattr("swelter.operators.selection.CROWDED_ROWS", 100)
+    merged = merge_load(load(10_000, 21.0), job)
+
+    assert capsys.readouterr().out.count("- Exchange") == 1
+    assert len(merged.inputFiles()) == 3
+    assert tuples(merged, "response_pos", "temp_mean") == [
+        (at, 21.0) for at in (*range(10_001, 10_300), 12_299)
+    ]
+
+
 def test_entries_without_a_code_are_rejected(spark, awkward_dir, output):
     station_directory(spark, awkward_dir, output=output)
 
