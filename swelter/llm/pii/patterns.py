@@ -49,6 +49,14 @@ def is_plausible(kind: str, value: str) -> bool:
     return re.match(_MINIMUMS[kind], value, re.IGNORECASE | re.DOTALL) is not None
 
 
+def separate_values(span: Span, text: str) -> list[Span]:
+    """Split a span that holds several whole card numbers in a row; any other is one value."""
+    words = list(re.compile(r"\S+").finditer(text, span.start, span.end))
+    if span.kind == "card" and len(words) > 1 and all(is_plausible("card", w[0]) for w in words):
+        return [Span("card", *word.span()) for word in words]
+    return [span]
+
+
 def _is_valid(kind: str, value: str, checksum: bool) -> bool:
     if kind == "email":
         return True

@@ -21,7 +21,7 @@ from swelter.llm.arrays import bounds_of, ranges, run_heads, slices_of_size
 from swelter.llm.pii import crf
 from swelter.llm.pii.examples import Example, made_up_examples
 from swelter.llm.pii.lstm import PADDING, LstmPass, initial_weights, symbols_of
-from swelter.llm.pii.patterns import KINDS, Span, is_plausible, pattern_spans
+from swelter.llm.pii.patterns import KINDS, Span, is_plausible, pattern_spans, separate_values
 from swelter.llm.texts import map_texts, valid_text
 
 # Tag 0 is outside any span; kind ``k`` begins with tag ``2k + 1`` and goes on with ``2k + 2``.
@@ -97,7 +97,7 @@ class Tagger:
             votes = Counter(KINDS[(tag - 1) // 2] for tag in tags[first : first + size])
             for kind, _ in votes.most_common():
                 if is_plausible(kind, texts[row][start : start + size]):
-                    spans[row].append(Span(kind, start, start + size))
+                    spans[row] += separate_values(Span(kind, start, start + size), texts[row])
                     break
         return spans
 

@@ -29,7 +29,10 @@ class FakeService:
         pass
 
     def note(self, **call) -> None:
-        (self.folder / f"call-{time.time_ns()}-{uuid.uuid4().hex}").write_text(json.dumps(call))
+        # Named only once it is whole, because other tasks read the calls meanwhile.
+        draft = self.folder / uuid.uuid4().hex
+        draft.write_text(json.dumps(call))
+        draft.rename(self.folder / f"call-{time.time_ns()}-{draft.name}")
 
     @property
     def task(self) -> int:
